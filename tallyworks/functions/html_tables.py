@@ -1,10 +1,10 @@
-"""Headings and row counts of the tables on an HTML page. This is the only Python that runs on executors."""
+"""Headings and row counts of the tables on an HTML page. Broken markup never raises."""
 
 import re
 import sys
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -19,100 +19,84 @@ HEADING_TAGS = ("h2", "h3")
 EDIT_LINK = "[edit]"
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_PLAIN_ROW = re.compile(r'<tr>(?:<(t[dh])>(?:[^<>]++|<a href="[^"<>]*+">[^<>]*+</a>)*+</\1>)*</tr>\s*+')
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_MARKUP = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)"
+    rf"|(?P<raw>script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>"
+    rf"|[a-z]{_ATTRIBUTES}|[!?/][^>]*+>?)",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
+)
+_PLAIN_ROWS = re.compile(r'(?:<tr>(?:<(t[dh])>(?:[^<]++|<a href="[^"<]*+">[^<]*+</a>)*+</\1>)*</tr>\s*+)*')
 
 # Ship this module with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass
-class _Table:
-    heading: list[str]
-    rows_before: int
-    rows_at_end: int | None = None
-
-
-class _Outline(HTMLParser):
-    """Follows the open elements of a page. An end tag also closes whatever was left open inside its element."""
-
-    def __init__(self, html: str, table_class: str) -> None:
-        super().__init__()
-        self.table_class = table_class
-        self.tables: list[_Table] = []
-        self.rows = 0
-        self.has_row_in_heading = False
-        self.heading: list[str] | None = None
-        self.open_headings: list[list[str]] = []
-        self.open_elements: list[tuple[str, _Table | None]] = []
-        self.open_tags: Counter[str] = Counter()
-        self.text: list[str] = []
-        self.feed(html)
-        if not self.rawdata.startswith("<!--"):
-            self.close()
-        self.end_text()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.end_text()
-        table = None
-        if tag == "tr":
-            self.rows += 1
-            self.has_row_in_heading |= bool(self.open_headings)
-        elif tag in HEADING_TAGS:
-            self.heading = []
-            self.open_headings.append(self.heading)
-        elif tag == "table" and self.heading is not None:
-            if self.table_class in (dict(attrs).get("class") or "").split():
-                table = _Table(self.heading, self.rows)
-                self.tables.append(table)
-        if tag not in _VOID_TAGS:
-            self.open_elements.append((tag, table))
-            self.open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self.end_text()
-        closed = None
-        while self.open_tags[tag] and closed != tag:
-            closed, table = self.open_elements.pop()
-            self.open_tags[closed] -= 1
-            if table:
-                table.rows_at_end = self.rows
-            elif closed in HEADING_TAGS:
-                self.open_headings.pop()
-
-    def handle_data(self, data: str) -> None:
-        if self.open_headings and self.cdata_elem not in ("script", "style"):
-            self.text.append(data)
-
-    def handle_comment(self, data: str) -> None:
-        self.end_text()
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read `<![...>` as a comment, as browsers do; the base class raises on keywords it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-    def end_text(self) -> None:
-        if self.text:
-            piece = "".join(self.text).strip(WHITE_SPACE)
-            self.text.clear()
-            for heading in self.open_headings:
-                heading.append(piece)
+class _Span:
+    """What an element encloses: a range of the page's rows for a table, or of its text pieces for a heading."""
+
+    start: int
+    end: int = sys.maxsize
+
+
+def _classes(attributes: str) -> list[str]:
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    return unescape(values.get("class", "")).split()
 
 
 def summarize_tables(html: str, table_class: str = TABLE_CLASS) -> list[tuple[str, int]]:
     """The nearest earlier heading and the number of `tr` elements of each table of that class, in page order.
 
-    Tables before the first heading are skipped. Rows of nested tables count for the outer table too.
+    Tables before the first heading are skipped, and rows of nested tables count for the outer table too. An element
+    that is left open ends with its parent. Comments, scripts and styles hold neither elements nor text.
     """
-    # Most of a page is well-formed cells, whose content only matters inside a heading that was left open.
-    outline = _Outline(_PLAIN_ROW.sub("<tr/>", html), table_class)
-    if outline.has_row_in_heading:
-        outline = _Outline(html, table_class)
+    found: list[tuple[_Span, _Span]] = []
+    pieces: list[str] = []
+    heading: _Span | None = None
+    open_elements: list[tuple[str, _Span | None]] = []
+    open_counts: Counter[str] = Counter()
+    rows = open_headings = position = 0
+
+    while markup := _MARKUP.search(html, position):
+        if open_headings and (piece := unescape(html[position : markup.start()]).strip(WHITE_SPACE)):
+            pieces.append(piece)
+        position = markup.end()
+        if not markup["tag"]:
+            continue
+        tag = markup["tag"].lower()
+
+        if not markup["closes"]:
+            # Most of a page is well-formed rows, which can be counted in one step.
+            if tag == "tr" and not open_headings and (plain := _PLAIN_ROWS.match(html, markup.start())[0]):
+                rows, position = rows + plain.count("<tr>"), markup.start() + len(plain)
+                continue
+            span = None
+            if tag == "tr":
+                rows += 1
+            elif tag in HEADING_TAGS:
+                span = heading = _Span(len(pieces))
+                open_headings += 1
+            elif tag == "table" and heading and table_class in _classes(markup["attributes"]):
+                span = _Span(rows)
+                found.append((heading, span))
+            open_elements.append((tag, span))
+            open_counts[tag] += 1
+
+        if markup["closes"] or tag in _VOID_TAGS or markup["attributes"].endswith("/"):
+            closed = None
+            while open_counts[tag] and closed != tag:
+                closed, span = open_elements.pop()
+                open_counts[closed] -= 1
+                open_headings -= closed in HEADING_TAGS
+                if span:
+                    span.end = rows if closed == "table" else len(pieces)
+
     return [
-        (
-            "".join(table.heading).replace(EDIT_LINK, ""),
-            (outline.rows if table.rows_at_end is None else table.rows_at_end) - table.rows_before,
-        )
-        for table in outline.tables
+        ("".join(pieces[heading.start : heading.end]).replace(EDIT_LINK, ""), min(table.end, rows) - table.start)
+        for heading, table in found
     ]
 
 

@@ -41,7 +41,8 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
 
 def whole_number(text: Column, integer_type: DataType | str) -> Column:
     """Parse "1998" or "1998.0", cutting off any fraction. Null if it is no number or does not fit the type."""
-    return text.try_cast("decimal(38,18)").try_cast(integer_type)
+    digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return F.coalesce(digits.try_cast(integer_type), text.try_cast("decimal(38,18)").try_cast(integer_type))
 
 
 def fixed_point(number: Column | str, places: int) -> Column:

@@ -1,5 +1,7 @@
 """String cleaning."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def keep_alphanumeric(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^A-Za-z0-9]", "")
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Lower-case the ASCII letters only."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def text_before(text: Column | str, token: str) -> Column:
     """The stripped text before the first `token`, or all of it if there is none. Null if nothing is left."""
     return empty_to_null(strip(F.substring_index(text, token, 1)))

@@ -10,25 +10,26 @@ from tallyworks.jobs.result import JobResult, finished
 from tallyworks.operators import animals, metadata
 from tallyworks.operators.skew import spread
 from tallyworks.sources import files, tables
-from tallyworks.sources.csv_files import CsvLayout, read_csv, write_csv
+from tallyworks.sources.csv_files import CsvLayout, read_cells, read_csv, write_csv
 from tallyworks.sources.generated import from_parallel_lists
 from tallyworks.sources.json_files import read_json_documents, write_json_records
 from tallyworks.workspace import materialize, run_together
 
-# Only the name is touched, so every other cell stays the text it is.
-ANIMAL_TEXT = CsvLayout("animalname string", required=("animalname",))
 ANIMAL_FILE = CsvLayout(tables.SCHEMAS["animals"], required=("animalname",))
-CLASS_TEXT = CsvLayout("class_number string")
 
 
-def _rewrite_names(rows: DataFrame, output_path: str) -> None:
-    write_csv(rows.withColumn("animalname", animals.clean_name("animalname")), output_path)
+def _rewrite_names(spark: SparkSession, animals_path: str, output_path: str) -> DataFrame:
+    """Write the rows with cleaned names, and return them as they were. Headers and other cells stay as they are."""
+    headers, cells = read_cells(spark, animals_path)
+    rows = cells.toDF(*ANIMAL_FILE.column_names(headers, animals_path))
+    write_csv(rows.withColumn("animalname", animals.clean_name("animalname")).toDF(*headers), output_path)
+    return rows
 
 
 def clean_animal_names(spark: SparkSession, animals_path: str, output_path: str) -> JobResult:
     """Write a copy of the animal CSV files whose names hold only ASCII letters and digits."""
     files.require_apart(spark, output_path, animals_path)
-    _rewrite_names(read_csv(spark, animals_path, ANIMAL_TEXT), output_path)
+    _rewrite_names(spark, animals_path, output_path)
     return finished("clean_animal_names", read_csv(spark, output_path, ANIMAL_FILE))
 
 
@@ -71,13 +72,12 @@ def clean_animal_sources(
     files.require_apart(spark, output_dir, animals_path, classes_path, metadata_path)
 
     def clean_animals() -> tuple[int, int, int]:
-        rows = read_csv(spark, animals_path, ANIMAL_TEXT)
-        _rewrite_names(rows, f"{output_dir}/animals")
+        rows = _rewrite_names(spark, animals_path, f"{output_dir}/animals")
         changed = keep_alphanumeric("animalname") != F.col("animalname")
         return *rows.agg(F.count("*"), F.count_if(changed)).first(), 0
 
     def count_classes() -> tuple[int, int, int]:
-        return read_csv(spark, classes_path, CLASS_TEXT).count(), 0, 0
+        return read_cells(spark, classes_path)[1].count(), 0, 0
 
     def repair_records() -> tuple[int, int, int]:
         parsed = _parse(spark, metadata_path)

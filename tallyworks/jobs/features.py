@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.hashing import fingerprint
 from tallyworks.jobs.ingest import read_history, squad_years
 from tallyworks.jobs.result import JobResult, finished
 from tallyworks.operators import matches, team_features
@@ -14,6 +15,8 @@ from tallyworks.workspace import materialize, run_together
 
 PREVIEW_ROWS = 10
 
+_LEDGER_SCHEMA = "fingerprint binary, year int, home_team string, away_team string, home_goals int, away_goals int"
+
 
 def build_team_features(
     spark: SparkSession,
@@ -60,28 +63,20 @@ def stored_totals(spark: SparkSession, store_dir: str) -> StoredTable:
     return StoredTable(spark, f"{store_dir}/totals", matches.TOTALS_SCHEMA, ["year", "team"])
 
 
-def totals_after(totals: StoredTable, new_matches: DataFrame) -> DataFrame:
-    """The new totals of just those years and teams that `new_matches` add to."""
-    added = matches.team_totals(new_matches)
-    if totals.last_load() is None:
-        return added
-    stored = totals.rows(matching=added.select(*totals.keys))
-    return matches.add_up(stored.select(added.columns).unionByName(added))
-
-
 def merge_matches(reports: DataFrame, store_dir: str, load_no: int) -> None:
     """Add a delivery of match reports to the stored totals. A match that any earlier load held is not counted again.
 
     The new matches go into a ledger first, and the totals are updated from that ledger, so a run that stopped
-    between the two steps is completed by the next.
+    between the two steps is completed by the next. Of earlier loads, only the fingerprints are read.
     """
-    spark = reports.sparkSession
-    ledger = StoredTable(spark, f"{store_dir}/matches", matches.MATCH_SCHEMA)
-    delivered = matches.dated_matches(reports)
-    if ledger.last_load() is not None:
-        delivered = delivered.subtract(ledger.rows().select(delivered.columns))
-    ledger.put(load_no, delivered)
+    ledger = StoredTable(reports.sparkSession, f"{store_dir}/ledger", _LEDGER_SCHEMA)
+    countable = matches.countable_reports(reports)
+    delivered = countable.withColumn("fingerprint", fingerprint(sorted(countable.columns))).select(ledger.columns)
+    ledger.put(load_no, delivered.distinct().join(ledger.rows(), "fingerprint", "left_anti"))
 
-    totals = stored_totals(spark, store_dir)
-    not_yet_counted = ledger.rows_after(totals.last_load())
-    totals.put(load_no, totals_after(totals, not_yet_counted.where(F.col("last_load") <= load_no)))
+    totals = stored_totals(reports.sparkSession, store_dir)
+    added = matches.team_totals(ledger.rows_after(totals.last_load()))
+    if totals.last_load() is not None:
+        added = materialize(added)
+        added = matches.add_up(added.unionByName(totals.rows(matching=added.select(*totals.keys))))
+    totals.put(load_no, added)

@@ -48,6 +48,18 @@ def hold_out(rows: DataFrame) -> Split:
     return Split(training_on(materialize(marked.where(~F.col("is_test")))), marked.where("is_test"))
 
 
+def backtest_by_year(rows: DataFrame, last_training_year: int) -> DataFrame:
+    """Fit the logistic model on the early years of materialized modelling rows, and judge it on each later year."""
+    is_early = F.col("year") <= last_training_year
+    scored = classifiers.score(classifiers.fit_logistic(training_on(rows.where(is_early))), rows.where(~is_early))
+    judged = evaluation.judged_rows(scored, _LABEL, {LOGISTIC: "probability"}, keep=["year"])
+    size = F.col("positives") + F.col("negatives")
+    mean = (F.sum(F.col("score") * size) / F.sum(size)).alias("mean_probability")
+    return evaluation.roc_auc(evaluation.score_counts(judged, ["year"]), ["year"], extra=[mean]).select(
+        "year", size.alias("row_count"), F.col("positives").alias("finalists"), "mean_probability", "roc_auc"
+    )
+
+
 def write_predictions(split: Split, models: Mapping[str, PipelineModel], output_dir: str) -> DataFrame:
     """Write each held-out row with its raw features, its label, and every model's class and probability."""
     rows = split.held_out.select("year", "team", *FEATURES, F.col(_LABEL).alias("y_true"))

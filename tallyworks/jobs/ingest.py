@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.jobs.result import JobResult, finished
 from tallyworks.operators import matches
@@ -44,11 +43,7 @@ class History(NamedTuple):
 
 
 def read_history(
-    spark: SparkSession,
-    matches_path: str,
-    squads_path: str | None,
-    teams_path: str | None,
-    strip_squad_names: bool = True,
+    spark: SparkSession, matches_path: str, squads_path: str, teams_path: str, strip_squad_names: bool = True
 ) -> History:
     """Read the CSV files. The match file has to exist; an absent or empty side file just has no rows."""
     reports, squads, teams = run_together(
@@ -73,9 +68,8 @@ def ingest_matches(spark: SparkSession, matches_path: str, output_dir: str) -> J
     """
     files.require_apart(spark, output_dir, matches_path)
     reports = matches.standardized(read_csv(spark, matches_path, MATCH_FILE))
-    outcome = F.when(matches.names_both_teams(), "clean").otherwise("missing_team")
-    written = tables.write_table(reports.dropDuplicates().withColumn("outcome", outcome), output_dir, "outcome")
-    clean = written.where(F.col("outcome") == "clean").drop("outcome")
+    written = tables.write_table(matches.with_outcome(reports.dropDuplicates()), output_dir, "outcome")
+    clean = written.where(written["outcome"] == matches.CLEAN).drop("outcome")
     return finished("ingest_matches", clean, output=output_dir)
 
 

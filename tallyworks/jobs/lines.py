@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.jobs.result import JobResult, finished
 from tallyworks.operators import lines
+from tallyworks.operators.skew import spread
 from tallyworks.sources import files, tables
 from tallyworks.sources.generated import NoisyLine, points_on_line
 
@@ -29,4 +30,5 @@ def train_lines(spark: SparkSession, points_path: str, output_dir: str, learning
     reason = F.when(F.col("points") == 0, "no_usable_points").otherwise("could_diverge").alias("reason")
     untrained = fits.where(~lines.can_descend(learning_rate)).select("series_id", "points", "mean_square_x", reason)
     left_out = tables.write_table(untrained, f"{output_dir}/untrained_series").count()
-    return finished("train_lines", lines.gradient_descent(fits, learning_rate=learning_rate), untrained_series=left_out)
+    history = lines.gradient_descent(spread(fits), learning_rate=learning_rate)
+    return finished("train_lines", history, untrained_series=left_out)

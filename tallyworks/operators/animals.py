@@ -33,18 +33,17 @@ def catalog(animals: DataFrame, classes: DataFrame, descriptions: DataFrame) ->
 
     `descriptions` are metadata records repaired by alias. They never add or multiply rows.
     """
-    entries = (
-        animals.groupBy(clean_name("animalname").alias("animal_name"), F.col("class_type").alias("class_number"))
-        .agg(F.count("*").alias("row_count"))
-        .where(F.isnotnull("animal_name"))
-    )
-    latest = descriptions.groupBy(clean_name("animal_name").alias("animal_name")).agg(
+    entries = animals.groupBy(
+        keep_alphanumeric("animalname").alias("animal_name"), F.col("class_type").alias("class_number")
+    ).agg(F.count("*").alias("row_count"))
+    latest = descriptions.groupBy(keep_alphanumeric("animal_name").alias("animal_name")).agg(
         F.count("*").alias("metadata_records"),
         F.max_by(F.struct(*_DESCRIPTION), F.struct("file_id", "record_no")).alias("last"),
     )
     class_names = classes.select("class_number", F.col("class_type").alias("class_name"))
     return (
-        join_lookup(entries.join(class_names, "class_number", "left"), latest, ["animal_name"])
+        join_lookup(entries.where(F.col("animal_name") != ""), latest, ["animal_name"])
+        .join(class_names, "class_number", "left")
         .fillna({"metadata_records": 0})
         .select("animal_name", "class_number", "class_name", "row_count", "metadata_records", "last.*")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import ratio_or_zero
 from tallyworks.functions.text import empty_to_null, matches_any_case, quoted, text_before
-from tallyworks.operators.profiling import approximate_distinct
+from tallyworks.operators.profiling import approximate_distinct_counts
 
 STANDARD_NAMES = {
     "tournament_year": "year",
@@ -26,6 +26,9 @@ TOTALS_SCHEMA = """
     year int, team string, goals_for bigint, goals_against bigint, matches_played bigint, goal_diff bigint,
     wins bigint, win_rate double"""
 
+CLEAN = "clean"
+MISSING_TEAM = "missing_team"
+
 # Stage patterns: the final itself, and every round with "final" in its name.
 THE_FINAL = r"\Afinal\z"
 ANY_FINAL_ROUND = "final"
@@ -42,6 +45,11 @@ def names_both_teams() -> Column:
     return F.isnotnull("home_team") & F.isnotnull("away_team")
 
 
+def with_outcome(reports: DataFrame) -> DataFrame:
+    """Add the `outcome` of cleaning to standardized reports: `CLEAN` or `MISSING_TEAM`."""
+    return reports.withColumn("outcome", F.when(names_both_teams(), CLEAN).otherwise(MISSING_TEAM))
+
+
 def clean_matches(reports: DataFrame) -> DataFrame:
     """The distinct reports that name both teams. Reports that differ in any column are different matches."""
     return standardized(reports).where(names_both_teams()).dropDuplicates()
@@ -179,14 +187,10 @@ def quality_by_year(reports: DataFrame) -> DataFrame:
 
 def approximate_year_profile(reports: DataFrame) -> DataFrame:
     """Per year of raw reports, their exact number and sketched counts of teams, match ids and pairings."""
-    return (
-        reports.withColumnsRenamed(STANDARD_NAMES)
-        .where(F.isnotnull("year"))
-        .groupBy("year")
-        .agg(
-            F.count("*").alias("row_count"),
-            approximate_distinct(["home_team"], ["away_team"]).alias("team_count"),
-            approximate_distinct(["match_id"]).alias("match_id_count"),
-            approximate_distinct(["home_team", "away_team"]).alias("pairing_count"),
-        )
-    )
+    counts = {
+        "team_count": [["home_team"], ["away_team"]],
+        "match_id_count": [["match_id"]],
+        "pairing_count": [["home_team", "away_team"]],
+    }
+    dated = reports.withColumnsRenamed(STANDARD_NAMES).where(F.isnotnull("year"))
+    return approximate_distinct_counts(dated, ["year"], counts)

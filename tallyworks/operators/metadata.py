@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import json_records
+from tallyworks.operators.ordering import explode_numbered
 
 # The names that an object's first three keys are given.
 POSITIONAL_KEYS = ("animal_name", "habitat_type", "conservation_type")
@@ -29,19 +30,13 @@ def bad_documents(parsed: DataFrame) -> DataFrame:
 
 def records_of(parsed: DataFrame) -> DataFrame:
     """One `record` per object, with its position in the file as `record_no`."""
-    # An inner explode would make Spark add a filter on the array's size, and parse every document again for it.
-    records = parsed.select("file_id", F.posexplode_outer("records").alias("index", "record"))
-    return records.where(F.isnotnull("index")).select("file_id", (F.col("index") + 1).alias("record_no"), "record")
+    return explode_numbered(parsed.select("file_id", "records"), "records", "record_no", "record")
 
 
 def fields_of(records: DataFrame) -> DataFrame:
     """One row per key of each record, with its position as `key_no`."""
-    return records.select("file_id", "record_no", F.posexplode("record").alias("index", "field")).select(
-        "file_id",
-        "record_no",
-        (F.col("index") + 1).alias("key_no"),
-        F.col("field.key").alias("key_name"),
-        F.col("field.value").alias("key_value"),
+    return explode_numbered(records, "record", "key_no", "field").select(
+        "file_id", "record_no", "key_no", F.col("field.key").alias("key_name"), F.col("field.value").alias("key_value")
     )
 
 

@@ -15,6 +15,15 @@ _SLICES_PER_PARTITION = 4
 _ROW_BITS_OF_ID = 33
 
 
+def explode_numbered(df: DataFrame, array: str, number: str, element: str) -> DataFrame:
+    """Replace an array column by one row per `element`, with its `number` from 1.
+
+    For an inner explode Spark adds a filter on the array's size, and computes a costly array a second time for it.
+    """
+    exploded = df.select("*", F.posexplode_outer(array).alias(number, element)).drop(array)
+    return exploded.where(F.isnotnull(number)).withColumn(number, F.col(number) + 1)
+
+
 def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first `k` rows of each group, numbered from 1. Spark cuts every input partition down before it shuffles."""
     return df.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col(rank) <= k)
@@ -77,7 +86,7 @@ def _windowed(
 def _sliced(
     df: DataFrame, group: Sequence[str], order: Sequence[Column | str], row_count: int, slices: int
 ) -> DataFrame:
-    """Add `_slice`: how many of its group's cut points a row has reached, or null in a group without any.
+    """Add `_slice`: how many of its group's cut points a row has reached. `_is_cut` tells if the group has any.
 
     About `slices` rows are picked by hash to serve as cut points, so a group gets its fair share of them, and a
     retried task finds the same ones. The limit on their number bounds the broadcast; it cannot alter the result.
@@ -93,7 +102,9 @@ def _sliced(
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
     )
-    sliced = keyed.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
+    sliced = keyed.join(F.broadcast(cuts), "_group", "left")
+    sliced = sliced.withColumns({"_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)})
+    # A binary search, one projection per step. Never filter on its result: pushdown would inline every step.
     for step in reversed(range(search_steps)):
         further = F.col("_slice") + 2**step
         reached = F.get("_cuts", further - 1) <= F.col("_order")
@@ -105,7 +116,7 @@ def _other_slices(sliced: DataFrame, running: Mapping[str, Column], totals: Mapp
     """What the other slices of its group add to each slice's sums. At most two rows per cut point."""
     whole = Window.partitionBy("_group")
     sums = (
-        sliced.where(F.isnotnull("_slice"))
+        sliced.where("_is_cut")
         .groupBy("_group", "_slice")
         .agg(*[F.sum(value).alias(name) for name, value in {**running, **totals}.items()])
     )

@@ -118,7 +118,8 @@ class Preparation:
 
     def named_inputs(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per row of `df` and model input: its `slot` from 1, `feature` and `feature_value`."""
-        values = self.model.transform(df).select(*keep, F.posexplode(vector_to_array(F.col("features"))))
+        inputs = vector_to_array(F.col("features")) if self.names else F.array().cast("array<double>")
+        values = self.model.transform(df).select(*keep, F.posexplode(inputs))
         return values.select(
             *keep,
             (F.col("pos") + 1).alias("slot"),
@@ -144,7 +145,7 @@ def learn_preparation(
         training.sparkSession, learn_numbers, lambda: learn_categories(training, category)
     )
     if not categories:
-        raise ValueError("There are no training rows to learn the feature preparation from")
+        return Preparation(PipelineModel([]), [])
 
     scaled = {f"_scaled_{index}": formula for index, formula in enumerate(formulas.values())}
     columns = {**scaled, "_category": f"concat('{category}_', coalesce({quoted(category)}, '{UNKNOWN}'))"}

@@ -1,6 +1,8 @@
 """Column-by-column descriptions of a table."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ CELL_TYPES = ["empty", "integer", "float", "text"]
 
 # 2**14 retained hashes count exactly up to 16,384 values, and have a standard error of 0.8% beyond.
 _SKETCH_SIZE_BITS = 14
+_FIRST_STEP_MERGERS = 512
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -58,15 +61,33 @@ def _cells(df: DataFrame) -> list[Column]:
     return [df[index] for index in range(len(df.columns))]
 
 
-def approximate_distinct(*alternatives: Sequence[str]) -> Column:
-    """An aggregate that estimates the distinct values of column tuples, taken together. Tuples with a null are skipped.
+def approximate_distinct_counts(
+    df: DataFrame, group: Sequence[str], counts: Mapping[str, Sequence[Sequence[str]]]
+) -> DataFrame:
+    """Per group, the exact `row_count` and an estimate for each of `counts`, which neither order nor repeats affect.
 
-    `approximate_distinct(["a", "b"])` counts pairs, and `approximate_distinct(["a"], ["b"])` counts the values of
-    either column. The estimate depends neither on the order of the rows nor on repeats.
+    Each count is of the distinct values of some column tuples taken together: `[["a", "b"]]` counts pairs, and
+    `[["a"], ["b"]]` counts the values of either column. Tuples with a null are skipped. The tasks' sketches are
+    merged in two steps, so that no task has to merge a sketch from every input split.
     """
-    merged = None
-    for columns in alternatives:
-        complete = ~F.array_contains(F.array([F.isnull(name) for name in columns]), True)
-        sketch = F.theta_sketch_agg(F.when(complete, F.xxhash64(*columns)), _SKETCH_SIZE_BITS)
-        merged = sketch if merged is None else F.theta_union(merged, sketch, _SKETCH_SIZE_BITS)
-    return F.theta_sketch_estimate(merged)
+
+    def sketch(columns: Sequence[str]) -> Column:
+        complete = reduce(operator.and_, map(F.isnotnull, columns))
+        return F.theta_sketch_agg(F.when(complete, F.xxhash64(*columns)), _SKETCH_SIZE_BITS)
+
+    def union(first: Column, second: Column) -> Column:
+        return F.theta_union(first, second, _SKETCH_SIZE_BITS)
+
+    return (
+        df.withColumn("_merger", F.spark_partition_id() % _FIRST_STEP_MERGERS)
+        .groupBy(*group, "_merger")
+        .agg(
+            F.count("*").alias("row_count"),
+            *[reduce(union, map(sketch, tuples)).alias(name) for name, tuples in counts.items()],
+        )
+        .groupBy(*group)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            *[F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_SIZE_BITS)).alias(name) for name in counts],
+        )
+    )

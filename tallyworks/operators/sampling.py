@@ -7,12 +7,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.hashing import row_hash
+
 CLASSES = (0, 1)
 TEST_SHARE = 0.2
 SEED = 42
 
-_DRAW_DIGITS = 32
-_DIGITS_PER_PASS = 3
+_DRAW_BITS = 60
+_BITS_PER_PASS = 12
 
 
 def labelled(df: DataFrame, label: str) -> DataFrame:
@@ -52,41 +54,44 @@ def stratified_split(
     """Add `is_test`, true for exactly each class's quota of rows, and null where there is no label.
 
     Every row draws a hash of the seed and its unique `keys`, and the lowest draws are held out, so the choice does
-    not depend on how the rows are stored. Instead of sorting them, each class's cut-off is found from counts, a few
-    digits per pass: two passes for millions of rows, four for trillions. The rows themselves are never shuffled.
+    not depend on how the rows are stored. Instead of sorting them, each class's cut-off is narrowed down from counts,
+    4,096-fold per pass: two passes for millions of rows, four for trillions. The rows themselves are never shuffled.
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share lies from 0 to 1, not {test_share}")
-    draw = F.md5(F.concat(F.lit(f"{seed}:"), F.to_json(F.struct(*keys))))
+    draw = F.shiftrightunsigned(row_hash(keys, seed), 64 - _DRAW_BITS)
     draws = labelled(df, label).select(label, draw.alias("draw"))
 
-    cut_offs = dict.fromkeys(CLASSES, "")
-    buckets = _next_digits(draws, label, cut_offs)
+    cut_offs, open_bits = dict.fromkeys(CLASSES, 0), _DRAW_BITS
+    buckets = _count_buckets(draws, label, cut_offs, open_bits)
     wanted = held_out_quotas({value: sum(counts.values()) for value, counts in buckets.items()}, test_share)
-    while buckets:
+    while True:
+        open_bits -= _BITS_PER_PASS
         for value, counts in buckets.items():
-            cut_offs[value], wanted[value] = _take_whole_buckets(counts, wanted[value])
+            bucket, wanted[value] = _take_whole_buckets(counts, wanted[value])
+            cut_offs[value] = bucket << open_bits
         unsettled = {value: cut_offs[value] for value in buckets if wanted[value]}
-        if any(len(cut_off) == _DRAW_DIGITS for cut_off in unsettled.values()):
+        if not unsettled:
+            return df.withColumn("is_test", draw < _by_class(label, cut_offs))
+        if not open_bits:
             raise ValueError(f"The split needs unique rows, but {list(keys)} repeat")
-        buckets = _next_digits(draws, label, unsettled) if unsettled else {}
-    return df.withColumn("is_test", draw < _by_class(label, cut_offs))
+        buckets = _count_buckets(draws, label, unsettled, open_bits)
 
 
-def _next_digits(draws: DataFrame, label: str, leading: Mapping[int, str]) -> dict[int, dict[str, int]]:
-    """Per class, count the draws that start with its `leading` digits by the digits that follow: 4,096 counts at most."""
-    start = _by_class(label, leading)
-    longer = F.substring("draw", 1, F.length(start) + _DIGITS_PER_PASS)
-    buckets: dict[int, dict[str, int]] = {}
-    for value, digits, count in draws.where(F.startswith("draw", start)).groupBy(label, longer).count().collect():
-        buckets.setdefault(value, {})[digits] = count
+def _count_buckets(draws: DataFrame, label: str, starts: Mapping[int, int], bits: int) -> dict[int, dict[int, int]]:
+    """Per class, cut the `2**bits` draws from its start into 4,096 buckets, and count the rows in each."""
+    in_range = F.shiftright(F.col("draw") - _by_class(label, starts), bits) == 0
+    counted = draws.where(in_range).groupBy(label, F.shiftright("draw", bits - _BITS_PER_PASS)).count()
+    buckets: dict[int, dict[int, int]] = {}
+    for value, bucket, count in counted.collect():
+        buckets.setdefault(value, {})[bucket] = count
     return buckets
 
 
-def _take_whole_buckets(counts: Mapping[str, int], wanted: int) -> tuple[str, int]:
+def _take_whole_buckets(counts: Mapping[int, int], wanted: int) -> tuple[int, int]:
     """Take buckets from the lowest up. Returns the first that does not fit, and how many rows are still wanted."""
-    for digits, count in sorted(counts.items()):
+    for bucket, count in sorted(counts.items()):
         if count > wanted:
-            return digits, wanted
+            return bucket, wanted
         wanted -= count
-    return max(counts) + "z", wanted
+    return max(counts) + 1, wanted

@@ -15,9 +15,9 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it has too few splits for them. Large inputs are left as they are."""
+    """Deal scanned or materialized rows out to all cores if they have fewer splits. Large inputs stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *scan.columns) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.html_tables import table_summaries
 from tallyworks.functions.text import strip
-from tallyworks.operators.ordering import top_k
+from tallyworks.operators.ordering import explode_numbered, top_k
 from tallyworks.operators.skew import spread
 
 SUMMARY_SCHEMA = """
@@ -43,14 +43,9 @@ def newest_per_url(summaries: DataFrame) -> DataFrame:
 
 def squad_rows(summaries: DataFrame) -> DataFrame:
     """One row per table: its heading as `team`, and its rows other than the header as `players_listed`."""
-    tables = summaries.select("*", F.posexplode("tables").alias("_index", "_table"))
-    return tables.withColumns(
-        {
-            "table_index": F.col("_index") + 1,
-            "team": F.col("_table.heading"),
-            "players_listed": F.col("_table.row_count") - 1,
-        }
-    ).drop("tables", "_index", "_table")
+    tables = explode_numbered(summaries, "tables", "table_index", "table")
+    columns = {"team": F.col("table.heading"), "players_listed": F.col("table.row_count") - 1}
+    return tables.withColumns(columns).drop("table")
 
 
 def unregistered_headings(squads: DataFrame, teams: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.text import empty_to_null, strip
 from tallyworks.operators import matches as match_ops
 from tallyworks.operators.medians import exact_medians, fill_with_medians
-from tallyworks.operators.skew import repeat_rows
+from tallyworks.operators.skew import join_lookup, repeat_rows
 from tallyworks.workspace import materialize
 
 TOTALS = ("year", "team", "goals_for", "goals_against", "matches_played", "goal_diff", "wins", "win_rate")
@@ -54,12 +54,16 @@ def _enriched(totals: DataFrame, squads: DataFrame, teams: DataFrame) -> DataFra
     return totals.join(sizes, ["year", "team"], "left").join(register(teams), "team", "left").fillna({"copies": 1})
 
 
-def team_year_features(reports: DataFrame, squads: DataFrame, teams: DataFrame, wins_from: str = "score") -> DataFrame:
-    """`FEATURE_COLUMNS` per year and team: one row for each of its squad rows, or one with a null size."""
-    totals = match_ops.team_totals(match_ops.dated_matches(reports), wins_from)
+def with_side_data(totals: DataFrame, squads: DataFrame, teams: DataFrame) -> DataFrame:
+    """`FEATURE_COLUMNS` from totals per year and team: one row for each squad row, or one with a null size."""
     return repeat_rows(_enriched(totals, squads, teams)).select(*FEATURE_COLUMNS)
 
 
+def team_year_features(reports: DataFrame, squads: DataFrame, teams: DataFrame, wins_from: str = "score") -> DataFrame:
+    """`FEATURE_COLUMNS` from raw match reports, with wins decided by the "score" or by the "text" of the note."""
+    return with_side_data(match_ops.team_totals(match_ops.dated_matches(reports), wins_from), squads, teams)
+
+
 def modelling_rows(
     reports: DataFrame, squads: DataFrame, teams: DataFrame, rules: ModellingRules = ModellingRules()
 ) -> DataFrame:
@@ -77,6 +81,15 @@ def modelling_rows(
     return repeat_rows(filled).select(*MODELLING_COLUMNS, "filled_from", "copy_no")
 
 
+def with_prior_form(rows: DataFrame) -> DataFrame:
+    """Modelling rows with the `goal_diff` and `win_rate` of the team's previous year in them. First years drop out."""
+    earlier = Window.partitionBy("team").orderBy("year")
+    form = ("goal_diff", "win_rate")
+    seasons = rows.select("year", "team", *form).distinct()
+    prior = seasons.withColumns({name: F.lag(name).over(earlier) for name in form}).dropna()
+    return join_lookup(rows.drop(*form), prior, ["year", "team"], "inner")
+
+
 def join_coverage(reports: DataFrame, squads: DataFrame, teams: DataFrame) -> DataFrame:
     """Per year, how many playing teams find register and squad rows, and how many feature rows they would give."""
     playing = match_ops.tallies(match_ops.countable_reports(reports)).select("year", "team").distinct()
@@ -101,16 +114,21 @@ def join_coverage(reports: DataFrame, squads: DataFrame, teams: DataFrame) -> Da
 
 def features_from_history(matches: DataFrame, squads: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team's model features as of its latest year, with `appearances` counted as the years it has played."""
-    career = Window.partitionBy("team")
     latest = (
         match_ops.team_totals(matches)
-        .withColumns({"latest_year": F.max("year").over(career), "appearances": F.count("*").over(career).cast("int")})
-        .where(F.col("year") == F.col("latest_year"))
+        .groupBy("team")
+        .agg(
+            F.max("year").alias("year"),
+            F.max_by("goal_diff", "year").alias("goal_diff"),
+            F.max_by("win_rate", "year").alias("win_rate"),
+            F.count("*").cast("int").alias("appearances"),
+        )
     )
     sizes = exact_medians(squads, ["year", "team"], "players_listed").withColumnRenamed("median", "players_listed")
     return (
         latest.join(register(teams).drop("appearances"), "team", "left")
         .join(sizes, ["year", "team"], "left")
         .fillna(REGISTER_DEFAULTS)
+        .withColumnRenamed("year", "latest_year")
         .select("team", "latest_year", "goal_diff", "win_rate", "appearances", "players_listed", "confederation")
     )

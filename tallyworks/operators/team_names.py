@@ -1,44 +1,47 @@
-"""Find the team names in matches that miss the register, and work out which registered team they mean."""
+"""Find the team names in matches that miss the register, and work out which registered team they mean.
+
+`played` is tallies or totals of matches: anything with `year`, `team` and `matches_played`.
+"""
 
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import empty_to_null, keep_alphanumeric
-from tallyworks.operators.matches import tallies
+from tallyworks.functions.text import ascii_lower, empty_to_null, keep_alphanumeric
 from tallyworks.operators.skew import join_lookup
+from tallyworks.operators.team_features import register
+from tallyworks.workspace import materialize
 
-# Ways to recognize a name, from the most to the least certain. Each forgives what the ones before it do.
-METHODS = ["exact", "markup", "spelling", "broken_character", "club_affix"]
+# Ways to recognize a name, from the most to the least certain: without markup, footnote marks and padding; also
+# without case, accents and punctuation; the same with an undecodable character; and the same without a club affix.
+RULES = ["markup", "spelling", "broken_character", "club_affix"]
 CLUB_AFFIXES = ("fc", "afc", "cf", "sc")
 
 _BROKEN = "\N{REPLACEMENT CHARACTER}"
 _MARKUP = r'<[^<>]*>|\A[^<>]*">|\[[^\[\]]*\]|[*\N{DAGGER}]'
-_ACCENTED = {
-    letter: base
-    for letter in map(chr, range(0xC0, 0x1F00))
-    if letter.islower() and (base := unicodedata.normalize("NFD", letter)[0]) != letter
+# Every cased letter of the Latin, Greek and Cyrillic alphabets that differs from its plain lower-case form.
+_FOLDED_LETTERS = {
+    letter: plain
+    for letter in map(chr, [*range(0x41, 0x530), *range(0x1E00, 0x1F00)])
+    if letter.isalpha() and (plain := unicodedata.normalize("NFD", letter)[0].lower()) != letter
 }
 
 
-def name_usage(matches: DataFrame) -> DataFrame:
-    """Every name on either side, with its number of appearances and their first and last year."""
-    return (
-        tallies(matches)
-        .groupBy("team")
-        .agg(F.count("*").alias("side_count"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+def _usage(played: DataFrame) -> DataFrame:
+    return played.groupBy("team").agg(
+        F.sum("matches_played").alias("side_count"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
     )
 
 
-def unmatched_names(matches: DataFrame, teams: DataFrame) -> DataFrame:
+def unmatched_names(played: DataFrame, teams: DataFrame) -> DataFrame:
     """Names that are not registered, with the registered teams that have the same ASCII letters and digits.
 
     `lookalikes` counts those teams, and `suggestion` names the team if there is exactly one.
     """
-    plain = empty_to_null(F.lower(keep_alphanumeric("team"))).alias("plain")
+    plain = empty_to_null(ascii_lower(keep_alphanumeric("team"))).alias("plain")
     forms = teams.groupBy(plain).agg(F.count("*").alias("lookalikes"), F.min("team").alias("suggestion"))
-    unmatched = name_usage(matches).join(teams, "team", "left_anti").select("*", plain)
+    unmatched = _usage(played).join(teams, "team", "left_anti").select("*", plain)
     return (
         join_lookup(unmatched, forms, ["plain"])
         .fillna({"lookalikes": 0})
@@ -47,73 +50,79 @@ def unmatched_names(matches: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_names(matches: DataFrame, teams: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+def reconcile_names(played: DataFrame, teams: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """One row per `name` in the matches, with the registered `team` it stands for and that team's confederation.
 
-    `method` is the most certain of `METHODS` that finds a team, "ambiguous" if that method finds several, or
+    `method` is "exact", the most certain of `RULES` that finds a team, "ambiguous" if that rule finds several, or
     "unmatched". Names that are merely similar are never joined, since many playing teams are not registered at all.
     Renamings that no rule can guess go into `aliases`, a table of `name` and `team`; their method is "listed".
     """
-    names = name_usage(matches).withColumnRenamed("team", "name")
-    wanted = _forms(names.select("name"), "name").select("name", _keys_by_method(F.array("spelling")))
-    offered = _forms(teams.select("team"), "team").select("team", _keys_by_method(_possible_breakages()))
-    by_key = _one_row_per_key(offered).groupBy("rank", "key").agg(F.count("*").alias("teams"), F.min("team").alias("team"))
-    found = join_lookup(_one_row_per_key(wanted), by_key, ["rank", "key"], "inner").drop("key")
+    names = materialize(_usage(played).select(F.col("team").alias("name"), "side_count"))
+    registered = teams.select(F.col("team").alias("name"), F.lit(True).alias("is_registered"))
+    found = _candidates_by_rule(names.join(registered, "name", "left_anti"), teams)
     if aliases is not None:
         listed = aliases.join(teams, "team", "left_semi").groupBy("name")
-        found = found.unionByName(
-            listed.agg(F.lit(-1).alias("rank"), F.countDistinct("team").alias("teams"), F.min("team").alias("team"))
-        )
+        found = found.unionByName(listed.agg(F.lit(-1).alias("rank"), *_teams_found()))
+
     best = found.groupBy("name").agg(F.min(F.struct("rank", "teams", "team")).alias("best")).select("name", "best.*")
+    team = F.when(F.col("is_registered"), F.col("name")).when(F.col("teams") == 1, F.col("team"))
     method = (
-        F.when(F.isnull("rank"), "unmatched")
+        F.when(F.col("is_registered"), "exact")
+        .when(F.isnull("rank"), "unmatched")
         .when(F.col("teams") > 1, "ambiguous")
-        .otherwise(F.lit(["listed", *METHODS])[F.col("rank") + 1])
-    )
-    decided = names.join(best, "name", "left").withColumns(
-        {"team": F.when(F.col("teams") == 1, F.col("team")), "method": method}
+        .otherwise(F.lit(["listed", *RULES])[F.col("rank") + 1])
     )
-    return join_lookup(decided, teams.select("team", "confederation"), ["team"]).select(
+    decided = names.join(registered, "name", "left").join(best, "name", "left")
+    return join_lookup(decided.withColumns({"team": team, "method": method}), register(teams), ["team"]).select(
         "name", "team", "method", "confederation", "side_count"
     )
 
 
-def _forms(names: DataFrame, column: str) -> DataFrame:
-    """Add the name as each method sees it."""
+def _teams_found() -> list[Column]:
+    """`teams` is 1 if a group holds a single `team`, else 2."""
+    return [F.when(F.min("team") == F.max("team"), 1).otherwise(2).alias("teams"), F.min("team").alias("team")]
+
+
+def _candidates_by_rule(names: DataFrame, teams: DataFrame) -> DataFrame:
+    """For each name and the `rank` of each rule, the registered teams that the rule gives the same key."""
+    wanted = materialize(_keys(names.select("name"), "name", F.array("spelling")))
+    offered = _keys(teams.select("team"), "team", _possible_breakages())
+    in_demand = offered.join(wanted.select("rank", "key").distinct(), ["rank", "key"], "left_semi")
+    by_key = in_demand.groupBy("rank", "key").agg(*_teams_found())
+    return join_lookup(wanted, by_key, ["rank", "key"], "inner").drop("key")
+
+
+def _keys(names: DataFrame, column: str, broken_forms: Column) -> DataFrame:
+    """One row per name and `key` that a rule gives it."""
     affixes = "|".join(CLUB_AFFIXES)
-    decoded = F.replace(F.replace(column, F.lit("&amp;"), F.lit("&")), F.lit("&nbsp;"), F.lit(" "))
-    misread_marks = F.replace("markup", F.lit(_BROKEN.encode().decode("latin-1")), F.lit(_BROKEN))
-    unaccented = F.translate("words", "".join(_ACCENTED), "".join(_ACCENTED.values()))
+    text = F.col(column)
+    for garbled, meant in {"&amp;": "&", "&nbsp;": " ", _BROKEN.encode().decode("latin-1"): _BROKEN}.items():
+        text = F.replace(text, F.lit(garbled), F.lit(meant))
+    keys = F.array([broken_forms if rule == "broken_character" else F.array(rule) for rule in RULES])
     return (
-        names.withColumn("exact", F.col(column))
-        .withColumn("markup", F.trim(F.regexp_replace(F.regexp_replace(decoded, _MARKUP, ""), r"(?U)\s+", " ")))
-        .withColumn("words", F.trim(F.regexp_replace(F.lower(misread_marks), rf"[^\pL\pM\pN{_BROKEN}]+", " ")))
-        .withColumn("spelling", F.regexp_replace(unaccented, r"\p{InCombiningDiacriticalMarks}", ""))
+        names.withColumn("markup", F.trim(F.regexp_replace(F.regexp_replace(text, _MARKUP, ""), r"(?U)\s+", " ")))
+        .withColumn("words", F.trim(F.regexp_replace("markup", rf"[^\pL\pM\pN{_BROKEN}]+", " ")))
+        .withColumn("spelling", _folded(F.regexp_replace("words", r"\p{InCombiningDiacriticalMarks}", "")))
         .withColumn("club_affix", F.regexp_replace("spelling", rf"\A(?:{affixes}) | (?:{affixes})\z", ""))
+        .select(column, F.posexplode_outer(keys).alias("rank", "keys"))
+        .select(column, "rank", F.explode("keys").alias("key"))
+        .where(F.col("key") != "")
     )
 
 
+def _folded(text: Column) -> Column:
+    return F.translate(text, "".join(_FOLDED_LETTERS), "".join(_FOLDED_LETTERS.values()))
+
+
 def _possible_breakages() -> Column:
     """How a registered name reads after a failed decoding: with all its non-ASCII characters lost, or any one."""
     name = F.col("spelling")
     any_one = F.transform(F.sequence(F.lit(1), F.length(name)), lambda at: F.overlay(name, F.lit(_BROKEN), at))
-    return F.array_union(F.array(F.regexp_replace("words", r"\P{ASCII}", _BROKEN)), any_one)
-
-
-def _keys_by_method(broken_forms: Column) -> Column:
-    keys = [broken_forms if method == "broken_character" else F.array(method) for method in METHODS]
-    return F.posexplode(F.array(keys)).alias("rank", "keys")
-
-
-def _one_row_per_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("key", F.explode("keys")).drop("keys").where(F.col("key") != "")
+    return F.array_append(any_one, _folded(F.regexp_replace("words", r"\P{ASCII}", _BROKEN)))
 
 
-def with_registered_names(matches: DataFrame, reconciled: DataFrame) -> DataFrame:
-    """The matches with each name that `reconcile_names` resolved replaced by its registered team."""
-    renamings = reconciled.where(F.col("name") != F.col("team"))
-    for side in ("home_team", "away_team"):
-        lookup = renamings.select(F.col("name").alias(side), F.col("team").alias("_registered"))
-        matches = join_lookup(matches, lookup, [side]).withColumn(side, F.coalesce("_registered", side))
-        matches = matches.drop("_registered")
-    return matches
+def with_registered_names(played: DataFrame, reconciled: DataFrame) -> DataFrame:
+    """Replace each `team` that `reconcile_names` resolved by its registered name."""
+    renamings = reconciled.where(F.col("name") != F.col("team")).select("name", "team").toDF("team", "_registered")
+    renamed = join_lookup(played, renamings, ["team"]).withColumn("team", F.coalesce("_registered", "team"))
+    return renamed.drop("_registered")

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.jobs import features, finalists
-from tallyworks.operators import classifiers, evaluation, team_features
+from tallyworks.operators import classifiers, team_features
+from tallyworks.operators.matches import dated_matches
+from tallyworks.operators.ordering import sorted_with_places
 from tallyworks.operators.skew import spread
 from tallyworks.operators.team_features import HOME_ONLY_RULES, MODELLING_COLUMNS, ModellingRules
 from tallyworks.plans.matches import HISTORY_TABLES, load_history
@@ -68,11 +70,22 @@ def train_rank_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def later_years_backtest(spark: SparkSession, data_dir: str, last_training_year: int = 2014) -> DataFrame:
     """Whether the logistic model carries over time: trained on the early years, and judged on each later one."""
-    rows, is_early = _modelling_rows(spark, data_dir), F.col("year") <= last_training_year
-    scored = classifiers.score(classifiers.fit_logistic(finalists.training_on(rows.where(is_early))), rows.where(~is_early))
-    judged = evaluation.judged_rows(scored, "is_finalist", {classifiers.LOGISTIC: "probability"}, keep=["year"])
-    size = F.col("positives") + F.col("negatives")
-    mean = (F.sum(F.col("score") * size) / F.sum(size)).alias("mean_probability")
-    return evaluation.roc_auc(evaluation.score_counts(judged, ["year"]), ["year"], extra=[mean]).select(
-        "year", size.alias("row_count"), F.col("positives").alias("finalists"), "mean_probability", "roc_auc"
-    )
+    return finalists.backtest_by_year(_modelling_rows(spark, data_dir), last_training_year)
+
+
+def prior_form_backtest(spark: SparkSession, data_dir: str, last_training_year: int = 2014) -> DataFrame:
+    """The same backtest as a true forecast: each year is predicted from the team's previous appearance only.
+
+    The modelling table describes a team by the very matches that took it to the final, which flatters any model.
+    """
+    rows = materialize(team_features.with_prior_form(_modelling_rows(spark, data_dir)))
+    return finalists.backtest_by_year(rows, last_training_year)
+
+
+def next_tournament_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All teams ranked by the logistic finalist model, on features from their history instead of a typed list."""
+    reports, squads, teams = load_history(spark, data_dir)
+    model = classifiers.fit_logistic(finalists.training_on(_modelling_rows(spark, data_dir)))
+    latest = team_features.features_from_history(dated_matches(reports), squads, teams)
+    scored = materialize(classifiers.score(model, latest, "probability_finalist").drop("prediction"))
+    return sorted_with_places(scored, [F.desc("probability_finalist"), "team"], "place")

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tallyworks.jobs import features
 from tallyworks.jobs.ingest import History
 from tallyworks.operators import matches, medians, profiling, team_features, team_names
+from tallyworks.operators.skew import spread
 from tallyworks.sources.csv_files import export_tables
 from tallyworks.sources.tables import load
 from tallyworks.streaming import matches as match_streams
 from tallyworks.streaming.runner import catch_up, replay
-from tallyworks.workspace import run_folder
+from tallyworks.workspace import materialize, run_folder
 
 HISTORY_TABLES = ("match_results", "squads", "teams")
 
@@ -77,12 +78,22 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playing teams that are not in the register, with a suggestion where only case or punctuation differs."""
-    return team_names.unmatched_names(_dated_matches(spark, data_dir), load(spark, data_dir, "teams"))
+    sides = matches.tallies(_dated_matches(spark, data_dir))
+    return team_names.unmatched_names(sides, spread(load(spark, data_dir, "teams")))
 
 
 def team_name_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name in the matches with the registered team it stands for, and how that was decided."""
-    return team_names.reconcile_names(_dated_matches(spark, data_dir), load(spark, data_dir, "teams"))
+    sides = matches.tallies(_dated_matches(spark, data_dir))
+    return team_names.reconcile_names(sides, spread(load(spark, data_dir, "teams")))
+
+
+def reconciled_team_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with garbled names counted under their registered team, so that they lose no matches."""
+    reports, squads, teams = load_history(spark, data_dir)
+    totals = materialize(matches.team_totals(matches.dated_matches(reports)))
+    reconciled = team_names.reconcile_names(totals, spread(teams))
+    return team_features.with_side_data(matches.add_up(team_names.with_registered_names(totals, reconciled)), squads, teams)
 
 
 def squad_size_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +123,7 @@ def stream_match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean matches, after all reports have arrived as a stream."""
     folder = run_folder(spark, "match-stream")
     catch_up(match_streams.ingest_reports(replay(spark, data_dir, "match_results", folder), folder))
-    return match_streams.stored_matches(spark, folder).rows()
+    return match_streams.read_matches(spark, folder)
 
 
 def stream_team_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:

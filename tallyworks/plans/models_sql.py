@@ -11,7 +11,7 @@ numbers AS (
 
 _FILLED = """
 filled AS (
-    SELECT numbers.* REPLACE (coalesce(number, middle) AS number)
+    SELECT numbers.* REPLACE (if(middle IS NULL, NULL, coalesce(number, middle)) AS number)
     FROM numbers JOIN (SELECT feature, median(number) FILTER (trains) AS middle FROM numbers GROUP BY ALL)
     USING (feature))"""
 

@@ -18,6 +18,7 @@ from tallyworks.functions.numbers import whole_number
 from tallyworks.functions.text import WHITE_SPACE, quoted
 from tallyworks.operators.skew import spread
 from tallyworks.sources import files, tables
+from tallyworks.sources.generated import empty_table
 from tallyworks.workspace import run_together
 
 ROWS_PER_FILE = 2_000_000
@@ -64,19 +65,17 @@ def read_csv(spark: SparkSession, path: str, layout: CsvLayout, null_tokens: Seq
     return cells.select([_typed(name, types.get(name, StringType())).alias(name) for name in names])
 
 
-def read_optional_csv(spark: SparkSession, path: str | None, layout: CsvLayout) -> DataFrame:
+def read_optional_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """Read a side file into exactly the layout's columns.
 
     A file that is absent or wholly empty gives no rows, and an absent column that is not required gives nulls.
     """
-    schema = StructType.fromDDL(layout.schema)
+    blank = empty_table(spark, layout.schema)
     try:
-        rows = read_csv(spark, path, layout) if path else spark.range(0).limit(0)
+        rows = read_csv(spark, path, layout)
     except (FileNotFoundError, EOFError):
-        rows = spark.range(0).limit(0)
-    return rows.select(
-        [(rows[c.name] if c.name in rows.columns else F.lit(None).cast(c.dataType)).alias(c.name) for c in schema]
-    )
+        return blank
+    return blank.unionByName(rows, allowMissingColumns=True).select(blank.columns)
 
 
 def _typed(name: str, data_type: DataType) -> Column:
@@ -147,7 +146,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> DataFrame:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
     ).csv(path, mode="overwrite")
-    return _reader(df.sparkSession, df.schema).csv(path, header=header)
+    return _reader(df.sparkSession, df.schema).csv(files.literal(path), header=header)
 
 
 def export_tables(spark: SparkSession, data_dir: str, folder: str, *names: str) -> list[str]:

@@ -1,5 +1,7 @@
 """File look-ups through Hadoop, so that they work on every file system that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,11 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)
@@ -26,7 +33,7 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(target).close()
 
 
-def require_apart(spark: SparkSession, output: str, *inputs: str | None) -> None:
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Raise if an input is, holds or lies in `output`: replacing the output would destroy or pollute it."""
 
     def qualified(path: str) -> str:
@@ -34,7 +41,7 @@ def require_apart(spark: SparkSession, output: str, *inputs: str | None) -> None
         return file_system.makeQualified(resolved).toString().rstrip("/") + "/"
 
     target = qualified(output)
-    for path in filter(None, inputs):
+    for path in inputs:
         source = qualified(path)
         if source.startswith(target) or target.startswith(source):
             raise ValueError(f"The output {output} overlaps the input {path}")

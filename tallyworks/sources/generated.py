@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer drops from the joins and unions that it is part of."""
+    return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*").limit(0)
+
+
 def from_parallel_lists(spark: SparkSession, lists: Mapping[str, Sequence[Any]], schema: str) -> DataFrame:
     """A small table from one list of values per column. Raises if the lists differ in length."""
     lengths = {name: len(values) for name, values in lists.items()}

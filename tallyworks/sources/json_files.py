@@ -1,5 +1,6 @@
 """JSON documents in, JSON Lines out."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +16,19 @@ def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     if not (path.endswith(".json") or files.exists(spark, f"{path}/*.json")):
         return tables.read_parquet(spark, path, "animal_metadata")
-    return spark.read.text(path, wholetext=True, pathGlobFilter="*.json").select(
-        F.xxhash64("_metadata.file_path").alias("file_id"), "_metadata.file_path", F.col("value").alias("json_text")
+    texts = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
+    documents = texts.select("_metadata.file_path", F.col("value").alias("json_text"))
+    return documents.unionByName(_empty_files(spark, path), allowMissingColumns=True).select(
+        F.xxhash64("file_path").alias("file_id"), "file_path", "json_text"
+    )
+
+
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files without a byte, which Spark lists but gives no row for. No file is opened to find them."""
+    folder = spark.read.format("binaryFile").load(path, pathGlobFilter="*.json")
+    listed = spark.createDataFrame(pa.table({"file_path": pa.array(folder.inputFiles(), pa.string())}))
+    return listed.select(F.regexp_replace("file_path", r"\Afile:/+", "file:/").alias("file_path")).subtract(
+        folder.select("_metadata.file_path")
     )
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.operators.skew import join_lookup
 from tallyworks.sources import files
+from tallyworks.sources.generated import empty_table
 
 _MARKER = "_LOADED"
 
@@ -36,12 +38,17 @@ class StoredTable:
     keys: Sequence[str] = ()
     loads_between_rewrites: int = 16
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in the schema."""
+        return StructType.fromDDL(self.schema).names
+
     def last_load(self) -> int | None:
         """The number of the newest finished load."""
         return max((load.number for load in self._live_loads()), default=None)
 
     def rows(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. `matching` holds some of the key columns, and keeps the rows that agree with one of its."""
+        """The current rows; with `matching`, a table of some of the key columns, only those that it lists."""
         return self._current(matching).drop("first_load", "last_load")
 
     def rows_after(self, load_no: int | None) -> DataFrame:
@@ -81,11 +88,11 @@ class StoredTable:
 
     def merge(self, load_no: int, rows: DataFrame, rank: Callable[[Column], Column]) -> None:
         """Put those `rows` whose key is new, or whose `rank(row)` is above that of the stored row."""
-        if self.last_load() is not None:
-            stored = self.rows().select(*self.keys, rank(F.struct("*")).alias("_stored_rank"))
-            outranks = F.coalesce(rank(F.struct(*rows.columns)) > F.col("_stored_rank"), F.lit(True))
-            rows = rows.join(stored, list(self.keys), "left").where(outranks)
-        self.put(load_no, rows)
+        # A stored row outranks all its earlier versions, so these need not be weeded out first.
+        stored = self._scan(self._live_loads()).select(F.struct("*").alias("_stored"))
+        same_key = [F.col(key) == F.col("_stored")[key] for key in self.keys]
+        holds_its_place = rank(F.col("_stored")) >= rank(F.struct(*rows.columns))
+        self.put(load_no, rows.join(stored, [*same_key, holds_its_place], "left_anti"))
 
     def follow(self, load_no: int, source: "StoredTable", summarize: Callable[[DataFrame], DataFrame]) -> None:
         """Keep this table equal to `summarize(source.rows())`, redoing only the keys whose source rows changed.
@@ -98,7 +105,7 @@ class StoredTable:
 
     def _live_loads(self) -> list[_Load]:
         loads = []
-        for marker in files.glob(self.spark, f"{self.path}/{{changes,full}}-*/{_MARKER}"):
+        for marker in files.glob(self.spark, f"{files.literal(self.path)}/{{changes,full}}-*/{_MARKER}"):
             folder, kind, number = re.fullmatch(rf"(.*/(changes|full)-(\d+))/{_MARKER}", marker).groups()
             loads.append(_Load(int(number), kind == "full", folder))
         start = max((load.number for load in loads if load.is_full), default=0)
@@ -108,13 +115,13 @@ class StoredTable:
         loads = self._live_loads()
         versions = self._scan(loads)
         if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi").select(versions.columns)
+            versions = join_lookup(versions, matching, matching.columns, "left_semi")
         return self._newest(versions) if self.keys and len(loads) > 1 else versions
 
     def _scan(self, loads: Sequence[_Load]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, first_load bigint, last_load bigint")
-        versions = reader.parquet(*[load.folder for load in loads])
-        return versions if loads else versions.limit(0)
+        schema = f"{self.schema}, first_load bigint, last_load bigint"
+        folders = [files.literal(load.folder) for load in loads]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         same_key = Window.partitionBy(*self.keys)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources import files
+
 SCHEMAS = {
     "match_results": """
         match_id bigint, tournament_year int, kickoff_at timestamp_ntz, stage string, stadium string,
@@ -48,4 +50,4 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write Parquet in place of any earlier output, and return a scan of what was written."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(files.literal(path))

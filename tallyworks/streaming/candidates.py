@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.operators import brackets, classifiers, evaluation
 from tallyworks.sources.stored_table import StoredTable
-from tallyworks.streaming.runner import on_each_batch, on_each_update
+from tallyworks.streaming.runner import append_files, on_each_batch, store_updates
 
 SCORES_SCHEMA = "candidate_id bigint, bracket_id bigint, probability double, prediction int"
 METRIC_KEYS = ("model", "confederation")
@@ -14,11 +14,7 @@ METRIC_KEYS = ("model", "confederation")
 def append_scores(candidates: DataFrame, model_path: str, folder: str) -> DataStreamWriter:
     """Score arriving candidates with a saved model, which brings its own medians, scales and categories."""
     scored = classifiers.score(classifiers.load_model(model_path), candidates)
-    return (
-        scored.select("candidate_id", "bracket_id", "probability", "prediction")
-        .writeStream.format("parquet")
-        .options(path=f"{folder}/scores", checkpointLocation=f"{folder}/checkpoint")
-    )
+    return append_files(scored.select("candidate_id", "bracket_id", "probability", "prediction"), folder, "scores")
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,11 +32,8 @@ def stored_metrics(spark: SparkSession, folder: str) -> StoredTable:
 
 def keep_metrics(judged: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the confusion counts and metrics of a stream of judged rows current, per model and confederation."""
-
-    def store(changed: DataFrame, batch_no: int) -> None:
-        stored_metrics(changed.sparkSession, folder).put(batch_no, changed)
-
-    return on_each_update(evaluation.threshold_metrics(judged, METRIC_KEYS), folder, store)
+    metrics = evaluation.threshold_metrics(judged, METRIC_KEYS)
+    return store_updates(metrics, folder, stored_metrics(judged.sparkSession, folder))
 
 
 def stored_seeds(spark: SparkSession, folder: str) -> StoredTable:

@@ -1,36 +1,24 @@
 """Streams of match reports, in which a report may be sent again at any later time."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyworks.jobs.features import totals_after
 from tallyworks.operators import matches
 from tallyworks.operators.team_features import register
-from tallyworks.sources import tables
 from tallyworks.sources.stored_table import StoredTable
-from tallyworks.streaming.runner import first_arrivals, on_each_update
-from tallyworks.workspace import run_together
-
-
-def stored_matches(spark: SparkSession, folder: str) -> StoredTable:
-    """The clean matches that `ingest_reports` has stored."""
-    return StoredTable(spark, f"{folder}/matches", matches.MATCH_SCHEMA)
+from tallyworks.streaming.runner import append_files, first_arrivals, store_updates
 
 
 def ingest_reports(reports: DataFrame, folder: str) -> DataStreamWriter:
-    """Append each distinct match once, and set reports that lack a team aside in `missing_team`."""
+    """Append each distinct report once, under `outcome=clean` or, if it lacks a team, `outcome=missing_team`."""
+    distinct = first_arrivals(matches.standardized(reports))
+    return append_files(matches.with_outcome(distinct), folder, "matches").partitionBy("outcome")
 
-    def store(new: DataFrame, batch_no: int) -> None:
-        complete = matches.names_both_teams()
-        run_together(
-            new.sparkSession,
-            partial(stored_matches(new.sparkSession, folder).put, batch_no, new.where(complete)),
-            partial(tables.write_table, new.where(~complete), f"{folder}/missing_team/batch_no={batch_no}"),
-        )
 
-    return on_each_update(first_arrivals(matches.standardized(reports)), folder, store)
+def read_matches(spark: SparkSession, folder: str, outcome: str = matches.CLEAN) -> DataFrame:
+    """The reports with one outcome from the batches that `ingest_reports` has finished."""
+    stored = spark.read.schema(f"{matches.MATCH_SCHEMA}, outcome string").parquet(f"{folder}/matches")
+    return stored.where(stored["outcome"] == outcome).drop("outcome")
 
 
 def stored_team_totals(spark: SparkSession, folder: str) -> StoredTable:
@@ -39,10 +27,7 @@ def stored_team_totals(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def keep_team_totals(reports: DataFrame, teams: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep each team's goals, wins and win rate per year current. A batch rewrites only the teams that played in it."""
-
-    def store(new: DataFrame, batch_no: int) -> None:
-        totals = stored_team_totals(new.sparkSession, folder)
-        totals.put(batch_no, totals_after(totals, new).join(register(teams), "team", "left"))
-
-    return on_each_update(first_arrivals(matches.countable_reports(reports)), folder, store)
+    """Keep each team's goals, wins and win rate per year current, next to its confederation."""
+    totals = matches.team_totals(first_arrivals(matches.countable_reports(reports)))
+    table = stored_team_totals(reports.sparkSession, folder)
+    return store_updates(totals.join(register(teams), "team", "left"), folder, table)

@@ -5,13 +5,17 @@ Each job returns a `DataStreamWriter` that is ready but for its trigger: start i
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyworks.functions.hashing import fingerprint
 from tallyworks.sources import tables
+from tallyworks.sources.stored_table import StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -40,36 +44,41 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
+def append_files(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:
+    """Append each row exactly once to the Parquet table `name` in the job's folder."""
+    return stream.writeStream.format("parquet").options(
+        path=f"{folder}/{name}", checkpointLocation=f"{folder}/checkpoint"
+    )
+
+
 def on_each_batch(stream: DataFrame, folder: str, handle: BatchHandler) -> DataStreamWriter:
     """Pass each batch of a stateless stream to `handle`, with a number that a repeated batch keeps."""
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def on_each_update(aggregated: DataFrame, folder: str, handle: BatchHandler) -> DataStreamWriter:
-    """Pass the groups that each batch changes to `handle`, which may read them any number of times, or not at all."""
+def store_updates(aggregated: DataFrame, folder: str, table: StoredTable) -> DataStreamWriter:
+    """Keep `table` equal to a streaming aggregate. Each batch writes only the groups that it changed."""
 
-    def compute_then_handle(batch: DataFrame, batch_no: int) -> None:
-        # Spark commits a batch's state only as its rows are computed.
-        try:
-            batch.persist().count()
-            handle(batch, batch_no)
-        finally:
-            batch.unpersist()
+    def store(changed: DataFrame, batch_no: int) -> None:
+        if table.last_load() == batch_no:
+            # The batch was stored just before a stop. Spark still has to compute it to commit its own state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.put(batch_no, changed)
 
-    return on_each_batch(aggregated, folder, compute_then_handle).outputMode("update")
+    return on_each_batch(aggregated, folder, store).outputMode("update")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. For use with `on_each_update`.
+    """Each distinct row once, however far apart its copies arrive. The state keeps only a fingerprint per row.
 
-    Streaming `dropDuplicates` would send every copy of a row to one task. An aggregation merges copies before the
-    shuffle, and a row is new exactly if it has been seen at one batch time only.
+    Streaming `dropDuplicates` has no partial step and would send every copy of a row to one task, so each task
+    first thins out the copies that it reads itself.
     """
-    batch_time = F.col("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["_fingerprint"]), batch["_fingerprint"]))
+
+    keyed = stream.withColumn("_fingerprint", fingerprint(stream.columns))
+    return keyed.mapInArrow(thinned, keyed.schema).dropDuplicates(["_fingerprint"]).drop("_fingerprint")
