@@ -85,7 +85,7 @@ def clean_animal_sources(
         changed = metadata.has_misnamed_leading_key(F.col("record"))
         return *metadata.records_of(parsed).agg(F.count("*"), F.count_if(changed)).first(), bad_files
 
-    records, changed, bad_files = zip(*run_together(spark, clean_animals, count_classes, repair_records))
-    summary = {"source": ("animals", "classes", "metadata"), "records": records, "changed": changed, "bad_files": bad_files}
+    counts = zip(*run_together(spark, clean_animals, count_classes, repair_records))
+    summary = dict(zip(("records", "changed", "bad_files"), counts), source=("animals", "classes", "metadata"))
     table = from_parallel_lists(spark, summary, "source string, records bigint, changed bigint, bad_files bigint")
     return finished("clean_animal_sources", table, **summary)

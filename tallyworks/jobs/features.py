@@ -43,7 +43,10 @@ def build_modelling_table(
     output_path: str,
     rules: ModellingRules = ModellingRules(),
 ) -> JobResult:
-    """Turn the raw CSV files into the labelled, gap-filled CSV that the finalist classifiers train on."""
+    """Turn the raw CSV files into the labelled, gap-filled CSV that the finalist classifiers train on.
+
+    The returned table is materialized, and has the two extra columns of `modelling_rows` that training needs.
+    """
     files.require_apart(spark, output_path, matches_path, squads_path, teams_path)
     history = read_history(spark, matches_path, squads_path, teams_path)
     if "stage" not in history.reports.columns:

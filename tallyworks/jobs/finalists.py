@@ -1,6 +1,6 @@
 """Train the finalist classifiers on match history, rank candidates with the forest, and play out their brackets."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from tallyworks.jobs import rankings
 from tallyworks.jobs.features import build_modelling_table
 from tallyworks.jobs.result import JobResult, finished
 from tallyworks.operators import brackets, classifiers, evaluation
-from tallyworks.operators.classifiers import FOREST, LOGISTIC, TrainingSet
+from tallyworks.operators.classifiers import FOREST, LOGISTIC, ForestSettings, TrainingSet
 from tallyworks.operators.ordering import with_positions
 from tallyworks.operators.preparation import CATEGORY_FEATURE, NUMERIC_FEATURES
 from tallyworks.operators.sampling import stratified_split
@@ -45,7 +45,7 @@ def training_on(rows: DataFrame) -> TrainingSet:
 def hold_out(rows: DataFrame) -> Split:
     """Keep a stratified fifth of materialized modelling rows apart, and prepare to train on the rest."""
     marked = stratified_split(rows, _LABEL, _ROW_KEYS)
-    return Split(training_on(materialize(marked.where(~F.col("is_test")))), marked.where("is_test"))
+    return Split(training_on(marked.where(~F.col("is_test"))), marked.where("is_test"))
 
 
 def backtest_by_year(rows: DataFrame, last_training_year: int) -> DataFrame:
@@ -94,12 +94,14 @@ def _write_evaluation(split: Split, models: Mapping[str, PipelineModel], output_
 
 def _write_training_outputs(split: Split, models: Mapping[str, PipelineModel], output_dir: str) -> DataFrame:
     """Write everything that training produces, and return the metrics."""
-    return run_together(
-        split.held_out.sparkSession,
+    spark = split.held_out.sparkSession
+    metrics, *_ = run_together(
+        spark,
         partial(_write_evaluation, split, models, output_dir),
         partial(write_importances, split.training, models[FOREST], output_dir),
-        *[partial(classifiers.save_model, model, f"{output_dir}/models/{name}") for name, model in models.items()],
-    )[0]
+        *[partial(classifiers.save_model, spark, models[name], f"{output_dir}/models/{name}") for name in models],
+    )
+    return metrics
 
 
 def write_forecast(model: PipelineModel, candidates: DataFrame, output_dir: str) -> DataFrame:
@@ -116,37 +118,43 @@ def write_forecast(model: PipelineModel, candidates: DataFrame, output_dir: str)
     return ranked
 
 
-def _train(
-    spark: SparkSession, matches_path: str, squads_path: str, teams_path: str, output_dir: str
-) -> tuple[Split, dict[str, PipelineModel]]:
-    files.require_apart(spark, output_dir, matches_path, squads_path, teams_path)
-    modelling = build_modelling_table(spark, matches_path, squads_path, teams_path, f"{output_dir}/modelling_table")
-    split = hold_out(modelling.table)
-    return split, classifiers.fit_both(split.training)
+def _split_history(spark: SparkSession, history_paths: Sequence[str], output_dir: str) -> Split:
+    files.require_apart(spark, output_dir, *history_paths)
+    return hold_out(build_modelling_table(spark, *history_paths, f"{output_dir}/modelling_table").table)
 
 
 def train_finalist_models(
-    spark: SparkSession, matches_path: str, squads_path: str, teams_path: str, output_dir: str
+    spark: SparkSession,
+    matches_path: str,
+    squads_path: str,
+    teams_path: str,
+    output_dir: str,
+    forest: ForestSettings = ForestSettings(),
 ) -> JobResult:
     """From raw CSV files, fit a logistic model and a forest, compare them on held-out rows, and save both."""
-    split, models = _train(spark, matches_path, squads_path, teams_path, output_dir)
-    metrics = _write_training_outputs(split, models, output_dir)
+    split = _split_history(spark, (matches_path, squads_path, teams_path), output_dir)
+    metrics = _write_training_outputs(split, classifiers.fit_both(split.training, forest), output_dir)
     return finished("train_finalist_models", metrics, metrics=metrics.collect())
 
 
 def forecast_champions(
-    spark: SparkSession, matches_path: str, squads_path: str, teams_path: str, candidates_path: str, output_dir: str
+    spark: SparkSession,
+    matches_path: str,
+    squads_path: str,
+    teams_path: str,
+    candidates_path: str,
+    output_dir: str,
+    forest: ForestSettings = ForestSettings(),
 ) -> JobResult:
     """Train as `train_finalist_models` does, rank the candidates with the forest, and play every bracket out."""
     files.require_apart(spark, output_dir, candidates_path)
     candidates = read_csv(spark, candidates_path, CANDIDATE_FILE).fillna({"team": ""})
-    split, models = _train(spark, matches_path, squads_path, teams_path, output_dir)
+    split = _split_history(spark, (matches_path, squads_path, teams_path), output_dir)
+    models = classifiers.fit_both(split.training, forest)
 
     def play() -> JobResult:
         ranked = write_forecast(models[FOREST], candidates, output_dir)
-        scored = brackets.scored_by(ranked, "probability_finalist")
-        write_flags = partial(write_csv, brackets.flag_champions(scored), f"{output_dir}/champion_flags")
-        return run_together(spark, partial(rankings.write_knockout, scored, output_dir), write_flags)[0]
+        return rankings.write_tournament(brackets.scored_by(ranked, "probability_finalist"), output_dir)
 
     knockout, metrics = run_together(spark, play, partial(_write_training_outputs, split, models, output_dir))
     return finished("forecast_champions", knockout.table, metrics=metrics.collect(), **knockout.report)

@@ -32,6 +32,12 @@ def write_champion_flags(candidates: DataFrame, output_dir: str, size: int = bra
     return _publish("champion_flags", brackets.flag_champions(candidates, size), unfilled, output_dir)
 
 
+def write_tournament(candidates: DataFrame, output_dir: str, size: int = brackets.FIELD_SIZE) -> JobResult:
+    """`write_knockout`, with the champion flags beside the matches."""
+    write_flags = partial(write_csv, brackets.flag_champions(candidates, size), f"{output_dir}/champion_flags")
+    return run_together(candidates.sparkSession, partial(write_knockout, candidates, output_dir, size), write_flags)[0]
+
+
 def _publish(name: str, table: DataFrame, unfilled: DataFrame, output_dir: str) -> JobResult:
     def write_table() -> DataFrame:
         result = materialize(table)
@@ -60,6 +66,4 @@ def resolve_brackets(
 ) -> JobResult:
     """Play out the brackets of a candidates table by one of its probability columns, and flag their champions."""
     files.require_apart(spark, output_dir, candidates_path)
-    candidates = brackets.scored_by(spark.read.parquet(candidates_path), probability)
-    write_flags = partial(write_csv, brackets.flag_champions(candidates, size), f"{output_dir}/champion_flags")
-    return run_together(spark, partial(write_knockout, candidates, output_dir, size), write_flags)[0]
+    return write_tournament(brackets.scored_by(spark.read.parquet(candidates_path), probability), output_dir, size)

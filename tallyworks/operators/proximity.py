@@ -1,6 +1,8 @@
 """Match the logged positions of cleaning robots with the targets on their floors, by distance."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import is_finite
@@ -22,6 +24,15 @@ def targets_of_kind(targets: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def _square(coordinate: Column, radius: float) -> Column:
+    return F.floor(coordinate / (2 * radius))
+
+
+def _distance() -> Column:
+    dx, dy = F.col("x") - F.col("target_x"), F.col("y") - F.col("target_y")
+    return F.sqrt(dx * dx + dy * dy)
+
+
 def within_radius(positions: DataFrame, targets: DataFrame, radius: float) -> DataFrame:
     """Pairs of a position (`x`, `y`) and a target (`target_x`, `target_y`) of its device, with `distance` < radius.
 
@@ -32,13 +43,12 @@ def within_radius(positions: DataFrame, targets: DataFrame, radius: float) -> Da
         raise ValueError(f"The radius must be positive, not {radius}")
     for axis in ("x", "y"):
         at = F.col(f"target_{axis}").cast("double")
-        touched = F.sequence(F.floor((at - radius) / (2 * radius)), F.floor((at + radius) / (2 * radius)))
+        touched = F.sequence(_square(at - radius, radius), _square(at + radius, radius))
         targets = targets.where(is_finite(at)).withColumn(f"_square_{axis}", F.explode(touched))
-        positions = positions.where(is_finite(axis)).withColumn(f"_square_{axis}", F.floor(F.col(axis) / (2 * radius)))
-    dx, dy = F.col("x") - F.col("target_x"), F.col("y") - F.col("target_y")
+        positions = positions.where(is_finite(axis)).withColumn(f"_square_{axis}", _square(F.col(axis), radius))
     return (
         positions.join(targets, ["device_id", "_square_x", "_square_y"])
-        .withColumn("distance", F.sqrt(dx * dx + dy * dy))
+        .withColumn("distance", _distance())
         .where(F.col("distance") < radius)
         .drop("_square_x", "_square_y")
     )
@@ -54,19 +64,50 @@ def dust_hits(readings: DataFrame, targets: DataFrame, radius: float = DUST_RADI
     return pairs.select("device_id", "seq", "target_id", "distance")
 
 
-def collected_spots(readings: DataFrame, targets: DataFrame, radius: float = DUST_RADIUS) -> DataFrame:
-    """Each `SPOT` with dust that was reached while cleaning, its number of `targets` and the `first_seq` in reach.
+class DustMap(NamedTuple):
+    """Each `SPOT` with dust and its number of `targets`, and whether the spots lie close together anywhere."""
 
-    Targets on one spot are counted before the join, so a reading meets at most the whole-number spots of its square.
-    """
+    spots: DataFrame
+    radius: float
+    is_crowded: bool
+
+
+def dust_map(targets: DataFrame, radius: float = DUST_RADIUS, crowded_above: int = 64) -> DustMap:
+    """Gather the dust targets by spot, and count the spots in the fullest square."""
     spots = targets_of_kind(targets, "dust").groupBy(*SPOT).agg(F.count("*").alias("targets"))
-    hits = within_radius(_while_cleaning(readings), spots, radius)
+    squares = spots.groupBy("device_id", _square(F.col("target_x"), radius), _square(F.col("target_y"), radius))
+    return DustMap(spots, radius, not squares.count().where(F.col("count") > crowded_above).isEmpty())
+
+
+def collected_spots(readings: DataFrame, dust: DustMap) -> DataFrame:
+    """The spots that were reached while cleaning, each with its `targets` and the `first_seq` in reach."""
+    find_hits = _early_hits if dust.is_crowded else within_radius
+    hits = find_hits(_while_cleaning(readings), dust.spots, dust.radius)
     return hits.groupBy(*SPOT, "targets").agg(F.min("seq").alias("first_seq"))
 
 
+def _early_hits(positions: DataFrame, spots: DataFrame, radius: float) -> DataFrame:
+    """Hits among which each spot's first is sure to be, without pairing every reading with every spot near it.
+
+    Spots first meet only the earliest reading of each small tile. The first of these in reach is a hit, and any
+    earlier hit has to lie in one of the few tiles that were entered before it. Only those tiles are then searched.
+    """
+    width, tile = radius / 2, ["device_id", "_tile_x", "_tile_y"]
+    tiled = positions.withColumns({f"_tile_{axis}": F.rint(F.col(axis) / width) for axis in ("x", "y")})
+    entries = tiled.groupBy(*tile).agg(*[F.min_by(name, "seq").alias(name) for name in ("seq", "x", "y")])
+    sure_hit = F.min(F.when(F.col("distance") < radius, F.col("seq"))).over(Window.partitionBy(*SPOT))
+    promising = (
+        within_radius(entries, spots, radius + 1.5 * width)
+        .withColumn("_too_late", F.coalesce(F.col("seq") > sure_hit, F.lit(False)))
+        .where(~F.col("_too_late"))
+        .select(*spots.columns, *tile[1:])
+    )
+    return tiled.join(promising, tile).where(_distance() < radius)
+
+
 def first_hits(readings: DataFrame, targets: DataFrame, radius: float = DUST_RADIUS) -> DataFrame:
     """Each collected dust target, when it was first hit, and how many its device had `dust_collected` by then."""
-    spots = materialize(collected_spots(readings, targets, radius))
+    spots = materialize(collected_spots(readings, dust_map(targets, radius)))
     counted = with_running_sums(spots, ["device_id"], ["first_seq"], {"dust_collected": F.col("targets")})
     collected = join_lookup(targets_of_kind(targets, "dust"), counted, SPOT, "inner")
     return collected.select("target_id", "device_id", "first_seq", "dust_collected")

@@ -37,7 +37,8 @@ games AS (
 
 RANK_CANDIDATES = """
 SELECT *, row_number() OVER (ORDER BY score DESC NULLS LAST, candidate_id) AS place
-FROM (SELECT candidate_id, bracket_id, team, if(market_prob BETWEEN 0 AND 1, market_prob, NULL) AS score FROM candidates)
+FROM (SELECT candidate_id, bracket_id, team, if(market_prob BETWEEN 0 AND 1, market_prob, NULL) AS score
+      FROM candidates)
 """
 
 TOP_CANDIDATES = f"WITH {_SEEDS} SELECT bracket_id, seed, candidate_id, team, score FROM seeds WHERE seed <= 10"

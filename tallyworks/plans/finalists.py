@@ -57,8 +57,8 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def finalist_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's chance of reaching the final by the forest, and its place within its bracket."""
     forest = classifiers.fit_forest(finalists.hold_out(_modelling_rows(spark, data_dir)).training)
-    ranked = finalists.write_forecast(forest, spread(load(spark, data_dir, "candidates")), run_folder(spark, "forecast"))
-    return ranked.drop(*finalists.FEATURES)
+    candidates = spread(load(spark, data_dir, "candidates"))
+    return finalists.write_forecast(forest, candidates, run_folder(spark, "forecast")).drop(*finalists.FEATURES)
 
 
 def train_rank_resolve(spark: SparkSession, data_dir: str) -> DataFrame:

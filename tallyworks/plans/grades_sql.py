@@ -5,7 +5,7 @@ from tallyworks.plans.shared_sql import stripped
 _CHECKED = rf"""
 checked AS (
     SELECT *, {stripped("marks_text")} AS typed,
-           regexp_full_match(typed, '[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)', 'i') AS is_number,
+           regexp_full_match(typed, '[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)', 'i') AS is_number,
            CASE WHEN is_number AND TRY_CAST(typed AS DOUBLE) BETWEEN 0 AND 100 THEN 'valid'
                 WHEN is_number THEN 'out_of_range' ELSE 'not_a_number' END AS status,
            CASE WHEN status = 'valid' THEN abs(typed::DOUBLE) END AS marks
@@ -18,7 +18,8 @@ valid AS (
            row_number() OVER (PARTITION BY student_id ORDER BY entered_at, entry_id) AS turn
     FROM checked WHERE status = 'valid' AND subject IS NOT NULL),
 kept AS (
-    SELECT *, count(*) OVER pair AS entries, min(turn) OVER pair AS first_turn, min(uploaded_at) OVER pair AS first_upload
+    SELECT *, count(*) OVER pair AS entries, min(turn) OVER pair AS first_turn,
+           min(uploaded_at) OVER pair AS first_upload
     FROM valid WINDOW pair AS (PARTITION BY student_id, subject) QUALIFY turn = max(turn) OVER pair),
 students AS (
     SELECT student_id, count(*) AS subjects, sum(entries)::BIGINT AS entries, sum(units) AS total
@@ -64,7 +65,8 @@ UNION ALL SELECT student_id, (subjects + 2)::INT, 'Overall Grade : ' || {_grade(
 
 GRADE_DISTRIBUTION = f"""
 WITH {_KEPT},
-cells AS (SELECT subject, count(*) AS cohort, unnest(['A+', 'A', 'B', 'C', 'D', 'F']) AS grade FROM kept GROUP BY subject)
+cells AS (
+    SELECT subject, count(*) AS cohort, unnest(['A+', 'A', 'B', 'C', 'D', 'F']) AS grade FROM kept GROUP BY subject)
 SELECT subject, grade, count(marks) AS students, count(marks) / min(cohort) AS share, avg(marks) AS mean_marks
 FROM cells LEFT JOIN (SELECT subject, marks, {_grade("units")} AS grade FROM kept) USING (subject, grade)
 GROUP BY subject, grade

@@ -92,8 +92,8 @@ def reconciled_team_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with garbled names counted under their registered team, so that they lose no matches."""
     reports, squads, teams = load_history(spark, data_dir)
     totals = materialize(matches.team_totals(matches.dated_matches(reports)))
-    reconciled = team_names.reconcile_names(totals, spread(teams))
-    return team_features.with_side_data(matches.add_up(team_names.with_registered_names(totals, reconciled)), squads, teams)
+    renamed = team_names.with_registered_names(totals, team_names.reconcile_names(totals, spread(teams)))
+    return team_features.with_side_data(matches.add_up(renamed), squads, teams)
 
 
 def squad_size_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,24 +101,19 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     training = candidate_training(spark, data_dir)
     rows = spread(_candidates(spark, data_dir).select(KEY, *training.features))
 
-    def round_trip(name: str) -> DataFrame:
-        model = classifiers.FITTERS[name](training)
-        classifiers.save_model(model, f"{folder}/{name}")
+    def round_trip(name: str, model: PipelineModel) -> DataFrame:
+        classifiers.save_model(spark, model, f"{folder}/{name}")
         fitted = classifiers.score(model, rows, "prob_fitted").drop("prediction")
         both = classifiers.score(classifiers.load_model(f"{folder}/{name}"), fitted, "prob_loaded")
         return both.select(F.lit(name).alias("model"), KEY, "prob_fitted", "prob_loaded")
 
-    return reduce(DataFrame.unionByName, run_together(spark, *[partial(round_trip, name) for name in classifiers.FITTERS]))
+    round_trips = [partial(round_trip, *named) for named in classifiers.fit_both(training).items()]
+    return reduce(DataFrame.unionByName, run_together(spark, *round_trips))
 
 
 def stream_candidate_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored scores, after all candidates have arrived as a stream and met the saved logistic model."""
     folder = run_folder(spark, "score-stream")
-    model_path = f"{folder}/model"
-    _, candidates = run_together(
-        spark,
-        lambda: classifiers.save_model(classifiers.fit_logistic(candidate_training(spark, data_dir)), model_path),
-        lambda: replay(spark, data_dir, "candidates", folder),
-    )
-    catch_up(append_scores(candidates, model_path, folder))
+    classifiers.save_model(spark, classifiers.fit_logistic(candidate_training(spark, data_dir)), f"{folder}/model")
+    catch_up(append_scores(replay(spark, data_dir, "candidates", folder), f"{folder}/model", folder))
     return read_scores(spark, folder)

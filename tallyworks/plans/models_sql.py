@@ -43,7 +43,8 @@ STANDARDIZE = f"WITH {_NUMBERS}, {_scaled('numbers')} {_one_row_per_candidate('s
 ONE_HOT = f"""
 WITH {_CATEGORIES}, width AS (SELECT count(*) AS size FROM known)
 SELECT candidate_id, category, slot,
-       coalesce(repeat('0', slot - 1) || '1' || repeat('0', (FROM width) - slot), repeat('0', (FROM width))) AS indicators
+       coalesce(repeat('0', slot - 1) || '1' || repeat('0', (FROM width) - slot),
+                repeat('0', (FROM width))) AS indicators
 FROM categorized LEFT JOIN known USING (category)
 """
 

@@ -25,5 +25,6 @@ FROM readings LEFT JOIN docked USING (device_id, seq) GROUP BY device_id
 """
 
 STREAM_DUST_COLLECTED = f"""
-SELECT device_id, count(*) AS dust_collected, max(first_seq) AS last_collected_seq FROM ({FIRST_HITS}) GROUP BY device_id
+SELECT device_id, count(*) AS dust_collected, max(first_seq) AS last_collected_seq
+FROM ({FIRST_HITS}) GROUP BY device_id
 """

@@ -137,6 +137,7 @@ def _reader(spark: SparkSession, schema: StructType, line_end: str = "\n") -> Da
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> DataFrame:
     """Write a folder of CSV files in place of any earlier output, and return a scan of what was written."""
+    files.require_replaceable(df.sparkSession, path)
     df.write.options(
         **_DIALECT,
         header=header,

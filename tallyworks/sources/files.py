@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+_NEITHER_PART_NOR_HIDDEN = "{[^p_.]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -45,3 +47,15 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
         source = qualified(path)
         if source.startswith(target) or target.startswith(source):
             raise ValueError(f"The output {output} overlaps the input {path}")
+
+
+def require_replaceable(spark: SparkSession, output: str, own_names: str = r"\w+=.*") -> None:
+    """Raise unless `output` is absent or a folder that Spark wrote, so that a mistyped path wipes nobody's files.
+
+    Spark's folders hold `part-*` files, hidden files, and entries that fit the regular expression `own_names`.
+    """
+    file_system, path = _resolve(spark, output)
+    others = glob(spark, f"{literal(output)}/{_NEITHER_PART_NOR_HIDDEN}")
+    foreign = [entry for entry in others if not re.fullmatch(own_names, entry.rpartition("/")[2])]
+    if foreign or file_system.isFile(path):
+        raise FileExistsError(f"{(foreign or [output])[0]} is no earlier output, so it is not replaced")

@@ -34,4 +34,5 @@ def _empty_files(spark: SparkSession, path: str) -> DataFrame:
 
 def write_json_records(df: DataFrame, record: Column, path: str) -> None:
     """Write a column of records as JSON Lines, which can be split between tasks, in place of any earlier output."""
+    files.require_replaceable(df.sparkSession, path)
     df.select(to_json_object(record)).write.mode("overwrite").text(path)

@@ -49,5 +49,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write Parquet in place of any earlier output, and return a scan of what was written."""
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(files.literal(path))

@@ -38,7 +38,8 @@ def keep_metrics(judged: DataFrame, folder: str) -> DataStreamWriter:
 
 def stored_seeds(spark: SparkSession, folder: str) -> StoredTable:
     """The seeds that `keep_seeds` maintains."""
-    schema = "bracket_id bigint, seed int, candidate_id bigint, team string, score double, match_no int, opponent string"
+    schema = """
+        bracket_id bigint, seed int, candidate_id bigint, team string, score double, match_no int, opponent string"""
     return StoredTable(spark, f"{folder}/seeds", schema, ["bracket_id", "seed"])
 
 

@@ -23,10 +23,11 @@ def keep_dust_totals(
     readings: DataFrame, targets: DataFrame, folder: str, radius: float = proximity.DUST_RADIUS
 ) -> DataStreamWriter:
     """Remember the earliest hit on every dust spot, and total again the devices for which one has changed."""
+    dust = proximity.dust_map(targets, radius)
 
     def store(batch: DataFrame, batch_no: int) -> None:
         spots = _stored_spots(batch.sparkSession, folder)
-        spots.merge(batch_no, proximity.collected_spots(batch, targets, radius), rank=lambda spot: -spot["first_seq"])
+        spots.merge(batch_no, proximity.collected_spots(batch, dust), rank=lambda spot: -spot["first_seq"])
         stored_dust_totals(batch.sparkSession, folder).follow(batch_no, spots, proximity.dust_totals)
 
     return on_each_batch(readings, folder, store)

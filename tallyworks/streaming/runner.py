@@ -10,10 +10,10 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.functions.hashing import fingerprint
+from tallyworks.operators.skew import rows_per_task
 from tallyworks.sources import tables
 from tallyworks.sources.stored_table import StoredTable
 
@@ -30,7 +30,8 @@ def replay(spark: SparkSession, data_dir: str, table: str, folder: str, batches:
     rows, path = tables.load(spark, data_dir, table), tables.table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
         path = f"{folder}/arrivals"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows_per_file = min(math.ceil(rows.count() / batches), rows_per_task(spark))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         rows = tables.read_parquet(spark, path, table)
     return read_arrivals(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
 

@@ -159,8 +159,9 @@ def _points(rng: random.Random) -> list[tuple]:
     def noisy(xs: list[float]) -> list[tuple]:
         return [(x, 2.5 * x - 1 + rng.gauss(0, 2)) for x in xs]
 
+    unusable = [(1.0, y) for y in NOT_FINITE] + [(x, 1.0) for x in NOT_FINITE]
     series = [
-        noisy([rng.uniform(-10, 10) for _ in range(120)]) + [(1.0, y) for y in NOT_FINITE] + [(x, 1.0) for x in NOT_FINITE],
+        noisy([rng.uniform(-10, 10) for _ in range(120)]) + unusable,
         [(1e6 + x, y) for x, y in noisy([float(x) for x in range(-10, 11)])],
         [(x * 1e4 / 7, x * 3e4 / 7 + 0.1) for x in range(-30, 40)],
         [(x / 3, 7 * x / 3 + 1) for x in range(-9, 12)],
@@ -190,7 +191,7 @@ def _targets(rng: random.Random) -> list[tuple]:
     def coordinate() -> int | None:
         return rng.choice([None, *(8 * rng.randint(-15, 15) for _ in range(20))])
 
-    fixed = [(0, "dust", 24, 32), (0, "dust", -39, 0), (0, "dust", -39, 0), (1, "dust", 2**31 - 1, 0), (0, "dock", 36, 48)]
+    fixed = [(0, "dust", 24, 32), *[(0, "dust", -39, 0)] * 2, (1, "dust", 2**31 - 1, 0), (0, "dock", 36, 48)]
     kinds = ["dust"] * 8 + ["dock", "Dust"]
     rows = [(rng.choice([0, 0, 1, 2, 4]), rng.choice(kinds), coordinate(), coordinate()) for _ in range(120)]
     return [(target_id, *row) for target_id, row in enumerate(fixed + rows)]

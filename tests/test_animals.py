@@ -77,7 +77,10 @@ def test_key_drift_parses_each_document_once(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("query", "repair", "keys"),
-    [(queries.metadata_keys_by_position, by_position, POSITIONAL_KEYS), (queries.metadata_keys_by_alias, by_alias, KEY_SPELLINGS)],
+    [
+        (queries.metadata_keys_by_position, by_position, POSITIONAL_KEYS),
+        (queries.metadata_keys_by_alias, by_alias, KEY_SPELLINGS),
+    ],
 )
 def test_repaired_columns(spark, data_dir, query, repair, keys):
     expected = [
@@ -115,8 +118,9 @@ def test_catalog(spark, data_dir):
     described = defaultdict(list)
     for _, _, record in records(data_dir):
         described[cleaned(as_text(record.get("animal_name")))].append(by_alias(record))
+    entries = Counter((cleaned(row["animalname"]), row["class_type"]) for row in read_rows(data_dir, "animals"))
     expected = []
-    for (name, number), count in Counter((cleaned(a["animalname"]), a["class_type"]) for a in read_rows(data_dir, "animals")).items():
+    for (name, number), count in entries.items():
         last = described[name][-1] if described[name] else {}
         details = [as_text(last.get(key)) for key in ("habitat_type", "diet", "conservation_type")]
         if name:

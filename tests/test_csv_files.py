@@ -30,6 +30,14 @@ def test_text_survives_a_round_trip(spark, tmp_path):
     assert sorted(row["note"] for row in read_csv_folder(tmp_path / "out")) == sorted(row[2] or "" for row in rows)
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "partners.csv", "p"])
+def test_an_output_never_replaces_files_that_spark_did_not_write(spark, tmp_path, name):
+    for path in (csv_file(tmp_path, "keep me", name), str(tmp_path)):
+        with pytest.raises(FileExistsError, match=name):
+            write_csv(spark.range(1), path)
+    assert (tmp_path / name).read_text() == "keep me"
+
+
 @pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
 def test_files_from_another_writer_are_read_exactly(spark, tmp_path, line_end, encoding):
     rows = [(text, number, text) for number, text in enumerate(TEXTS)]
@@ -48,7 +56,9 @@ def test_null_tokens_apply_only_on_request(spark, tmp_path):
     assert read_csv(spark, csv_file(tmp_path, "name,year\nNA,NA\n"), LAYOUT, ["NA"]).collect() == [(None, None)]
 
 
-@pytest.mark.parametrize(("header", "problem"), [("year,note", "missing"), ("name, Name", "several"), ("name,NAME", "several")])
+@pytest.mark.parametrize(
+    ("header", "problem"), [("year,note", "missing"), ("name, Name", "several"), ("name,NAME", "several")]
+)
 def test_unusable_headers_are_refused(spark, tmp_path, header, problem):
     with pytest.raises(ValueError, match=problem):
         read_csv(spark, csv_file(tmp_path, f"{header}\n"), LAYOUT)
@@ -75,14 +85,16 @@ def test_text_records_keep_their_own_width(spark, tmp_path):
 
 
 def test_every_cell_bears_on_the_inferred_type(spark, tmp_path):
-    text = "whole,late float,special,blank,spaces,suffixed\n" + "1,1,NaN,,1,1\n" * 5000 + "-7,1.0,-Infinity,, ,85d\n,,,,,\n"
+    header = "whole,late float,special,blank,spaces,suffixed\n"
+    text = header + "1,1,NaN,,1,1\n" * 5000 + "-7,1.0,-Infinity,, ,85d\n,,,,,\n"
     described = ingest.describe_csv(spark, csv_file(tmp_path, text)).table.collect()
     assert [row.inferred_type for row in described] == ["integer", "float", "float", "empty", "text", "text"]
     assert described[1] == ("late float", 2, "float", 5002, 1)
 
 
 def test_a_hand_edited_squad_file_is_tidied_and_reported(spark, tmp_path):
-    result = ingest.load_squads(spark, csv_file(tmp_path, " Team ,PLAYERS_LISTED,Year \n\xa0A b\t,23,2022.7\n ,-1,1998\n,,\n"))
+    text = " Team ,PLAYERS_LISTED,Year \n\xa0A b\t,23,2022.7\n ,-1,1998\n,,\n"
+    result = ingest.load_squads(spark, csv_file(tmp_path, text))
     assert result.table.collect() == [("A b", 23, 2022), (None, -1, 1998), (None, None, None)]
     assert result.report == {"rows": 3, "columns": 3, "years": [1998, 2022]}
 
@@ -98,5 +110,6 @@ def test_match_ingest_keeps_amended_rows_and_sets_incomplete_ones_aside(spark, t
     path = csv_file(tmp_path, header + "1998.0,1998-06-10 17:30:00,A,B,2.0,1.0\n" * 2 + ",,A,B,2.0,\n1998.0,,A,,,\n")
     for _ in range(2):
         clean = ingest.ingest_matches(spark, path, str(tmp_path / "out")).table
-    assert_same_rows(clean.collect(), [(1998, datetime(1998, 6, 10, 17, 30), "A", "B", 2, 1), (None, None, "A", "B", 2, None)])
+    kickoff = datetime(1998, 6, 10, 17, 30)
+    assert_same_rows(clean.collect(), [(1998, kickoff, "A", "B", 2, 1), (None, None, "A", "B", 2, None)])
     assert spark.read.parquet(f"{tmp_path}/out/outcome=missing_team").collect() == [(1998, None, "A", None, None, None)]

@@ -72,9 +72,11 @@ def test_sketched_medians_of_every_group_size(spark):
 def test_generated_noise_is_normal_and_independent(spark):
     points = points_on_line(spark, 50_000).toPandas()
     noise, margin = (points["y"] - points["y_line"]).to_numpy(), 4 / math.sqrt(50_000)
-    assert np.allclose(points["x"], np.linspace(-10, 10, 50_000)) and np.allclose(points["y_line"], 2.5 * points["x"] - 1)
+    assert np.allclose(points["x"], np.linspace(-10, 10, 50_000))
+    assert np.allclose(points["y_line"], 2.5 * points["x"] - 1)
     assert abs(noise.mean()) < 2 * margin and abs(noise.std() - 2) < 1.5 * margin
-    assert abs(np.corrcoef(noise, points["x"])[0, 1]) < margin and abs(np.corrcoef(noise[1:], noise[:-1])[0, 1]) < margin
+    assert abs(np.corrcoef(noise, points["x"])[0, 1]) < margin
+    assert abs(np.corrcoef(noise[1:], noise[:-1])[0, 1]) < margin
     assert np.mean(np.abs(noise) < 2) == pytest.approx(0.6827, abs=0.01)
 
 
@@ -89,7 +91,8 @@ def test_the_recovered_line_is_the_least_squares_fit_of_the_series(spark, sample
     points = lines.linear_series(spark, sample_dir).toPandas()
     slope, intercept = np.polyfit(points["x"], points["y"], 1)
     error = np.mean((slope * points["x"] + intercept - points["y"]) ** 2)
-    expected = (len(read_rows(sample_dir, "line_points")), slope, intercept, error, f"y = {slope:.2f}x + {intercept:.2f}")
+    equation = f"y = {slope:.2f}x + {intercept:.2f}"
+    expected = (len(read_rows(sample_dir, "line_points")), slope, intercept, error, equation)
     assert_same_rows(lines.line_fit_recovery(spark, sample_dir).collect(), [expected])
 
 

@@ -19,7 +19,7 @@ SUFFIXES = {"LogisticRegression": "logreg", "RandomForest": "rf"}
 def output(spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("forecast")
     inputs = export_tables(spark, sample_dir, str(folder / "in"), "match_results", "squads", "teams", "candidates")
-    for left_over in ("metrics/part-stale.csv", "models/RandomForest/stale"):
+    for left_over in ("metrics/part-stale.csv", "models/RandomForest/stages/stale"):
         (folder / "out" / left_over).parent.mkdir(parents=True)
         (folder / "out" / left_over).write_text("model\nof a run that stopped\n")
     finalists.forecast_champions(spark, *inputs, str(folder / "out"))
@@ -36,7 +36,8 @@ def ranked(output):
 
 def test_a_stratified_fifth_of_the_modelling_rows_is_held_out(output):
     def counted(name, label):
-        return Counter((*(row[c] for c in ("year", "team", *finalists.FEATURES)), row[label]) for row in read_csv_folder(output / name))
+        columns = ("year", "team", *finalists.FEATURES, label)
+        return Counter(tuple(row[column] for column in columns) for row in read_csv_folder(output / name))
 
     table, held_out = counted("modelling_table", "is_finalist"), counted("predictions", "y_true")
     assert held_out <= table and held_out.total() == math.ceil(table.total() / 5)
@@ -45,10 +46,10 @@ def test_a_stratified_fifth_of_the_modelling_rows_is_held_out(output):
 
 
 def test_metrics_confusion_counts_and_curves_follow_from_the_predictions(output):
-    metrics = read_csv_folder(output / "metrics")
+    metrics, predictions = read_csv_folder(output / "metrics"), read_csv_folder(output / "predictions")
     assert sorted(row["model"] for row in metrics) == sorted(SUFFIXES)
     for row in metrics:
-        scores = [(int(p["y_true"]), float(p[f"prob_{SUFFIXES[row['model']]}"])) for p in read_csv_folder(output / "predictions")]
+        scores = [(int(p["y_true"]), float(p[f"prob_{SUFFIXES[row['model']]}"])) for p in predictions]
         cells = Counter((label, int(score > 0.5)) for label, score in scores)
         assert int(row["train_rows"]) + int(row["test_rows"]) == len(read_csv_folder(output / "modelling_table"))
         assert float(row["accuracy"]) == pytest.approx((cells[0, 0] + cells[1, 1]) / len(scores))
@@ -72,7 +73,8 @@ def test_candidates_are_written_best_first_with_the_saved_forests_scores(spark,
     forest = classifiers.load_model(f"{output}/models/RandomForest")
     assert forest.stages[-1].getNumTrees == 200
     scores = classifiers.score(forest, load(spark, sample_dir, "candidates")).select("candidate_id", "probability")
-    assert_same_rows([(int(row["candidate_id"]), row["score"]) for rows in ranked.values() for row in rows], scores.collect())
+    written = [(int(row["candidate_id"]), row["score"]) for rows in ranked.values() for row in rows]
+    assert_same_rows(written, scores.collect())
     for rows in ranked.values():
         assert rows == sorted(rows, key=lambda row: (-row["score"], int(row["candidate_id"])))
         assert [int(row["place"]) for row in rows] == list(range(1, len(rows) + 1))

@@ -70,10 +70,17 @@ def held_out(split):
 
 @pytest.mark.parametrize(
     ("sizes", "share", "expected"),
-    [((121, 40), 0.2, (25, 8)), ((10, 0), 0.2, (2, 0)), ((4, 1), 0.2, (1, 0)), ((3, 2), 1.0, (3, 2)), ((0, 0), 0.2, (0, 0))],
+    [
+        ((121, 40), 0.2, (25, 8)),
+        ((10, 0), 0.2, (2, 0)),
+        ((4, 1), 0.2, (1, 0)),
+        ((3, 2), 1.0, (3, 2)),
+        ((0, 0), 0.2, (0, 0)),
+    ],
 )
 def test_a_split_has_exact_sizes(spark, sizes, share, expected):
-    counts = Counter(held_out(sampling.stratified_split(labelled_range(spark, *sizes), "label", ["id"], share)).values())
+    split = sampling.stratified_split(labelled_range(spark, *sizes), "label", ["id"], share)
+    counts = Counter(held_out(split).values())
     assert (counts[0], counts[1]) == expected
 
 
@@ -124,7 +131,8 @@ def test_the_forest_beats_chance_on_rows_it_never_saw(spark):
     rows = queries.forest_scores(spark, data_dir).collect()
     labelled = sum(label in (0, 1) for label in labels.values())
     test = math.ceil(labelled / 5)
-    assert Counter(row.role for row in rows) == {"test": test, "train": labelled - test, "unlabelled": len(labels) - labelled}
+    roles = {"test": test, "train": labelled - test, "unlabelled": len(labels) - labelled}
+    assert Counter(row.role for row in rows) == roles
     assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in rows)
     assert pairwise_auc((labels[row.candidate_id], row.probability) for row in rows if row.role == "test") > 0.78
 
@@ -132,7 +140,7 @@ def test_the_forest_beats_chance_on_rows_it_never_saw(spark):
 def test_the_forest_ignores_how_rows_are_stored_and_names_its_inputs(spark, awkward_dir):
     def importances(rows):
         training = classifiers.training_set(rows, "made_finals", ["candidate_id"])
-        forest = classifiers.fit_forest(training, trees=20)
+        forest = classifiers.fit_forest(training, classifiers.ForestSettings(trees=20))
         return classifiers.importances(spark, forest, training.preparation.names).collect()
 
     candidates = load(spark, awkward_dir, "candidates")
@@ -145,7 +153,8 @@ def test_the_forest_ignores_how_rows_are_stored_and_names_its_inputs(spark, awkw
 
 def test_saved_models_score_as_they_did_before(spark, awkward_dir):
     rows = queries.model_save_load(spark, awkward_dir).collect()
-    assert Counter(row.model for row in rows) == dict.fromkeys(classifiers.FITTERS, len(candidates_frame(awkward_dir)))
+    names = ("LogisticRegression", "RandomForest")
+    assert Counter(row.model for row in rows) == dict.fromkeys(names, len(candidates_frame(awkward_dir)))
     assert all(row.prob_fitted == pytest.approx(row.prob_loaded, abs=1e-12) for row in rows)
 
 
@@ -171,11 +180,14 @@ def test_the_next_tournament_is_forecast_from_history(spark, sample_dir):
     model = ExactLogistic(sql_frame(sample_dir, finalists_sql.MODELLING_TABLE), "is_finalist")
     teams = sql_frame(sample_dir, matches_sql.CANDIDATE_FEATURES_FROM_HISTORY)
     rows = finalists.next_tournament_forecast(spark, sample_dir).collect()
-    assert_same_rows([(r.team, r.probability_finalist) for r in rows], zip(teams["team"], model.probabilities(teams)), 1e-5)
-    assert [r.place for r in sorted(rows, key=lambda r: (-r.probability_finalist, r.team))] == list(range(1, len(rows) + 1))
+    expected = zip(teams["team"], model.probabilities(teams))
+    assert_same_rows([(row.team, row.probability_finalist) for row in rows], expected, 1e-5)
+    rows.sort(key=lambda row: (-row.probability_finalist, row.team))
+    assert [row.place for row in rows] == list(range(1, len(rows) + 1))
 
 
 def test_parallel_lists_must_be_equally_long(spark):
-    assert from_parallel_lists(spark, {"b": [1, None], "a": "xy"}, "a string, b double").collect() == [("x", 1.0), ("y", None)]
+    table = from_parallel_lists(spark, {"b": [1, None], "a": ["x", "y"]}, "a string, b double")
+    assert table.collect() == [("x", 1.0), ("y", None)]
     with pytest.raises(ValueError, match="differ in length"):
         from_parallel_lists(spark, {"a": ["x"], "b": [1, 2]}, "a string, b int")

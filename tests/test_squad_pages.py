@@ -2,7 +2,7 @@
 
 import random
 import time
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import datetime
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, SubElement
@@ -93,7 +93,9 @@ def test_random_tag_soup_agrees_with_the_tree():
         assert summarize_tables(html) == tables_by_tree(html), html
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<!--", '<a b="', '<a b=">" ', "<script>", "<script ", "<tr><td>", "</b>", "<b>", "<", "<h2>"])
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<!--", '<a b="', '<a b=">" ', "<script>", "<script ", "<tr><td>", "</b>", "<b>", "<", "<h2>"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     summarize_tables(piece * 100_000)
@@ -127,7 +129,9 @@ def test_rescrape_keeps_each_urls_newest_page(spark, data_dir):
         loads[page["url"]].add("kept" if page["fetched_at"] < datetime(2026, 3, 1) else "inserted")
     change = {url: "replaced" if len(kinds) == 2 else min(kinds) for url, kinds in loads.items()}
     expected = [
-        (url, index, page_id, *rest, change[url]) for url, page in newest.items() for page_id, index, *rest in scraped(page)
+        (url, index, page_id, *rest, change[url])
+        for url, page in newest.items()
+        for page_id, index, *rest in scraped(page)
     ]
     assert_same_rows(queries.squad_rescrape_upsert(spark, data_dir).collect(), expected)
 
@@ -143,8 +147,9 @@ def test_the_second_stage_can_resume_from_the_squad_file(spark, awkward_dir, tmp
     output = str(tmp_path / "out")
     squads.scrape_squads(spark, table_path(awkward_dir, "squad_pages"), output, newest_only=True)
     assert list(read_csv_folder(f"{output}/squads")[0]) == ["team", "players_listed", "year"]
-    failures = Counter((row.http_status, row.reason) for row in spark.read.parquet(f"{output}/failed_fetches").collect())
-    assert failures == {(404, "http_error"): 8, (None, "no_response"): 8, (200, "no_content"): 2, (304, "no_content"): 1}
+    failures = spark.read.parquet(f"{output}/failed_fetches").groupBy("http_status", "reason").count().collect()
+    expected = [(404, "http_error", 8), (None, "no_response", 8), (200, "no_content", 2), (304, "no_content", 1)]
+    assert_same_rows(failures, expected)
 
     inputs = export_tables(spark, awkward_dir, str(tmp_path / "in"), "match_results", "teams")
     table = squads.scrape_then_build_features(spark, str(tmp_path / "no-pages"), *inputs, output, resume=True).table
@@ -153,13 +158,15 @@ def test_the_second_stage_can_resume_from_the_squad_file(spark, awkward_dir, tmp
 
 def test_only_a_newer_usable_fetch_changes_the_stored_squads(spark, tmp_path):
     def merge(load_no, *fetches):
-        rows = [(day, url, 2022, datetime(2026, 1, day), status, f"<h2>A</h2>{html}") for url, day, status, html in fetches]
+        rows = [
+            (day, url, 2022, datetime(2026, 1, day), status, f"<h2>A</h2>{html}") for url, day, status, html in fetches
+        ]
         squads.merge_fetches(spark.createDataFrame(rows, SCHEMAS["squad_pages"]), str(tmp_path), load_no)
-        return sorted((row.url, row.page_id, row.change) for row in squads.stored_squads(spark, str(tmp_path)).collect())
+        return sorted(squads.stored_squads(spark, str(tmp_path)).select("url", "page_id", "change").collect())
 
-    two_tables = f"{TABLE}</table>" * 2
-    merge(1, ("shrinks", 2, 200, two_tables), ("empties", 3, 200, TABLE), ("fails", 4, 200, TABLE), ("stale", 5, 200, TABLE))
-    later = [("shrinks", 6, 200, TABLE), ("empties", 7, 200, ""), ("fails", 8, 503, ""), ("stale", 1, 200, two_tables)]
+    pair = f"{TABLE}</table>" * 2
+    merge(1, ("shrinks", 2, 200, pair), ("empties", 3, 200, TABLE), ("fails", 4, 200, TABLE), ("stale", 5, 200, TABLE))
+    later = [("shrinks", 6, 200, TABLE), ("empties", 7, 200, ""), ("fails", 8, 503, ""), ("stale", 1, 200, pair)]
     expected = [("fails", 4, "kept"), ("shrinks", 6, "replaced"), ("stale", 5, "kept")]
     assert merge(2, *later) == merge(2, *later) == expected
     assert merge(3, *later) == [(url, page_id, "kept") for url, page_id, _ in expected]

@@ -65,7 +65,8 @@ def test_match_ingest(spark, awkward_dir, deliveries):
 def test_team_totals(spark, awkward_dir, deliveries, moment):
     folder, teams = deliveries.folder, load(spark, awkward_dir, "teams")
     deliveries.run("match_results", lambda stream: matches.keep_team_totals(stream, teams, folder), ("totals", moment))
-    assert_matches_sql(matches.stored_team_totals(spark, folder).rows(), awkward_dir, matches_sql.STREAM_TEAM_YEAR_TOTALS)
+    stored = matches.stored_team_totals(spark, folder)
+    assert_matches_sql(stored.rows(), awkward_dir, matches_sql.STREAM_TEAM_YEAR_TOTALS)
 
 
 def test_overall_grades(spark, awkward_dir, deliveries):
@@ -78,7 +79,9 @@ def test_overall_grades(spark, awkward_dir, deliveries):
 
 def test_dust_totals(spark, awkward_dir, deliveries):
     folder, targets = deliveries.folder, load(spark, awkward_dir, "floor_targets")
-    deliveries.run("robot_positions", lambda stream: dust.keep_dust_totals(stream, targets, folder), ("totals", "before"))
+    deliveries.run(
+        "robot_positions", lambda stream: dust.keep_dust_totals(stream, targets, folder), ("totals", "before")
+    )
     assert_matches_sql(dust.stored_dust_totals(spark, folder).rows(), awkward_dir, robots_sql.STREAM_DUST_COLLECTED)
 
 
@@ -104,7 +107,7 @@ def test_bracket_seeds(spark, awkward_dir, deliveries):
 def test_scores_come_from_the_saved_model(spark, awkward_dir, deliveries):
     folder = deliveries.folder
     model = classifiers.fit_logistic(candidate_training(spark, awkward_dir))
-    classifiers.save_model(model, f"{folder}/model")
+    classifiers.save_model(spark, model, f"{folder}/model")
     deliveries.run("candidates", lambda stream: candidates.append_scores(stream, f"{folder}/model", folder))
     stored = candidates.read_scores(spark, folder)
     expected = classifiers.score(model, load(spark, awkward_dir, "candidates")).select(stored.columns)

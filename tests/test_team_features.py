@@ -26,7 +26,11 @@ RECORD = ("goals_for", "goals_against", "matches_played", "wins", "win_rate")
 
 @pytest.fixture
 def inputs(tmp_path):
-    contents = {"matches": SEASON, "squads": "Team,players_listed,year\n A ,23,2018\n", "teams": "team,confederation\nA,N\n"}
+    contents = {
+        "matches": SEASON,
+        "squads": "Team,players_listed,year\n A ,23,2018\n",
+        "teams": "team,confederation\nA,N\n",
+    }
     for name, content in contents.items():
         (tmp_path / f"{name}.csv").write_text(content)
     return [str(tmp_path / f"{name}.csv") for name in contents]
@@ -154,7 +158,8 @@ def test_reconciled_features_gather_a_teams_spellings(spark, tmp_path):
     reports = [report(1, "Alder", "Stranger"), report(2, "ALDER", "Stranger"), report(3, "Stranger", "Alder FC")]
     data_dir = write_tables(tmp_path, match_results=reports, teams=[{"team": "Alder", "confederation": "N"}])
     table = queries.reconciled_team_features(spark, data_dir)
-    assert by_team(table, "team", "matches_played", "wins", "confederation") == [("Alder", 3, 2, "N"), ("Stranger", 3, 1, None)]
+    expected = [("Alder", 3, 2, "N"), ("Stranger", 3, 1, None)]
+    assert by_team(table, "team", "matches_played", "wins", "confederation") == expected
 
 
 def test_reconciliation_accounts_for_every_side(spark, data_dir):
