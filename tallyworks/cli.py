@@ -79,10 +79,14 @@ def _arguments(job: Callable, given: dict[str, Any], spark: SparkSession) -> dic
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, log its report, and show the first rows of its table."""
-    given = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    given = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
     job = given["job"]
-    result = job(**_arguments(job, given, SparkSession.getActiveSession() or build_session(job.__name__)))
+    try:
+        result = job(**_arguments(job, given, SparkSession.getActiveSession() or build_session(job.__name__)))
+    except (ValueError, EOFError, FileNotFoundError, FileExistsError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
     if result:
         result.table.show(10, truncate=40)

@@ -42,9 +42,14 @@ class _Span:
     end: int = sys.maxsize
 
 
+def _decoded(text: str) -> str:
+    """Decode entities. One with thousands of digits would make `unescape` raise, and names no character anyway."""
+    return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 def _classes(attributes: str) -> list[str]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    return unescape(values.get("class", "")).split()
+    return _decoded(values.get("class", "")).split()
 
 
 def summarize_tables(html: str, table_class: str = TABLE_CLASS) -> list[tuple[str, int]]:
@@ -61,7 +66,7 @@ def summarize_tables(html: str, table_class: str = TABLE_CLASS) -> list[tuple[st
     rows = open_headings = position = 0
 
     while markup := _MARKUP.search(html, position):
-        if open_headings and (piece := unescape(html[position : markup.start()]).strip(WHITE_SPACE)):
+        if open_headings and (piece := _decoded(html[position : markup.start()]).strip(WHITE_SPACE)):
             pieces.append(piece)
         position = markup.end()
         if not markup["tag"]:
@@ -107,4 +112,4 @@ def table_summaries(html: Column | str, table_class: str = TABLE_CLASS) -> Colum
     def summarize(pages: pd.Series) -> pd.Series:
         return pages.map(lambda page: summarize_tables(page or "", table_class))
 
-    return summarize(html)
+    return summarize(F.make_valid_utf8(html))

@@ -14,14 +14,13 @@ from tallyworks.jobs.result import JobResult, finished
 from tallyworks.operators import brackets, classifiers, evaluation
 from tallyworks.operators.classifiers import FOREST, LOGISTIC, ForestSettings, TrainingSet
 from tallyworks.operators.ordering import with_positions
-from tallyworks.operators.preparation import CATEGORY_FEATURE, NUMERIC_FEATURES
+from tallyworks.operators.preparation import FEATURES
 from tallyworks.operators.sampling import stratified_split
 from tallyworks.sources import files
 from tallyworks.sources.csv_files import CsvLayout, read_csv, write_csv
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.workspace import materialize, run_together
 
-FEATURES = (*NUMERIC_FEATURES, CATEGORY_FEATURE)
 CANDIDATE_FILE = CsvLayout(SCHEMAS["candidates"], required=("candidate_id", "bracket_id", "team", *FEATURES))
 SHORTLIST = 10
 
@@ -39,7 +38,7 @@ class Split(NamedTuple):
 
 def training_on(rows: DataFrame) -> TrainingSet:
     """Prepare to train on materialized modelling rows."""
-    return classifiers.training_set(rows, _LABEL, _ROW_KEYS)
+    return classifiers.training_set(rows, _LABEL)
 
 
 def hold_out(rows: DataFrame) -> Split:
@@ -71,7 +70,7 @@ def write_predictions(split: Split, models: Mapping[str, PipelineModel], output_
 
 def write_importances(training: TrainingSet, forest: PipelineModel, output_dir: str) -> DataFrame:
     """Write the forest's feature importances, largest first, and return them with their places."""
-    ranked = classifiers.importances(training.rows.sparkSession, forest, training.preparation.names)
+    ranked = classifiers.importances(training.distinct_rows.sparkSession, forest, training.preparation.names)
     write_csv(ranked.drop("place"), f"{output_dir}/importances")
     return ranked
 

@@ -15,11 +15,12 @@ def recover_line(
 ) -> JobResult:
     """Generate noisy points on a known line, learn the line from them alone, and write each point's fitted value."""
     points = points_on_line(spark, count, line, seed).select(F.lit(0).alias("series_id"), "x", "y")
-    fit = lines.with_least_error(points, lines.fit_lines(points))
-    # There is one series, so the broadcast is one row.
-    tables.write_table(lines.predict(points, F.broadcast(fit)).select("x", "y", "fitted"), output_path)
-    summary = lines.fit_summary(fit).drop("series_id").withColumn("equation", lines.equation())
-    return finished("recover_line", summary, equation=summary.first().equation)
+    fit = lines.fit_summary(lines.with_least_error(points, lines.fit_lines(points)))
+    summary = fit.drop("series_id").withColumn("equation", lines.equation())
+    learned = summary.first()
+    fitted = learned.slope * F.col("x") + learned.intercept
+    tables.write_table(points.select("x", "y", fitted.alias("fitted")), output_path)
+    return finished("recover_line", summary, equation=learned.equation)
 
 
 def train_lines(spark: SparkSession, points_path: str, output_dir: str, learning_rate: float = 0.01) -> JobResult:

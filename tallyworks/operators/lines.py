@@ -63,10 +63,11 @@ def with_least_error(points: DataFrame, lines: DataFrame) -> DataFrame:
     exact_fit = F.isnotnull("slope") & (F.col("points") == 2)
     lines = materialize(lines.withColumn("least_error", F.when(exact_fit, 0.0).otherwise(F.col("var_y") - explained)))
     doubtful = _centred(lines.where(~exact_fit & (F.col("least_error") < _NEAR_PERFECT * F.col("var_y"))))
-    if doubtful.count() == 0:
+    count = doubtful.count()
+    if count == 0:
         return lines
     measured = (
-        join_lookup(points.where(is_usable()), broadcast_if_small(doubtful), ["series_id"], "inner")
+        join_lookup(points.where(is_usable()), broadcast_if_small(doubtful, count), ["series_id"], "inner")
         .groupBy("series_id")
         .agg(F.avg((F.col("y") - _fitted()) ** 2).alias("measured"))
     )

@@ -25,9 +25,9 @@ def _value_counts(df: DataFrame, group: Sequence[str], value: str, weight: str |
     return df.groupBy(*group, value).agg(F.sum(weight or F.lit(1)).alias("_rows"))
 
 
-def _medians_of_counts(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def _medians_of_counts(counts: DataFrame, group: Sequence[str], value: str, at_most: int | None = None) -> DataFrame:
     rows, reached, total = F.col("_rows"), F.col("_reached"), F.col("_total")
-    ranked = with_running_sums(counts, group, [value], {"_reached": rows}, {"_total": rows})
+    ranked = with_running_sums(counts, group, [value], {"_reached": rows}, {"_total": rows}, at_most)
     middle = ranked.where((2 * reached >= total) & (2 * (reached - rows) <= total))
     return middle.groupBy(*group).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
 
@@ -40,12 +40,14 @@ def fill_with_medians(df: DataFrame, value: str, group: str, weight: str | None
     """
     given = F.col(value).cast("double")
     counts = materialize(_value_counts(df, [group], value, weight))
-    by_group = broadcast_if_small(materialize(_medians_of_counts(counts.dropna(), [group], value)))
+    at_most = counts.count()
+    by_group = broadcast_if_small(_medians_of_counts(counts.dropna(), [group], value, at_most), at_most)
 
     after_first_fill = join_lookup(counts, by_group, [group]).select(
         F.lit(value).alias("column"), F.coalesce(given, "median").alias("filled"), "_rows"
     )
-    overall = exact_medians(after_first_fill, ["column"], "filled", "_rows").first()
+    filled_counts = _value_counts(after_first_fill.dropna(), ["column"], "filled", "_rows")
+    overall = _medians_of_counts(materialize(filled_counts), ["column"], "filled", at_most).first()
     last_resort = F.lit(overall["median"] if overall else None)
 
     source = F.when(given.isNotNull(), "given").when(F.isnotnull("median"), group)

@@ -42,17 +42,21 @@ def with_running_sums(
     order: Sequence[Column | str],
     running: Mapping[str, Column],
     totals: Mapping[str, Column] | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add `running` sums up to each row, rows tied with it included, and `totals` over its whole group.
 
     If no group is too large for a task, this is a plain window. Otherwise the large groups are cut into ordered
     slices: each slice is windowed on its own and then offset by the sums of the slices before it. Tied rows share
     a slice, so aggregate first where ties can be many. The summed values must not be null. `df` is read more than
-    once, so it must be deterministic, and materialized if it is costly.
+    once, so it must be deterministic, and materialized if it is costly. If it is known to have `at_most` a task's
+    rows, its groups need not be measured.
     """
     totals = totals or {}
-    largest, row_count = df.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
     limit = rows_per_task(df.sparkSession)
+    largest = row_count = at_most
+    if at_most is None or at_most > limit:
+        largest, row_count = df.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
     if (largest or 0) <= limit:
         return _windowed(df, group, order, running, totals)
 

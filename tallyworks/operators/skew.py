@@ -20,9 +20,9 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, *scan.columns) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Count a materialized table of fixed-width rows, and mark it for broadcast only if it is small."""
-    return F.broadcast(lookup) if lookup.count() <= rows_per_task(lookup.sparkSession) else lookup
+def broadcast_if_small(lookup: DataFrame, at_most: int) -> DataFrame:
+    """Mark a table of fixed-width rows for broadcast, but only if the counted bound on their number is small."""
+    return F.broadcast(lookup) if at_most <= rows_per_task(lookup.sparkSession) else lookup
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -7,6 +7,7 @@ from tallyworks.jobs import features, finalists
 from tallyworks.operators import classifiers, team_features
 from tallyworks.operators.matches import dated_matches
 from tallyworks.operators.ordering import sorted_with_places
+from tallyworks.operators.preparation import FEATURES
 from tallyworks.operators.skew import spread
 from tallyworks.operators.team_features import HOME_ONLY_RULES, MODELLING_COLUMNS, ModellingRules
 from tallyworks.plans.matches import HISTORY_TABLES, load_history
@@ -58,7 +59,7 @@ def finalist_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's chance of reaching the final by the forest, and its place within its bracket."""
     forest = classifiers.fit_forest(finalists.hold_out(_modelling_rows(spark, data_dir)).training)
     candidates = spread(load(spark, data_dir, "candidates"))
-    return finalists.write_forecast(forest, candidates, run_folder(spark, "forecast")).drop(*finalists.FEATURES)
+    return finalists.write_forecast(forest, candidates, run_folder(spark, "forecast")).drop(*FEATURES)
 
 
 def train_rank_resolve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators import classifiers, medians, preparation, sampling
 from tallyworks.operators.classifiers import TrainingSet
-from tallyworks.operators.preparation import NUMERIC_FEATURES
+from tallyworks.operators.preparation import FEATURES, NUMERIC_FEATURES
 from tallyworks.operators.skew import spread
 from tallyworks.sources.tables import load
 from tallyworks.streaming.candidates import append_scores, read_scores
 from tallyworks.streaming.runner import catch_up, replay
-from tallyworks.workspace import materialize, run_folder, run_together
+from tallyworks.workspace import run_folder, run_together
 
 LABEL = "made_finals"
 KEY = "candidate_id"
@@ -29,7 +29,7 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_training(spark: SparkSession, data_dir: str) -> TrainingSet:
     """Prepare to train on all labelled candidates."""
-    return classifiers.training_set(_candidates(spark, data_dir), LABEL, [KEY])
+    return classifiers.training_set(_candidates(spark, data_dir), LABEL)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +89,17 @@ def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's probability and class by a forest that never saw the rows whose `role` is "test"."""
     is_test = F.col("is_test")
-    rows = materialize(sampling.stratified_split(spread(_candidates(spark, data_dir)), LABEL, [KEY]))
-    forest = classifiers.fit_forest(classifiers.training_set(rows.where(~is_test), LABEL, [KEY]))
+    rows = sampling.stratified_split(_candidates(spark, data_dir), LABEL, [KEY])
+    forest = classifiers.fit_forest(classifiers.training_set(rows.where(~is_test), LABEL))
     role = F.when(is_test, "test").when(~is_test, "train").otherwise("unlabelled")
-    return classifiers.score(forest, rows).select(KEY, role.alias("role"), "probability", "prediction")
+    return classifiers.score(forest, spread(rows)).select(KEY, role.alias("role"), "probability", "prediction")
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' probabilities as fitted, next to those of the same models saved and loaded again."""
     folder = run_folder(spark, "models")
     training = candidate_training(spark, data_dir)
-    rows = spread(_candidates(spark, data_dir).select(KEY, *training.features))
+    rows = spread(_candidates(spark, data_dir).select(KEY, *FEATURES))
 
     def round_trip(name: str, model: PipelineModel) -> DataFrame:
         classifiers.save_model(spark, model, f"{folder}/{name}")

@@ -5,6 +5,7 @@ files; `write_csv` keeps its own to a bounded size.
 """
 
 import csv
+import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -12,10 +13,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType, StructField, StructType
 
 from tallyworks.functions.numbers import whole_number
 from tallyworks.functions.text import WHITE_SPACE, quoted
+from tallyworks.operators.profiling import infer_types
 from tallyworks.operators.skew import spread
 from tallyworks.sources import files, tables
 from tallyworks.sources.generated import empty_table
@@ -24,6 +26,7 @@ from tallyworks.workspace import run_together
 ROWS_PER_FILE = 2_000_000
 
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_INFERRED_TYPES = {"integer": LongType(), "float": DoubleType()}
 _HEADER_LINES = 16
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
@@ -65,6 +68,15 @@ def read_csv(spark: SparkSession, path: str, layout: CsvLayout, null_tokens: Seq
     return cells.select([_typed(name, types.get(name, StringType())).alias(name) for name in names])
 
 
+def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files without a layout. A first pass over all cells makes each column a bigint, a double or text."""
+    headers, cells = read_cells(spark, path)
+    names = CsvLayout("").column_names(headers, path)
+    types = {row.column_name: row.inferred_type for row in infer_types(cells, names).collect()}
+    typed = [_typed(name, _INFERRED_TYPES.get(types[name], StringType())) for name in names]
+    return cells.toDF(*names).select(typed).toDF(*headers)
+
+
 def read_optional_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """Read a side file into exactly the layout's columns.
 
@@ -73,7 +85,8 @@ def read_optional_csv(spark: SparkSession, path: str, layout: CsvLayout) -> Data
     blank = empty_table(spark, layout.schema)
     try:
         rows = read_csv(spark, path, layout)
-    except (FileNotFoundError, EOFError):
+    except (FileNotFoundError, EOFError) as problem:
+        logging.getLogger(__name__).warning("%s; going on without it", problem)
         return blank
     return blank.unionByName(rows, allowMissingColumns=True).select(blank.columns)
 
@@ -120,6 +133,7 @@ def _first_record(spark: SparkSession, path: str) -> tuple[list[str], str]:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No CSV input at {path}")
     lines = [row.value + "\n" for row in spark.read.text(path, lineSep="\n").head(_HEADER_LINES)]
+    csv.field_size_limit(max(csv.field_size_limit(), sum(map(len, lines))))
     records = csv.reader(lines)
     for record in records:
         if record:

@@ -46,8 +46,8 @@ def points_on_line(spark: SparkSession, count: int, line: NoisyLine = NoisyLine(
     The noise comes from a hash of the seed and the point's number. Unlike `randn`, it is therefore the same on any
     number of partitions.
     """
-    if count < 2:
-        raise ValueError(f"A series needs at least two points, not {count}")
+    if count < 2 or line.x_from == line.x_to:
+        raise ValueError("A series needs at least two points with different x")
     point_no = F.col("id")
     x = line.x_from + (line.x_to - line.x_from) * point_no / (count - 1)
     y_line = line.slope * x + line.intercept

@@ -36,3 +36,9 @@ def test_untrained_series_are_reported(spark, awkward_dir, tmp_path):
 def test_a_table_argument_is_a_parquet_path(spark, awkward_dir, tmp_path):
     main(["merge-marks", table_path(awkward_dir, "mark_entries"), str(tmp_path), "1"])
     assert read_gradebook(spark, str(tmp_path)).select("change").distinct().collect() == [("inserted",)]
+
+
+def test_a_wrong_path_gives_a_plain_message(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["load-squads", str(tmp_path / "absent")])
+    assert f"tallyworks: No CSV input at {tmp_path}/absent" in capsys.readouterr().err

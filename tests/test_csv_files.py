@@ -7,7 +7,14 @@ from datetime import datetime
 import pytest
 
 from tallyworks.jobs import ingest
-from tallyworks.sources.csv_files import CsvLayout, read_csv, read_optional_csv, read_text_records, write_csv
+from tallyworks.sources.csv_files import (
+    CsvLayout,
+    read_csv,
+    read_inferred_csv,
+    read_optional_csv,
+    read_text_records,
+    write_csv,
+)
 from tests.support import assert_same_rows, read_csv_folder, settings
 
 LAYOUT = CsvLayout("name string, year int, note string", required=("name",))
@@ -92,6 +99,12 @@ def test_every_cell_bears_on_the_inferred_type(spark, tmp_path):
     assert described[1] == ("late float", 2, "float", 5002, 1)
 
 
+def test_a_file_without_a_layout_is_read_in_its_inferred_types(spark, tmp_path):
+    rows = read_inferred_csv(spark, csv_file(tmp_path, "Id,Rate,Note,Blank\n9000000001,1,7,\n,-inf,x,\n"))
+    assert rows.dtypes == [("Id", "bigint"), ("Rate", "double"), ("Note", "string"), ("Blank", "string")]
+    assert rows.collect() == [(9_000_000_001, 1.0, "7", None), (None, float("-inf"), "x", None)]
+
+
 def test_a_hand_edited_squad_file_is_tidied_and_reported(spark, tmp_path):
     text = " Team ,PLAYERS_LISTED,Year \n\xa0A b\t,23,2022.7\n ,-1,1998\n,,\n"
     result = ingest.load_squads(spark, csv_file(tmp_path, text))

@@ -7,6 +7,7 @@ import pytest
 
 from tallyworks.jobs import finalists
 from tallyworks.operators import classifiers
+from tallyworks.operators.preparation import FEATURES
 from tallyworks.plans import finalists as queries
 from tallyworks.sources.csv_files import export_tables
 from tallyworks.sources.tables import load
@@ -36,7 +37,7 @@ def ranked(output):
 
 def test_a_stratified_fifth_of_the_modelling_rows_is_held_out(output):
     def counted(name, label):
-        columns = ("year", "team", *finalists.FEATURES, label)
+        columns = ("year", "team", *FEATURES, label)
         return Counter(tuple(row[column] for column in columns) for row in read_csv_folder(output / name))
 
     table, held_out = counted("modelling_table", "is_finalist"), counted("predictions", "y_true")

@@ -122,7 +122,7 @@ def test_every_candidate_gets_the_optimums_score(spark, awkward_dir, query):
 @pytest.mark.parametrize("kept", ["made_finals = 1", "false"])
 def test_training_needs_both_classes(spark, awkward_dir, kept):
     with pytest.raises(ValueError, match="both classes"):
-        classifiers.training_set(load(spark, awkward_dir, "candidates").where(kept), "made_finals", ["candidate_id"])
+        classifiers.training_set(load(spark, awkward_dir, "candidates").where(kept), "made_finals")
 
 
 def test_the_forest_beats_chance_on_rows_it_never_saw(spark):
@@ -139,7 +139,7 @@ def test_the_forest_beats_chance_on_rows_it_never_saw(spark):
 
 def test_the_forest_ignores_how_rows_are_stored_and_names_its_inputs(spark, awkward_dir):
     def importances(rows):
-        training = classifiers.training_set(rows, "made_finals", ["candidate_id"])
+        training = classifiers.training_set(rows, "made_finals")
         forest = classifiers.fit_forest(training, classifiers.ForestSettings(trees=20))
         return classifiers.importances(spark, forest, training.preparation.names).collect()
 
@@ -151,6 +151,15 @@ def test_the_forest_ignores_how_rows_are_stored_and_names_its_inputs(spark, awkw
     assert "players_listed" not in shares and shares["appearances"] == 0
 
 
+def test_merged_copies_keep_their_whole_weight_in_the_forest(spark):
+    counts = [("A", 1, 90_000), ("A", 0, 10_000), ("B", 1, 10_000), ("B", 0, 90_000)]
+    cells = spark.createDataFrame(counts, "league string, won int, size int")
+    rows = cells.withColumn("constant", F.explode(F.array_repeat(F.lit(1), "size")))
+    training = classifiers.training_set(rows, "won", ["constant"], "league")
+    scores = classifiers.score(classifiers.fit_forest(training), rows.select("league", "constant").distinct())
+    assert_same_rows(scores.select("league", "probability").collect(), [("A", 0.9), ("B", 0.1)], tolerance=0.01)
+
+
 def test_saved_models_score_as_they_did_before(spark, awkward_dir):
     rows = queries.model_save_load(spark, awkward_dir).collect()
     names = ("LogisticRegression", "RandomForest")

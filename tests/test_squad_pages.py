@@ -72,6 +72,7 @@ def scraped(page):
         (f"<h2>A<script>var h = '<h2>B</h2>'</script><!-- {TABLE} --></h2>{TABLE}<track><!-- <tr>", [("A", 0)]),
         ('<h2>A</h2><table class="Wikitable"><table class=wikitable-lite><table data-class="wikitable">', []),
         (f"<h2>A</h2><div>{TABLE}<tr><tr></div><table>{ROW}</table>", [("A", 2)]),
+        (f"<h2>&#{'9' * 5000};&#xD800;</h2>{TABLE}", [("\N{REPLACEMENT CHARACTER}" * 2, 0)]),
         (f"<h2>A{TABLE}{ROW}</table>", [("Ax", 1)]),
         (f"<h2>1 < 2</h2><![if x]><![nonsense]>{TABLE}{ROW}<tr", [("1 < 2", 1)]),
     ],
