@@ -70,12 +70,16 @@ def merge_matches(reports: DataFrame, store_dir: str, load_no: int) -> None:
     """Add a delivery of match reports to the stored totals. A match that any earlier load held is not counted again.
 
     The new matches go into a ledger first, and the totals are updated from that ledger, so a run that stopped
-    between the two steps is completed by the next. Of earlier loads, only the fingerprints are read.
+    between the two steps is completed by the next. The ledger is stored in order of year, and only the
+    fingerprints from the delivery's range of years are read.
     """
     ledger = StoredTable(reports.sparkSession, f"{store_dir}/ledger", _LEDGER_SCHEMA)
     countable = matches.countable_reports(reports)
     delivered = countable.withColumn("fingerprint", fingerprint(sorted(countable.columns))).select(ledger.columns)
-    ledger.put(load_no, delivered.distinct().join(ledger.rows(), "fingerprint", "left_anti"))
+    seen = ledger.rows()
+    if ledger.last_load() is not None:
+        seen = seen.where(F.col("year").between(*countable.select(F.min("year"), F.max("year")).first()))
+    ledger.put(load_no, delivered.distinct().join(seen, "fingerprint", "left_anti").sortWithinPartitions("year"))
 
     totals = stored_totals(reports.sparkSession, store_dir)
     added = matches.team_totals(ledger.rows_after(totals.last_load()))

@@ -1,7 +1,6 @@
 """Scrape squad sizes from stored pages: all at once, ahead of the feature job, or load by load."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.jobs.features import build_team_features
 from tallyworks.jobs.result import JobResult, finished
@@ -51,8 +50,7 @@ def _stored_pages(spark: SparkSession, store_dir: str) -> StoredTable:
 def merge_fetches(pages: DataFrame, store_dir: str, load_no: int) -> None:
     """Merge fetched pages into the stored squads. A url's newer usable fetch replaces all of its rows."""
     newest = squad_pages.newest_per_url(squad_pages.summarize_pages(pages))
-    stored = _stored_pages(pages.sparkSession, store_dir)
-    stored.merge(load_no, newest, rank=lambda page: F.struct(page["fetched_at"], page["page_id"]))
+    _stored_pages(pages.sparkSession, store_dir).merge(load_no, newest, "fetched_at", "page_id")
 
 
 def stored_squads(spark: SparkSession, store_dir: str) -> DataFrame:

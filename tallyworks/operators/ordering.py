@@ -108,12 +108,13 @@ def _sliced(
     )
     sliced = keyed.join(F.broadcast(cuts), "_group", "left")
     sliced = sliced.withColumns({"_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)})
-    # A binary search, one projection per step. Never filter on its result: pushdown would inline every step.
     for step in reversed(range(search_steps)):
         further = F.col("_slice") + 2**step
         reached = F.get("_cuts", further - 1) <= F.col("_order")
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts", "_order")
+    # The optimizer traces filters and join keys back through projections, which would triple in size with each step
+    # of this binary search. It does not look through a generator.
+    return sliced.withColumn("_slice", F.explode(F.array("_slice"))).drop("_cuts", "_order")
 
 
 def _other_slices(sliced: DataFrame, running: Mapping[str, Column], totals: Mapping[str, Column]) -> DataFrame:

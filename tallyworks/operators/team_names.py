@@ -85,28 +85,35 @@ def _teams_found() -> list[Column]:
 
 def _candidates_by_rule(names: DataFrame, teams: DataFrame) -> DataFrame:
     """For each name and the `rank` of each rule, the registered teams that the rule gives the same key."""
-    wanted = materialize(_keys(names.select("name"), "name", F.array("spelling")))
-    offered = _keys(teams.select("team"), "team", _possible_breakages())
-    in_demand = offered.join(wanted.select("rank", "key").distinct(), ["rank", "key"], "left_semi")
+    garbled = materialize(_with_forms(names.select("name"), "name"))
+    wanted = _keys(garbled, "name", F.array("spelling"))
+
+    # A failed decoding loses either all of a name's non-ASCII characters, or a single one. Of the single ones, only
+    # the positions that some garbled name of that length has lost need to be tried.
+    length = F.length("spelling").alias("length")
+    losses = garbled.select(length, F.instr("spelling", _BROKEN).alias("at")).where(F.col("at") > 0)
+    positions = losses.groupBy("length").agg(F.collect_set("at").alias("positions"))
+    registered = join_lookup(_with_forms(teams.select("team"), "team").select("*", length), positions, ["length"])
+    one_lost = F.transform(F.coalesce("positions", F.array()), lambda at: F.overlay("spelling", F.lit(_BROKEN), at))
+    all_lost = _folded(F.regexp_replace("words", r"\P{ASCII}", _BROKEN))
+    offered = _keys(registered, "team", F.array_append(one_lost, all_lost))
+
+    in_demand = join_lookup(offered, wanted.select("rank", "key").distinct(), ["rank", "key"], "left_semi")
     by_key = in_demand.groupBy("rank", "key").agg(*_teams_found())
     return join_lookup(wanted, by_key, ["rank", "key"], "inner").drop("key")
 
 
-def _keys(names: DataFrame, column: str, broken_forms: Column) -> DataFrame:
-    """One row per name and `key` that a rule gives it."""
+def _with_forms(names: DataFrame, column: str) -> DataFrame:
+    """Add the name as each rule sees it."""
     affixes = "|".join(CLUB_AFFIXES)
     text = F.col(column)
     for garbled, meant in {"&amp;": "&", "&nbsp;": " ", _BROKEN.encode().decode("latin-1"): _BROKEN}.items():
         text = F.replace(text, F.lit(garbled), F.lit(meant))
-    keys = F.array([broken_forms if rule == "broken_character" else F.array(rule) for rule in RULES])
     return (
         names.withColumn("markup", F.trim(F.regexp_replace(F.regexp_replace(text, _MARKUP, ""), r"(?U)\s+", " ")))
         .withColumn("words", F.trim(F.regexp_replace("markup", rf"[^\pL\pM\pN{_BROKEN}]+", " ")))
         .withColumn("spelling", _folded(F.regexp_replace("words", r"\p{InCombiningDiacriticalMarks}", "")))
         .withColumn("club_affix", F.regexp_replace("spelling", rf"\A(?:{affixes}) | (?:{affixes})\z", ""))
-        .select(column, F.posexplode_outer(keys).alias("rank", "keys"))
-        .select(column, "rank", F.explode("keys").alias("key"))
-        .where(F.col("key") != "")
     )
 
 
@@ -114,11 +121,14 @@ def _folded(text: Column) -> Column:
     return F.translate(text, "".join(_FOLDED_LETTERS), "".join(_FOLDED_LETTERS.values()))
 
 
-def _possible_breakages() -> Column:
-    """How a registered name reads after a failed decoding: with all its non-ASCII characters lost, or any one."""
-    name = F.col("spelling")
-    any_one = F.transform(F.sequence(F.lit(1), F.length(name)), lambda at: F.overlay(name, F.lit(_BROKEN), at))
-    return F.array_append(any_one, _folded(F.regexp_replace("words", r"\P{ASCII}", _BROKEN)))
+def _keys(forms: DataFrame, column: str, broken_forms: Column) -> DataFrame:
+    """One row per name, `rank` of a rule, and `key` that the rule gives the name."""
+    keys = F.array([broken_forms if rule == "broken_character" else F.array(rule) for rule in RULES])
+    return (
+        forms.select(column, F.posexplode_outer(keys).alias("rank", "keys"))
+        .select(column, "rank", F.explode("keys").alias("key"))
+        .where(F.col("key") != "")
+    )
 
 
 def with_registered_names(played: DataFrame, reconciled: DataFrame) -> DataFrame:

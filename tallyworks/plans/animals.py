@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.jobs import animals as animal_jobs
 from tallyworks.operators import animals, metadata
 from tallyworks.operators.skew import spread
-from tallyworks.sources.csv_files import export_tables
+from tallyworks.sources.csv_files import csv_copies
 from tallyworks.sources.tables import load, table_path, write_table
 from tallyworks.workspace import run_folder
 
@@ -16,17 +16,15 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def animal_sources_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clean-up job on CSV copies of the tables and the metadata: records and changes per source."""
-    folder = run_folder(spark, "animal-sources")
-    inputs = export_tables(spark, data_dir, folder, "animals", "animal_classes")
     documents = table_path(data_dir, "animal_metadata")
-    return animal_jobs.clean_animal_sources(spark, *inputs, documents, f"{folder}/output").table
+    with csv_copies(spark, data_dir, "animals", "animal_classes") as inputs:
+        return animal_jobs.clean_animal_sources(spark, *inputs, documents, run_folder(spark, "animal-sources")).table
 
 
 def animal_csv_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """A CSV copy of the animals, rewritten so that names hold only letters and digits, as read back."""
-    folder = run_folder(spark, "animal-names")
-    (source,) = export_tables(spark, data_dir, folder, "animals")
-    return animal_jobs.clean_animal_names(spark, source, f"{folder}/output").table
+    with csv_copies(spark, data_dir, "animals") as inputs:
+        return animal_jobs.clean_animal_names(spark, *inputs, run_folder(spark, "animal-names")).table
 
 
 def metadata_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,5 +82,6 @@ def head_to_head_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bracket_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored best 16 of every bracket with their first opponents, after all candidates have arrived as a stream."""
     folder = run_folder(spark, "seed-stream")
-    catch_up(keep_seeds(brackets.scored_by(replay(spark, data_dir, "candidates", folder), "panel_prob"), folder))
+    with replay(spark, data_dir, "candidates") as candidates:
+        catch_up(keep_seeds(brackets.scored_by(candidates, "panel_prob"), folder))
     return stored_seeds(spark, folder).rows()

@@ -56,5 +56,6 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored metrics per forecast and confederation, after all candidates have arrived as a stream."""
     folder = run_folder(spark, "metrics-stream")
-    catch_up(keep_metrics(_judged(replay(spark, data_dir, "candidates", folder), category_or_unknown()), folder))
+    with replay(spark, data_dir, "candidates") as candidates:
+        catch_up(keep_metrics(_judged(candidates, category_or_unknown()), folder))
     return stored_metrics(spark, folder).rows()

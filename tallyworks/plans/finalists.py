@@ -11,15 +11,15 @@ from tallyworks.operators.preparation import FEATURES
 from tallyworks.operators.skew import spread
 from tallyworks.operators.team_features import HOME_ONLY_RULES, MODELLING_COLUMNS, ModellingRules
 from tallyworks.plans.matches import HISTORY_TABLES, load_history
-from tallyworks.sources.csv_files import export_tables
+from tallyworks.sources.csv_files import csv_copies
 from tallyworks.sources.tables import load
 from tallyworks.workspace import materialize, run_folder
 
 
 def _modelling_table(spark: SparkSession, data_dir: str, rules: ModellingRules) -> DataFrame:
-    folder = run_folder(spark, "modelling-table")
-    inputs = export_tables(spark, data_dir, folder, *HISTORY_TABLES)
-    return features.build_modelling_table(spark, *inputs, f"{folder}/output", rules).table.select(*MODELLING_COLUMNS)
+    with csv_copies(spark, data_dir, *HISTORY_TABLES) as inputs:
+        result = features.build_modelling_table(spark, *inputs, run_folder(spark, "modelling-table"), rules)
+    return result.table.select(*MODELLING_COLUMNS)
 
 
 def _modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +38,8 @@ def modelling_table_home_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finalist_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on CSV copies of the tables, and return both models' metrics on held-out rows."""
-    folder = run_folder(spark, "training")
-    inputs = export_tables(spark, data_dir, folder, *HISTORY_TABLES)
-    return finalists.train_finalist_models(spark, *inputs, f"{folder}/output").table
+    with csv_copies(spark, data_dir, *HISTORY_TABLES) as inputs:
+        return finalists.train_finalist_models(spark, *inputs, run_folder(spark, "training")).table
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +63,8 @@ def finalist_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_rank_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything on CSV copies of the tables: train, rank the candidates, and return all knockout matches."""
-    folder = run_folder(spark, "champions")
-    inputs = export_tables(spark, data_dir, folder, *HISTORY_TABLES, "candidates")
-    return finalists.forecast_champions(spark, *inputs, f"{folder}/output").table.drop("match_label")
+    with csv_copies(spark, data_dir, *HISTORY_TABLES, "candidates") as inputs:
+        return finalists.forecast_champions(spark, *inputs, run_folder(spark, "champions")).table.drop("match_label")
 
 
 def later_years_backtest(spark: SparkSession, data_dir: str, last_training_year: int = 2014) -> DataFrame:

@@ -7,7 +7,7 @@ from tallyworks.jobs import features
 from tallyworks.jobs.ingest import History
 from tallyworks.operators import matches, medians, profiling, team_features, team_names
 from tallyworks.operators.skew import spread
-from tallyworks.sources.csv_files import export_tables
+from tallyworks.sources.csv_files import csv_copies
 from tallyworks.sources.tables import load
 from tallyworks.streaming import matches as match_streams
 from tallyworks.streaming.runner import catch_up, replay
@@ -28,16 +28,16 @@ def _dated_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job on CSV copies of the tables: totals, squad size and register data per year and team."""
-    folder = run_folder(spark, "team-features")
-    inputs = export_tables(spark, data_dir, folder, *HISTORY_TABLES)
-    return features.build_team_features(spark, *inputs, f"{folder}/output").table
+    output = run_folder(spark, "team-features")
+    with csv_copies(spark, data_dir, *HISTORY_TABLES) as inputs:
+        return features.build_team_features(spark, *inputs, output).table
 
 
 def team_year_features_text_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature job with winners read from the match notes, and squad names taken as they are."""
-    folder = run_folder(spark, "team-features")
-    inputs = export_tables(spark, data_dir, folder, *HISTORY_TABLES)
-    return features.build_team_features(spark, *inputs, f"{folder}/output", "text", strip_squad_names=False).table
+    output = run_folder(spark, "team-features")
+    with csv_copies(spark, data_dir, *HISTORY_TABLES) as inputs:
+        return features.build_team_features(spark, *inputs, output, "text", strip_squad_names=False).table
 
 
 def side_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +122,14 @@ def team_totals_upsert(
 def stream_match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean matches, after all reports have arrived as a stream."""
     folder = run_folder(spark, "match-stream")
-    catch_up(match_streams.ingest_reports(replay(spark, data_dir, "match_results", folder), folder))
+    with replay(spark, data_dir, "match_results") as reports:
+        catch_up(match_streams.ingest_reports(reports, folder))
     return match_streams.read_matches(spark, folder)
 
 
 def stream_team_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals per year and team, after all reports have arrived as a stream."""
     folder = run_folder(spark, "totals-stream")
-    reports = replay(spark, data_dir, "match_results", folder)
-    catch_up(match_streams.keep_team_totals(reports, load(spark, data_dir, "teams"), folder))
+    with replay(spark, data_dir, "match_results") as reports:
+        catch_up(match_streams.keep_team_totals(reports, load(spark, data_dir, "teams"), folder))
     return match_streams.stored_team_totals(spark, folder).rows()

@@ -115,5 +115,6 @@ def stream_candidate_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored scores, after all candidates have arrived as a stream and met the saved logistic model."""
     folder = run_folder(spark, "score-stream")
     classifiers.save_model(spark, classifiers.fit_logistic(candidate_training(spark, data_dir)), f"{folder}/model")
-    catch_up(append_scores(replay(spark, data_dir, "candidates", folder), f"{folder}/model", folder))
+    with replay(spark, data_dir, "candidates") as candidates:
+        catch_up(append_scores(candidates, f"{folder}/model", folder))
     return read_scores(spark, folder)

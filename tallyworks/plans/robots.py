@@ -27,6 +27,6 @@ def dock_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dust_collected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored count of collected dust per device, after all positions have arrived as a stream."""
     folder = run_folder(spark, "dust-stream")
-    readings = replay(spark, data_dir, "robot_positions", folder)
-    catch_up(keep_dust_totals(readings, load(spark, data_dir, "floor_targets"), folder))
+    with replay(spark, data_dir, "robot_positions") as readings:
+        catch_up(keep_dust_totals(readings, load(spark, data_dir, "floor_targets"), folder))
     return stored_dust_totals(spark, folder).rows()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.jobs import squads
 from tallyworks.operators import squad_pages
-from tallyworks.sources.csv_files import export_tables
+from tallyworks.sources.csv_files import csv_copies
 from tallyworks.sources.tables import load, table_path
 from tallyworks.workspace import run_folder
 
@@ -17,10 +17,9 @@ def squad_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scraped_squad_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table per year and team, with squad sizes scraped from each url's newest page."""
-    folder = run_folder(spark, "scraped-features")
-    inputs = export_tables(spark, data_dir, folder, "match_results", "teams")
     pages = table_path(data_dir, "squad_pages")
-    return squads.scrape_then_build_features(spark, pages, *inputs, f"{folder}/output").table
+    with csv_copies(spark, data_dir, "match_results", "teams") as inputs:
+        return squads.scrape_then_build_features(spark, pages, *inputs, run_folder(spark, "scraped-features")).table
 
 
 def squad_rescrape_upsert(spark: SparkSession, data_dir: str, second_from: str = "2026-03-01") -> DataFrame:

@@ -7,7 +7,8 @@ files; `write_csv` keeps its own to a bounded size.
 import csv
 import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -21,7 +22,7 @@ from tallyworks.operators.profiling import infer_types
 from tallyworks.operators.skew import spread
 from tallyworks.sources import files, tables
 from tallyworks.sources.generated import empty_table
-from tallyworks.workspace import run_together
+from tallyworks.workspace import run_together, scratch_folder
 
 ROWS_PER_FILE = 2_000_000
 
@@ -172,3 +173,10 @@ def export_tables(spark: SparkSession, data_dir: str, folder: str, *names: str)
         return f"{folder}/{name}"
 
     return run_together(spark, *[partial(export, name) for name in names])
+
+
+@contextmanager
+def csv_copies(spark: SparkSession, data_dir: str, *names: str) -> Iterator[list[str]]:
+    """CSV copies of tables for the length of a block, to run a job that reads CSV on a data folder."""
+    with scratch_folder(spark, "csv-copies") as folder:
+        yield export_tables(spark, data_dir, folder, *names)

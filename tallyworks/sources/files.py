@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 _NEITHER_PART_NOR_HIDDEN = "{[^p_.]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
@@ -19,19 +20,19 @@ def literal(path: str) -> str:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path exists, or anything matches a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return bool(file_system.globStatus(path))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     file_system.create(target).close()
 
 
@@ -39,7 +40,7 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Raise if an input is, holds or lies in `output`: replacing the output would destroy or pollute it."""
 
     def qualified(path: str) -> str:
-        file_system, resolved = _resolve(spark, path)
+        file_system, resolved = resolve(spark, path)
         return file_system.makeQualified(resolved).toString().rstrip("/") + "/"
 
     target = qualified(output)
@@ -54,7 +55,7 @@ def require_replaceable(spark: SparkSession, output: str, own_names: str = r"\w+
 
     Spark's folders hold `part-*` files, hidden files, and entries that fit the regular expression `own_names`.
     """
-    file_system, path = _resolve(spark, output)
+    file_system, path = resolve(spark, output)
     others = glob(spark, f"{literal(output)}/{_NEITHER_PART_NOR_HIDDEN}")
     foreign = [entry for entry in others if not re.fullmatch(own_names, entry.rpartition("/")[2])]
     if foreign or file_system.isFile(path):

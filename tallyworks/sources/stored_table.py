@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,13 +86,14 @@ class StoredTable:
         rows.write.mode("overwrite").parquet(folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")
 
-    def merge(self, load_no: int, rows: DataFrame, rank: Callable[[Column], Column]) -> None:
-        """Put those `rows` whose key is new, or whose `rank(row)` is above that of the stored row."""
-        # A stored row outranks all its earlier versions, so these need not be weeded out first.
-        stored = self._scan(self._live_loads()).select(F.struct("*").alias("_stored"))
-        same_key = [F.col(key) == F.col("_stored")[key] for key in self.keys]
-        holds_its_place = rank(F.col("_stored")) >= rank(F.struct(*rows.columns))
-        self.put(load_no, rows.join(stored, [*same_key, holds_its_place], "left_anti"))
+    def merge(self, load_no: int, rows: DataFrame, *rank: str, lowest_wins: bool = False) -> None:
+        """Put those `rows` whose key is new, or whose `rank` columns beat those of the stored row."""
+        # A stored row beats all its earlier versions, so these need not be weeded out first.
+        stored = self._scan(self._live_loads()).alias("stored")
+        new_rank, stored_rank = (F.struct(*[f"{side}.{name}" for name in rank]) for side in ("new", "stored"))
+        holds_its_place = stored_rank <= new_rank if lowest_wins else stored_rank >= new_rank
+        same_key = [F.col(f"new.{key}") == F.col(f"stored.{key}") for key in self.keys]
+        self.put(load_no, rows.alias("new").join(stored, [*same_key, holds_its_place], "left_anti"))
 
     def follow(self, load_no: int, source: "StoredTable", summarize: Callable[[DataFrame], DataFrame]) -> None:
         """Keep this table equal to `summarize(source.rows())`, redoing only the keys whose source rows changed.

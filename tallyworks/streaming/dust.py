@@ -27,7 +27,7 @@ def keep_dust_totals(
 
     def store(batch: DataFrame, batch_no: int) -> None:
         spots = _stored_spots(batch.sparkSession, folder)
-        spots.merge(batch_no, proximity.collected_spots(batch, dust), rank=lambda spot: -spot["first_seq"])
+        spots.merge(batch_no, proximity.collected_spots(batch, dust), "first_seq", lowest_wins=True)
         stored_dust_totals(batch.sparkSession, folder).follow(batch_no, spots, proximity.dust_totals)
 
     return on_each_batch(readings, folder, store)

@@ -6,6 +6,7 @@ Each job returns a `DataStreamWriter` that is ready but for its trigger: start i
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +17,7 @@ from tallyworks.functions.hashing import fingerprint
 from tallyworks.operators.skew import rows_per_task
 from tallyworks.sources import tables
 from tallyworks.sources.stored_table import StoredTable
+from tallyworks.workspace import scratch_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -25,15 +27,17 @@ def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: i
     return spark.readStream.schema(tables.SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = 3) -> DataFrame:
-    """All of a stored table as a stream of several batches. One with too few files is first copied to `folder`."""
+@contextmanager
+def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> Iterator[DataFrame]:
+    """All of a stored table as a stream of several batches. One with too few files is copied for the block's length."""
     rows, path = tables.load(spark, data_dir, table), tables.table_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
-        path = f"{folder}/arrivals"
-        rows_per_file = min(math.ceil(rows.count() / batches), rows_per_task(spark))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        rows = tables.read_parquet(spark, path, table)
-    return read_arrivals(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
+    with scratch_folder(spark, "replay") as folder:
+        if len(rows.inputFiles()) < batches:
+            path = f"{folder}/{table}"
+            rows_per_file = min(math.ceil(rows.count() / batches), rows_per_task(spark))
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+            rows = tables.read_parquet(spark, path, table)
+        yield read_arrivals(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
 def catch_up(writer: DataStreamWriter) -> None:

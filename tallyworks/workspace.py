@@ -6,13 +6,16 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,6 +41,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder in shared storage that is removed when the block ends. Nothing may read from it after that."""
+    folder = run_folder(spark, name)
+    file_system, path = files.resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared storage, for results that are read several times. Survives lost executors."""
     context = df.sparkSession.sparkContext

@@ -39,9 +39,9 @@ DOCUMENTS = [
 ]
 
 
-def tables() -> dict[str, list[tuple]]:
-    """The rows of every table, the same on every call."""
-    rng = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[tuple]]:
+    """The rows of every table, the same for the same seed."""
+    rng = random.Random(seed)
     return {
         "match_results": _matches(rng),
         "teams": [

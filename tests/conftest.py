@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )

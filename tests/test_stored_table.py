@@ -63,6 +63,13 @@ def test_checkpoints_and_run_folders_lie_in_the_configured_folder(spark):
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scratch_folder_removes_itself_and_nothing_else(spark):
+    with workspace.scratch_folder(spark, "copy") as outer:
+        with workspace.scratch_folder(spark, "copy") as inner:
+            files.touch(spark, f"{inner}/file")
+        assert files.exists(spark, outer) and not files.exists(spark, inner)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

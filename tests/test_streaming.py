@@ -1,7 +1,5 @@
 """Every streaming job ends with the batch result, even if it is stopped in the middle of a batch and restarted."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,7 +12,7 @@ from tallyworks.plans.models import candidate_training
 from tallyworks.sources import files
 from tallyworks.sources.tables import load
 from tallyworks.streaming import candidates, dust, grades, matches
-from tallyworks.streaming.runner import catch_up, read_arrivals, replay
+from tallyworks.streaming.runner import catch_up, on_each_batch, read_arrivals, replay
 from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_rows
 
 
@@ -116,7 +114,6 @@ def test_scores_come_from_the_saved_model(spark, awkward_dir, deliveries):
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_dir, tmp_path):
     sizes = []
-    stream = replay(spark, awkward_dir, "squads", str(tmp_path))
-    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    catch_up(writer.option("checkpointLocation", str(Path(tmp_path, "checkpoint"))))
+    with replay(spark, awkward_dir, "squads") as stream:
+        catch_up(on_each_batch(stream, str(tmp_path), lambda batch, _: sizes.append(batch.count())))
     assert (len(sizes), sum(sizes)) == (3, len(read_rows(awkward_dir, "squads")))
