@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,15 +149,13 @@ def learn_preparation(
         return Preparation(PipelineModel([]), [])
 
     scaled = {f"_scaled_{index}": formula for index, formula in enumerate(formulas.values())}
-    columns = {**scaled, "_category": f"concat('{category}_', coalesce({quoted(category)}, '{UNKNOWN}'))"}
+    columns = {**scaled, "_category": f"array(concat('{category}_', coalesce({quoted(category)}, '{UNKNOWN}')))"}
     select_list = ", ".join(f"{formula} AS {name}" for name, formula in columns.items())
     labels = [f"{category}_{value}" for value in categories]
     stages = [
         SQLTransformer(statement=f"SELECT *, {select_list} FROM __THIS__"),
-        StringIndexerModel.from_labels(labels, "_category", "_category_index", handleInvalid="keep"),
+        # Counting a single word against a fixed vocabulary is one-hot encoding that ignores unseen values.
+        CountVectorizerModel.from_vocabulary(labels, inputCol="_category", outputCol="_indicators"),
+        VectorAssembler(inputCols=[*scaled, "_indicators"], outputCol="features"),
     ]
-    # Unseen categories get the last index, which the encoder drops. Fitting it reads only the column's metadata.
-    encoder = OneHotEncoder(inputCol="_category_index", outputCol="_indicators", dropLast=True)
-    stages.append(encoder.fit(PipelineModel(stages).transform(training)))
-    stages.append(VectorAssembler(inputCols=[*scaled, "_indicators"], outputCol="features"))
     return Preparation(PipelineModel(stages), [*formulas, *labels])

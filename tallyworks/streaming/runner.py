@@ -21,6 +21,9 @@ from tallyworks.workspace import scratch_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_STATE_PARTITION = 20_000
+
 
 def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of `table`."""
@@ -29,15 +32,23 @@ def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: i
 
 @contextmanager
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> Iterator[DataFrame]:
-    """All of a stored table as a stream of several batches. One with too few files is copied for the block's length."""
+    """All of a stored table as a stream of several batches, for the length of a block.
+
+    A table with too few files is copied first. Spark never coalesces the partitions of a stream's state, so within
+    the block the session has no more shuffle partitions than the table can fill.
+    """
     rows, path = tables.load(spark, data_dir, table), tables.table_path(data_dir, table)
+    size, configured = rows.count(), spark.conf.get(_PARTITIONS)
     with scratch_folder(spark, "replay") as folder:
         if len(rows.inputFiles()) < batches:
             path = f"{folder}/{table}"
-            rows_per_file = min(math.ceil(rows.count() / batches), rows_per_task(spark))
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+            rows.write.option("maxRecordsPerFile", min(math.ceil(size / batches), rows_per_task(spark))).parquet(path)
             rows = tables.read_parquet(spark, path, table)
-        yield read_arrivals(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
+        spark.conf.set(_PARTITIONS, min(int(configured), 2 + size // _ROWS_PER_STATE_PARTITION))
+        try:
+            yield read_arrivals(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
+        finally:
+            spark.conf.set(_PARTITIONS, configured)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -103,6 +103,7 @@ def test_written_records_keep_their_types_and_key_order(spark, awkward_dir, tmp_
 def test_a_folder_of_json_files_works_as_input(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
+    # Made up for this test: a good file with many escapes, one that is cut off, and an empty one.
     long_text = '\\"' * 200_000
     (folder / "good one é.json").write_text(json.dumps([{"b": 1, "a": long_text}], indent=2))
     (folder / "cut.json").write_text('[{"b": ')

@@ -1,4 +1,4 @@
-"""Reading and writing CSV, and the jobs that load raw files."""
+"""Reading and writing CSV, and the jobs that load raw files. All files, the broken ones too, are made up."""
 
 import csv
 import itertools

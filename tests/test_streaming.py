@@ -117,3 +117,4 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_dir, tmp_
     with replay(spark, awkward_dir, "squads") as stream:
         catch_up(on_each_batch(stream, str(tmp_path), lambda batch, _: sizes.append(batch.count())))
     assert (len(sizes), sum(sizes)) == (3, len(read_rows(awkward_dir, "squads")))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
