@@ -174,7 +174,7 @@ def quality_by_year(reports: DataFrame) -> DataFrame:
         "self_matches": F.count_if(F.col("home_team") == F.col("away_team")),
     }
     per_id = (
-        rows.groupBy(*rows.columns)
+        rows.groupBy(*map(quoted, rows.columns))
         .count()
         .groupBy("year", "match_id")
         .agg(*[count.alias(name) for name, count in counts.items()])

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.text import quoted
 from tallyworks.operators.skew import rows_per_task
 from tallyworks.workspace import materialize
 
@@ -67,7 +68,7 @@ def with_running_sums(
     return (
         local.join(F.broadcast(offsets), ["_group", "_slice"], "left")
         .withColumns({name: F.col(name) + F.coalesce(f"_other_{name}", F.lit(0)) for name in [*running, *totals]})
-        .select(*df.columns, *running, *totals)
+        .select(*map(quoted, df.columns), *running, *totals)
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.text import quoted
+
 ROWS_PER_TASK_SETTING = "spark.tallyworks.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
@@ -17,7 +19,7 @@ def rows_per_task(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal scanned or materialized rows out to all cores if they have fewer splits. Large inputs stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *scan.columns) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *map(quoted, scan.columns)) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def broadcast_if_small(lookup: DataFrame, at_most: int) -> DataFrame:

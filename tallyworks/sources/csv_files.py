@@ -1,7 +1,8 @@
 """CSV in and out, in one dialect: UTF-8, quotes doubled, padding kept, and empty cells for nulls.
 
 Quoted fields may hold line breaks, so Spark cannot split a file between tasks. Large data sets should come as many
-files; `write_csv` keeps its own to a bounded size.
+files; `write_csv` keeps its own to a bounded size. Where no cell of the input holds a line break, set
+`spark.tallyworks.splitCsvFiles` to true, and one large file is read by many tasks.
 """
 
 import csv
@@ -25,6 +26,7 @@ from tallyworks.sources.generated import empty_table
 from tallyworks.workspace import run_together, scratch_folder
 
 ROWS_PER_FILE = 2_000_000
+SPLIT_FILES_SETTING = "spark.tallyworks.splitCsvFiles"
 
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _INFERRED_TYPES = {"integer": LongType(), "float": DoubleType()}
@@ -104,10 +106,12 @@ def _typed(name: str, data_type: DataType) -> Column:
 def read_cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     """The headers as written, and the rows below them as text."""
     headers, line_end = _first_record(spark, path)
-    positions = [f"_c{index}" for index in range(len(headers))]
-    names = headers if len({header.lower() for header in headers}) == len(headers) else positions
+    # Spark checks each file's headers against the schema's names, which it can do only if these are distinct.
+    distinct = len({header.lower() for header in headers}) == len(headers)
+    names = headers if distinct else [f"_c{index}" for index in range(len(headers))]
     reader = _reader(spark, _text_schema(names), line_end)
-    return headers, reader.csv(path, header=True, enforceSchema=names is positions, mode="FAILFAST")
+    whole_files = spark.conf.get(SPLIT_FILES_SETTING, "false").lower() != "true"
+    return headers, reader.csv(path, header=True, enforceSchema=not distinct, mode="FAILFAST", multiLine=whole_files)
 
 
 def read_text_records(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from tallyworks.jobs import ingest
 from tallyworks.sources.csv_files import (
+    SPLIT_FILES_SETTING,
     CsvLayout,
     read_csv,
     read_inferred_csv,
@@ -53,6 +54,15 @@ def test_files_from_another_writer_are_read_exactly(spark, tmp_path, line_end, e
     assert_same_rows(read_csv(spark, str(tmp_path), LAYOUT).collect(), rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_can_be_split_between_tasks(spark, tmp_path, line_end):
+    lines = ["name,year", *(f'"a, ""{number}""",{number}' for number in range(2000))]
+    with settings(spark, {SPLIT_FILES_SETTING: True, "spark.sql.files.maxPartitionBytes": "8k"}):
+        rows = read_csv(spark, csv_file(tmp_path, line_end.join(lines)), LAYOUT)
+        assert rows.rdd.getNumPartitions() > 3
+        assert_same_rows(rows.collect(), [(f'a, "{number}"', number) for number in range(2000)])
+
+
 def test_columns_are_found_by_their_headers(spark, tmp_path):
     rows = read_csv(spark, csv_file(tmp_path, "Year , v1.0`s,\tNAME\n1998.0,1,NA\n-2.9,,b\n2e3,,c\n"), LAYOUT)
     assert rows.columns == ["year", "v1.0`s", "name"]
