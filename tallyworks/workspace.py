@@ -61,6 +61,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Like `materialize`, but as compressed Parquet, so that a later read pays only for the columns it needs.
+
+    The files go to a new path in `folder`, or else in the shared folder.
+    """
+    spark = df.sparkSession
+    path = f"{folder or shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(files.literal(path))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions side by side and return their results in order. Raises if any of them does."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
