@@ -25,7 +25,7 @@ THRESHOLD = 0.3
 _STEM_LENGTHS = range(3, 9)
 _FEWEST_HOLDERS = 3
 _TRIED_PER_TERM = 128
-_FALSE_TERMS = 0.2
+_FALSE_TERMS = 2
 _PENALTY = 0.03
 
 
