@@ -130,7 +130,8 @@ def _repeat_words(words: Column) -> Column:
     """Sort the windows by their 64-bit hash, so that repeats become neighbours, and measure what those cover."""
 
     def window(first: Column) -> Column:
-        return F.struct(F.xxhash64(F.slice(words, first, _REPEAT_WINDOW)).alias("hash"), first.alias("first"))
+        held = [words[first + (offset - 1)] for offset in range(_REPEAT_WINDOW)]
+        return F.struct(F.xxhash64(*held).alias("hash"), first.alias("first"))
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(one: Column, i: Column) -> Column:
