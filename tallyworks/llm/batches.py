@@ -59,12 +59,6 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def cut_bytes(data: np.ndarray, starts: np.ndarray) -> pa.DictionaryArray:
-    """The runs of `data` from each start to the next, dictionary-encoded."""
-    buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-
-
 def split_words(texts: pa.Array, separators: bytes) -> Words:
     """Lower-case A to Z, and take the runs between the ASCII `separators` as words."""
     data, bounds = utf8(pc.ascii_lower(texts))
@@ -73,7 +67,9 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     after_gap = np.append(True, ~inside)
     after_gap[bounds] = True
     is_first = inside & after_gap[:-1]
-    words = cut_bytes(data[inside], np.flatnonzero(is_first[inside]))
+    offsets = np.flatnonzero(np.append(is_first[inside], True))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]
+    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(np.flatnonzero(is_first), bounds))
 
 
