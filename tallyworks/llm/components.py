@@ -17,7 +17,7 @@ def connected_components(links: DataFrame, folder: str | None = None) -> DataFra
     downward = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
     edges = store(downward.where("node != root").distinct(), "links", folder)
     while not _are_stars(edges):
-        edges = store(_large_star(edges), "links", folder)
+        edges = store(large_star(edges), "links", folder)
         edges = store(_small_star(edges), "links", folder)
     return edges
 
@@ -29,8 +29,8 @@ def _are_stars(edges: DataFrame) -> bool:
     return tangled.where("is_tangled").count() == 0
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each node's larger neighbours to its smallest one."""
+def large_star(edges: DataFrame) -> DataFrame:
+    """Move each node's larger neighbours to its smallest one. Every `node` must be larger than its `root`."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
     return join_lookup(edges, lowest, ["root"]).select("node", F.coalesce("lowest", "root").alias("root"))
 

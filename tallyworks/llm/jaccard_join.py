@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import lists, sorted_distinct, text_slices
-from tallyworks.llm.components import connected_components
+from tallyworks.llm.components import connected_components, large_star
 from tallyworks.llm.expressions import counting_to, without_rows
 from tallyworks.llm.shingle_sets import joining_links, meeting_keys, shingle_sets
 from tallyworks.operators.skew import broadcast_if_small, join_lookup
@@ -57,7 +57,7 @@ def similarity_groups(
 
         members = store(_tile_members(linkable, firsts, folder), "members", folder)
         sets = store(_member_sets(texts, members, shingle_words, folder), "sets", folder)
-        near = _tile_links(members, sets, limit, block_shingles, folder)
+        near = store(_tile_links(members, sets, limit, block_shingles, folder), "near", folder)
         components = connected_components(copies.unionByName(near), folder)
         groups = keyed.join(components, "node", "left").select(
             F.col("node").alias("doc_id"), "n_shingles", F.coalesce("root", "node").alias("component_id")
@@ -143,14 +143,20 @@ def _keys_and_leaders(nodes: np.ndarray, keys_by_row: list[np.ndarray]) -> dict[
 
 
 def _tile_members(keyed: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
-    """(`hub`, `node`) for the members of each tile other than its hub. A follower joins all tiles of its leader."""
+    """(`hub`, `node`) for the members of each tile other than its hub.
+
+    A follower joins all tiles of its leader. A tile whose hub is a member elsewhere is merged into that tile, so that
+    a group of near copies, which shares many keys, travels about once.
+    """
     holders = keyed.select("node", F.explode("keys").alias("key"))
     led = holders.select(F.min("node").over(Window.partitionBy("key")).alias("hub"), "node")
     led = store(led.where("hub != node").distinct(), "led", folder)
     followers = keyed.select(F.explode("leaders").alias("leader"), "node")
     brought_along = followers.join(led.toDF("hub", "leader"), "leader").select("hub", "node")
     members = led.union(followers).union(brought_along)
-    return members.join(firsts.select(F.col("root").alias("node")), "node", "left_semi").distinct()
+    members = members.join(firsts.select(F.col("root").alias("node")), "node", "left_semi")
+    edges = store(members.select("node", F.col("hub").alias("root")).distinct(), "seated", folder)
+    return large_star(edges).select(F.col("root").alias("hub"), "node").distinct()
 
 
 def _member_sets(texts: DataFrame, members: DataFrame, width: int, folder: str) -> DataFrame:
