@@ -5,7 +5,7 @@ the same one, so every shared window gives a shared fingerprint, and each such h
 the benchmark's fingerprints, whose size is fixed, removes nearly all others before the join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.expressions import ascii_lower, bind, counting_to, without_rows, words_between
 from tallyworks.workspace import store
 
-_SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 _POSITION_MASK = 2**31 - 1
 _BITMAP_CELLS = 2**21
 
@@ -68,16 +68,23 @@ def winnow(words: Column, gram: int, guarantee: int) -> Column:
 
     A run's position fills the low bits of its hash, so the minimum tells where it lies and ties go to the left.
     """
-    width = guarantee - gram + 1
 
-    def ranked_run(first: Column) -> Column:
-        return F.xxhash64(F.slice(words, first, gram)).bitwiseAND(~_POSITION_MASK).bitwiseOR(first - 1)
+    def ranked(position: Column, *hashes: Column) -> Column:
+        return F.xxhash64(*hashes).bitwiseAND(~_POSITION_MASK).bitwiseOR(position)
 
-    def minima(runs: Column) -> Column:
-        stretches = counting_to(F.size(runs) - width + 1)
-        return F.transform(stretches, lambda first: F.array_min(F.slice(runs, first, width)).bitwiseAND(_POSITION_MASK))
+    runs = _sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, ranked)
+    minima = _sliding(runs, guarantee - gram + 1, lambda _, *ranks: F.least(*ranks)) if guarantee > gram else runs
+    return F.transform(F.array_distinct(minima), lambda rank: rank.bitwiseAND(_POSITION_MASK).cast("int"))
 
-    return F.array_distinct(bind(F.transform(counting_to(F.size(words) - gram + 1), ranked_run), minima))
+
+def _sliding(array: Column, width: int, combine: Callable[..., Column]) -> Column:
+    """`combine(position, *elements)` for every `width` consecutive elements."""
+
+    def windows(elements: Column) -> Column:
+        firsts = F.slice(elements, 1, F.greatest(F.size(elements) - width + 1, F.lit(0)))
+        return F.transform(firsts, lambda first, i: combine(i, first, *[elements[i + j] for j in range(1, width)]))
+
+    return bind(array, windows)
 
 
 def _words(text: str) -> Column:
@@ -95,7 +102,7 @@ def _fingerprints(texts: DataFrame, schemes: Sequence[tuple[int, int]], window:
 
     def picks(gram: int, guarantee: int) -> Column:
         positions = winnow(F.col("words"), gram, guarantee)
-        return F.transform(positions, lambda at: F.struct(at.cast("int").alias("position"), F.lit(gram).alias("gram")))
+        return F.transform(positions, lambda at: F.struct(at.alias("position"), F.lit(gram).alias("gram")))
 
     blank = F.array(F.struct(F.lit(None).cast("int").alias("position"), F.lit(0).alias("gram")))
     picked = texts.withColumn("picks", F.concat(blank, *[picks(*scheme) for scheme in schemes]))
