@@ -27,7 +27,7 @@ class SpanClassifier(NamedTuple):
     coefficients: np.ndarray
 
     def find(self, text: str) -> list[Span]:
-        """The spans that score above one half, and all of `CERTAIN_KINDS`, in the order of `KINDS` and then by start."""
+        """The spans that score above one half, and all of `CERTAIN_KINDS`, ordered as `KINDS` and then by start."""
         if not (spans := candidates(text)):
             return []
         margins = np.array([evidence(text, span) for span in spans]) @ self.coefficients[:-1] + self.coefficients[-1]

@@ -8,7 +8,7 @@ from tallyworks.llm.spans import Span, clear_of
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
 
-STREET_TYPES = "Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd|Court|Way|Place"
+_STREET_TYPES = "Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd|Court|Way|Place"
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
@@ -22,13 +22,15 @@ _DIGIT = re.compile("[0-9]")
 # is checked, which lets the search skip other text quickly.
 _FIRST_DIGIT = r"[0-9](?<![\w.+-][0-9])"
 _FIRST_CAPITAL = r"[A-Z](?<!\w[A-Z])"
+_NUMBER_END = r"(?![ -]?[0-9]|\w)"
+_MONTH = rf"(?:[./][0-9]{{1,2}}[./]| (?:{_MONTHS}) )"
 _NUMERIC_SHAPES = {
-    "local_phone": rf"(?:\([0-9]{{2,5}}\) ?|{_FIRST_DIGIT}[0-9]{{1,4}}[ ./-])[0-9]{{3,4}}[ .-]?[0-9]{{4}}(?![ -]?[0-9]|\w)",
-    "national_id": rf"{_FIRST_DIGIT}[0-9]{{2}}([ -]?)[0-9]{{2}}\1[0-9]{{4}}(?![ -]?[0-9]|\w)",
-    "short_card": rf"{_FIRST_DIGIT}(?<![0-9] [0-9])(?:[ -]?[0-9]){{12,14}}(?![ -]?[0-9]|\w)",
+    "local_phone": rf"(?:\([0-9]{{2,5}}\) ?|{_FIRST_DIGIT}[0-9]{{1,4}}[ ./-])[0-9]{{3,4}}[ .-]?[0-9]{{4}}{_NUMBER_END}",
+    "national_id": rf"{_FIRST_DIGIT}[0-9]{{2}}([ -]?)[0-9]{{2}}\1[0-9]{{4}}{_NUMBER_END}",
+    "short_card": rf"{_FIRST_DIGIT}(?<![0-9] [0-9])(?:[ -]?[0-9]){{12,14}}{_NUMBER_END}",
     "iban": rf"{_FIRST_CAPITAL}[A-Z][0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?\b",
-    "birth_date": rf"{_FIRST_DIGIT}(?:[0-9]{{3}}-[01][0-9]-[0-3][0-9]|[0-9]?(?:[./][0-9]{{1,2}}[./]| (?:{_MONTHS}) )[0-9]{{4}})\b",
-    "address": rf"{_FIRST_DIGIT}[0-9]{{0,4}}(?: [A-Z][a-z]{{1,20}}){{1,3}} (?:{STREET_TYPES})\b",
+    "birth_date": rf"{_FIRST_DIGIT}(?:[0-9]{{3}}-[01][0-9]-[0-3][0-9]|[0-9]?{_MONTH}[0-9]{{4}})\b",
+    "address": rf"{_FIRST_DIGIT}[0-9]{{0,4}}(?: [A-Z][a-z]{{1,20}}){{1,3}} (?:{_STREET_TYPES})\b",
 }
 _NUMERIC_PATTERNS = {kind: re.compile(shape) for kind, shape in _NUMERIC_SHAPES.items()}
 _SPELLED_EMAIL = re.compile(r"\b[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,63})+")
@@ -38,7 +40,7 @@ KINDS = (*CERTAIN_KINDS, *_NUMERIC_SHAPES, "spelled_email", "name")
 
 
 def candidates(text: str) -> list[Span]:
-    """The spans of `CERTAIN_KINDS`, which pass their format's own test, and the possible ones that lie clear of them."""
+    """The spans of `CERTAIN_KINDS`, which pass their format's own test, and the possible ones clear of them."""
     certain = list(_emails(text))
     possible = [Span("name", pair.start(), pair.end(1)) for pair in _CAPITALIZED_PAIR.finditer(text)]
     if "[at]" in text or "(at)" in text:

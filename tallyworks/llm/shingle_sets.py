@@ -34,7 +34,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def meeting_keys(shingles: np.ndarray, is_common: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Keys of which any two sets that reach `threshold` share at least one. A key names a band, a stripe and its content.
+    """Keys of which any two sets that reach `threshold` share one. Each names a band, a stripe and its content.
 
     A set visits its own size band and those of its larger partners. It can differ from a partner in only so many
     stripes, so one more than that, taken in an order that depends on content alone, includes their first equal

@@ -9,6 +9,7 @@ from tallyworks.llm import decontamination
 from tests.llm.support import alphanumeric_words, documents, odd_rows, prose, table
 
 CLASHING = "words position fingerprint gram picks item_id text_hash context needed"
+SHORT_ITEMS = ["猫", "said TWICE", "No id at all", prose(1, 7, 3), prose(2, 9, 3), "École"]
 
 
 def items(spark, rows):
@@ -31,12 +32,14 @@ def brute_force(rows, item_rows):
         yield doc_id, len(words), len(hit), tuple(sorted(hit)), tuple(sorted(seen))
 
 
-@pytest.mark.parametrize("short_items", [[], ["猫", "said TWICE", "No id at all", prose(1, 7, 3), prose(2, 9, 3), "École"]])
+@pytest.mark.parametrize("short_items", [[], SHORT_ITEMS])
 def test_every_window_is_found(spark, short_items):
     rng = random.Random(9)
     passages = [prose(100 + i, rng.randrange(10, 40), rng.choice([2, 3, 5000])) for i in range(30)]
-    item_rows = [*enumerate([*passages, *short_items, "ha " * 12, None, "", "?!"]), (0, passages[0]), (None, prose(5, 10))]
-    rows = [*odd_rows(), (950, "HA, " * 300), (951, prose(5, 10)), (951, "other text"), (952, prose(6, 9000) + " ha" * 10)]
+    item_rows = [*enumerate([*passages, *short_items, "ha " * 12, None, "", "?!"])]
+    item_rows += [(0, passages[0]), (None, prose(5, 10))]
+    rows = [*odd_rows(), (950, "HA, " * 300), (951, prose(5, 10)), (951, "other text")]
+    rows += [(952, prose(6, 9000) + " ha" * 10)]
     for i in range(200):
         quoted = rng.choice(passages).split()[rng.randrange(4) :][: rng.randrange(8, 25)]
         rows.append((i, f"{prose(i, rng.randrange(30), 3)} {'-'.join(quoted).upper()}\n{prose(-i, i % 3, 2)}"))

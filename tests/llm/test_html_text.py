@@ -25,7 +25,8 @@ LAYOUTS = {
         <div class=text>{BODY}</div><div class=sidebar>{ASIDE}</div></div>""",
     "nameless blocks": f"<div>{LINKS}</div><div>{ASIDE}</div><div><h1>Title</h1>{BODY}</div><div>{ASIDE}</div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{'<br><br>'.join(BLOCKS)}<td>{ASIDE}<tr><td>Imprint</table>",
-    "sections": f"<div><h1>Title</h1><section>{'</section><section>'.join(PARAGRAPHS)}</section></div><div>{ASIDE}</div>",
+    "sections": f"""<div><h1>Title</h1><section>{'</section><section>'.join(PARAGRAPHS)}</section></div>
+        <div>{ASIDE}</div>""",
     "one form": f"<form><nav>{LINKS}</nav><div><h1>Title</h1><p><b>{'<p>'.join(BLOCKS)}</div></form>",
     "teasers": f"<div><h1>Title</h1>{BODY}</div><div><article>{ASIDE}</article><article>{ASIDE}</article></div>",
 }
@@ -43,11 +44,12 @@ def test_references_white_space_and_inline_markup():
 
 
 def test_smoothing_and_clustering():
-    assert smooth(np.array([0, 0, 0, 1.0, 0, 0, 0]), 1) == pytest.approx([0.004, 0.054, 0.242, 0.399, 0.242, 0.054, 0.004], abs=1e-3)
+    bell = [0.004, 0.054, 0.242, 0.399, 0.242, 0.054, 0.004]
+    assert smooth(np.array([0, 0, 0, 1.0, 0, 0, 0]), 1) == pytest.approx(bell, abs=1e-3)
     assert cluster_threshold(np.array([0, 1, 2, 90, 110, 3.0])) == 50
 
 
-@given(st.lists(st.sampled_from([*"<>/&; x", "<![", "<!--", "<p>", "</p>", "<td>", "<h1>", "</html>", "<nav>", "<a>", "<section>"])))
+@given(st.lists(st.sampled_from([*"<>/&; x", *"<![ <!-- <p> </p> <td> <h1> </html> <nav> <a> <section>".split()])))
 def test_broken_markup_never_raises(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
 

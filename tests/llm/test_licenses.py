@@ -15,13 +15,14 @@ GPL = "under the terms of the GNU General Public License as published by the Fre
 
 def test_core_phrases_are_found_at_every_place(spark):
     rng = random.Random(3)
-    parts = ["Under the", "MIT", "license", "under the mit license", "Apache License,", "Version 2.0", "cc", "BY-NC", "é"]
+    parts = ["Under the", "MIT", "license", "under the mit license"]
+    parts += ["Apache License,", "Version 2.0", "cc", "BY-NC", "é"]
     rows = [(i, " ".join(rng.choices(parts, k=rng.randrange(25)))) for i in range(300)] + odd_rows()
     rows += [(950, "under the"), (951, "mit license"), (952, "cc by nc " * 5000)]
     phrases = [alphanumeric_words(phrase.text) for phrase in CORE_PHRASES]
 
     def places(words):
-        return tuple((i, n) for i in range(len(words)) for n, one in enumerate(phrases) if words[i : i + len(one)] == one)
+        return tuple((i, n) for i in range(len(words)) for n, p in enumerate(phrases) if words[i : i + len(p)] == p)
 
     found = licenses.scan_licenses(documents(spark, rows, clashing="n_words matches word")).collect()
     core = [tuple((m.start, m.template) for m in row.matches if m.template < len(phrases)) for row in found]

@@ -44,7 +44,9 @@ def plain_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and luhn(digits(value))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (shape, valid) in formats.items() for m in re.finditer(shape, text) if valid(m[0])]
+    return [
+        (kind, *m.span()) for kind, (shape, valid) in formats.items() for m in re.finditer(shape, text) if valid(m[0])
+    ]
 
 
 def test_certain_kinds_equal_their_plain_patterns():

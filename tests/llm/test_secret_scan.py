@@ -27,7 +27,8 @@ def plain_spans(text):
 
 def test_known_formats_equal_their_plain_patterns():
     rng, scanner, seen = random.Random(14), SecretScanner(), Counter()
-    parts = ["Token", "to\u212aen", "apikey=", "secret", "=", ":", " ", '"', "AKIA", "X7Q2Z9", "0123456789abcdef", "a", "😀"]
+    parts = ["Token", "to\u212aen", "apikey=", "secret", "=", ":", " ", '"']
+    parts += ["AKIA", "X7Q2Z9", "0123456789abcdef", "a", "😀"]
     for _ in range(5000):
         text = "".join(rng.choices(parts, k=rng.randrange(16)))
         expected = plain_spans(text)
@@ -44,7 +45,8 @@ def test_only_incompressible_strings_in_a_sensitive_context_are_novel(line):
         text = CODE.format(line.format(key)) * 2
         assert [(span.kind, text[span.start : span.end]) for span in scanner.find(text)] == [("novel", key)] * 2
         assert scanner.find(CODE.format(f'etag = "{key}"')) == []
-    names = ["get_password_from_environment", "YOUR_API_KEY_HERE", "x" * 40, "KeyboardInterruptHandler", "/etc/ssl/private/a"]
+    names = ["get_password_from_environment", "YOUR_API_KEY_HERE", "x" * 40]
+    names += ["KeyboardInterruptHandler", "/etc/ssl/private/a"]
     assert [name for name in names if scanner.find(CODE.format(line.format(name)))] == []
 
 
