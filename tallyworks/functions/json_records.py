@@ -1,7 +1,8 @@
 """JSON objects whose keys drift, held as ordered arrays of fields so that they can be repaired inside the JVM.
 
 A record is an `array<struct<key, value, is_text>>`. `value` is the decoded text of a JSON string, null for JSON
-null, and compact JSON for anything else; `is_text` tells a string from the others when the record is written back.
+null, and compact JSON for anything else, with every number as it was written; `is_text` tells a string from the others
+when the record is written back.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+"?)'
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"?|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 
 
 def parse_records(json_text: Column) -> Column:
@@ -24,10 +29,11 @@ def parse_records(json_text: Column) -> Column:
 def _objects(json_text: Column) -> Column:
     """`from_json` with two gaps closed.
 
-    It cannot tell "7" from 7 in a map of strings, so every JSON string gets a leading `s` first. It also ignores
-    whatever follows the first value, so the text is parsed together with an end marker made from its own hash.
+    It cannot tell "7" from 7 in a map of strings, and it rounds numbers, so first every JSON string gets a leading
+    `s` and every number becomes a string with a leading `n`. It also ignores whatever follows the first value, so the
+    text is parsed together with an end marker made from its own hash.
     """
-    tagged = F.regexp_replace(json_text, f'"{_STRING_BODY}', '"s$1')
+    tagged = F.regexp_replace(F.regexp_replace(json_text, f'"{_STRING_BODY}', '"s$1'), _NEXT_NUMBER, '$1"n$2"')
     marker = F.xxhash64(json_text).cast("string")
     wrapped = F.concat(F.lit("["), tagged, F.lit(',[{"end":"'), marker, F.lit('"}]]'))
     parsed = F.from_json(wrapped, "array<array<map<string,string>>>", _STRICT_JSON)
@@ -47,8 +53,8 @@ def _fields(tagged_object: Column) -> Column:
 
     def field(key: Column, value: Column) -> Column:
         is_text = value.startswith("s")
-        untagged = F.when(is_text, F.substr(value, F.lit(2))).otherwise(
-            F.regexp_replace(value, f'"s{_STRING_BODY}', '"$1')
+        untagged = F.when(is_text | value.startswith("n"), F.substr(value, F.lit(2))).otherwise(
+            F.regexp_replace(value, f'"n([^"]*+)"|(")s{_STRING_BODY}', "$1$2$3")
         )
         return F.struct(F.substr(key, F.lit(2)).alias("key"), untagged.alias("value"), is_text.alias("is_text"))
 
