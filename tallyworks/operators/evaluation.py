@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import is_probability, ratio_or_zero
+from tallyworks.operators.medians import weighted_quantiles
 from tallyworks.operators.ordering import with_positions, with_running_sums
 from tallyworks.sources.generated import from_parallel_lists
 from tallyworks.workspace import materialize
@@ -154,20 +155,12 @@ def approximate_roc_auc(judged: DataFrame, keys: Sequence[str], max_error: float
     closely the scores cluster.
     """
     steps = round(2 / max_error)
-    shares = F.expr(f"array({', '.join(f'{(step + 0.5) / steps!r}D' for step in range(steps))})")
-
-    def quantiles(label: int) -> Column:
-        scores = F.percentile_approx(F.when(F.col("label") == label, F.col("score")), shares, 2 * steps)
-        return F.transform(
-            F.coalesce(scores, F.array()), lambda score: F.struct(F.lit(label).alias("label"), score.alias("score"))
-        )
-
-    sizes = F.struct(F.sum("label").alias("positives"), F.sum(1 - F.col("label")).alias("negatives"))
-    sketches = judged.groupBy(*keys).agg(sizes.alias("sizes"), F.concat(quantiles(0), quantiles(1)).alias("quantiles"))
+    points = weighted_quantiles(judged, [*keys, "label"], "score", steps)
+    weights = {"positives": F.col("label") * F.col("weight"), "negatives": (1 - F.col("label")) * F.col("weight")}
     counts = (
-        _by_class(sketches.select(*keys, "sizes", F.inline("quantiles")))
-        .groupBy(*keys, "sizes", "score")
-        .agg(*[F.sum(name).alias(name) for name in ("positives", "negatives")])
+        points.groupBy(*keys, "score")
+        .agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
         .withColumn("true_positives", F.sum("positives").over(Window.partitionBy(*keys).orderBy(F.desc("score"))))
     )
-    return counts.groupBy(*keys, "sizes").agg(_area()).select(*keys, "sizes.*", "roc_auc")
+    sizes = F.struct(*[F.expr(f"sum({name}) div {steps}").alias(name) for name in weights])
+    return counts.groupBy(*keys).agg(sizes.alias("sizes"), _area()).select(*keys, "sizes.*", "roc_auc")

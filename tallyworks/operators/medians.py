@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import finite_or_null
@@ -10,6 +10,8 @@ from tallyworks.operators.ordering import with_running_sums
 from tallyworks.operators.skew import broadcast_if_small, join_lookup
 from tallyworks.workspace import materialize
 
+_MERGERS = 256
+
 
 def exact_medians(df: DataFrame, group: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """The `median` of each group's non-null values; an even count averages the middle two.
@@ -41,7 +43,7 @@ def fill_with_medians(df: DataFrame, value: str, group: str, weight: str | None
     given = F.col(value).cast("double")
     counts = materialize(_value_counts(df, [group], value, weight))
     at_most = counts.count()
-    by_group = broadcast_if_small(_medians_of_counts(counts.dropna(), [group], value, at_most), at_most)
+    by_group = broadcast_if_small(materialize(_medians_of_counts(counts.dropna(), [group], value, at_most)), at_most)
 
     after_first_fill = join_lookup(counts, by_group, [group]).select(
         F.lit(value).alias("column"), F.coalesce(given, "median").alias("filled"), "_rows"
@@ -66,14 +68,28 @@ def approximate_medians(
 
     The estimate is one of the values, and its rank is off by at most `rank_error` of the count.
     """
+    named = [F.struct(F.lit(name).alias("feature"), finite_or_null(F.col(name)).alias("value")) for name in features]
+    keys, steps = [*group, "feature"], round(1 / rank_error)
+    points = weighted_quantiles(df.select(*group, F.inline(F.array(named))), keys, "value", steps)
+    whole = Window.partitionBy(*keys)
+    is_upper = 2 * F.sum("weight").over(whole.orderBy("value")) >= F.sum("weight").over(whole)
+    return (
+        points.withColumn("upper", F.when(is_upper, F.col("value")))
+        .groupBy(*keys)
+        .agg(F.expr(f"sum(weight) div {steps}").alias("value_count"), F.min("upper").alias("approx_median"))
+    )
+
 
-    def summary(feature: str):
-        value = finite_or_null(F.col(feature))
-        return F.struct(
-            F.lit(feature).alias("feature"),
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, 0.5, round(1 / rank_error)).alias("approx_median"),
-        )
+def weighted_quantiles(df: DataFrame, group: Sequence[str], value: str, steps: int) -> DataFrame:
+    """A few of each group's values, with weights that follow its distribution to within `1 / steps`.
 
-    summaries = df.groupBy(*group).agg(F.array([summary(feature) for feature in features]).alias("summaries"))
-    return summaries.select(*group, F.inline("summaries"))
+    The tasks' sketches are merged in at most `_MERGERS` places per group, so that no task merges a sketch from every
+    input split. Each place gives `steps` evenly spaced quantiles, whose `weight` is its count of non-null values.
+    """
+    shares = F.expr(f"array({', '.join(f'{(step + 0.5) / steps!r}D' for step in range(steps))})")
+    return (
+        df.withColumn("_merger", F.spark_partition_id() % _MERGERS)
+        .groupBy(*group, "_merger")
+        .agg(F.count(value).alias("weight"), F.percentile_approx(value, shares, 2 * steps).alias("_quantiles"))
+        .select(*group, F.explode_outer("_quantiles").alias(value), "weight")
+    )

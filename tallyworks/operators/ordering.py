@@ -26,8 +26,21 @@ def explode_numbered(df: DataFrame, array: str, number: str, element: str) -> Da
 
 
 def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
-    """The first `k` rows of each group, numbered from 1. Spark cuts every input partition down before it shuffles."""
-    return df.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col(rank) <= k)
+    """The first `k` rows of each group, numbered from 1. No task gets more than `k` rows of a group per partition.
+
+    For a small `k`, Spark cuts every input partition down before it shuffles. For a large one it does not, so hashed
+    shares of each group are cut down first.
+    """
+
+    def best(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return numbered.where(F.col(rank) <= k)
+
+    setting = df.sparkSession.conf.get
+    if k > int(setting("spark.sql.optimizer.windowGroupLimitThreshold")):
+        share = F.pmod(F.xxhash64(*map(quoted, df.columns)), F.lit(int(setting("spark.sql.shuffle.partitions"))))
+        df = best(df, *group, share)
+    return best(df, *group)
 
 
 def with_positions(
