@@ -26,6 +26,8 @@ CATEGORY_FEATURE = "confederation"
 FEATURES = (*NUMERIC_FEATURES, CATEGORY_FEATURE)
 UNKNOWN = "UNKNOWN"
 
+INPUT_VECTOR = "_features"
+
 # Every category is an input of the model, and a model has to fit into each task.
 MAX_CATEGORIES = 100_000
 
@@ -37,12 +39,14 @@ class Scale(NamedTuple):
     deviation: float
 
 
-def learn_medians(training: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> dict[str, float]:
+def learn_medians(
+    training: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, weight: str | None = None
+) -> dict[str, float]:
     """The exact median of each feature's finite values. A feature without any is left out."""
-    values = training.select(
-        F.posexplode(F.array([finite_or_null(training[name]) for name in features])).alias("index", "value")
-    )
-    return {features[index]: median for index, median in sorted(exact_medians(values, ["index"], "value").collect())}
+    finite = F.array([finite_or_null(training[name]) for name in features])
+    values = training.select(F.posexplode(finite).alias("index", "value"), *filter(None, [weight]))
+    medians = exact_medians(values, ["index"], "value", weight)
+    return {features[index]: median for index, median in sorted(medians.collect())}
 
 
 def fill_missing(df: DataFrame, medians: Mapping[str, float], features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -64,6 +68,18 @@ def learn_scales(training: DataFrame, features: Sequence[str] = NUMERIC_FEATURES
     return {name: Scale(*pair) for name, pair in zip(features, scales) if pair[0] is not None}
 
 
+def _weighted_scales(filled: DataFrame, medians: Mapping[str, float], weight: str) -> dict[str, Scale]:
+    """`learn_scales` for rows that count `weight` times. Moments around the median lose no precision."""
+
+    def scale(name: str) -> Column:
+        offset = F.col(quoted(name)) - medians[name]
+        first, second = (F.sum(F.col(weight) * offset**power) / F.sum(weight) for power in (1, 2))
+        return F.array(medians[name] + first, F.when(second > 0, F.sqrt(second - first**2)).otherwise(1.0))
+
+    scales = filled.select([scale(name) for name in medians]).first() if medians else []
+    return {name: Scale(*pair) for name, pair in zip(medians, scales)}
+
+
 def standardize(df: DataFrame, scales: Mapping[str, Scale], features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Scale the features. Missing values come out null, and so does a feature without a scale."""
     return _replace(df, features, {name: _scaled_sql(_filled_sql(name, None), scale) for name, scale in scales.items()})
@@ -87,11 +103,13 @@ def category_or_unknown(feature: str = CATEGORY_FEATURE) -> Column:
     return F.coalesce(feature, F.lit(UNKNOWN)).alias(feature)
 
 
-def learn_categories(training: DataFrame, feature: str = CATEGORY_FEATURE) -> list[str]:
-    """All categories of the training rows, in code point order. Raises if there are too many to encode."""
-    rows = training.select(category_or_unknown(feature)).distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{feature} has more than {MAX_CATEGORIES} categories, too many for one input each")
+def learn_categories(
+    training: DataFrame, feature: str = CATEGORY_FEATURE, max_categories: int = MAX_CATEGORIES
+) -> list[str]:
+    """All categories of the training rows, in code point order. Raises if there are more than `max_categories`."""
+    rows = training.select(category_or_unknown(feature)).distinct().limit(max_categories + 1).collect()
+    if len(rows) > max_categories:
+        raise ValueError(f"{feature} has more than {max_categories} categories, too many for one input each")
     return sorted(row[0] for row in rows)
 
 
@@ -112,14 +130,14 @@ def with_indicators(df: DataFrame, categories: Sequence[str], feature: str = CAT
 
 @dataclass(frozen=True)
 class Preparation:
-    """Fitted stages that add a `features` vector to raw rows, and the `names` of the vector's slots."""
+    """Fitted stages that add the `INPUT_VECTOR` to raw rows, and the `names` of the vector's slots."""
 
     model: PipelineModel
     names: Sequence[str]
 
     def named_inputs(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per row of `df` and model input: its `slot` from 1, `feature` and `feature_value`."""
-        inputs = vector_to_array(F.col("features")) if self.names else F.array().cast("array<double>")
+        inputs = vector_to_array(F.col(INPUT_VECTOR)) if self.names else F.array().cast("array<double>")
         values = self.model.transform(df).select(*keep, F.posexplode(inputs))
         return values.select(
             *keep,
@@ -130,20 +148,26 @@ class Preparation:
 
 
 def learn_preparation(
-    training: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, category: str = CATEGORY_FEATURE
+    training: DataFrame,
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+    category: str = CATEGORY_FEATURE,
+    weight: str | None = None,
+    max_categories: int = MAX_CATEGORIES,
 ) -> Preparation:
     """Learn to fill, then scale, the numeric features, and to follow them with one indicator per category.
 
-    A numeric feature without any training value is dropped, and an unseen category sets no indicator.
+    A numeric feature without any training value is dropped, and an unseen category sets no indicator. `weight` names
+    a column that says how often each row counts.
     """
 
     def learn_numbers() -> dict[str, str]:
-        medians = learn_medians(training, numeric)
-        scales = learn_scales(fill_missing(training, medians, numeric), list(medians))
+        medians = learn_medians(training, numeric, weight)
+        filled = fill_missing(training, medians, numeric)
+        scales = _weighted_scales(filled, medians, weight) if weight else learn_scales(filled, list(medians))
         return {name: _scaled_sql(_filled_sql(name, medians[name]), scale) for name, scale in scales.items()}
 
     formulas, categories = run_together(
-        training.sparkSession, learn_numbers, lambda: learn_categories(training, category)
+        training.sparkSession, learn_numbers, lambda: learn_categories(training, category, max_categories)
     )
     if not categories:
         return Preparation(PipelineModel([]), [])
@@ -156,6 +180,6 @@ def learn_preparation(
         SQLTransformer(statement=f"SELECT *, {select_list} FROM __THIS__"),
         # Counting a single word against a fixed vocabulary is one-hot encoding that ignores unseen values.
         CountVectorizerModel.from_vocabulary(labels, inputCol="_category", outputCol="_indicators"),
-        VectorAssembler(inputCols=[*scaled, "_indicators"], outputCol="features"),
+        VectorAssembler(inputCols=[*scaled, "_indicators"], outputCol=INPUT_VECTOR),
     ]
     return Preparation(PipelineModel(stages), [*formulas, *labels])

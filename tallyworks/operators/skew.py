@@ -39,13 +39,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup, same_keys, how).drop(*renamed.values())
 
 
-def repeat_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
-    """Undo a count: give every row `copies` times, numbered by `copy_no`. A large count is shared between tasks."""
-    step = rows_per_task(df.sparkSession)
-    first = F.col("_first_copy")
-    runs = df.withColumn("_first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(step))))
-    return (
-        runs.repartition(*runs.columns)
-        .withColumn("copy_no", F.explode(F.sequence(first, F.least(F.col(copies), first + step - 1))))
-        .drop(copies, "_first_copy")
-    )
+def repeat_rows(df: DataFrame, copies: str = "copies", at_most: int | None = None) -> DataFrame:
+    """Undo a count: give every row `copies` times, numbered by `copy_no`.
+
+    Only the rows with a count too large for one task are shuffled. To find them `df` is read a second time, unless
+    its counts are known to be `at_most` a task's rows.
+    """
+    step, count, first = rows_per_task(df.sparkSession), F.col(copies), F.col("_first_copy")
+    in_place = df.where(count.between(1, step)).withColumn("_first_copy", F.lit(1))
+    runs = df.where(count > step).withColumn("_first_copy", F.explode(F.sequence(F.lit(1), count, F.lit(step))))
+    rows = in_place if at_most is not None and at_most <= step else in_place.union(runs.repartition(*runs.columns))
+    numbered = rows.withColumn("copy_no", F.explode(F.sequence(first, F.least(count, first + step - 1))))
+    return numbered.drop(copies, "_first_copy")
