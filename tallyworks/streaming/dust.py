@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyworks.operators import proximity
 from tallyworks.sources.stored_table import StoredTable
 from tallyworks.streaming.runner import on_each_batch
+from tallyworks.workspace import materialize
 
 
 def _stored_spots(spark: SparkSession, folder: str) -> StoredTable:
@@ -24,6 +25,7 @@ def keep_dust_totals(
 ) -> DataStreamWriter:
     """Remember the earliest hit on every dust spot, and total again the devices for which one has changed."""
     dust = proximity.dust_map(targets, radius)
+    dust = dust._replace(spots=materialize(dust.spots))
 
     def store(batch: DataFrame, batch_no: int) -> None:
         spots = _stored_spots(batch.sparkSession, folder)

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.functions.hashing import fingerprint
@@ -21,9 +22,6 @@ from tallyworks.workspace import scratch_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_ROWS_PER_STATE_PARTITION = 20_000
-
 
 def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of `table`."""
@@ -34,21 +32,21 @@ def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: i
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> Iterator[DataFrame]:
     """All of a stored table as a stream of several batches, for the length of a block.
 
-    A table with too few files is copied first. Spark never coalesces the partitions of a stream's state, so within
-    the block the session has no more shuffle partitions than the table can fill.
+    A table with too few files is copied first.
     """
-    rows, path = tables.load(spark, data_dir, table), tables.table_path(data_dir, table)
-    size, configured = rows.count(), spark.conf.get(_PARTITIONS)
+
+    def rows_and_files(path: str) -> tuple[int, int]:
+        rows = tables.read_parquet(spark, path, table)
+        return rows.select(F.count("*"), F.countDistinct("_metadata.file_path")).first()
+
+    path = tables.table_path(data_dir, table)
+    size, file_count = rows_and_files(path)
     with scratch_folder(spark, "replay") as folder:
-        if len(rows.inputFiles()) < batches:
-            path = f"{folder}/{table}"
-            rows.write.option("maxRecordsPerFile", min(math.ceil(size / batches), rows_per_task(spark))).parquet(path)
-            rows = tables.read_parquet(spark, path, table)
-        spark.conf.set(_PARTITIONS, min(int(configured), 2 + size // _ROWS_PER_STATE_PARTITION))
-        try:
-            yield read_arrivals(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
+        if file_count < batches:
+            path, per_file = f"{folder}/{table}", min(math.ceil(size / batches), rows_per_task(spark))
+            tables.load(spark, data_dir, table).write.option("maxRecordsPerFile", per_file).parquet(path)
+            _, file_count = rows_and_files(path)
+        yield read_arrivals(spark, path, table, max(1, math.ceil(file_count / batches)))
 
 
 def catch_up(writer: DataStreamWriter) -> None:
