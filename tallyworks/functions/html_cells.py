@@ -1,0 +1,59 @@
+"""The cells of the tables that `html_tables` summarizes. Broken markup never raises."""
+
+import sys
+from collections import Counter
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyworks.functions.html_tables import HEADING_TAGS, MARKUP, TABLE_CLASS, VOID_TAGS, classes, decoded
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def read_tables(html: str, table_class: str = TABLE_CLASS) -> list[list[list[dict]]]:
+    """Each table's own rows, as lists of cells with a `tag` and a `text`. Nested tables lend it neither.
+
+    A row or cell that is left open ends at the next one of the same table, or with its parent.
+    """
+    tables, has_heading, position = [], False, 0
+    # Each open element with the table, row and cell that its content belongs to.
+    open_elements, open_counts = [("", None, None, None)], Counter()
+    for markup in MARKUP.finditer(html + "<!--"):
+        _, rows, row, cell = open_elements[-1]
+        if cell is not None:
+            cell["text"] += decoded(html[position : markup.start()])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if tag and not markup["closes"]:
+            while tag == "tr" and row is not None or tag in ("td", "th") and cell is not None:
+                open_counts[open_elements.pop()[0]] -= 1
+                _, rows, row, cell = open_elements[-1]
+            has_heading |= tag in HEADING_TAGS
+            if tag == "table":
+                rows, row, cell = [], None, None
+                if has_heading and table_class in classes(markup["attributes"]):
+                    tables.append(rows)
+            elif tag == "tr" and rows is not None:
+                rows.append(row := [])
+            elif tag in ("td", "th") and row is not None:
+                row.append(cell := {"tag": tag, "text": ""})
+            open_elements.append((tag, rows, row, cell))
+            open_counts[tag] += 1
+        if open_counts[tag] and (markup["closes"] or tag in VOID_TAGS or markup["attributes"].endswith("/")):
+            closed = None
+            while closed != tag:
+                closed = open_elements.pop()[0]
+                open_counts[closed] -= 1
+    return tables
+
+
+def table_cells(html: Column | str, table_class: str = TABLE_CLASS) -> Column:
+    """`read_tables` over a column of pages."""
+
+    @F.pandas_udf("array<array<array<struct<tag: string, text: string>>>>")
+    def read(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda page: read_tables(page or "", table_class))
+
+    return read(F.make_valid_utf8(html))

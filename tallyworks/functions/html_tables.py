@@ -18,10 +18,10 @@ TABLE_CLASS = "wikitable"
 HEADING_TAGS = ("h2", "h3")
 EDIT_LINK = "[edit]"
 
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_MARKUP = re.compile(
+MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
     rf"|(?P<raw>script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
     rf"|(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>"
@@ -42,14 +42,15 @@ class _Span:
     end: int = sys.maxsize
 
 
-def _decoded(text: str) -> str:
+def decoded(text: str) -> str:
     """Decode entities. One with thousands of digits would make `unescape` raise, and names no character anyway."""
     return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
-def _classes(attributes: str) -> list[str]:
+def classes(attributes: str) -> list[str]:
+    """The class names among a tag's attributes."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    return _decoded(values.get("class", "")).split()
+    return decoded(values.get("class", "")).split()
 
 
 def summarize_tables(html: str, table_class: str = TABLE_CLASS) -> list[tuple[str, int]]:
@@ -65,8 +66,8 @@ def summarize_tables(html: str, table_class: str = TABLE_CLASS) -> list[tuple[st
     open_counts: Counter[str] = Counter()
     rows = open_headings = position = 0
 
-    while markup := _MARKUP.search(html, position):
-        if open_headings and (piece := _decoded(html[position : markup.start()]).strip(WHITE_SPACE)):
+    while markup := MARKUP.search(html, position):
+        if open_headings and (piece := decoded(html[position : markup.start()]).strip(WHITE_SPACE)):
             pieces.append(piece)
         position = markup.end()
         if not markup["tag"]:
@@ -84,13 +85,13 @@ def summarize_tables(html: str, table_class: str = TABLE_CLASS) -> list[tuple[st
             elif tag in HEADING_TAGS:
                 span = heading = _Span(len(pieces))
                 open_headings += 1
-            elif tag == "table" and heading and table_class in _classes(markup["attributes"]):
+            elif tag == "table" and heading and table_class in classes(markup["attributes"]):
                 span = _Span(rows)
                 found.append((heading, span))
             open_elements.append((tag, span))
             open_counts[tag] += 1
 
-        if markup["closes"] or tag in _VOID_TAGS or markup["attributes"].endswith("/"):
+        if markup["closes"] or tag in VOID_TAGS or markup["attributes"].endswith("/"):
             closed = None
             while open_counts[tag] and closed != tag:
                 closed, span = open_elements.pop()

@@ -29,6 +29,14 @@ def scrape_squads(spark: SparkSession, pages_path: str, output_dir: str, newest_
     return finished("scrape_squads", table, failed_fetches=failures)
 
 
+def scrape_caps(spark: SparkSession, pages_path: str, output_path: str) -> JobResult:
+    """Write a CSV of each squad's number of players and their average caps, read from the pages' player rows."""
+    files.require_apart(spark, output_path, pages_path)
+    caps = materialize(squad_pages.squad_caps(tables.read_parquet(spark, pages_path, "squad_pages")))
+    write_csv(caps, output_path)
+    return finished("scrape_caps", caps)
+
+
 def scrape_then_build_features(
     spark: SparkSession, pages_path: str, matches_path: str, teams_path: str, output_dir: str, resume: bool = False
 ) -> JobResult:

@@ -15,6 +15,11 @@ def squad_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     return squads.scrape_squads(spark, table_path(data_dir, "squad_pages"), run_folder(spark, "scrape")).table
 
 
+def squad_caps_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the caps job: the number of players and their average caps, for every squad table that lists caps."""
+    return squads.scrape_caps(spark, table_path(data_dir, "squad_pages"), run_folder(spark, "caps")).table
+
+
 def scraped_squad_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table per year and team, with squad sizes scraped from each url's newest page."""
     pages = table_path(data_dir, "squad_pages")
