@@ -17,14 +17,18 @@ JOBS = (
     ingest.ingest_matches,
     ingest.load_squads,
     ingest.describe_csv,
+    ingest.load_csv,
     squads.scrape_squads,
+    squads.scrape_caps,
     squads.scrape_then_build_features,
     squads.merge_fetches,
     features.build_team_features,
     features.build_modelling_table,
+    features.reconcile_team_names,
     features.merge_matches,
     finalists.train_finalist_models,
     finalists.forecast_champions,
+    finalists.score_candidates,
     rankings.resolve_brackets,
     animals.clean_animal_names,
     animals.scan_metadata,
@@ -60,7 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:
-    kind = {"action": argparse.BooleanOptionalAction} if isinstance(default, bool) else {"type": type(default)}
+    special = {bool: {"action": argparse.BooleanOptionalAction}, tuple: {"nargs": "*"}}
+    kind = special.get(type(default), {"type": type(default)})
     command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **kind)
 
 

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.hashing import fingerprint
-from tallyworks.jobs.ingest import read_history, squad_years
+from tallyworks.jobs.ingest import ALIAS_FILE, MATCH_FILE, TEAM_FILE, read_history, report_years
 from tallyworks.jobs.result import JobResult, finished
-from tallyworks.operators import matches, team_features
+from tallyworks.operators import matches, team_features, team_names
 from tallyworks.operators.team_features import MODELLING_COLUMNS, ModellingRules
 from tallyworks.sources import files
-from tallyworks.sources.csv_files import write_csv
+from tallyworks.sources.csv_files import CsvOptions, read_csv, read_optional_csv, write_csv
 from tallyworks.sources.stored_table import StoredTable
 from tallyworks.workspace import materialize, run_together
 
 PREVIEW_ROWS = 10
 
-_LEDGER_SCHEMA = "fingerprint binary, year int, home_team string, away_team string, home_goals int, away_goals int"
+_LEDGER_SCHEMA = "year int, fingerprint binary, home_team string, away_team string, home_goals int, away_goals int"
 
 
 def build_team_features(
@@ -26,10 +26,15 @@ def build_team_features(
     output_path: str,
     wins_from: str = "score",
     strip_squad_names: bool = True,
+    all_squad_columns: bool = False,
+    csv: CsvOptions = CsvOptions(),
 ) -> JobResult:
-    """Turn raw match, squad and team CSV files into a CSV of features per team and year."""
+    """Turn raw match, squad and team CSV files into a CSV of features per team and year.
+
+    With `all_squad_columns`, every further column of the squad file is carried along in its inferred type.
+    """
     files.require_apart(spark, output_path, matches_path, squads_path, teams_path)
-    history = read_history(spark, matches_path, squads_path, teams_path, strip_squad_names)
+    history = read_history(spark, matches_path, squads_path, teams_path, strip_squad_names, all_squad_columns, csv)
     table = write_csv(team_features.team_year_features(*history, wins_from), output_path)
     rows, preview = run_together(spark, table.count, lambda: table.orderBy("year", "team").head(PREVIEW_ROWS))
     return finished("build_team_features", table, rows=rows, columns=len(table.columns), first_rows=preview)
@@ -42,23 +47,40 @@ def build_modelling_table(
     teams_path: str,
     output_path: str,
     rules: ModellingRules = ModellingRules(),
+    csv: CsvOptions = CsvOptions(),
 ) -> JobResult:
     """Turn the raw CSV files into the labelled, gap-filled CSV that the finalist classifiers train on.
 
-    The returned table is materialized, and has the two extra columns of `modelling_rows` that training needs.
+    The returned table has the two extra columns of `modelling_rows` that training needs.
     """
     files.require_apart(spark, output_path, matches_path, squads_path, teams_path)
-    history = read_history(spark, matches_path, squads_path, teams_path)
+    history = read_history(spark, matches_path, squads_path, teams_path, csv=csv)
     if "stage" not in history.reports.columns:
         raise ValueError(f"{matches_path}: finalists cannot be labelled without a stage column")
-    rows = materialize(team_features.modelling_rows(*history, rules))
+    rows = team_features.modelling_rows(*history, rules)
     _, years, sized = run_together(
         spark,
         lambda: write_csv(rows.select(*MODELLING_COLUMNS), output_path),
-        lambda: squad_years(history.squads),
+        lambda: report_years(history.squads, "squad_years"),
         rows.where(F.col("filled_from") == "given").count,
     )
-    return finished("build_modelling_table", rows, squad_years=years, rows_with_squad_size=sized)
+    return finished("build_modelling_table", rows, **years, rows_with_squad_size=sized)
+
+
+def reconcile_team_names(
+    spark: SparkSession,
+    matches_path: str,
+    teams_path: str,
+    aliases_path: str,
+    output_path: str,
+    csv: CsvOptions = CsvOptions(),
+) -> JobResult:
+    """Write the registered team behind every name in the matches. The alias CSV, of name and team, may be absent."""
+    files.require_apart(spark, output_path, matches_path, teams_path, aliases_path)
+    sides = matches.tallies(matches.dated_matches(read_csv(spark, matches_path, MATCH_FILE, csv)))
+    teams = read_optional_csv(spark, teams_path, TEAM_FILE, csv)
+    reconciled = team_names.reconcile_names(sides, teams, read_optional_csv(spark, aliases_path, ALIAS_FILE, csv))
+    return finished("reconcile_team_names", write_csv(reconciled, output_path))
 
 
 def stored_totals(spark: SparkSession, store_dir: str) -> StoredTable:
@@ -70,16 +92,13 @@ def merge_matches(reports: DataFrame, store_dir: str, load_no: int) -> None:
     """Add a delivery of match reports to the stored totals. A match that any earlier load held is not counted again.
 
     The new matches go into a ledger first, and the totals are updated from that ledger, so a run that stopped
-    between the two steps is completed by the next. The ledger is stored in order of year, and only the
-    fingerprints from the delivery's range of years are read.
+    between the two steps is completed by the next. Only the ledger's partitions with the delivery's years are
+    read. Matches are compared in the columns and types of `MATCH_SCHEMA`, whatever else a delivery holds.
     """
     ledger = StoredTable(reports.sparkSession, f"{store_dir}/ledger", _LEDGER_SCHEMA)
-    countable = matches.countable_reports(reports)
-    delivered = countable.withColumn("fingerprint", fingerprint(sorted(countable.columns))).select(ledger.columns)
-    seen = ledger.rows()
-    if ledger.last_load() is not None:
-        seen = seen.where(F.col("year").between(*countable.select(F.min("year"), F.max("year")).first()))
-    ledger.put(load_no, delivered.distinct().join(seen, "fingerprint", "left_anti").sortWithinPartitions("year"))
+    countable = matches.in_match_schema(matches.countable_reports(reports))
+    delivered = countable.withColumn("fingerprint", fingerprint(countable.columns)).select(ledger.columns)
+    ledger.put(load_no, delivered.distinct().join(ledger.versions_beside(countable), "fingerprint", "left_anti"))
 
     totals = stored_totals(reports.sparkSession, store_dir)
     added = matches.team_totals(ledger.rows_after(totals.last_load()))

@@ -17,11 +17,13 @@ from tallyworks.operators.ordering import with_positions
 from tallyworks.operators.preparation import FEATURES
 from tallyworks.operators.sampling import stratified_split
 from tallyworks.sources import files
-from tallyworks.sources.csv_files import CsvLayout, read_csv, write_csv
+from tallyworks.sources.csv_files import CsvLayout, CsvOptions, read_csv, write_csv
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.workspace import materialize, run_together
 
-CANDIDATE_FILE = CsvLayout(SCHEMAS["candidates"], required=("candidate_id", "bracket_id", "team", *FEATURES))
+CANDIDATE_FILE = CsvLayout(
+    SCHEMAS["candidates"], required=("candidate_id", "bracket_id", "team", *FEATURES), keeps_empty_text=True
+)
 SHORTLIST = 10
 
 _LABEL = "is_finalist"
@@ -37,18 +39,18 @@ class Split(NamedTuple):
 
 
 def training_on(rows: DataFrame) -> TrainingSet:
-    """Prepare to train on materialized modelling rows."""
+    """Prepare to train on modelling rows."""
     return classifiers.training_set(rows, _LABEL)
 
 
 def hold_out(rows: DataFrame) -> Split:
-    """Keep a stratified fifth of materialized modelling rows apart, and prepare to train on the rest."""
+    """Keep a stratified fifth of modelling rows apart, and prepare to train on the rest."""
     marked = stratified_split(rows, _LABEL, _ROW_KEYS)
     return Split(training_on(marked.where(~F.col("is_test"))), marked.where("is_test"))
 
 
 def backtest_by_year(rows: DataFrame, last_training_year: int) -> DataFrame:
-    """Fit the logistic model on the early years of materialized modelling rows, and judge it on each later year."""
+    """Fit the logistic model on the early years of modelling rows, and judge it on each later year."""
     is_early = F.col("year") <= last_training_year
     scored = classifiers.score(classifiers.fit_logistic(training_on(rows.where(is_early))), rows.where(~is_early))
     judged = evaluation.judged_rows(scored, _LABEL, {LOGISTIC: "probability"}, keep=["year"])
@@ -106,20 +108,30 @@ def _write_training_outputs(split: Split, models: Mapping[str, PipelineModel], o
 def write_forecast(model: PipelineModel, candidates: DataFrame, output_dir: str) -> DataFrame:
     """Write all candidates with their probability and `place`, best first within a bracket, and each shortlist."""
     rows = candidates.select("candidate_id", "bracket_id", "team", *FEATURES)
-    scored = materialize(classifiers.score(model, rows, "probability_finalist").drop("prediction"))
+    scored = materialize(classifiers.score(model, rows, "probability_finalist"))
     placed = with_positions(scored, ["bracket_id"], [-F.col("probability_finalist"), "candidate_id"], "place")
     ranked = materialize(placed.withColumn("place", F.col("place").cast("int")).orderBy("bracket_id", "place"))
+    listed, write = ranked.drop("prediction"), partial(write_csv, keep_empty_text=True)
     run_together(
         candidates.sparkSession,
-        partial(write_csv, ranked, f"{output_dir}/ranked_candidates"),
-        partial(write_csv, ranked.where(F.col("place") <= SHORTLIST), f"{output_dir}/shortlists"),
+        partial(write, listed, f"{output_dir}/ranked_candidates"),
+        partial(write, listed.where(F.col("place") <= SHORTLIST), f"{output_dir}/shortlists"),
     )
     return ranked
 
 
-def _split_history(spark: SparkSession, history_paths: Sequence[str], output_dir: str) -> Split:
+def score_candidates(
+    spark: SparkSession, model_path: str, candidates_path: str, output_dir: str, csv: CsvOptions = CsvOptions()
+) -> JobResult:
+    """Score and rank a candidate CSV file with a saved model. Nothing is fitted, and no training rows are read."""
+    files.require_apart(spark, output_dir, model_path, candidates_path)
+    candidates = read_csv(spark, candidates_path, CANDIDATE_FILE, csv)
+    return finished("score_candidates", write_forecast(classifiers.load_model(model_path), candidates, output_dir))
+
+
+def _split_history(spark: SparkSession, history_paths: Sequence[str], output_dir: str, csv: CsvOptions) -> Split:
     files.require_apart(spark, output_dir, *history_paths)
-    return hold_out(build_modelling_table(spark, *history_paths, f"{output_dir}/modelling_table").table)
+    return hold_out(build_modelling_table(spark, *history_paths, f"{output_dir}/modelling_table", csv=csv).table)
 
 
 def train_finalist_models(
@@ -129,9 +141,10 @@ def train_finalist_models(
     teams_path: str,
     output_dir: str,
     forest: ForestSettings = ForestSettings(),
+    csv: CsvOptions = CsvOptions(),
 ) -> JobResult:
     """From raw CSV files, fit a logistic model and a forest, compare them on held-out rows, and save both."""
-    split = _split_history(spark, (matches_path, squads_path, teams_path), output_dir)
+    split = _split_history(spark, (matches_path, squads_path, teams_path), output_dir, csv)
     metrics = _write_training_outputs(split, classifiers.fit_both(split.training, forest), output_dir)
     return finished("train_finalist_models", metrics, metrics=metrics.collect())
 
@@ -144,11 +157,12 @@ def forecast_champions(
     candidates_path: str,
     output_dir: str,
     forest: ForestSettings = ForestSettings(),
+    csv: CsvOptions = CsvOptions(),
 ) -> JobResult:
     """Train as `train_finalist_models` does, rank the candidates with the forest, and play every bracket out."""
     files.require_apart(spark, output_dir, candidates_path)
-    candidates = read_csv(spark, candidates_path, CANDIDATE_FILE).fillna({"team": ""})
-    split = _split_history(spark, (matches_path, squads_path, teams_path), output_dir)
+    candidates = read_csv(spark, candidates_path, CANDIDATE_FILE, csv).fillna({"team": ""})
+    split = _split_history(spark, (matches_path, squads_path, teams_path), output_dir, csv)
     models = classifiers.fit_both(split.training, forest)
 
     def play() -> JobResult:

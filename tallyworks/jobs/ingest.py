@@ -1,16 +1,24 @@
 """Load the raw football files: matches, squads and the team register."""
 
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs.result import JobResult, finished
 from tallyworks.operators import matches
 from tallyworks.operators.profiling import infer_types
-from tallyworks.operators.team_features import tidy_squads
+from tallyworks.operators.team_features import SQUAD_EXTRAS, tidy_squads
 from tallyworks.sources import files, tables
-from tallyworks.sources.csv_files import CsvLayout, read_cells, read_csv, read_optional_csv
-from tallyworks.workspace import run_together
+from tallyworks.sources.csv_files import (
+    MISSING_VALUE_MARKERS,
+    CsvLayout,
+    CsvOptions,
+    read_cells,
+    read_csv,
+    read_inferred_csv,
+    read_optional_csv,
+)
+from tallyworks.workspace import run_folder, run_together
 
 # The spaced headers of published match files, in lower case.
 SPACED_HEADERS = {
@@ -30,8 +38,9 @@ SQUAD_FILE = CsvLayout(
     "team string, players_listed int, year int", required=("team", "year"), aliases={"tournament_year": "year"}
 )
 TEAM_FILE = CsvLayout("team string, confederation string, appearances int", required=("team",))
+ALIAS_FILE = CsvLayout(tables.SCHEMAS["team_aliases"], required=("name", "team"))
 
-YEARS_LISTED = 1000
+_YEARS_FIT_FOR_A_LOG = 1000
 
 
 class History(NamedTuple):
@@ -43,44 +52,65 @@ class History(NamedTuple):
 
 
 def read_history(
-    spark: SparkSession, matches_path: str, squads_path: str, teams_path: str, strip_squad_names: bool = True
+    spark: SparkSession,
+    matches_path: str,
+    squads_path: str,
+    teams_path: str,
+    strip_squad_names: bool = True,
+    all_squad_columns: bool = False,
+    csv: CsvOptions = CsvOptions(),
 ) -> History:
     """Read the CSV files. The match file has to exist; an absent or empty side file just has no rows."""
     reports, squads, teams = run_together(
         spark,
-        lambda: read_csv(spark, matches_path, MATCH_FILE),
-        lambda: read_optional_csv(spark, squads_path, SQUAD_FILE),
-        lambda: read_optional_csv(spark, teams_path, TEAM_FILE),
+        lambda: read_csv(spark, matches_path, MATCH_FILE, csv),
+        lambda: read_optional_csv(spark, squads_path, SQUAD_FILE, csv, SQUAD_EXTRAS if all_squad_columns else None),
+        lambda: read_optional_csv(spark, teams_path, TEAM_FILE, csv),
     )
     return History(reports, tidy_squads(squads) if strip_squad_names else squads, teams)
 
 
-def squad_years(squads: DataFrame) -> list[int]:
-    """The distinct years of squad rows, for a report; of a garbled file's, only the first `YEARS_LISTED`."""
-    years = squads.select("year").dropna().distinct().orderBy("year").limit(YEARS_LISTED)
-    return [row.year for row in years.collect()]
+def report_years(squads: DataFrame, name: str) -> dict[str, Any]:
+    """All distinct years, for a report. Those of a garbled file, too many to log, are counted and go to a table."""
+    years = squads.select("year").dropna().distinct()
+    first = years.orderBy("year").head(_YEARS_FIT_FOR_A_LOG + 1)
+    if len(first) <= _YEARS_FIT_FOR_A_LOG:
+        return {name: [row.year for row in first]}
+    path = run_folder(squads.sparkSession, name)
+    return {f"{name}_count": tables.write_table(years, path).count(), f"{name}_table": path}
 
 
-def ingest_matches(spark: SparkSession, matches_path: str, output_dir: str) -> JobResult:
+def ingest_matches(
+    spark: SparkSession, matches_path: str, output_dir: str, csv: CsvOptions = CsvOptions()
+) -> JobResult:
     """Load match CSV files into a typed table of distinct matches, and set rows that lack a team aside.
 
     One pass writes both, as the folders `outcome=clean` and `outcome=missing_team`.
     """
     files.require_apart(spark, output_dir, matches_path)
-    reports = matches.standardized(read_csv(spark, matches_path, MATCH_FILE))
+    reports = matches.standardized(read_csv(spark, matches_path, MATCH_FILE, csv))
     written = tables.write_table(matches.with_outcome(reports.dropDuplicates()), output_dir, "outcome")
     clean = written.where(written["outcome"] == matches.CLEAN).drop("outcome")
     return finished("ingest_matches", clean, output=output_dir)
 
 
-def load_squads(spark: SparkSession, squads_path: str) -> JobResult:
+def load_squads(spark: SparkSession, squads_path: str, csv: CsvOptions = CsvOptions()) -> JobResult:
     """Load a hand-edited squad file: normalize its headers, strip its names and check that its years are numbers."""
-    squads = tidy_squads(read_csv(spark, squads_path, SQUAD_FILE))
-    rows, years = run_together(spark, squads.count, lambda: squad_years(squads))
-    return finished("load_squads", squads, rows=rows, columns=len(squads.columns), years=years)
+    squads = tidy_squads(read_csv(spark, squads_path, SQUAD_FILE, csv))
+    rows, years = run_together(spark, squads.count, lambda: report_years(squads, "years"))
+    return finished("load_squads", squads, rows=rows, columns=len(squads.columns), **years)
 
 
-def describe_csv(spark: SparkSession, path: str) -> JobResult:
+def describe_csv(spark: SparkSession, path: str, csv: CsvOptions = CsvOptions()) -> JobResult:
     """Infer the type of each column of CSV files without a schema, from all their cells."""
-    headers, cells = read_cells(spark, path)
+    headers, cells = read_cells(spark, path, csv)
     return finished("describe_csv", infer_types(cells, headers), columns=len(headers))
+
+
+def load_csv(
+    spark: SparkSession, path: str, output_path: str, csv: CsvOptions = CsvOptions(MISSING_VALUE_MARKERS)
+) -> JobResult:
+    """Load CSV files of any columns into a Parquet table, with types that are inferred from all their cells."""
+    files.require_apart(spark, output_path, path)
+    table = tables.write_table(read_inferred_csv(spark, path, csv), output_path)
+    return finished("load_csv", table, types=dict(table.dtypes))

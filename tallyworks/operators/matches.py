@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.functions.numbers import ratio_or_zero
 from tallyworks.functions.text import empty_to_null, matches_any_case, quoted, text_before
@@ -40,6 +41,13 @@ def standardized(reports: DataFrame) -> DataFrame:
     return reports.withColumns(texts).withColumnsRenamed(STANDARD_NAMES)
 
 
+def in_match_schema(reports: DataFrame) -> DataFrame:
+    """Standardized reports in exactly the columns and types of `MATCH_SCHEMA`. An absent column is null."""
+    columns = StructType.fromDDL(MATCH_SCHEMA)
+    complete = reports.withColumns({name: F.lit(None) for name in columns.names if name not in reports.columns})
+    return complete.select([F.col(column.name).cast(column.dataType) for column in columns])
+
+
 def names_both_teams() -> Column:
     """Whether a standardized report says who played."""
     return F.isnotnull("home_team") & F.isnotnull("away_team")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import ANY_NUMBER, WHOLE_NUMBER
+from tallyworks.functions.text import quoted
 
 CELL_TYPES = ["empty", "integer", "float", "text"]
 
@@ -58,7 +59,7 @@ def infer_types(cells: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _cells(df: DataFrame) -> list[Column]:
-    return [df[index] for index in range(len(df.columns))]
+    return [df[quoted(name)] for name in df.columns]
 
 
 def approximate_distinct_counts(

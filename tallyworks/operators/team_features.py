@@ -13,12 +13,15 @@ from tallyworks.functions.text import empty_to_null, strip
 from tallyworks.operators import matches as match_ops
 from tallyworks.operators.medians import exact_medians, fill_with_medians
 from tallyworks.operators.skew import join_lookup, repeat_rows
-from tallyworks.workspace import materialize
+from tallyworks.workspace import store
 
 TOTALS = ("year", "team", "goals_for", "goals_against", "matches_played", "goal_diff", "wins", "win_rate")
 FEATURE_COLUMNS = (*TOTALS, "players_listed", "confederation", "appearances")
 MODELLING_COLUMNS = (*TOTALS, "confederation", "appearances", "players_listed", "is_finalist")
 
+# A struct in which squad rows may carry further columns into the feature table.
+SQUAD_EXTRAS = "squad_extras"
+
 # What stands in for the register's values where it has none.
 REGISTER_DEFAULTS = {"confederation": "OTHER", "appearances": 0}
 
@@ -41,7 +44,8 @@ HOME_ONLY_RULES = ModellingRules(clean_first=False, home_only=True, finalist_sta
 def tidy_squads(squads: DataFrame) -> DataFrame:
     """Squad rows with stripped names, null where nothing is left."""
     squads = squads.withColumnRenamed("tournament_year", "year")
-    return squads.select(empty_to_null(strip("team")).alias("team"), "players_listed", "year")
+    extras = {SQUAD_EXTRAS}.intersection(squads.columns)
+    return squads.select(empty_to_null(strip("team")).alias("team"), "players_listed", "year", *extras)
 
 
 def register(teams: DataFrame) -> DataFrame:
@@ -50,13 +54,19 @@ def register(teams: DataFrame) -> DataFrame:
 
 
 def _enriched(totals: DataFrame, squads: DataFrame, teams: DataFrame) -> DataFrame:
-    sizes = squads.groupBy("year", "team", "players_listed").agg(F.count("*").alias("copies"))
+    sizes = squads.groupBy(*squads.columns).agg(F.count("*").alias("copies"))
     return totals.join(sizes, ["year", "team"], "left").join(register(teams), "team", "left").fillna({"copies": 1})
 
 
 def with_side_data(totals: DataFrame, squads: DataFrame, teams: DataFrame) -> DataFrame:
-    """`FEATURE_COLUMNS` from totals per year and team: one row for each squad row, or one with a null size."""
-    return repeat_rows(_enriched(totals, squads, teams)).select(*FEATURE_COLUMNS)
+    """`FEATURE_COLUMNS` from totals per year and team: one row for each squad row, or one with a null size.
+
+    Any `SQUAD_EXTRAS` follow as columns. One that is named like a feature gets the prefix "squad_".
+    """
+    names = squads.schema[SQUAD_EXTRAS].dataType.names if SQUAD_EXTRAS in squads.columns else []
+    extras = [F.col(SQUAD_EXTRAS)[name].alias(f"squad_{name}" if name in FEATURE_COLUMNS else name) for name in names]
+    most_copies = squads.groupBy("year", "team").count().agg(F.max("count")).first()[0] or 1
+    return repeat_rows(_enriched(totals, squads, teams), at_most=most_copies).select(*FEATURE_COLUMNS, *extras)
 
 
 def team_year_features(reports: DataFrame, squads: DataFrame, teams: DataFrame, wins_from: str = "score") -> DataFrame:
@@ -69,14 +79,15 @@ def modelling_rows(
 ) -> DataFrame:
     """The labelled, gap-filled `MODELLING_COLUMNS`, and two more.
 
-    `filled_from` says where the squad size came from, and `copy_no` tells otherwise equal rows apart.
+    `filled_from` says where the squad size came from, and `copy_no` tells otherwise equal rows apart. The rows rest
+    on one stored table, so reading them again is cheap.
     """
     matches = match_ops.standardized(reports).where(F.col("year").between(rules.first_year, rules.last_year))
     if rules.clean_first:
         matches = match_ops.clean_matches(matches)
     label = match_ops.played_in_stage(rules.finalist_stage).alias("is_finalist")
     totals = match_ops.add_up(match_ops.tallies(matches, home_only=rules.home_only), extra=[label])
-    rows = materialize(_enriched(totals, squads, teams).fillna(REGISTER_DEFAULTS))
+    rows = store(_enriched(totals, squads, teams).fillna(REGISTER_DEFAULTS), "modelling-rows")
     filled = fill_with_medians(rows, "players_listed", "year", weight="copies")
     return repeat_rows(filled).select(*MODELLING_COLUMNS, "filled_from", "copy_no")
 

@@ -8,7 +8,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import ascii_lower, empty_to_null, keep_alphanumeric
+from tallyworks.functions.text import ascii_lower, empty_to_null, keep_alphanumeric, strip
 from tallyworks.operators.skew import join_lookup
 from tallyworks.operators.team_features import register
 from tallyworks.workspace import materialize
@@ -61,7 +61,7 @@ def reconcile_names(played: DataFrame, teams: DataFrame, aliases: DataFrame | No
     registered = teams.select(F.col("team").alias("name"), F.lit(True).alias("is_registered"))
     found = _candidates_by_rule(names.join(registered, "name", "left_anti"), teams)
     if aliases is not None:
-        listed = aliases.join(teams, "team", "left_semi").groupBy("name")
+        listed = _followed_to_the_register(aliases, teams).groupBy("name")
         found = found.unionByName(listed.agg(F.lit(-1).alias("rank"), *_teams_found()))
 
     best = found.groupBy("name").agg(F.min(F.struct("rank", "teams", "team")).alias("best")).select("name", "best.*")
@@ -78,6 +78,27 @@ def reconcile_names(played: DataFrame, teams: DataFrame, aliases: DataFrame | No
     )
 
 
+def _followed_to_the_register(aliases: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each listed `name` with the registered teams that its chain of renamings reaches first.
+
+    Padding is ignored, and so is a placeholder without a letter or digit. A cycle reaches no team.
+    """
+    listed = aliases.select(strip("name").alias("name"), strip("team").alias("team"))
+    listed = listed.where(F.col("name").rlike(r"[\pL\pN]")).join(teams.select("team").toDF("name"), "name", "left_anti")
+    links = materialize(listed.join(teams.select("team", F.lit(True).alias("arrived")), "team", "left").distinct())
+    while True:
+        # The lowest and the highest of a name's teams are enough to tell one from several.
+        ends = links.where("arrived").groupBy("name").agg(F.array(F.min("team"), F.max("team"))).toDF("team", "ends")
+        moved = materialize(join_lookup(links, ends, ["team"]))
+        if moved.where(F.isnotnull("ends")).isEmpty():
+            return links.where("arrived")
+        links = moved.select(
+            "name",
+            F.explode(F.array_distinct(F.coalesce("ends", F.array("team")))).alias("team"),
+            (F.col("arrived") | F.isnotnull("ends")).alias("arrived"),
+        )
+
+
 def _teams_found() -> list[Column]:
     """`teams` is 1 if a group holds a single `team`, else 2."""
     return [F.when(F.min("team") == F.max("team"), 1).otherwise(2).alias("teams"), F.min("team").alias("team")]

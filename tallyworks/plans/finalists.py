@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.jobs import features, finalists
-from tallyworks.operators import classifiers, team_features
-from tallyworks.operators.matches import dated_matches
+from tallyworks.operators import classifiers, forecasting, team_features
 from tallyworks.operators.ordering import sorted_with_places
 from tallyworks.operators.preparation import FEATURES
 from tallyworks.operators.skew import spread
 from tallyworks.operators.team_features import HOME_ONLY_RULES, MODELLING_COLUMNS, ModellingRules
-from tallyworks.plans.matches import HISTORY_TABLES, load_history
+from tallyworks.plans.matches import HISTORY_TABLES, load_aliases, load_history
 from tallyworks.sources.csv_files import csv_copies
 from tallyworks.sources.tables import load
 from tallyworks.workspace import materialize, run_folder
@@ -23,7 +22,7 @@ def _modelling_table(spark: SparkSession, data_dir: str, rules: ModellingRules)
 
 
 def _modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(team_features.modelling_rows(*load_history(spark, data_dir)))
+    return team_features.modelling_rows(*load_history(spark, data_dir))
 
 
 def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def finalist_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's chance of reaching the final by the forest, and its place within its bracket."""
     forest = classifiers.fit_forest(finalists.hold_out(_modelling_rows(spark, data_dir)).training)
     candidates = spread(load(spark, data_dir, "candidates"))
-    return finalists.write_forecast(forest, candidates, run_folder(spark, "forecast")).drop(*FEATURES)
+    return finalists.write_forecast(forest, candidates, run_folder(spark, "forecast")).drop(*FEATURES, "prediction")
 
 
 def train_rank_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +81,12 @@ def prior_form_backtest(spark: SparkSession, data_dir: str, last_training_year:
 
 
 def next_tournament_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All teams ranked by the logistic finalist model, on features from their history instead of a typed list."""
-    reports, squads, teams = load_history(spark, data_dir)
-    model = classifiers.fit_logistic(finalists.training_on(_modelling_rows(spark, data_dir)))
-    latest = team_features.features_from_history(dated_matches(reports), squads, teams)
-    scored = materialize(classifiers.score(model, latest, "probability_finalist").drop("prediction"))
+    """All teams, under their reconciled names, ranked by their chance of reaching the final when they next play.
+
+    The model learns how a team's record up to one year bears on its next appearance.
+    """
+    reports, _, teams = load_history(spark, data_dir)
+    form = forecasting.form_by_year(reports, teams, load_aliases(spark, data_dir))
+    latest = form.where(F.isnull("next_year")).drop("next_year", "makes_next_final")
+    scored = materialize(forecasting.forecast(form, latest.withColumnRenamed("year", "latest_year")))
     return sorted_with_places(scored, [F.desc("probability_finalist"), "team"], "place")

@@ -7,8 +7,9 @@ from tallyworks.jobs import features
 from tallyworks.jobs.ingest import History
 from tallyworks.operators import matches, medians, profiling, team_features, team_names
 from tallyworks.operators.skew import spread
+from tallyworks.sources import files
 from tallyworks.sources.csv_files import csv_copies
-from tallyworks.sources.tables import load
+from tallyworks.sources.tables import load, table_path
 from tallyworks.streaming import matches as match_streams
 from tallyworks.streaming.runner import catch_up, replay
 from tallyworks.workspace import materialize, run_folder
@@ -22,6 +23,11 @@ def load_history(spark: SparkSession, data_dir: str) -> History:
     return History(reports, team_features.tidy_squads(squads), teams)
 
 
+def load_aliases(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The list of renamings, if the folder has one."""
+    return load(spark, data_dir, "team_aliases") if files.exists(spark, table_path(data_dir, "team_aliases")) else None
+
+
 def _dated_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.dated_matches(load(spark, data_dir, "match_results"))
 
@@ -85,14 +91,15 @@ def unmatched_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_name_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name in the matches with the registered team it stands for, and how that was decided."""
     sides = matches.tallies(_dated_matches(spark, data_dir))
-    return team_names.reconcile_names(sides, spread(load(spark, data_dir, "teams")))
+    return team_names.reconcile_names(sides, spread(load(spark, data_dir, "teams")), load_aliases(spark, data_dir))
 
 
 def reconciled_team_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with garbled names counted under their registered team, so that they lose no matches."""
     reports, squads, teams = load_history(spark, data_dir)
     totals = materialize(matches.team_totals(matches.dated_matches(reports)))
-    renamed = team_names.with_registered_names(totals, team_names.reconcile_names(totals, spread(teams)))
+    reconciled = team_names.reconcile_names(totals, spread(teams), load_aliases(spark, data_dir))
+    renamed = team_names.with_registered_names(totals, reconciled)
     return team_features.with_side_data(matches.add_up(renamed), squads, teams)
 
 

@@ -1,11 +1,12 @@
 """CSV in and out, in one dialect: UTF-8, quotes doubled, padding kept, and empty cells for nulls.
 
 Quoted fields may hold line breaks, so Spark cannot split a file between tasks. Large data sets should come as many
-files; `write_csv` keeps its own to a bounded size. Where no cell of the input holds a line break, set
-`spark.tallyworks.splitCsvFiles` to true, and one large file is read by many tasks.
+files; `write_csv` keeps its own to a bounded size. Where no cell of the input holds a line break, pass
+`CsvOptions(split_files=True)` or set `spark.tallyworks.splitCsvFiles`, and one large file is read by many tasks.
 """
 
 import csv
+import itertools
 import logging
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -28,9 +29,18 @@ from tallyworks.workspace import run_together, scratch_folder
 ROWS_PER_FILE = 2_000_000
 SPLIT_FILES_SETTING = "spark.tallyworks.splitCsvFiles"
 
+# The usual ways in which spreadsheets, databases and statistics tools spell a missing value.
+MISSING_VALUE_MARKERS = tuple(
+    "NA,N/A,n/a,<NA>,#NA,#N/A,#N/A N/A,NULL,null,None,NaN,nan,-NaN,-nan,1.#IND,-1.#IND,1.#QNAN,-1.#QNAN".split(",")
+)
+
+log = logging.getLogger(__name__)
+
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _INFERRED_TYPES = {"integer": LongType(), "float": DoubleType()}
-_HEADER_LINES = 16
+_LONGEST_FIRST_RECORD = 2**24
+_LARGE_FILE_BYTES = 2**30
+_UNQUOTED_EMPTY = "\uffff"
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
@@ -39,11 +49,13 @@ class CsvLayout:
     """What a kind of CSV file holds.
 
     Headers are stripped, lower-cased and looked up in `aliases`; `schema` then gives the type of each known column.
+    With `keeps_empty_text`, a quoted empty cell is empty text and not null.
     """
 
     schema: str
     required: Sequence[str] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
+    keeps_empty_text: bool = False
 
     def column_names(self, headers: Sequence[str], path: str) -> list[str]:
         """The column name of each header. Raises if two get the same name, or if a required one is missing."""
@@ -56,42 +68,56 @@ class CsvLayout:
         return names
 
 
-def read_csv(spark: SparkSession, path: str, layout: CsvLayout, null_tokens: Sequence[str] = ()) -> DataFrame:
+@dataclass(frozen=True)
+class CsvOptions:
+    """How files were written: which whole cells stand for null, and whether no cell has a line break."""
+
+    null_tokens: tuple[str, ...] = ()
+    split_files: bool = False
+
+
+def read_csv(spark: SparkSession, path: str, layout: CsvLayout, options: CsvOptions = CsvOptions()) -> DataFrame:
     """Read CSV files by their headers into the declared types. Columns that the layout does not know stay text.
 
     Integers may be written as floats ("1998.0"). A cell that does not fit its type, a row of the wrong width or a
-    file with other headers than the first fails the job. Empty cells are null, and so are any `null_tokens`.
+    file with other headers than the first fails the job. Empty cells are null.
     """
-    headers, cells = read_cells(spark, path)
+    headers, cells = read_cells(spark, path, options, layout.keeps_empty_text)
     names = layout.column_names(headers, path)
     types = {column.name: column.dataType for column in StructType.fromDDL(layout.schema)}
-    cells = cells.toDF(*names)
-    if null_tokens:
-        cells = cells.replace(list(null_tokens), None)
-    return cells.select([_typed(name, types.get(name, StringType())).alias(name) for name in names])
+    return cells.toDF(*names).select([_typed(name, types.get(name, StringType())).alias(name) for name in names])
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_inferred_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """Read CSV files without a layout. A first pass over all cells makes each column a bigint, a double or text."""
-    headers, cells = read_cells(spark, path)
+    headers, cells = read_cells(spark, path, options)
     names = CsvLayout("").column_names(headers, path)
-    types = {row.column_name: row.inferred_type for row in infer_types(cells, names).collect()}
-    typed = [_typed(name, _INFERRED_TYPES.get(types[name], StringType())) for name in names]
-    return cells.toDF(*names).select(typed).toDF(*headers)
+    return _with_inferred_types(cells.toDF(*names), names).toDF(*headers)
 
 
-def read_optional_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+def read_optional_csv(
+    spark: SparkSession, path: str, layout: CsvLayout, options: CsvOptions = CsvOptions(), others: str | None = None
+) -> DataFrame:
     """Read a side file into exactly the layout's columns.
 
-    A file that is absent or wholly empty gives no rows, and an absent column that is not required gives nulls.
+    A file that is absent or wholly empty gives no rows, and an absent column that is not required gives nulls. If
+    `others` is given, any further columns of the file come as a struct of that name, in their inferred types.
     """
     blank = empty_table(spark, layout.schema)
     try:
-        rows = read_csv(spark, path, layout)
+        rows = blank.unionByName(read_csv(spark, path, layout, options), allowMissingColumns=True)
     except (FileNotFoundError, EOFError) as problem:
-        logging.getLogger(__name__).warning("%s; going on without it", problem)
+        log.warning("%s; going on without it", problem)
         return blank
-    return blank.unionByName(rows, allowMissingColumns=True).select(blank.columns)
+    if others and (further := rows.columns[len(blank.columns) :]):
+        return _with_inferred_types(rows, further).select(*blank.columns, F.struct(*map(quoted, further)).alias(others))
+    return rows.select(blank.columns)
+
+
+def _with_inferred_types(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+    found = infer_types(cells.select(*map(quoted, names)), names).collect()
+    types = {row.column_name: _INFERRED_TYPES.get(row.inferred_type, StringType()) for row in found}
+    return cells.withColumns({name: _typed(name, data_type) for name, data_type in types.items()})
 
 
 def _typed(name: str, data_type: DataType) -> Column:
@@ -100,26 +126,42 @@ def _typed(name: str, data_type: DataType) -> Column:
         return text
     value = whole_number(text, data_type) if isinstance(data_type, IntegralType) else text.try_cast(data_type)
     problem = F.concat(F.lit(f"Column '{name}' holds a value that is no {data_type.simpleString()}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(problem)))
+    return F.when(text != "", F.coalesce(value, F.raise_error(problem)))
 
 
-def read_cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+def read_cells(
+    spark: SparkSession, path: str, options: CsvOptions = CsvOptions(), keep_empty_text: bool = False
+) -> tuple[list[str], DataFrame]:
     """The headers as written, and the rows below them as text."""
     headers, line_end = _first_record(spark, path)
     # Spark checks each file's headers against the schema's names, which it can do only if these are distinct.
     distinct = len({header.lower() for header in headers}) == len(headers)
-    names = headers if distinct else [f"_c{index}" for index in range(len(headers))]
-    reader = _reader(spark, _text_schema(names), line_end)
-    whole_files = spark.conf.get(SPLIT_FILES_SETTING, "false").lower() != "true"
-    return headers, reader.csv(path, header=True, enforceSchema=not distinct, mode="FAILFAST", multiLine=whole_files)
+    positions = [f"_c{index}" for index in range(len(headers))]
+    cells = _reader(spark, _text_schema(headers if distinct else positions), line_end).csv(
+        path,
+        header=True,
+        enforceSchema=not distinct,
+        mode="FAILFAST",
+        multiLine=_reads_whole_files(spark, path, options),
+        nullValue=_UNQUOTED_EMPTY if keep_empty_text else "",
+    )
+    return headers, cells.toDF(*positions).replace(list(options.null_tokens), None) if options.null_tokens else cells
+
 
+def _reads_whole_files(spark: SparkSession, path: str, options: CsvOptions) -> bool:
+    whole = not options.split_files and spark.conf.get(SPLIT_FILES_SETTING, "false").lower() != "true"
+    if whole and files.mean_file_bytes(spark, path) > _LARGE_FILE_BYTES:
+        log.warning("%s: one task reads each large file. If no cell has a line break, ask for split_files", path)
+    return whole
 
-def read_text_records(spark: SparkSession, path: str) -> DataFrame:
+
+def read_text_records(spark: SparkSession, path: str, split_files: bool = False) -> DataFrame:
     """Every record, header lines included, as one `fields` array of text. Records may differ in width."""
     first, line_end = _first_record(spark, path)
     names = [f"_c{index}" for index in range(len(first))]
+    whole_files = _reads_whole_files(spark, path, CsvOptions(split_files=split_files))
     rows = _reader(spark, _text_schema([*names, "_other_width"]), line_end).csv(
-        path, columnNameOfCorruptRecord="_other_width"
+        path, columnNameOfCorruptRecord="_other_width", multiLine=whole_files
     )
     usual = F.array([F.coalesce(name, F.lit("")) for name in names])
     return rows.select(F.coalesce(_split_record(F.col("_other_width")), usual).alias("fields"))
@@ -137,13 +179,18 @@ def _first_record(spark: SparkSession, path: str) -> tuple[list[str], str]:
     """The first record and its line ending. Left to detect the ending, Spark rewrites line breaks inside quotes."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No CSV input at {path}")
-    lines = [row.value + "\n" for row in spark.read.text(path, lineSep="\n").head(_HEADER_LINES)]
-    csv.field_size_limit(max(csv.field_size_limit(), sum(map(len, lines))))
-    records = csv.reader(lines)
-    for record in records:
-        if record:
+    for wanted in (16**step for step in itertools.count(1)):
+        lines = [row.value + "\n" for row in spark.read.text(path, lineSep="\n").head(wanted)]
+        size = sum(map(len, lines))
+        csv.field_size_limit(max(csv.field_size_limit(), size))
+        records = csv.reader(lines)
+        record = next(filter(None, records), None)
+        if record and records.line_num < wanted:
             return record, "\r\n" if lines[records.line_num - 1].endswith("\r\n") else "\n"
-    raise EOFError(f"The CSV input at {path} is empty")
+        if len(lines) < wanted:
+            raise EOFError(f"The CSV input at {path} is empty")
+        if size > _LONGEST_FIRST_RECORD:
+            raise ValueError(f"{path}: no record ends in the first {size} characters; a quote may be left open")
 
 
 def _text_schema(names: Sequence[str]) -> StructType:
@@ -154,14 +201,17 @@ def _reader(spark: SparkSession, schema: StructType, line_end: str = "\n") -> Da
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, lineSep=line_end)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> DataFrame:
-    """Write a folder of CSV files in place of any earlier output, and return a scan of what was written."""
+def write_csv(df: DataFrame, path: str, header: bool = True, keep_empty_text: bool = False) -> DataFrame:
+    """Write a folder of CSV files in place of any earlier output, and return a scan of what was written.
+
+    With `keep_empty_text`, empty text is quoted, which tells it from null.
+    """
     files.require_replaceable(df.sparkSession, path)
     df.write.options(
         **_DIALECT,
         header=header,
         lineSep="\n",
-        emptyValue="",
+        emptyValue='""' if keep_empty_text else "",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,

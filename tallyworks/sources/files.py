@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _NEITHER_PART_NOR_HIDDEN = "{[^p_.]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
 
@@ -30,6 +30,22 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def listed_for(scan: DataFrame) -> DataFrame:
+    """The paths that Spark has listed for a scan, as the column `value`. They never pass through Python."""
+    spark = scan.sparkSession
+    paths = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(paths, spark._jvm.Encoders.STRING()).toDF(), spark)
+
+
+def mean_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or the mean size of a folder's files. 0 if the path is neither."""
+    file_system, resolved = resolve(spark, path)
+    if not file_system.exists(resolved):
+        return 0
+    summary = file_system.getContentSummary(resolved)
+    return summary.getLength() // max(1, summary.getFileCount())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, target = resolve(spark, path)

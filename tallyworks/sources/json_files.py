@@ -1,6 +1,5 @@
 """JSON documents in, JSON Lines out."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +25,8 @@ def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
 def _empty_files(spark: SparkSession, path: str) -> DataFrame:
     """The files without a byte, which Spark lists but gives no row for. No file is opened to find them."""
     folder = spark.read.format("binaryFile").load(path, pathGlobFilter="*.json")
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(folder.inputFiles(), pa.string())}))
-    return listed.select(F.regexp_replace("file_path", r"\Afile:/+", "file:/").alias("file_path")).subtract(
-        folder.select("_metadata.file_path")
-    )
+    listed = files.listed_for(folder).select(F.regexp_replace("value", r"\Afile:/+", "file:/").alias("file_path"))
+    return listed.subtract(folder.select("_metadata.file_path"))
 
 
 def write_json_records(df: DataFrame, record: Column, path: str) -> None:

@@ -1,42 +1,51 @@
-"""A Parquet table that is updated by numbered loads, each of which counts exactly once.
+"""A partitioned Parquet table that is updated by numbered loads, each of which counts exactly once.
 
 A load writes only the rows that it changes, into a folder of its own, and is visible once its marker file exists.
-So a load that was stopped can be run again, and running a finished one again does nothing. Now and then a load
-writes all current rows instead, so that a read never merges more than a few folders. Folders older than the newest
-`full-*` one are no longer read and may be deleted. A table takes one writer at a time.
+So a load that was stopped can be run again, and running a finished one again does nothing. Rows are partitioned by a
+hash of one column, and a load reads only the partitions that it touches. A partition that has gathered many folders is
+written in full by the next load; its older folders may then be deleted, but the markers must stay. A table takes one
+writer at a time.
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.skew import join_lookup
 from tallyworks.sources import files
 from tallyworks.sources.generated import empty_table
+from tallyworks.workspace import materialize
 
 _MARKER = "_LOADED"
 
 
-class _Load(NamedTuple):
-    number: int
+class _Folder(NamedTuple):
+    load_no: int
+    part: int
     is_full: bool
-    folder: str
+    path: str
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table at `path`. A row replaces the stored one with equal, non-null `keys`; without keys, rows pile up."""
+    """The table at `path`. A row replaces the stored one with equal, non-null `keys`; without keys, rows pile up.
+
+    The schema's first column, which must be a key if there are any, is hashed into `partitions`. That number is fixed
+    for a table's life.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
     loads_between_rewrites: int = 16
+    partitions: int = 16
 
     @property
     def columns(self) -> list[str]:
@@ -45,17 +54,21 @@ class StoredTable:
 
     def last_load(self) -> int | None:
         """The number of the newest finished load."""
-        return max((load.number for load in self._live_loads()), default=None)
+        return max(self._finished_loads(), default=None)
 
     def rows(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, a table of some of the key columns, only those that it lists."""
+        """The current rows; with `matching`, a table of the first or more key columns, only those that it lists."""
         return self._current(matching).drop("first_load", "last_load")
 
+    def versions_beside(self, rows: DataFrame) -> DataFrame:
+        """All stored rows, replaced ones too, in the partitions where `rows` belong."""
+        return self._scan(self._live_folders(rows))
+
     def rows_after(self, load_no: int | None) -> DataFrame:
         """What the loads after `load_no` wrote; with `None`, what all did. For keeping a derived table in step."""
         since = -1 if load_no is None else load_no
-        loads = [load for load in self._live_loads() if load.number > since]
-        return self._scan(loads).where(F.col("last_load") > since)
+        folders = [folder for folder in self._live_folders() if folder.load_no > since]
+        return self._scan(folders).where(F.col("last_load") > since)
 
     def rows_with_change(self, changed: str = "updated") -> DataFrame:
         """The current rows, with what the newest load did to each: "inserted", `changed` or "kept"."""
@@ -66,30 +79,31 @@ class StoredTable:
     def put(self, load_no: int, rows: DataFrame) -> None:
         """Store `rows`, at most one per key, as load `load_no`, unless that load is already finished.
 
-        Load numbers must rise, from 0 at the least.
+        Load numbers must rise, from 0 at the least. A lower one that was never applied raises.
         """
-        loads = self._live_loads()
-        if any(load_no == load.number or (load.is_full and load_no < load.number) for load in loads):
+        finished = self._finished_loads()
+        if load_no in finished:
             return
-        if load_no < max((load.number for load in loads), default=0):
+        if load_no < max(finished, default=0):
             raise ValueError(f"{self.path}: load {load_no} comes out of order")
-        number = F.lit(load_no).cast("bigint")
-        rows = rows.select(
-            *[F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)],
-            number.alias("first_load"),
-            number.alias("last_load"),
+        rows = rows.select([F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)])
+        rows = rows.withColumns(dict.fromkeys(("first_load", "last_load"), F.lit(load_no).cast("bigint")))
+        folders = self._live_folders()
+        counts = Counter(folder.part for folder in folders)
+        if crowded := [part for part, count in counts.items() if count >= self.loads_between_rewrites]:
+            rows = self._newest(self._scan([folder for folder in folders if folder.part in crowded]).unionByName(rows))
+        rows = rows.withColumn("part", self._part()).withColumn("full", F.col("part").isin(crowded))
+        target = f"{self.path}/load-{load_no:010d}"
+        rows.hint("rebalance", "part").write.partitionBy("full", "part").save(
+            target, "parquet", "overwrite", partitionOverwriteMode="static"
         )
-        kind = "changes"
-        if self.keys and len(loads) >= self.loads_between_rewrites:
-            kind, rows = "full", self._newest(self._scan(loads).unionByName(rows))
-        folder = f"{self.path}/{kind}-{load_no:010d}"
-        rows.write.mode("overwrite").parquet(folder)
-        files.touch(self.spark, f"{folder}/{_MARKER}")
+        files.touch(self.spark, f"{target}/{_MARKER}")
 
     def merge(self, load_no: int, rows: DataFrame, *rank: str, lowest_wins: bool = False) -> None:
         """Put those `rows` whose key is new, or whose `rank` columns beat those of the stored row."""
+        rows = rows if self.last_load() is None else materialize(rows)
         # A stored row beats all its earlier versions, so these need not be weeded out first.
-        stored = self._scan(self._live_loads()).alias("stored")
+        stored = self.versions_beside(rows).alias("stored")
         new_rank, stored_rank = (F.struct(*[f"{side}.{name}" for name in rank]) for side in ("new", "stored"))
         holds_its_place = stored_rank <= new_rank if lowest_wins else stored_rank >= new_rank
         same_key = [F.col(f"new.{key}") == F.col(f"stored.{key}") for key in self.keys]
@@ -98,38 +112,47 @@ class StoredTable:
     def follow(self, load_no: int, source: "StoredTable", summarize: Callable[[DataFrame], DataFrame]) -> None:
         """Keep this table equal to `summarize(source.rows())`, redoing only the keys whose source rows changed.
 
-        Both tables number their loads alike, and this table's keys are some of the source's.
+        Both tables number their loads alike, and this table's keys are the first of the source's.
         """
         last = self.last_load()
         touched = None if last is None else source.rows_after(last).select(*self.keys).distinct()
         self.put(load_no, summarize(source.rows(matching=touched)))
 
-    def _live_loads(self) -> list[_Load]:
-        loads = []
-        for marker in files.glob(self.spark, f"{files.literal(self.path)}/{{changes,full}}-*/{_MARKER}"):
-            folder, kind, number = re.fullmatch(rf"(.*/(changes|full)-(\d+))/{_MARKER}", marker).groups()
-            loads.append(_Load(int(number), kind == "full", folder))
-        start = max((load.number for load in loads if load.is_full), default=0)
-        return sorted(load for load in loads if load.number >= start)
+    def _part(self) -> Column:
+        first = StructType.fromDDL(self.schema)[0]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(self.partitions))
+
+    def _finished_loads(self) -> set[int]:
+        markers = files.glob(self.spark, f"{files.literal(self.path)}/load-*/{_MARKER}")
+        return {int(re.search(rf"(\d+)/{_MARKER}$", marker)[1]) for marker in markers}
+
+    def _live_folders(self, touched_by: DataFrame | None = None) -> list[_Folder]:
+        finished, folders = self._finished_loads(), []
+        for path in files.glob(self.spark, f"{files.literal(self.path)}/load-*/full=*/part=*"):
+            load_no, is_full, part = re.search(r"(\d+)/full=(\w+)/part=(\d+)$", path).groups()
+            if int(load_no) in finished:
+                folders.append(_Folder(int(load_no), int(part), is_full == "true", path))
+        if folders and touched_by is not None:
+            parts = touched_by.agg(F.collect_set(self._part())).first()[0]
+            folders = [folder for folder in folders if folder.part in parts]
+        rewritten_at = {folder.part: folder.load_no for folder in sorted(folders) if folder.is_full}
+        return [folder for folder in folders if folder.load_no >= rewritten_at.get(folder.part, 0)]
 
     def _current(self, matching: DataFrame | None = None) -> DataFrame:
-        loads = self._live_loads()
-        versions = self._scan(loads)
+        folders = self._live_folders(matching)
+        versions = self._scan(folders)
         if matching is not None:
             versions = join_lookup(versions, matching, matching.columns, "left_semi")
-        return self._newest(versions) if self.keys and len(loads) > 1 else versions
+        return self._newest(versions) if len({folder.load_no for folder in folders}) > 1 else versions
 
-    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         schema = f"{self.schema}, first_load bigint, last_load bigint"
-        folders = [files.literal(load.folder) for load in loads]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+        paths = [files.literal(folder.path) for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
+        if not self.keys:
+            return versions
         same_key = Window.partitionBy(*self.keys)
-        return (
-            versions.withColumns(
-                {"first_load": F.min("first_load").over(same_key), "_newest": F.max("last_load").over(same_key)}
-            )
-            .where(F.col("last_load") == F.col("_newest"))
-            .drop("_newest")
-        )
+        marks = {"first_load": F.min("first_load").over(same_key), "_newest": F.max("last_load").over(same_key)}
+        return versions.withColumns(marks).where("last_load = _newest").drop("_newest")

@@ -10,6 +10,7 @@ SCHEMAS = {
         home_team_name string, away_team_name string, home_team_goals int, away_team_goals int,
         win_conditions string, attendance int""",
     "teams": "team string, confederation string, appearances int, first_year int, last_year int",
+    "team_aliases": "name string, team string",
     "squads": "team string, players_listed int, tournament_year int",
     "squad_pages": """
         page_id bigint, url string, tournament_year int, fetched_at timestamp_ntz, http_status int, html string""",

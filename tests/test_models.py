@@ -2,15 +2,16 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators import classifiers, sampling
+from tallyworks.operators import classifiers, forecasting, sampling
 from tallyworks.operators.preparation import NUMERIC_FEATURES
-from tallyworks.plans import finalists, finalists_sql, matches_sql
+from tallyworks.plans import finalists, finalists_sql, matches
 from tallyworks.plans import models as queries
 from tallyworks.sources.generated import from_parallel_lists
 from tallyworks.sources.tables import load
@@ -160,6 +161,28 @@ def test_merged_copies_keep_their_whole_weight_in_the_forest(spark):
     assert_same_rows(scores.select("league", "probability").collect(), [("A", 0.9), ("B", 0.1)], tolerance=0.01)
 
 
+def test_repeated_rows_give_a_useless_feature_no_importance(spark):
+    cells = [(real, noise, won, 26_000 if real == won else 24_000) for real, noise, won in product((0, 1), repeat=3)]
+    rows = spark.createDataFrame(cells, "real int, noise int, won int, size int")
+    rows = rows.withColumn("league", F.explode(F.array_repeat(F.lit("A"), "size")))
+    training = classifiers.training_set(rows, "won", ["real", "noise"], "league")
+    forest = classifiers.fit_forest(training, classifiers.ForestSettings(trees=40, rows_per_task=50_000))
+    shares = dict(zip(training.preparation.names, forest.stages[-1].featureImportances))
+    assert shares["noise"] < 0.05 < shares["real"]
+
+
+def test_a_bounded_forest_keeps_the_classes_in_balance_and_scores_beside_other_predictions(spark):
+    cells = [("A", 1, 900), ("B", 1, 100), ("A", 0, 10_000), ("B", 0, 90_000)]
+    rows = spark.createDataFrame(cells, "league string, won int, size int")
+    rows = rows.withColumn("constant", F.explode(F.array_repeat(F.lit(1), "size")))
+    training = classifiers.training_set(rows, "won", ["constant"], "league")
+    forest = classifiers.fit_forest(training, classifiers.ForestSettings(trees=40, max_training_rows=3000))
+    assert forest.stages[-1].summary.predictions.count() == pytest.approx(3000, abs=2)
+    wanted = spark.sql("SELECT explode(array('A', 'B')) league, 1 constant, 'mine' prediction, 'mine' features")
+    scored = classifiers.score(forest, wanted, "chance", "verdict").select("league", "prediction", "chance")
+    assert_same_rows(scored.collect(), [("A", "mine", 0.9), ("B", "mine", 0.1)], tolerance=0.01)
+
+
 def test_saved_models_score_as_they_did_before(spark, awkward_dir):
     rows = queries.model_save_load(spark, awkward_dir).collect()
     names = ("LogisticRegression", "RandomForest")
@@ -185,12 +208,33 @@ def test_prior_form_judges_only_teams_that_played_before(spark, sample_dir):
     assert {row.year: row.row_count for row in result} == Counter(returning["year"])
 
 
-def test_the_next_tournament_is_forecast_from_history(spark, sample_dir):
-    model = ExactLogistic(sql_frame(sample_dir, finalists_sql.MODELLING_TABLE), "is_finalist")
-    teams = sql_frame(sample_dir, matches_sql.CANDIDATE_FEATURES_FROM_HISTORY)
+def test_prior_form_gives_the_values_of_a_model_of_lagged_features(spark, sample_dir):
+    table, form = sql_frame(sample_dir, finalists_sql.MODELLING_TABLE), ["goal_diff", "win_rate"]
+    seasons = table[["team", "year", *form]].drop_duplicates().sort_values("year")
+    seasons[form] = seasons.groupby("team")[form].shift()
+    table = table.drop(columns=form).merge(seasons.dropna())
+    model, expected = ExactLogistic(table[table["year"] <= 2014], "is_finalist"), []
+    for year, rows in table[table["year"] > 2014].groupby("year"):
+        labels, scores = rows["is_finalist"].tolist(), model.probabilities(rows)
+        expected.append((year, len(rows), sum(labels), sum(scores) / len(rows), pairwise_auc(zip(labels, scores))))
+    assert_same_rows(finalists.prior_form_backtest(spark, sample_dir).collect(), expected, 1e-5)
+
+
+def test_the_forecast_has_skill_and_fair_odds_in_a_year_that_it_never_saw(spark):
+    folder = data_folder("sf0.01")
+    form = forecasting.form_by_year(load(spark, folder, "match_results"), load(spark, folder, "teams"))
+    last_year = form.agg(F.max("next_year")).first()[0]
+    scored = forecasting.forecast(form.where(f"next_year < {last_year}"), form.where(f"next_year = {last_year}"))
+    labels, chances = zip(*scored.select("makes_next_final", "probability_finalist").collect())
+    assert pairwise_auc(zip(labels, chances)) > 0.7
+    assert sum(chances) == pytest.approx(sum(labels), rel=0.3)
+
+
+def test_the_next_tournament_ranks_each_reconciled_team_once(spark, sample_dir):
+    names = matches.team_name_reconciliation(spark, sample_dir).collect()
     rows = finalists.next_tournament_forecast(spark, sample_dir).collect()
-    expected = zip(teams["team"], model.probabilities(teams))
-    assert_same_rows([(row.team, row.probability_finalist) for row in rows], expected, 1e-5)
+    assert any(name.team not in (None, name.name) for name in names)
+    assert sorted(row.team for row in rows) == sorted({name.team or name.name for name in names})
     rows.sort(key=lambda row: (-row.probability_finalist, row.team))
     assert [row.place for row in rows] == list(range(1, len(rows) + 1))
 

@@ -13,7 +13,7 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "a [table]"), SCHEMA, ["key"], loads_between_rewrites=2)
+    return StoredTable(spark, str(tmp_path / "a [table]"), SCHEMA, ["key"], loads_between_rewrites=2, partitions=1)
 
 
 def put(table, load_no, **values):
@@ -51,10 +51,39 @@ def test_rewrites_keep_rows_and_history_but_bound_the_folders_read(table):
         ("d", 3, "kept"),
         ("e", 4, "inserted"),
     ]
-    assert {path.split("/")[-2] for path in table.rows().inputFiles()} == {"full-0000000004"}
+    assert {path.split("/")[-4] for path in table.rows().inputFiles()} == {"load-0000000004"}
     assert sorted(row.key for row in table.rows_after(3).collect()) == ["c", "e"]
 
 
+def test_a_skipped_load_still_raises_after_a_rewrite(table):
+    for load_no in (0, 2, 3, 4):
+        put(table, load_no, a=load_no)
+    with pytest.raises(ValueError, match="out of order"):
+        put(table, 1, b=1)
+
+
+def test_a_load_reads_and_rewrites_only_its_own_partitions(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], loads_between_rewrites=2, partitions=8)
+    put(table, 0, **dict.fromkeys("abcdefghijklmnopqrstuvwxyz", 0))
+    (own,) = table.rows(matching=spark.sql("SELECT 'a' AS key")).inputFiles()
+    others = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet") if f"/{file.parent.name}/" not in own}
+    for file in others:
+        file.write_text("Corrupted on purpose, so that reading it fails.")
+    for load_no in (1, 2, 3):
+        table.merge(load_no, spark.sql(f"SELECT 'a' AS key, {load_no} AS value"), "value")
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) > 4 and len(table.rows().inputFiles()) == len(others) + 2
+    assert dict(table.rows().collect()) == dict.fromkeys("bcdefghijklmnopqrstuvwxyz", 0) | {"a": 3}
+
+
+def test_a_table_without_keys_is_compacted_too(spark, tmp_path):
+    ledger = StoredTable(spark, str(tmp_path), SCHEMA, loads_between_rewrites=2)
+    for load_no in range(5):
+        put(ledger, load_no, a=load_no)
+    assert len(ledger.rows().inputFiles()) == 1 and sorted(row.value for row in ledger.rows().collect()) == [*range(5)]
+
+
 def test_checkpoints_and_run_folders_lie_in_the_configured_folder(spark):
     configured = spark.conf.get(workspace.CHECKPOINT_SETTING)
     assert workspace.run_folder(spark, "job").startswith(configured)
