@@ -7,7 +7,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -26,6 +26,16 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few slices at a time, unless it has its own setting. No result depends on it.
+
+    Spark's default is 64 MB, of which every running task holds several copies outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 3 * SLICE_BYTES)
+
+
 def per_slice(text: Column | str, result_type: str, work: Callable[[pa.Array], Iterable[Any]]) -> Column:
     """A column computed by `work`, which takes a slice of texts and gives a value for each. Null arrives as empty."""
     data_type = DataType.fromDDL(result_type)
@@ -49,6 +59,9 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     cuts = np.flatnonzero(np.diff(utf8(texts)[1][:-1] // SLICE_BYTES, prepend=-1))
     for first, end in pairwise([*cuts.tolist(), len(texts)]):
         yield slice(first, end), texts[first:end]
+    # A worker outlives its task, and would otherwise keep the most that any stage has ever needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
