@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import decontamination, jaccard_join, packing, pii, toxicity
+from tallyworks.llm.batches import use_small_batches
 from tallyworks.llm.tables import load, load_texts
 from tallyworks.session import build_session
 from tallyworks.workspace import scratch_folder, store
@@ -17,11 +18,13 @@ from tallyworks.workspace import scratch_folder, store
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the documents that are labelled toxic, and remove all that the model rejects."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, load(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that is linked by sharing four fifths of their five-word shingles."""
+    use_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -32,11 +35,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and bring `n_chars` up to date. A null text keeps its `n_chars`."""
+    use_small_batches(spark)
     return pii.mask_personal_data(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and give every piece, with its ids, a place in a sequence of 2,048 tokens."""
+    use_small_batches(spark)
     return packing.pack_documents(docs)
 
 
