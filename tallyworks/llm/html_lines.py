@@ -32,7 +32,8 @@ _FURNITURE_WORDS = frozenset(
     reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A name like "has-sidebar" describes a layout, so it is not split into words.
+_NAME_PART = re.compile(r"\b(?:has|no|with)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 

@@ -38,6 +38,10 @@ def test_the_article_is_kept_whole_and_nothing_else(layout):
     assert main_text(page) == "\n".join(["Title", *BLOCKS])
 
 
+def test_a_layout_that_mentions_furniture_is_none_itself():
+    assert main_text(f"<div class='has-sidebar no-ads'>{BODY}{ADVERT}</div>") == "\n".join(BLOCKS)
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> Fish&nbsp;&amp;amp;\n\t<i>ch</i>ips <!-- no --> &#x1F600;<a href=x>&lt;p&gt;</a> </p><li>x"
     assert main_text(page) == "Fish &amp; chips 😀<p>\nx"
