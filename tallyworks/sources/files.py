@@ -33,7 +33,7 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 def listed_for(scan: DataFrame) -> DataFrame:
     """The paths that Spark has listed for a scan, as the column `value`. They never pass through Python."""
     spark = scan.sparkSession
-    paths = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     return DataFrame(spark._jsparkSession.createDataset(paths, spark._jvm.Encoders.STRING()).toDF(), spark)
 
 

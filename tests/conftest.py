@@ -1,5 +1,7 @@
 """The session and the data folders that all tests share."""
 
+import threading
+
 import pytest
 
 from tallyworks.operators.skew import ROWS_PER_TASK_SETTING
@@ -30,6 +32,26 @@ def tiny_tasks(spark):
         yield
 
 
+@pytest.fixture
+def losing_executors(spark):
+    env = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose_everything_now_and_then():
+        for _ in range(10):
+            if finished.wait(0.5):
+                return
+            env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+            for cached in list(spark._jsc.getPersistentRDDs()):
+                env.blockManager().master().removeRdd(cached, False)
+
+    thread = threading.Thread(target=lose_everything_now_and_then)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return data_folder("sf0.001")

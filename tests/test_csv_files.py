@@ -10,6 +10,7 @@ from tallyworks.jobs import ingest
 from tallyworks.sources.csv_files import (
     SPLIT_FILES_SETTING,
     CsvLayout,
+    CsvOptions,
     read_csv,
     read_inferred_csv,
     read_optional_csv,
@@ -70,7 +71,8 @@ def test_columns_are_found_by_their_headers(spark, tmp_path):
 
 
 def test_null_tokens_apply_only_on_request(spark, tmp_path):
-    assert read_csv(spark, csv_file(tmp_path, "name,year\nNA,NA\n"), LAYOUT, ["NA"]).collect() == [(None, None)]
+    path = csv_file(tmp_path, "name,year\nNA,NA\n")
+    assert read_csv(spark, path, LAYOUT, CsvOptions(null_tokens=("NA",))).collect() == [(None, None)]
 
 
 @pytest.mark.parametrize(

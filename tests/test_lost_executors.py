@@ -1,33 +1,11 @@
 """Jobs give the same result when shuffle output and cached blocks vanish under them, as they do with an executor."""
 
-import threading
-
 import pytest
 
 from tallyworks.plans import brackets, brackets_sql, finalists, finalists_sql, matches, matches_sql
 from tests.support import assert_matches_sql
 
 
-@pytest.fixture
-def losing_executors(spark):
-    env = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def lose_everything_now_and_then():
-        for _ in range(10):
-            if finished.wait(0.5):
-                return
-            env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
-            for cached in list(spark._jsc.getPersistentRDDs()):
-                env.blockManager().master().removeRdd(cached, False)
-
-    thread = threading.Thread(target=lose_everything_now_and_then)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("tiny_tasks", "losing_executors")
 @pytest.mark.parametrize(
     ("query", "sql"),
