@@ -1,36 +1,31 @@
 """Score toxicity with a model that learns from confirmed toxic documents and unlabelled text.
 
-A text's terms are its lower-cased words and their stems of 3 to 8 letters. Those that are clearly more frequent in the
-confirmed documents than in the whole corpus become features. The corpus is then dealt into shards of bounded size, a
-classifier is trained on each shard against the confirmed documents, and the classifiers are averaged.
+The words and stems that are clearly more frequent in the confirmed documents than in the whole corpus become features
+(see `terms`). The corpus is then dealt into shards of bounded size, a classifier is trained on each shard against the
+confirmed documents, and the classifiers are averaged.
 """
 
 import math
-from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import pu_learning
-from tallyworks.llm.batches import NOT_ALPHANUMERIC, lists, owners, per_slice, sorted_distinct, split_words, text_slices
+from tallyworks.llm.batches import owners, per_slice
 from tallyworks.llm.expressions import with_fields
+from tallyworks.llm.terms import find_candidates, held_terms, telling_terms, term_numbers
 from tallyworks.workspace import scratch_folder, store
 
 THRESHOLD = 0.3
 
-_STEM_LENGTHS = range(3, 9)
-_FEWEST_HOLDERS = 3
-_TRIED_PER_TERM = 128
-_FALSE_TERMS = 2
 _PENALTY = 0.03
 
 
 class ToxicityModel(NamedTuple):
-    """A text's log-odds are `intercept` plus the `weights` of the `terms` that it holds. A stem ends in a hyphen."""
+    """A text's log-odds are `intercept` plus the `weights` of the `terms` that it holds."""
 
     terms: list[str]
     weights: list[float]
@@ -63,14 +58,15 @@ def train_toxicity(
     with scratch_folder(docs.sparkSession, "toxicity") as folder:
         toxic = docs.select("doc_id", "text").join(F.broadcast(confirmed), "doc_id", "left_semi")
         toxic = store(toxic.distinct().select("text"), "toxic", folder)
-        terms = _telling_terms(toxic, texts, prior, max_terms)
-        start = np.append(np.zeros(len(terms)), math.log(prior / (1 - prior)))
-        if not terms:
-            return ToxicityModel([], [], float(start[-1]))
-        sample = toxic.select(_features("text", terms)).orderBy(F.xxhash64("features")).limit(max_positives)
-        positive = sample.toArrow()["features"].to_pylist()
-        unlabelled = texts.select(_features("text", terms))
-        *weights, intercept = _averaged_fit(positive, unlabelled, prior, start, -(-docs.count() // shard_rows))
+        candidates = find_candidates(toxic, texts, prior, max_terms)
+        held = toxic.select(term_numbers("text", candidates.terms).alias("held"))
+        sample = held.orderBy(F.xxhash64("held")).limit(max_positives).toArrow()
+    terms, positive = telling_terms(candidates, sample["held"].combine_chunks())
+    start = np.append(np.zeros(len(terms)), math.log(prior / (1 - prior)))
+    if not terms:
+        return ToxicityModel([], [], float(start[-1]))
+    unlabelled = texts.select(term_numbers("text", terms).alias("features"))
+    *weights, intercept = _averaged_fit(positive.to_pylist(), unlabelled, prior, start, -(-docs.count() // shard_rows))
     return ToxicityModel(terms, weights, intercept)
 
 
@@ -90,71 +86,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _score(text: str, model: ToxicityModel) -> Column:
     def scores(texts: pa.Array) -> np.ndarray:
-        rows, terms = _held_terms(texts, model.terms)[1:]
+        rows, terms = held_terms(texts, model.terms)[1:]
         return pu_learning.sigmoid(np.bincount(rows, np.array(model.weights)[terms], len(texts)) + model.intercept)
 
     return per_slice(text, "double", scores)
 
 
-def _features(text: str, terms: list[str]) -> Column:
-    def numbers(texts: pa.Array) -> pa.Array:
-        rows, held = _held_terms(texts, terms)[1:]
-        return lists(held.astype(np.int32), rows, len(texts))
-
-    return per_slice(text, "array<int>", numbers).alias("features")
-
-
-def _held_terms(texts: pa.Array, among: Sequence[str] | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The terms, and the distinct (text, term) pairs as two arrays, in order. `among` limits and numbers the terms."""
-    words = split_words(texts, NOT_ALPHANUMERIC)
-    whole = pc.utf8_lower(words.vocabulary.cast(pa.string()))
-    longer = [np.flatnonzero(pc.utf8_length(whole).to_numpy() > length) for length in _STEM_LENGTHS]
-    stems = [pc.utf8_replace_slice(whole.take(word), length, 2**31, "-") for word, length in zip(longer, _STEM_LENGTHS)]
-    forms = pa.concat_arrays([whole, *stems])
-    terms = pc.unique(forms) if among is None else pa.array(among, pa.string())
-    term = pc.index_in(forms, terms).fill_null(-1).to_numpy()
-    word, term = _distinct_pairs(np.concatenate([np.arange(len(whole)), *longer])[term >= 0], term[term >= 0])
-
-    matters = np.bincount(word, minlength=len(whole)).astype(bool)[words.codes]
-    text, held_word = _distinct_pairs(owners(words.bounds)[matters], words.codes[matters])
-    held = lists(term, word, len(whole)).take(held_word)
-    return terms, *_distinct_pairs(np.repeat(text, held.value_lengths()), held.flatten().to_numpy())
-
-
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = sorted_distinct(left << 32 | right)
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _holder_counts(texts: DataFrame, among: pa.Array | None = None) -> DataFrame:
-    """How many texts hold each `term`."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (_held_terms(part, among) for batch in batches for _, part in text_slices(batch["text"]))
-        counts = ((terms, np.bincount(held, minlength=len(terms))) for terms, _, held in found)
-        if among is not None:
-            counts = [(among, sum((holders for _, holders in counts), np.zeros(len(among), np.int64)))]
-        for terms, holders in counts:
-            yield pa.record_batch({"term": terms, "holders": holders}).filter(holders > 0)
-
-    partial = texts.mapInArrow(count, "term string, holders bigint")
-    return partial.groupBy("term").agg(F.sum("holders").alias("holders"))
-
-
-def _telling_terms(toxic: DataFrame, texts: DataFrame, prior: float, max_terms: int) -> list[str]:
-    """The terms whose holders are estimated to be mostly toxic, with more evidence than chance gives any term."""
-    frequent = _holder_counts(toxic).where(F.col("holders") >= _FEWEST_HOLDERS)
-    tried = frequent.orderBy(F.desc("holders"), "term").limit(_TRIED_PER_TERM * max_terms).toArrow()
-    if not tried.num_rows:
-        return []
-    terms, seen = tried["term"].combine_chunks(), tried["holders"].to_numpy()
-    overall = _holder_counts(texts, terms).toArrow()
-    expected = overall["holders"].take(pc.index_in(terms, overall["term"])).to_numpy() * toxic.count() / texts.count()
-    evidence = (seen * np.log(seen / expected) - (seen - expected)) * (seen > expected)
-    telling = np.flatnonzero((prior * seen / expected >= 0.5) & (evidence >= math.log(len(terms) / _FALSE_TERMS)))
-    return terms.take(telling[np.argsort(-evidence[telling], kind="stable")[:max_terms]]).to_pylist()
-
-
 def _averaged_fit(positive: list, unlabelled: DataFrame, prior: float, start: np.ndarray, shards: int) -> list[float]:
     """Equal feature rows are counted, and each count is dealt evenly over the shards, beginning at a hashed one."""
     shared = unlabelled.sparkSession.sparkContext.broadcast(tuple(pu_learning.examples(positive)))

@@ -32,6 +32,15 @@ def test_unlabelled_toxic_documents_are_found_from_a_few_confirmed_ones(spark):
     assert kept.columns == docs.columns and kept.count() == len(rows) - len(insults) - 2
 
 
+def test_a_tirade_is_told_from_a_chance_use_of_its_stem(spark):
+    rng = random.Random(5)
+    times = {i: {0: 4, 1: 1, 2: 1, 3: 1}.get(i % 10, 0) for i in range(600)}
+    rows = [(i, " ".join([prose(i, 150, 500), *rng.choices(INSULTS[2:], k=count)])) for i, count in times.items()]
+    docs = documents(spark, rows)
+    model = toxicity.train_toxicity(docs, labels(spark, [(i, 1) for i in range(0, 300, 10)]), prior=0.1)
+    assert {row.doc_id for row in toxicity.drop_toxic(docs, model).collect()} == {i for i in times if i % 10}
+
+
 def test_a_model_that_could_memorize_keeps_its_negative_risk_from_falling_below_zero():
     positive = pu_learning.examples([[i] for i in range(20)])
     unlabelled = pu_learning.examples([[i] for i in range(200)])
