@@ -2,11 +2,14 @@
 
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Iterator
 
 from tallyworks.llm.spans import Span, clear_of
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
+# The digits with which the large networks' card numbers begin.
+ISSUER_DIGITS = "3456"
 
 _STREET_TYPES = "Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd|Court|Way|Place"
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
@@ -17,6 +20,7 @@ _DOTTED_QUAD = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PLUS_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+_LEADING_PHONE = re.compile(r"\+[0-9](?:[ ().-]*+[0-9]){7,14}(?![.-]?[0-9])")
 
 # Loose shapes of the kinds that the model decides on. A first character is matched before the boundary ahead of it
 # is checked, which lets the search skip other text quickly.
@@ -33,10 +37,12 @@ _NUMERIC_SHAPES = {
     "address": rf"{_FIRST_DIGIT}[0-9]{{0,4}}(?: [A-Z][a-z]{{1,20}}){{1,3}} (?:{_STREET_TYPES})\b",
 }
 _NUMERIC_PATTERNS = {kind: re.compile(shape) for kind, shape in _NUMERIC_SHAPES.items()}
+# Sixteen digits in one piece or in fours. The matches may overlap, since the number before may end in a four too.
+_CARD_LAYOUT = re.compile(rf"{_FIRST_DIGIT}(?=([0-9]{{3}}([ -]?)[0-9]{{4}}(?:\2[0-9]{{4}}){{2}})(?![.-]?[0-9]|\w))")
 _SPELLED_EMAIL = re.compile(r"\b[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,63})+")
 _CAPITALIZED_PAIR = re.compile(rf"{_FIRST_CAPITAL}[a-zß-ÿ]{{1,20}} (?=([A-ZÀ-Þ][a-zß-ÿ]{{1,24}})\b)")
 
-KINDS = (*CERTAIN_KINDS, *_NUMERIC_SHAPES, "spelled_email", "name")
+KINDS = (*CERTAIN_KINDS, *_NUMERIC_SHAPES, "adjoining_card", "adjoining_phone", "spelled_email", "name")
 
 
 def candidates(text: str) -> list[Span]:
@@ -51,6 +57,7 @@ def candidates(text: str) -> list[Span]:
             certain += [Span(kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0])]
         for kind, pattern in _NUMERIC_PATTERNS.items():
             possible += [Span(kind, *found.span()) for found in pattern.finditer(text)]
+        possible += _adjoining_numbers(text, certain)
     return certain + clear_of(possible, certain) if possible else certain
 
 
@@ -77,6 +84,17 @@ def _emails(text: str) -> Iterator[Span]:
             floor = domain.start()
 
 
+def _adjoining_numbers(text: str, certain: list[Span]) -> Iterator[Span]:
+    """Cards and phone numbers that run into another number, so that the whole run fails its format's test."""
+    laid_out = (found for found in _CARD_LAYOUT.finditer(text) if found[2] != " " or found[0] in ISSUER_DIGITS)
+    cards = [Span("adjoining_card", found.start(), found.end(1)) for found in laid_out if _is_card(found[0] + found[1])]
+    yield from cards
+    starts = [*sorted(span.start for span in certain + cards), len(text)]
+    for run in _PLUS_NUMBER.finditer(text):
+        if phone := _LEADING_PHONE.match(text, run.start(), starts[bisect_right(starts, run.start())]):
+            yield Span("adjoining_phone", *phone.span())
+
+
 def _is_ip(value: str) -> bool:
     return all(len(part := padded.lstrip("0")) <= 3 and int(part or 0) <= 255 for padded in value.split("."))
 

@@ -3,7 +3,7 @@
 import re
 from typing import NamedTuple
 
-from tallyworks.llm.pii_candidates import CERTAIN_KINDS, KINDS, digits_of, passes_luhn
+from tallyworks.llm.pii_candidates import CERTAIN_KINDS, ISSUER_DIGITS, KINDS, digits_of, passes_luhn
 from tallyworks.llm.spans import Span
 
 _CONTEXT_CHARACTERS = 40
@@ -38,8 +38,8 @@ SHARED_MAILBOXES = frozenset("admin contact info mail no-reply noreply office sa
 _KIND_CUES = {
     "email spelled_email": "e-?mail|write to|contact",
     "ip": "ip|address|host|logged in",
-    "card short_card": "card|visa|amex|mastercard",
-    "phone local_phone": "phone|tel|telefon|téléphone|teléfono|mobile|cell|call|fax",
+    "card short_card adjoining_card": "card|visa|amex|mastercard",
+    "phone local_phone adjoining_phone": "phone|tel|telefon|téléphone|teléfono|mobile|cell|call|fax",
     "national_id": "ssn|social security|tax id",
     "iban": "iban|account|konto|compte|cuenta",
     "birth_date": "born|birth|birthday|dob|geboren|née? le|nacid[oa]",
@@ -54,6 +54,8 @@ _USUAL_FORMS = {
     "local_phone": re.compile(r"\([0-9]+\) ?[0-9]+[ .-][0-9]+|[2-9][0-9]{2}([.-])[0-9]{3}\1[0-9]{4}"),
     "national_id": re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     "short_card": re.compile(r"3[0-9]{3}([ -])[0-9]{6}\1[0-9]{4,5}"),
+    "adjoining_card": re.compile("[0-9-]+"),
+    "adjoining_phone": re.compile(r"\+(?:[1-9][0-9]{0,2}[ (-]+[0-9][0-9 )-]+|[1-9][0-9]{7,14})"),
     "address": re.compile(r".* (?:Street|Road|Avenue|Lane|Boulevard)"),
     "spelled_email": re.compile(r".*\b[a-z]{2,4}"),
 }
@@ -79,8 +81,8 @@ def check_digits(candidate: Candidate) -> int:
     if candidate.kind == "iban":
         plain = candidate.value.replace(" ", "")
         return 1 if int("".join(str(int(symbol, 36)) for symbol in plain[4:] + plain[:4])) % 97 == 1 else -1
-    if candidate.kind in ("card", "short_card"):
-        return int(candidate.value[0] in "3456") if passes_luhn(digits_of(candidate.value)) else -1
+    if candidate.kind in ("card", "short_card", "adjoining_card"):
+        return int(candidate.value[0] in ISSUER_DIGITS) if passes_luhn(digits_of(candidate.value)) else -1
     return 0
 
 

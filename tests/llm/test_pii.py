@@ -96,3 +96,13 @@ def test_reliabilities_are_recovered_without_labels():
 
 def test_no_documents_give_no_rows(spark):
     assert pii.find_personal_data(documents(spark, [])).collect() == []
+
+
+def test_numbers_that_run_into_each_other_are_all_masked(spark):
+    values = ["+1 (202) 555-0143", "+44 20 7946 0958", "192.0.2.17", "4111 1111 1111 1111", "5500005555555559"]
+    texts = [f"see {first} {second} here" for first in values for second in values]
+    harmless = ["years 1990 1991 1992 1999 2001", "gains +1.25 2.50 3.75 4.00 5.25 6.50", "lot 4111111111111112 7"]
+    rows = enumerate([*texts, f"{values[0]} 9807915762804490", *harmless])
+    found = [row.text for row in sorted(pii.mask_personal_data(documents(spark, rows)).collect())]
+    assert [text for text in found[: len(texts)] if re.search("[0-9]", text)] == []
+    assert found[len(texts) :] == ["[ADJOINING_PHONE] 9807915762804490", *harmless]
