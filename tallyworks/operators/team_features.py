@@ -6,7 +6,7 @@ travel through the joins as a count and are only multiplied out at the end.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import empty_to_null, strip
@@ -87,9 +87,10 @@ def modelling_rows(
         matches = match_ops.clean_matches(matches)
     label = match_ops.played_in_stage(rules.finalist_stage).alias("is_finalist")
     totals = match_ops.add_up(match_ops.tallies(matches, home_only=rules.home_only), extra=[label])
-    rows = store(_enriched(totals, squads, teams).fillna(REGISTER_DEFAULTS), "modelling-rows")
-    filled = fill_with_medians(rows, "players_listed", "year", weight="copies")
-    return repeat_rows(filled).select(*MODELLING_COLUMNS, "filled_from", "copy_no")
+    stored = Observation()
+    rows = _enriched(totals, squads, teams).fillna(REGISTER_DEFAULTS).observe(stored, F.max("copies").alias("copies"))
+    filled = fill_with_medians(store(rows, "modelling-rows"), "players_listed", "year", weight="copies")
+    return repeat_rows(filled, at_most=stored.get["copies"]).select(*MODELLING_COLUMNS, "filled_from", "copy_no")
 
 
 def with_prior_form(rows: DataFrame) -> DataFrame:

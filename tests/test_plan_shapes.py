@@ -1,12 +1,14 @@
-"""Hot groups are merged in two steps, and ordinary rows are not shuffled for the sake of rare ones."""
+"""Hot groups are merged in two steps, inputs are read once, and ordinary rows are not shuffled for rare ones."""
 
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators import evaluation, medians, ordering, team_features
+from tallyworks.jobs import grades
+from tallyworks.operators import classifiers, evaluation, medians, ordering, team_features
 from tallyworks.plans.matches import load_history
+from tallyworks.sources import json_files, tables
 from tests.support import final_plan
 
 
@@ -14,6 +16,18 @@ def exchanges(df):
     return re.findall(r"Exchange hashpartitioning\((.*)\)", final_plan(df))
 
 
+def counting_reads(df):
+    """The same rows, and an accumulator of how many of them were computed."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), reads
+
+
 @pytest.fixture
 def one_group(spark):
     rows = spark.range(30_000, numPartitions=7)
@@ -37,3 +51,30 @@ def test_a_large_top_k_is_cut_down_before_a_group_meets(one_group):
 def test_feature_rows_are_not_shuffled_to_repeat_a_few(spark, sample_dir):
     table = team_features.team_year_features(*load_history(spark, sample_dir))
     assert not any("win_rate" in keys for keys in exchanges(table))
+
+
+def test_the_preparation_and_a_model_are_learned_from_one_scan(spark, sample_dir):
+    candidates = tables.load(spark, sample_dir, "candidates")
+    counted, reads = counting_reads(candidates)
+    classifiers.fit_logistic(classifiers.training_set(counted, "made_finals"))
+    assert reads.value == candidates.count()
+
+
+@pytest.mark.parametrize("job", [grades.validate_marks, grades.write_report_cards])
+def test_marks_are_read_once_for_all_outputs(spark, sample_dir, tmp_path, monkeypatch, job):
+    path, read = tables.table_path(sample_dir, "mark_entries"), tables.read_parquet
+    entries = read(spark, path, "mark_entries")
+    counted, reads = counting_reads(entries)
+    monkeypatch.setattr(tables, "read_parquet", lambda *given: counted if path in given else read(*given))
+    job(spark, path, str(tmp_path / "out")).table.collect()
+    assert reads.value == entries.count()
+
+
+def test_json_files_are_listed_without_python(spark, tmp_path, monkeypatch):
+    for name, text in {"full.json": "[]", "empty.json": ""}.items():
+        (tmp_path / name).write_text(text)
+    with monkeypatch.context() as patched:
+        for way_to_python in ("inputFiles", "collect", "toArrow", "toPandas"):
+            patched.setattr(type(spark.range(0)), way_to_python, None)
+        documents = json_files.read_json_documents(spark, str(tmp_path))
+    assert documents.count() == 2
