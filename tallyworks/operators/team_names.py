@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.text import ascii_lower, empty_to_null, keep_alphanumeric, strip
 from tallyworks.operators.skew import join_lookup
 from tallyworks.operators.team_features import register
-from tallyworks.workspace import materialize
+from tallyworks.workspace import materialize, run_together
 
 # Ways to recognize a name, from the most to the least certain: without markup, footnote marks and padding; also
 # without case, accents and punctuation; the same with an undecodable character; and the same without a club affix.
@@ -57,12 +57,15 @@ def reconcile_names(played: DataFrame, teams: DataFrame, aliases: DataFrame | No
     "unmatched". Names that are merely similar are never joined, since many playing teams are not registered at all.
     Renamings that no rule can guess go into `aliases`, a table of `name` and `team`; their method is "listed".
     """
-    names = materialize(_usage(played).select(F.col("team").alias("name"), "side_count"))
+    names, renamed = run_together(
+        played.sparkSession,
+        lambda: materialize(_usage(played).select(F.col("team").alias("name"), "side_count")),
+        lambda: None if aliases is None else _followed_to_the_register(aliases, teams),
+    )
     registered = teams.select(F.col("team").alias("name"), F.lit(True).alias("is_registered"))
     found = _candidates_by_rule(names.join(registered, "name", "left_anti"), teams)
-    if aliases is not None:
-        listed = _followed_to_the_register(aliases, teams).groupBy("name")
-        found = found.unionByName(listed.agg(F.lit(-1).alias("rank"), *_teams_found()))
+    if renamed is not None:
+        found = found.unionByName(renamed.groupBy("name").agg(F.lit(-1).alias("rank"), *_teams_found()))
 
     best = found.groupBy("name").agg(F.min(F.struct("rank", "teams", "team")).alias("best")).select("name", "best.*")
     team = F.when(F.col("is_registered"), F.col("name")).when(F.col("teams") == 1, F.col("team"))
