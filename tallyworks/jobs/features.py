@@ -1,6 +1,6 @@
 """Build the feature tables per team and year from CSV files, or keep their totals current load by load."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.hashing import fingerprint
@@ -35,10 +35,9 @@ def build_team_features(
     """
     files.require_apart(spark, output_path, matches_path, squads_path, teams_path)
     history = read_history(spark, matches_path, squads_path, teams_path, strip_squad_names, all_squad_columns, csv)
-    written = Observation()
-    features = team_features.team_year_features(*history, wins_from).observe(written, F.count("*").alias("rows"))
-    table = write_csv(features, output_path)
-    rows, preview = written.get["rows"], table.orderBy("year", "team").head(PREVIEW_ROWS)
+    table = write_csv(team_features.team_year_features(*history, wins_from), output_path)
+    # An Observation would save a scan, but in Spark 4.1 it keeps the session's fitted models from being serialized.
+    rows, preview = run_together(spark, table.count, lambda: table.orderBy("year", "team").head(PREVIEW_ROWS))
     return finished("build_team_features", table, rows=rows, columns=len(table.columns), first_rows=preview)
 
 
