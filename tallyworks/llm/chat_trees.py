@@ -2,14 +2,16 @@
 
 Sorting conversations by their turns lists the leaves of the prefix tree depth-first. A range shuffle does that, and
 spreads even a first turn that most conversations share. Each task then grows one tree at a time from its sorted rows.
+A conversation too large to gather is spread over tasks by ranges of its turns, and becomes a chain of parts.
 """
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,19 +19,28 @@ from pyspark.sql.types import StructType
 from tallyworks.llm import chat_template
 from tallyworks.llm.batches import SLICE_BYTES
 from tallyworks.llm.tokens import Encoder
+from tallyworks.operators.skew import broadcast_if_small
+from tallyworks.workspace import store
 
 TREE_SCHEMA = """
-    token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
+    token_ids array<int>, position_ids array<bigint>, loss_mask array<boolean>,
     nodes array<struct<start: int, end: int, n_conversations: int, attends: array<struct<start: int, end: int>>>>,
-    conversations array<struct<conv_id: bigint, last_node: int>>"""
+    conversations array<struct<conv_id: bigint, last_node: int>>, part_start bigint"""
 CONVERSATION_SCHEMA = """
-    conv_id bigint, formatted string, turns array<struct<role: string, text: string>>, loss_text string"""
+    conv_id bigint, part_start bigint,
+    formatted string, turns array<struct<role: string, text: string>>, loss_text string"""
 
 _CONTROL_STRINGS = (chat_template.TURN_START, chat_template.TURN_END)
+_TURN_BYTES = 32
+_RANGE_KEY_CHARS = 64
 
 
 def build_trees(
-    turns: DataFrame, max_tokens: int = 16_384, trained_role: str = "assistant", vocabulary: str | None = None
+    turns: DataFrame,
+    max_tokens: int = 16_384,
+    trained_role: str = "assistant",
+    vocabulary: str | None = None,
+    gathered_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn (`conv_id`, `turn`, `role`, `text`) rows into training samples with the columns of `TREE_SCHEMA`.
 
@@ -39,7 +50,9 @@ def build_trees(
     separate samples.
 
     A tree ends where it would exceed `max_tokens` tokens or conversations, and at the end of a task; the next tree
-    repeats the shared turns. A conversation that is longer than that on its own is kept whole.
+    repeats the shared turns. A conversation that is longer than that on its own stays one row up to `gathered_bytes`.
+    A larger one is cut between turns into parts of at most `max_tokens`, or one turn. A part's `part_start` is its
+    first position, and its tokens also attend to all earlier parts. Other rows have a null `part_start`.
 
     A null text or role is empty. Turns are ordered by `turn` with nulls last, then by role and text, and a repeated
     row is a further turn. Rows with a null `conv_id` form one conversation. Other columns are ignored, and no rows
@@ -48,23 +61,30 @@ def build_trees(
     encoder = Encoder(turns.sparkSession, vocabulary, _CONTROL_STRINGS)
     schema = to_arrow_schema(StructType.fromDDL(TREE_SCHEMA))
 
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = _grown(_encoded(batches, encoder, trained_role), max_tokens)
-        for rows in _in_lots((tree.as_row(), 8 * tree.n_tokens) for tree in trees):
-            yield pa.RecordBatch.from_pylist(rows, schema)
+    def formatted(ordered: DataFrame, arrange: Callable[..., Iterator[_Tree]]) -> DataFrame:
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trees = arrange(_encoded(batches, encoder, trained_role), max_tokens)
+            for lot in _in_lots((tree.as_row(), 12 * tree.n_tokens) for tree in trees):
+                yield pa.RecordBatch.from_pylist(lot, schema)
+
+        return ordered.mapInArrow(grow, TREE_SCHEMA)
 
-    said = F.struct(*[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said.alias("said"))))["said"]
-    conversations = turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(in_order.alias("turns"))
-    path = F.transform("turns", lambda turn: F.xxhash64(turn))
-    depth_first = conversations.withColumn("path", path).repartitionByRange("path", "conv_id")
-    return depth_first.sortWithinPartitions("path", "conv_id").drop("path").mapInArrow(grow, TREE_SCHEMA)
+    said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    rows = turns.select(F.col("conv_id").cast("bigint").alias("conv_id"), "turn", *said)
+    huge = store(_larger_than(rows, gathered_bytes), "huge-conversations")
+    if not (count := huge.count()):
+        return formatted(_depth_first(rows), _grown)
+    huge, is_listed = broadcast_if_small(huge, count), F.col("conv_id").eqNullSafe(F.col("huge_id"))
+    trees = formatted(_depth_first(rows.join(huge, is_listed, "left_anti")), _grown)
+    parts = formatted(_turn_by_turn(rows.join(huge, is_listed, "left_semi")), _chained)
+    return trees.unionByName(_counted_across_tasks(parts))
 
 
 def read_conversations(trees: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Decode what each conversation's last turn attends to, giving the columns of `CONVERSATION_SCHEMA`.
 
     `formatted` is the text that a model sees, `turns` its parse, and `loss_text` the unescaped text under the mask.
+    A conversation in parts gives a row for each, to be read in the order of `part_start`.
     """
     encoder = Encoder(trees.sparkSession, vocabulary, _CONTROL_STRINGS)
     schema = to_arrow_schema(StructType.fromDDL(CONVERSATION_SCHEMA))
@@ -74,7 +94,45 @@ def read_conversations(trees: DataFrame, vocabulary: str | None = None) -> DataF
         for rows in _in_lots((row, len(row["formatted"])) for row in found):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return trees.select("token_ids", "loss_mask", "nodes", "conversations").mapInArrow(read, CONVERSATION_SCHEMA)
+    needed = trees.select("token_ids", "loss_mask", "nodes", "conversations", "part_start")
+    return needed.mapInArrow(read, CONVERSATION_SCHEMA)
+
+
+def _larger_than(rows: DataFrame, limit: int) -> DataFrame:
+    """The `huge_id` of each conversation of more than `limit` bytes. Only sums are shuffled."""
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + _TURN_BYTES).alias("size")
+    return rows.groupBy(F.col("conv_id").alias("huge_id")).agg(size).where(F.col("size") > limit).select("huge_id")
+
+
+def _depth_first(rows: DataFrame) -> DataFrame:
+    """A row of `conv_id` and `turns` per conversation, such that those with the same first turns are adjacent."""
+    said = F.struct("role", "text").alias("said")
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said)))["said"]
+    conversations = rows.groupBy("conv_id").agg(in_order.alias("turns"))
+    with_paths = conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+    return with_paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
+
+
+def _turn_by_turn(rows: DataFrame) -> DataFrame:
+    """A row of `conv_id` and `turns` per turn, in order across tasks. Ranges are cut on short keys in that order."""
+    order = ["conv_id", F.asc_nulls_last("turn"), "role"]
+    ranged = rows.repartitionByRange(*order, F.left("text", F.lit(_RANGE_KEY_CHARS)))
+    alone = F.array(F.struct("role", "text"))
+    return ranged.sortWithinPartitions(*order, "text").select("conv_id", alone.alias("turns"))
+
+
+def _counted_across_tasks(parts: DataFrame) -> DataFrame:
+    """Add to the positions, which each task counts from 0, the tokens that their conversation has in earlier tasks."""
+    labels = {"owner": F.col("conversations.conv_id"), "task": F.spark_partition_id(), "n_tokens": F.size("token_ids")}
+    labelled = store(parts.withColumns(labels), "conversation-parts")
+    totals = labelled.groupBy("owner", "task").agg(F.sum("n_tokens").alias("total"))
+    earlier = F.sum("total").over(Window.partitionBy("owner").orderBy("task")) - F.col("total")
+    shifted = {
+        "position_ids": F.transform("position_ids", lambda position: position + F.col("earlier")),
+        "part_start": F.col("part_start") + F.col("earlier"),
+    }
+    placed = labelled.join(totals.withColumn("earlier", earlier), ["owner", "task"])
+    return placed.withColumns(shifted).select(parts.columns)
 
 
 class _Turn(NamedTuple):
@@ -85,7 +143,8 @@ class _Turn(NamedTuple):
 class _Tree:
     """A prefix tree that takes conversations in depth-first order. `path` holds the nodes of the latest one."""
 
-    def __init__(self) -> None:
+    def __init__(self, part_start: int | None = None) -> None:
+        self.part_start = part_start
         self.turns: list[_Turn] = []
         self.positions: list[np.ndarray] = []
         self.nodes: list[dict] = []
@@ -109,7 +168,7 @@ class _Tree:
             self.path.append(len(self.nodes))
             self.nodes.append({"start": start, "end": end, "n_conversations": 0, "attends": attends})
             self.turns.append(turn)
-            self.positions.append(np.arange(depth, depth + len(turn.ids), dtype=np.int32))
+            self.positions.append(np.arange(depth, depth + len(turn.ids), dtype=np.int64))
             self.n_tokens = end
         for node in self.path:
             self.nodes[node]["n_conversations"] += 1
@@ -119,10 +178,11 @@ class _Tree:
         """The tree as a row of `TREE_SCHEMA`."""
         return {
             "token_ids": np.concatenate([turn.ids for turn in self.turns]).astype(np.int32),
-            "position_ids": np.concatenate(self.positions),
+            "position_ids": np.concatenate(self.positions) + (self.part_start or 0),
             "loss_mask": np.concatenate([turn.is_trained for turn in self.turns]),
             "nodes": self.nodes,
             "conversations": self.conversations,
+            "part_start": self.part_start,
         }
 
 
@@ -131,7 +191,7 @@ def _encoded(
 ) -> Iterator[tuple[int | None, list[_Turn]]]:
     """Tokenize conversations. Header, body and footer are encoded apart, so the loss mask ends between tokens."""
     rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-    for lot in _in_lots((row, sum(len(turn["text"]) + 32 for turn in row["turns"])) for row in rows):
+    for lot in _in_lots((row, sum(len(turn["text"]) + _TURN_BYTES for turn in row["turns"])) for row in rows):
         parts = [part for row in lot for turn in row["turns"] for part in chat_template.render(**turn)]
         ids, bounds = encoder.encode(pa.array(parts, pa.large_string()))
         edges = zip(bounds[0::3], bounds[1::3], bounds[2::3], bounds[3::3])
@@ -158,6 +218,16 @@ def _grown(conversations: Iterable[tuple[int | None, list[_Turn]]], max_tokens:
         yield tree
 
 
+def _chained(single_turns: Iterable[tuple[int | None, list[_Turn]]], max_tokens: int) -> Iterator[_Tree]:
+    for conv_id, rows in groupby(single_turns, lambda row: row[0]):
+        position = 0
+        for turns in _in_lots(((turn, len(turn.ids)) for _, (turn,) in rows), max_tokens):
+            part = _Tree(position)
+            part.add(conv_id, turns, shared=0)
+            position += part.n_tokens
+            yield part
+
+
 def _decoded(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]:
     ids, mask = (tree[name].values.to_numpy(zero_copy_only=False) for name in ("token_ids", "loss_mask"))
     for conversation in tree["conversations"].as_py():
@@ -167,20 +237,21 @@ def _decoded(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]:
         trained_runs = np.split(ids[seen], np.flatnonzero(np.diff(mask[seen])) + 1)[1::2]
         yield {
             "conv_id": conversation["conv_id"],
+            "part_start": tree["part_start"].as_py(),
             "formatted": formatted,
             "turns": chat_template.parse(formatted),
             "loss_text": "".join(chat_template.unescape(encoder.decode(run)) for run in trained_runs),
         }
 
 
-def _in_lots(sized_rows: Iterable[tuple[dict, int]]) -> Iterator[list[dict]]:
-    """Gather (row, bytes) pairs into lists of about `SLICE_BYTES`."""
+def _in_lots(sized_rows: Iterable[tuple[Any, int]], limit: int = SLICE_BYTES) -> Iterator[list]:
+    """Gather (row, size) pairs into lists whose sizes add up to at most `limit`. A larger row is a list by itself."""
     lot, total = [], 0
     for row, size in sized_rows:
-        lot.append(row)
-        total += size
-        if total >= SLICE_BYTES:
+        if lot and total + size > limit:
             yield lot
             lot, total = [], 0
+        lot.append(row)
+        total += size
     if lot:
         yield lot

@@ -17,6 +17,7 @@ from tallyworks.llm import (
     secret_scan,
     toxicity,
 )
+from tallyworks.llm.digests import digest_parts
 from tallyworks.llm.license_templates import CORE_PHRASES
 from tallyworks.llm.pii_candidates import CERTAIN_KINDS
 from tallyworks.llm.tables import load, load_texts
@@ -30,14 +31,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, read each one back, and digest its turns and its text under the loss."""
     spelled = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return chat_trees.read_conversations(chat_trees.build_trees(turns)).select(
+    parts = chat_trees.read_conversations(chat_trees.build_trees(turns)).select(
         "conv_id",
+        "part_start",
         _count("turns").alias("n_turns"),
-        F.sha2(F.array_join(spelled, ""), 256).alias("turns_sha256"),
+        F.array_join(spelled, "").alias("turns_sha256"),
         F.length("loss_text").cast("bigint").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.col("loss_text").alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
+    return digest_parts(parts, "conv_id", "part_start")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

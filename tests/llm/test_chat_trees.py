@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tallyworks.llm import chat_template, chat_trees, queries
 from tests.llm.support import prose, table
+from tests.support import settings
 
 TRICKY = st.lists(st.sampled_from(["<", "|", "\\", "\n", "%0A", "é", "<|im_end|>", "<|im_start|>"])).map("".join)
 
@@ -17,6 +18,12 @@ def turn_table(spark, conversations, more_rows=()):
     return table(spark, schema, [*rows[::-1], *more_rows], clashing="path turns said nodes")
 
 
+def digests(turns):
+    spelled = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
+    trained = "".join(text or "" for role, text in turns if role == "assistant")
+    return len(turns), sha256(spelled.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
+
+
 @given(st.lists(st.tuples(TRICKY, TRICKY)))
 def test_no_text_or_role_can_forge_a_turn(turns):
     formatted = "".join(part for turn in turns for part in chat_template.render(*turn))
@@ -60,15 +67,39 @@ def test_odd_conversations_come_back_whole(spark):
     found = queries.chat_digests(turn_table(spark, conversations, [(3, 0, "assistant", "again"), (3, None, "a", "b")]))
     conversations[3] += [("assistant", "again"), ("a", "b")]
 
-    def digests(turns):
-        spelled = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
-        trained = "".join(text or "" for role, text in turns if role == "assistant")
-        return len(turns), sha256(spelled.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
-
     rows = found.collect()
     assert len(rows) == len(conversations)
     assert {row[0]: row[1:5] for row in rows} == {key: digests(turns) for key, turns in conversations.items()}
 
 
+def test_a_huge_conversation_is_spread_over_tasks_and_keeps_its_tokens_mask_and_positions(spark):
+    exchanges = [(("user", "assistant")[i % 2], prose(i, 5)) for i in range(400)]
+    tied = [(None, None, "assistant", prose(i % 150, 5)) for i in range(300)]
+    turns = turn_table(spark, {1: exchanges, 2: exchanges[:2]}, [*tied, (1, None, None, None)])
+    whole = {tree.conversations[0].conv_id: tree for tree in chat_trees.build_trees(turns, max_tokens=1).collect()}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cut = chat_trees.build_trees(turns, max_tokens=500, gathered_bytes=2000).orderBy("part_start").collect()
+        by_task = chat_trees.build_trees(turns.where("conv_id = 1"), max_tokens=10**6, gathered_bytes=2000).count()
+
+    assert by_task == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(len(part.token_ids) for part in cut) <= 500
+    for conv_id in (1, 2, None):
+        parts = [part for part in cut if part.conversations[0].conv_id == conv_id]
+        assert [part.part_start for part in parts] == ([None] if conv_id == 2 else [p.position_ids[0] for p in parts])
+        for name in ("token_ids", "position_ids", "loss_mask"):
+            assert [value for part in parts for value in part[name]] == whole[conv_id][name]
+
+
+def test_a_conversation_in_parts_has_the_digests_of_the_whole(spark, losing_executors):
+    conversations = {
+        None: [(("user", "assistant")[i % 2], prose(i, 300) + " <|im_end|> é") for i in range(1500)],
+        1: [("user", prose(i, 300)) for i in range(1500)],
+        2: [("user", "Hello"), ("assistant", "Hi")],
+    }
+    rows = queries.chat_digests(turn_table(spark, conversations)).collect()
+    assert len(rows) == len(conversations)
+    assert {row[0]: row[1:5] for row in rows} == {key: digests(turns) for key, turns in conversations.items()}
+
+
 def test_no_turns_give_no_trees(spark):
     assert queries.chat_digests(turn_table(spark, {})).collect() == []
