@@ -2,7 +2,8 @@
 
 Sorting conversations by their turns lists the leaves of the prefix tree depth-first. A range shuffle does that, and
 spreads even a first turn that most conversations share. Each task then grows one tree at a time from its sorted rows.
-A conversation too large to gather is spread over tasks by ranges of its turns, and becomes a chain of parts.
+A conversation that begins like no other is a tree by itself and skips that shuffle. One too large to gather is spread
+over tasks by ranges of its turns, and becomes a chain of parts.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -11,7 +12,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from tallyworks.llm import chat_template
 from tallyworks.llm.batches import SLICE_BYTES
 from tallyworks.llm.tokens import Encoder
-from tallyworks.operators.skew import broadcast_if_small
+from tallyworks.operators.skew import broadcast_if_small, join_lookup
 from tallyworks.workspace import store
 
 TREE_SCHEMA = """
@@ -32,7 +33,7 @@ CONVERSATION_SCHEMA = """
 
 _CONTROL_STRINGS = (chat_template.TURN_START, chat_template.TURN_END)
 _TURN_BYTES = 32
-_RANGE_KEY_CHARS = 64
+_ROUTING_CHARS = 64
 
 
 def build_trees(
@@ -71,13 +72,21 @@ def build_trees(
 
     said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     rows = turns.select(F.col("conv_id").cast("bigint").alias("conv_id"), "turn", *said)
-    huge = store(_larger_than(rows, gathered_bytes), "huge-conversations")
+    outlines = store(_outlines(rows), "conversation-outlines")
+    huge = outlines.where(F.col("size") > gathered_bytes).select(F.col("conv_id").alias("huge_id"))
+    related = store(_related_routes(outlines), "related-conversations")
+    related = broadcast_if_small(related, related.count())
+
+    def merged(gatherable: DataFrame) -> DataFrame:
+        routed = gatherable.withColumn("route", F.xxhash64("conv_id"))
+        alone, together = (_gathered(routed.join(related, "route", how)) for how in ("left_anti", "left_semi"))
+        return formatted(alone, _grown).unionByName(formatted(_depth_first(together), _grown))
+
     if not (count := huge.count()):
-        return formatted(_depth_first(rows), _grown)
+        return merged(rows)
     huge, is_listed = broadcast_if_small(huge, count), F.col("conv_id").eqNullSafe(F.col("huge_id"))
-    trees = formatted(_depth_first(rows.join(huge, is_listed, "left_anti")), _grown)
     parts = formatted(_turn_by_turn(rows.join(huge, is_listed, "left_semi")), _chained)
-    return trees.unionByName(_counted_across_tasks(parts))
+    return merged(rows.join(huge, is_listed, "left_anti")).unionByName(_counted_across_tasks(parts))
 
 
 def read_conversations(trees: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -98,25 +107,41 @@ def read_conversations(trees: DataFrame, vocabulary: str | None = None) -> DataF
     return needed.mapInArrow(read, CONVERSATION_SCHEMA)
 
 
-def _larger_than(rows: DataFrame, limit: int) -> DataFrame:
-    """The `huge_id` of each conversation of more than `limit` bytes. Only sums are shuffled."""
-    size = F.sum(F.octet_length("role") + F.octet_length("text") + _TURN_BYTES).alias("size")
-    return rows.groupBy(F.col("conv_id").alias("huge_id")).agg(size).where(F.col("size") > limit).select("huge_id")
+def _routing_text() -> Column:
+    """A short key in the order of the texts. It decides where a turn is sent; turns are always compared whole."""
+    return F.left("text", F.lit(_ROUTING_CHARS))
+
+
+def _outlines(rows: DataFrame) -> DataFrame:
+    """Per `conv_id`, its `size` in bytes and an `opening` that is equal for equal first turns."""
+    first = F.min(F.struct(F.isnull("turn"), "turn", F.struct("role", _routing_text()).alias("said")))["said"]
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + _TURN_BYTES)
+    return rows.groupBy("conv_id").agg(size.alias("size"), F.xxhash64(first).alias("opening"))
 
 
-def _depth_first(rows: DataFrame) -> DataFrame:
-    """A row of `conv_id` and `turns` per conversation, such that those with the same first turns are adjacent."""
+def _related_routes(outlines: DataFrame) -> DataFrame:
+    """The `route` of each conversation whose opening is another's too. It is a hash of the id, and so never null."""
+    shared = outlines.groupBy("opening").count().where("count > 1")
+    return join_lookup(outlines, shared, ["opening"], "left_semi").select(F.xxhash64("conv_id").alias("route"))
+
+
+def _gathered(routed: DataFrame) -> DataFrame:
+    """A row of `conv_id` and `turns` per conversation. Rows that a join has placed by `route` stay where they are."""
     said = F.struct("role", "text").alias("said")
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said)))["said"]
-    conversations = rows.groupBy("conv_id").agg(in_order.alias("turns"))
+    return routed.groupBy("route", "conv_id").agg(in_order.alias("turns")).drop("route")
+
+
+def _depth_first(conversations: DataFrame) -> DataFrame:
+    """Sort conversations such that those with the same first turns are adjacent."""
     with_paths = conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
     return with_paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
 
 
 def _turn_by_turn(rows: DataFrame) -> DataFrame:
-    """A row of `conv_id` and `turns` per turn, in order across tasks. Ranges are cut on short keys in that order."""
+    """A row of `conv_id` and `turns` per turn, in order across tasks."""
     order = ["conv_id", F.asc_nulls_last("turn"), "role"]
-    ranged = rows.repartitionByRange(*order, F.left("text", F.lit(_RANGE_KEY_CHARS)))
+    ranged = rows.repartitionByRange(*order, _routing_text())
     alone = F.array(F.struct("role", "text"))
     return ranged.sortWithinPartitions(*order, "text").select("conv_id", alone.alias("turns"))
 
