@@ -146,7 +146,8 @@ def _tile_members(keyed: DataFrame, firsts: DataFrame, folder: str) -> DataFrame
     """(`hub`, `node`) for the members of each tile other than its hub.
 
     A follower joins all tiles of its leader. A tile whose hub is a member elsewhere is merged into that tile, so that
-    a group of near copies, which shares many keys, travels about once.
+    a group of near copies, which shares many keys, travels about once. The hub moves with its members, because it has
+    yet to be compared with them.
     """
     holders = keyed.select("node", F.explode("keys").alias("key"))
     led = holders.select(F.min("node").over(Window.partitionBy("key")).alias("hub"), "node")
@@ -156,7 +157,9 @@ def _tile_members(keyed: DataFrame, firsts: DataFrame, folder: str) -> DataFrame
     members = led.union(followers).union(brought_along)
     members = members.join(firsts.select(F.col("root").alias("node")), "node", "left_semi")
     edges = store(members.select("node", F.col("hub").alias("root")).distinct(), "seated", folder)
-    return large_star(edges).select(F.col("root").alias("hub"), "node").distinct()
+    hubs = edges.select(F.col("root").alias("node")).distinct()
+    moved_hubs = edges.groupBy("node").agg(F.min("root").alias("root")).join(hubs, "node", "left_semi")
+    return large_star(edges).union(moved_hubs).select(F.col("root").alias("hub"), "node").distinct()
 
 
 def _member_sets(texts: DataFrame, members: DataFrame, width: int, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyworks.llm import jaccard_join, shingle_sets
@@ -57,6 +58,26 @@ def test_no_link_is_lost_or_invented(spark, width, percent, block_shingles):
     assert Counter(map(tuple, found.collect())) == brute_force(rows, width, percent)
 
 
+def chain_of_shared_keys():
+    """Four texts of which only neighbours share a key, and only the last two are similar."""
+    for seed in range(1000):
+        words = prose(seed, 600, 10**9).split()
+        texts = [" ".join(words[first : first + 200]) for first in (0, 150, 300, 320)]
+        sets = shingle_sets.shingle_sets(pa.array(texts), 1)
+        keys = [set(shingle_sets.meeting_keys(one, np.zeros(len(one), bool), Fraction(4, 5))) for one in sets]
+        if [(a, b) for a, b in combinations(range(4), 2) if keys[a] & keys[b]] == [(0, 1), (1, 2), (2, 3)]:
+            return list(enumerate(texts, 1))
+    pytest.fail("No seed gives such a chain")
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_a_link_at_the_end_of_a_chain_of_shared_keys_is_found(spark, partitions):
+    rows = chain_of_shared_keys()
+    found = jaccard_join.similarity_groups(documents(spark, rows).coalesce(partitions), shingle_words=1).collect()
+    assert [row.component_id for row in sorted(found)] == [1, 2, 3, 3]
+    assert Counter(map(tuple, found)) == brute_force(rows, 1, 80)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1), Fraction(9, 10), Fraction(4, 5), Fraction(3, 10)])
 def test_sets_at_the_threshold_share_a_key_and_pass_the_bitmap_bound(threshold):
     rng = np.random.default_rng(5)
