@@ -15,16 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import NOT_ALPHANUMERIC, lists, owners, per_slice, split_words, text_slices
+from tallyworks.workspace import scratch_folder, store
 
 _STEM_LENGTHS = range(3, 9)
 _DENSE_WORDS = 128
 _FEWEST_HOLDERS = 3
-_TRIED_PER_TERM = 128
 _FALSE_TERMS = 2
 
 
 class Candidates(NamedTuple):
-    """The best `terms` out of a number that were `tried`, with the `shares` of the corpus that hold them."""
+    """The promising `terms` out of a number that were `tried`, with the `shares` of the corpus that hold them."""
 
     terms: list[str]
     shares: np.ndarray
@@ -59,43 +59,56 @@ def term_numbers(text: str, terms: Sequence[str]) -> Column:
     return F.sort_array(per_slice(text, "array<int>", numbers))
 
 
-def find_candidates(examples: DataFrame, corpus: DataFrame, prior: float, max_terms: int) -> Candidates:
-    """Terms whose holders seem to be mostly of the examples' class, which makes up the share `prior` of the corpus.
+def find_candidates(examples: DataFrame, corpus: DataFrame, prior: float, terms_per_scan: int) -> Candidates:
+    """All terms whose holders seem to be mostly of the examples' class, which makes up the share `prior` of the corpus.
 
-    Both tables have a `text`, and the corpus includes the examples. Of the 128 times `max_terms` terms that the
-    examples hold most often, the `max_terms` with the most evidence are returned.
+    Both tables have a `text`, and the corpus includes the examples. Every term that a few examples hold is tried, about
+    `terms_per_scan` in one scan of the corpus. Those with the most evidence come first. In weighing a term, the copies
+    of an example count once on both sides, so that the harmless words of a much-copied text do not stand out.
     """
-    frequent = _holder_counts(examples).where(F.col("holders") >= _FEWEST_HOLDERS)
-    tried = frequent.orderBy(F.desc("holders"), "term").limit(_TRIED_PER_TERM * max_terms).toArrow()
-    if not tried.num_rows:
-        return Candidates([], np.zeros(0), 0)
-    terms, seen = tried["term"].combine_chunks(), tried["holders"].to_numpy()
-    overall = _holder_counts(corpus, terms).toArrow()
-    shares = overall["holders"].take(pc.index_in(terms, overall["term"])).to_numpy() / corpus.count()
-    expected = shares * examples.count()
-    precise = np.flatnonzero(prior * seen / expected >= 0.5)
-    best = precise[np.argsort(-_evidence(seen, expected)[precise], kind="stable")[:max_terms]]
-    return Candidates(terms.take(best).to_pylist(), shares[best], len(terms))
-
-
-def telling_terms(candidates: Candidates, held: pa.ListArray) -> tuple[list[str], pa.ListArray]:
+    with scratch_folder(examples.sparkSession, "terms") as folder:
+        frequent = store(_holder_counts(examples).where(F.col("holders") >= _FEWEST_HOLDERS), "frequent", folder)
+        if not (tried := frequent.count()):
+            return Candidates([], np.zeros(0), 0)
+        originals = store(examples.select("text").distinct(), "originals", folder)
+        digests = F.broadcast(originals.select(F.xxhash64("text").alias("digest")))
+        others = corpus.select("text").join(digests, F.xxhash64("text") == F.col("digest"), "left_anti")
+        example_count, other_count = originals.count(), others.count()
+        scans, found = -(-tried // terms_per_scan), []
+        for scan in range(scans):
+            terms = frequent.where(F.pmod(F.xxhash64("term"), F.lit(scans)) == scan).toArrow()["term"].combine_chunks()
+            seen = _holders_of(terms, originals)
+            shares = (seen + _holders_of(terms, others)) / (example_count + other_count)
+            expected = shares * example_count
+            weighed = pa.table({"term": terms, "share": shares, "seen": seen, "evidence": _evidence(seen, expected)})
+            found.append(weighed.filter(prior * seen / expected >= 0.5))
+    kept = pa.concat_tables(found).sort_by([("evidence", "descending"), ("seen", "descending"), ("term", "ascending")])
+    return Candidates(kept["term"].to_pylist(), kept["share"].to_numpy(), tried)
+
+
+def telling_terms(
+    candidates: Candidates, held: pa.ListArray, copies: np.ndarray | int = 1
+) -> tuple[list[str], pa.ListArray]:
     """The candidates that the examples hold more often than chance explains, and `held`, numbered by these alone.
 
     `held` lists each example's candidates. The terms of a small group of examples, such as those in a rare language,
     cannot stand out among all. So the examples that hold no chosen term are searched again, one best term at a time.
+    Their `copies` count only when nothing else stands out, so a text that is confirmed many times still gets a term.
     """
     if not candidates.terms:
         return [], held
     example, term = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
 
-    def beyond_chance(searched: np.ndarray) -> np.ndarray:
-        seen = np.bincount(term[searched[example]], minlength=len(candidates.terms))
-        chances = max(1, candidates.tried * searched.mean() / _FALSE_TERMS)
-        return _evidence(seen, candidates.shares * searched.sum()) - math.log(chances)
+    def beyond_chance(times: np.ndarray) -> np.ndarray:
+        seen = np.bincount(term, times[example], len(candidates.terms))
+        chances = max(1, candidates.tried * (times > 0).mean() / _FALSE_TERMS)
+        return _evidence(seen, candidates.shares * times.sum()) - math.log(chances)
 
     is_chosen = beyond_chance(np.ones(len(held), bool)) > 0
     while (unexplained := np.bincount(example[is_chosen[term]], minlength=len(held)) == 0).any():
         if (margins := beyond_chance(unexplained)).max() <= 0:
+            margins = beyond_chance(unexplained * copies)
+        if margins.max() <= 0:
             break
         is_chosen[margins.argmax()] = True
     chosen, stays = np.flatnonzero(is_chosen), is_chosen[term]
@@ -129,6 +142,12 @@ def _holder_counts(texts: DataFrame, among: pa.Array | None = None) -> DataFrame
     return partial.groupBy("term").agg(F.sum("holders").alias("holders"))
 
 
+def _holders_of(terms: pa.Array, texts: DataFrame) -> np.ndarray:
+    """How many texts hold each of `terms`, in their order."""
+    counts = _holder_counts(texts, terms).toArrow()
+    return counts["holders"].take(pc.index_in(terms, counts["term"])).fill_null(0).to_numpy()
+
+
 def _evidence(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
     """The Poisson log-likelihood ratio of more holders than expected. Too few holders are no evidence."""
     ratio = seen * np.log(np.maximum(seen, 1) / expected) - (seen - expected)

@@ -37,14 +37,15 @@ def train_toxicity(
     labels: DataFrame,
     prior: float | None = None,
     max_positives: int = 50_000,
-    max_terms: int = 4096,
+    terms_per_scan: int = 524_288,
     shard_rows: int = 100_000,
 ) -> ToxicityModel:
     """Train on (`doc_id`, `text`) rows and (`doc_id`, `toxic`) labels. All documents serve as the unlabelled text.
 
     The examples are the documents labelled 1, or a hash sample of `max_positives` of them. A label 0 is used for
-    nothing but the class `prior`, which defaults to the share of 1 among the labels. At most `max_terms` terms are
-    kept, out of 128 times as many that the examples hold most often. A task trains on about `shard_rows` documents.
+    nothing but the class `prior`, which defaults to the share of 1 among the labels. Every telling term is kept;
+    `terms_per_scan` bounds how many a task counts at once and never changes the result. A task trains on about
+    `shard_rows` documents.
 
     A null text is empty, labels with a null are ignored, and a document is toxic if any of its labels says so. Other
     columns are never read. Without examples, or without a telling term, every text gets the prior as its score.
@@ -58,13 +59,15 @@ def train_toxicity(
     with scratch_folder(docs.sparkSession, "toxicity") as folder:
         toxic = docs.select("doc_id", "text").join(F.broadcast(confirmed), "doc_id", "left_semi")
         toxic = store(toxic.distinct().select("text"), "toxic", folder)
-        candidates = find_candidates(toxic, texts, prior, max_terms)
-        held = toxic.select(term_numbers("text", candidates.terms).alias("held"))
-        sample = held.orderBy(F.xxhash64("held")).limit(max_positives).toArrow()
-    terms, positive = telling_terms(candidates, sample["held"].combine_chunks())
+        candidates = find_candidates(toxic, texts, prior, terms_per_scan)
+        held = toxic.groupBy("text").count().select(term_numbers("text", candidates.terms).alias("held"), "count")
+        sample = held.orderBy(F.xxhash64("held"), "count").limit(max_positives).toArrow()
+    copies = sample["count"].to_numpy()
+    terms, positive = telling_terms(candidates, sample["held"].combine_chunks(), copies)
     start = np.append(np.zeros(len(terms)), math.log(prior / (1 - prior)))
     if not terms:
         return ToxicityModel([], [], float(start[-1]))
+    positive = positive.take(np.repeat(np.arange(len(copies)), copies))
     unlabelled = texts.select(term_numbers("text", terms).alias("features"))
     *weights, intercept = _averaged_fit(positive.to_pylist(), unlabelled, prior, start, -(-docs.count() // shard_rows))
     return ToxicityModel(terms, weights, intercept)

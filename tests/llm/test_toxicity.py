@@ -41,6 +41,28 @@ def test_a_tirade_is_told_from_a_chance_use_of_its_stem(spark):
     assert {row.doc_id for row in toxicity.drop_toxic(docs, model).collect()} == {i for i in times if i % 10}
 
 
+def corpus_with_a_repeated_text(spark, endings):
+    """Every tenth of 600 short texts has an insult, half of them confirmed. A confirmed long text has each ending."""
+    rows = [(i, prose(i, 40, 500) + " zorbag" * (i % 10 == 0)) for i in range(600)]
+    repeats = [(1000 + i, f"{prose(1000, 3000, 10**9).replace('w', 'q')} {end}") for i, end in enumerate(endings)]
+    confirmed = [*range(0, 300, 10), *dict(repeats)]
+    return documents(spark, rows + repeats), labels(spark, [(i, 1) for i in confirmed])
+
+
+@pytest.mark.parametrize("endings", [[""] * 90, range(90)], ids=["copies", "near copies"])
+def test_the_words_of_a_long_repeated_text_crowd_out_no_insult(spark, endings):
+    docs, confirmed = corpus_with_a_repeated_text(spark, endings)
+    model = toxicity.train_toxicity(docs, confirmed, prior=150 / 690)
+    assert {row.doc_id for row in toxicity.drop_toxic(docs, model).collect()} == {i for i in range(600) if i % 10}
+
+
+def test_copies_count_once_and_the_number_of_scans_changes_nothing(spark):
+    docs, confirmed = corpus_with_a_repeated_text(spark, ["zorbag"] * 90)
+    model = toxicity.train_toxicity(docs, confirmed, prior=150 / 690)
+    assert sorted(model.terms) == ["zor-", "zorb-", "zorba-", "zorbag"]
+    assert toxicity.train_toxicity(docs, confirmed, prior=150 / 690, terms_per_scan=6000) == model
+
+
 def test_a_model_that_could_memorize_keeps_its_negative_risk_from_falling_below_zero():
     positive = pu_learning.examples([[i] for i in range(20)])
     unlabelled = pu_learning.examples([[i] for i in range(200)])
