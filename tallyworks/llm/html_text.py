@@ -1,12 +1,12 @@
 """Extract a page's main text by tag ratios (Weninger et al., 2010).
 
 Each line gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian and split into two clusters,
-and the element that holds the most text of the dense cluster is the content region. The region is kept whole, short
+and the element that spans the containers of the dense cluster is the content region. The region is kept whole, short
 lines included, apart from the menus, adverts and the like inside it. Nothing is shuffled.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -45,8 +45,9 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         return ""
     ratios = wanted * prose / [max(1, line.tags) for line in lines]
     smoothed = smooth(ratios, sigma)
-    dense = wanted & (smoothed >= min(cluster_threshold(smoothed), smoothed[wanted].max()))
-    region = _content_region(lines, prose, dense)
+    threshold = min(cluster_threshold(smoothed), smoothed[wanted].max())
+    dense = wanted & (smoothed >= threshold)
+    region = _content_region(lines, prose, wanted, dense, solid=dense & (ratios >= threshold))
     headlines = [i for i in range(max(0, region.first - _HEADLINE_REACH), region.end) if lines[i].block.tag == "h1"]
     kept = wanted & _covered([region], len(lines))
     kept[[i for i in headlines if wanted[i] or _heads(lines[i], region)]] = True
@@ -102,19 +103,39 @@ def _heads(headline: Line, region: Element) -> bool:
     return region.tag == "article" and region in _ancestry(headline.block)
 
 
-def _content_region(lines: list[Line], prose: np.ndarray, dense: np.ndarray) -> Element:
-    """The container with the most dense text, widened to its article, or to the dense containers of its own sort."""
+def _content_region(
+    lines: list[Line], prose: np.ndarray, wanted: np.ndarray, dense: np.ndarray, solid: np.ndarray
+) -> Element:
+    """The container with the most dense text, widened to its headed article, or else over all dense containers.
+
+    `solid` lines are dense even before smoothing. The other dense lines owe that to a neighbour, and may just as well
+    follow the article's end, so they widen only a region that still lacks its headline.
+    """
     mass: Counter[Element] = Counter()
     for i in np.flatnonzero(dense):
         mass[next(element for element in _ancestry(lines[i].block) if element.tag in CONTAINERS)] += prose[i]
-    core = max(mass, key=mass.get)
-    if articles := [element for element in _ancestry(core) if element.tag == "article"]:
-        return articles[-1]
-    is_part = core.tag == "section" or bool(core.classes)
-    parts = [one for one in mass if one is core or is_part and (one.tag, one.classes) == (core.tag, core.classes)]
-    first, end = min(part.first for part in parts), max(part.end for part in parts)
-    region = next(element for element in _ancestry(core) if element.first <= first and element.end >= end)
-    return region.parent if region.tag == "section" and region.parent.tag not in ("body", "html") else region
+    core = _whole_article(max(mass, key=mass.get))
+    if core.tag == "article" and any(line.block.tag == "h1" for line in lines[core.first : core.end]):
+        return core
+    region = _spanning(core, np.flatnonzero(solid))
+    if not _has_headline(lines, wanted & _covered([region], len(lines))):
+        above = range(max(0, region.first - _HEADLINE_REACH), region.first)
+        headed = _spanning(region, [i for i in above if wanted[i] and lines[i].block.tag == "h1"])
+        region = _spanning(region if headed.tag in ("body", "html") else headed, np.flatnonzero(dense))
+    if region.tag == "section" and region.parent.tag not in ("body", "html"):
+        region = region.parent
+    return _whole_article(region)
+
+
+def _spanning(element: Element, line_numbers: Sequence[int]) -> Element:
+    """The innermost element that holds both `element` and the lines."""
+    first, last = min(line_numbers, default=element.first), max(line_numbers, default=element.first)
+    return next(one for one in _ancestry(element) if one.first <= first and last < one.end)
+
+
+def _whole_article(element: Element) -> Element:
+    """The outermost article around an element, or else the element itself."""
+    return [element, *(one for one in _ancestry(element) if one.tag == "article")][-1]
 
 
 def _ancestry(element: Element | None) -> Iterator[Element]:

@@ -29,6 +29,11 @@ LAYOUTS = {
         <div>{ASIDE}</div>""",
     "one form": f"<form><nav>{LINKS}</nav><div><h1>Title</h1><p><b>{'<p>'.join(BLOCKS)}</div></form>",
     "teasers": f"<div><h1>Title</h1>{BODY}</div><div><article>{ASIDE}</article><article>{ASIDE}</article></div>",
+    "plain siblings": f"<div><h1>Title</h1><div>{'</div><div>'.join(PARAGRAPHS)}</div></div><div>Imprint</div>",
+    "siblings in main": f"<main><h1>Title</h1><div>{f'</div>{ADVERT}<div>'.join(PARAGRAPHS)}</div></main>{ASIDE}",
+    "lead and body": f"""<div><h1>Title</h1><div class=lead>{PARAGRAPHS[0]}</div>
+        <div class=body>{''.join(PARAGRAPHS[1:])}</div></div><div>{ASIDE}</div>""",
+    "entries": f"<div><h1>Title</h1><article>{'</article><article>'.join(PARAGRAPHS)}</article></div>",
 }
 
 
@@ -38,6 +43,18 @@ def test_the_article_is_kept_whole_and_nothing_else(layout):
     assert main_text(page) == "\n".join(["Title", *BLOCKS])
 
 
+@pytest.mark.parametrize("page", ["<div><h1>Title</h1>{}</div>", "<body><h1>Title</h1>{}", "<div><h2>Title</h2>{}"])
+@pytest.mark.parametrize("sizes", [(60, 70), (400, 30), (30, 400), (90, 2, 2, 2, 2, 2, 2, 2, 90, 2, 2, 2)])
+def test_an_article_with_a_plain_block_for_each_paragraph_keeps_them_all(page, sizes):
+    blocks = [prose(seed, size) for seed, size in enumerate(sizes)]
+    html = page.format("".join(f"<div><p>{block}</p></div>" for block in blocks))
+    assert main_text(html) == "\n".join(["Title", *blocks])
+
+
+def test_a_short_line_after_a_whole_article_does_not_widen_it():
+    assert main_text(f"<div><h1>Title</h1>{PARAGRAPHS[0]}</div><div>Imprint</div>") == f"Title\n{BLOCKS[0]}"
+
+
 def test_a_layout_that_mentions_furniture_is_none_itself():
     assert main_text(f"<div class='has-sidebar no-ads'>{BODY}{ADVERT}</div>") == "\n".join(BLOCKS)
 
