@@ -42,7 +42,7 @@ def plan_cuts(demand: Mapping[int, int], capacity: int, gap: float = 5e-4) -> li
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and the fractional number of bins for each, by the revised simplex method."""
     basis = _starting_patterns(sizes, demand, capacity)
-    inverse = np.linalg.inv(basis)
+    inverse = _triangular_inverse(basis)
     # Slightly uneven amounts keep pivots from stalling on ties.
     uses = np.maximum(demand @ inverse, 0) + np.linspace(1e-7, 2e-7, len(sizes))
     fewest = demand @ sizes / capacity
@@ -104,6 +104,15 @@ def _starting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) ->
     return basis
 
 
+def _triangular_inverse(basis: np.ndarray) -> np.ndarray:
+    """By forward substitution. `np.linalg.inv` can hang in OpenBLAS after a fork, such as the one that starts Spark."""
+    inverse = np.eye(len(basis))
+    for item, pattern in enumerate(basis):
+        smaller = np.flatnonzero(pattern[:item])
+        inverse[item] = (inverse[item] - pattern[smaller] @ inverse[smaller]) / pattern[item]
+    return inverse
+
+
 def _rounded(patterns: np.ndarray, uses: np.ndarray, demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
     """Whole bin counts within the demand: all are rounded down, then the largest fractions up. Never empty."""
     whole = np.floor(uses)
