@@ -53,10 +53,10 @@ def per_text(text: Column | str, result_type: str, work: Callable[[str], Any]) -
     return per_slice(text, result_type, lambda texts: [work(one) for one in texts.to_pylist()])
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Cut a batch between texts into parts of about `SLICE_BYTES`. Gives each part's rows, and its texts."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
+    """Cut a batch between texts into parts of about `slice_bytes`. Gives each part's rows, and its texts."""
     texts = texts.fill_null("")
-    cuts = np.flatnonzero(np.diff(utf8(texts)[1][:-1] // SLICE_BYTES, prepend=-1))
+    cuts = np.flatnonzero(np.diff(utf8(texts)[1][:-1] // slice_bytes, prepend=-1))
     for first, end in pairwise([*cuts.tolist(), len(texts)]):
         yield slice(first, end), texts[first:end]
     # A worker outlives its task, and would otherwise keep the most that any stage has ever needed.
