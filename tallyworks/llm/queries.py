@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import (
+    best_fit,
     chat_trees,
     decontamination,
     html_text,
     jaccard_join,
+    lexical_search,
     licenses,
+    manifest,
     packing,
     pii,
     quality,
@@ -119,6 +122,23 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(secret_scan.find_secrets(load_texts(spark, data_dir)), secret_scan.PATTERN_KINDS)
 
 
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document, cut only if it is longer, lies in as few sequences of 4,096 tokens as can be found."""
+    return best_fit.pack_best_fit(load_texts(spark, data_dir)).select(*best_fit.PLACEMENT_COLUMNS)
+
+
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per document, its place in the Merkle manifest with a digest of its proof, and whether `copy` has it intact."""
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    audited = manifest.build_manifest(docs).verify(copy).withColumn("proof_sha256", F.sha2(siblings, 256))
+    return audited.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents with the highest BM25 scores."""
+    return lexical_search.search(load_texts(spark, data_dir), load(spark, data_dir, "benchmark"))
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

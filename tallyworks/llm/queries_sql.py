@@ -37,3 +37,19 @@ SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
        count(word) > 0 AS contaminated
 FROM (SELECT doc_id, len(w) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
+
+RANKED_DOCUMENTS = f"""
+WITH terms AS (SELECT doc_id, unnest({_WORDS}) AS term FROM documents),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM terms),
+norms AS (
+    SELECT doc_id, 75 + 25 * count(*) * n_docs // n_terms AS m FROM terms, corpus GROUP BY doc_id, n_docs, n_terms),
+postings AS (SELECT doc_id, term, count(*) AS tf FROM terms GROUP BY ALL),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, n_docs),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM (SELECT item_id, unnest({_WORDS}) AS term FROM benchmark)
+    JOIN postings USING (term) JOIN weights USING (term) JOIN norms USING (doc_id) GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20"""
