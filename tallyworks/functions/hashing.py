@@ -14,6 +14,11 @@ def row_hash(columns: Sequence[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *names, *map(F.isnull, names))
 
 
+def uniform_draw(columns: Sequence[str], seed: int) -> Column:
+    """A number from 0 up to 1 that a row always draws again. All 53 bits of the double come from its hash."""
+    return F.shiftrightunsigned(row_hash(columns, seed), 64 - 53) / float(2**53)
+
+
 def fingerprint(columns: Sequence[str]) -> Column:
     """Sixteen bytes that stand in for a row. Among a trillion rows, the chance of any two sharing them is 1e-15."""
     return F.unhex(F.concat(*[F.lpad(F.hex(row_hash(columns, seed)), 16, "0") for seed in (1, 2)]))

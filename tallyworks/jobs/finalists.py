@@ -15,11 +15,11 @@ from tallyworks.operators import brackets, classifiers, evaluation
 from tallyworks.operators.classifiers import FOREST, LOGISTIC, ForestSettings, TrainingSet
 from tallyworks.operators.ordering import with_positions
 from tallyworks.operators.preparation import FEATURES
-from tallyworks.operators.sampling import stratified_split
+from tallyworks.operators.sampling import SEED, balanced_sample, stratified_split
 from tallyworks.sources import files
 from tallyworks.sources.csv_files import CsvLayout, CsvOptions, read_csv, write_csv
-from tallyworks.sources.tables import SCHEMAS
-from tallyworks.workspace import materialize, run_together
+from tallyworks.sources.tables import SCHEMAS, write_table
+from tallyworks.workspace import materialize, run_together, scratch_folder, store
 
 CANDIDATE_FILE = CsvLayout(
     SCHEMAS["candidates"], required=("candidate_id", "bracket_id", "team", *FEATURES), keeps_empty_text=True
@@ -108,9 +108,10 @@ def _write_training_outputs(split: Split, models: Mapping[str, PipelineModel], o
 def write_forecast(model: PipelineModel, candidates: DataFrame, output_dir: str) -> DataFrame:
     """Write all candidates with their probability and `place`, best first within a bracket, and each shortlist."""
     rows = candidates.select("candidate_id", "bracket_id", "team", *FEATURES)
-    scored = materialize(classifiers.score(model, rows, "probability_finalist"))
-    placed = with_positions(scored, ["bracket_id"], [-F.col("probability_finalist"), "candidate_id"], "place")
-    ranked = materialize(placed.withColumn("place", F.col("place").cast("int")).orderBy("bracket_id", "place"))
+    with scratch_folder(candidates.sparkSession, "forecast") as folder:
+        scored = store(classifiers.score(model, rows, "probability_finalist"), "scored", folder)
+        placed = with_positions(scored, ["bracket_id"], [-F.col("probability_finalist"), "candidate_id"], "place")
+        ranked = materialize(placed.withColumn("place", F.col("place").cast("int")).orderBy("bracket_id", "place"))
     listed, write = ranked.drop("prediction"), partial(write_csv, keep_empty_text=True)
     run_together(
         candidates.sparkSession,
@@ -129,6 +130,15 @@ def score_candidates(
     return finished("score_candidates", write_forecast(classifiers.load_model(model_path), candidates, output_dir))
 
 
+def sample_training_rows(
+    spark: SparkSession, table_path: str, output_path: str, label: str, size: int, seed: int = SEED
+) -> JobResult:
+    """Write a class-balanced, weighted sample of an exact size from the rows of a Parquet table with a 0/1 label."""
+    files.require_apart(spark, output_path, table_path)
+    sample = write_table(balanced_sample(spark.read.parquet(table_path), label, size, seed), output_path)
+    return finished("sample_training_rows", sample, rows_by_class=dict(sample.groupBy(label).count().collect()))
+
+
 def _split_history(spark: SparkSession, history_paths: Sequence[str], output_dir: str, csv: CsvOptions) -> Split:
     files.require_apart(spark, output_dir, *history_paths)
     return hold_out(build_modelling_table(spark, *history_paths, f"{output_dir}/modelling_table", csv=csv).table)

@@ -1,4 +1,4 @@
-"""Split and weight the rows that have a 0/1 label."""
+"""Split, sample and weight the rows that have a 0/1 label."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -7,7 +7,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.hashing import row_hash
+from tallyworks.functions.hashing import row_hash, uniform_draw
+from tallyworks.functions.text import quoted
+from tallyworks.operators.ordering import with_running_sums
+from tallyworks.operators.skew import repeat_rows
+from tallyworks.workspace import materialize
 
 CLASSES = (0, 1)
 TEST_SHARE = 0.2
@@ -15,6 +19,7 @@ SEED = 42
 
 _DRAW_BITS = 60
 _BITS_PER_PASS = 12
+_SPARE_DRAWS = 64
 
 
 def labelled(df: DataFrame, label: str) -> DataFrame:
@@ -37,6 +42,64 @@ def _by_class(label: str, values: Mapping[int, object]) -> Column:
     return F.coalesce(*[F.when(F.col(label) == value, F.lit(values.get(value))) for value in CLASSES])
 
 
+def equal_quotas(counts: Mapping[int, int], size: int) -> dict[int, int]:
+    """Share `size` places equally among the classes. What a rare class cannot fill goes to the other."""
+    if size < len(counts):
+        raise ValueError(f"A sample of {size} rows cannot hold all {len(counts)} classes")
+    quotas: dict[int, int] = {}
+    for value in sorted(counts, key=lambda value: (counts[value], value)):
+        quotas[value] = min(counts[value], (size - sum(quotas.values())) // (len(counts) - len(quotas)))
+    return quotas
+
+
+def thin_to_quotas(
+    counted: DataFrame, label: str, counts: Mapping[int, int], quotas: Mapping[int, int], seed: int = SEED
+) -> DataFrame:
+    """Lower the `copies` of distinct rows until each class, of `counts` copies in all, has exactly its quota.
+
+    All copies of a class have the same chance to stay, however small, and one that does `stands_for` the inverse of
+    that chance. Rows that lose all their copies go. The choice depends on the seed and the rows, not on their layout.
+
+    Each row is first thinned where it lies, to a little over twice the quota in all; the chance of falling short is
+    below 1e-27. Only those rows are shuffled: they are lined up at random, and evenly spaced copies are taken.
+    """
+    stands_for = _by_class(label, {value: counts[value] / quotas[value] for value in counts}).cast("double")
+    if all(quotas[value] == counts[value] for value in counts):
+        return counted.withColumn("stands_for", stands_for)
+
+    identity = counted.drop("copies").columns
+    shares = {value: min(1.0, (2 * quotas[value] + _SPARE_DRAWS) / counts[value]) for value in counts}
+    expected = F.col("copies") * _by_class(label, shares)
+    drawn = F.floor(expected) + (uniform_draw(identity, seed) < expected % 1).cast("int")
+    pool = materialize(counted.withColumn("copies", drawn).where("copies > 0"))
+
+    order = [row_hash(identity, seed + 1), *map(quoted, identity)]
+    lined_up = with_running_sums(pool, [label], order, {"_through": F.col("copies")}, {"_pool": F.col("copies")})
+
+    def taken_among(first_copies: Column) -> Column:
+        random_start = F.pmod(F.xxhash64(F.lit(seed), label), F.col("_pool"))
+        return F.call_function("div", first_copies * _by_class(label, quotas) + random_start, F.col("_pool"))
+
+    taken = taken_among(F.col("_through")) - taken_among(F.col("_through") - F.col("copies"))
+    thinned = lined_up.withColumns({"copies": taken, "stands_for": stands_for})
+    return thinned.where("copies > 0").drop("_through", "_pool")
+
+
+def balanced_sample(df: DataFrame, label: str, size: int, seed: int = SEED) -> DataFrame:
+    """Exactly `size` of the labelled rows, or all if they are fewer, with the classes as even as their sizes allow.
+
+    Adds `stands_for`, which weights the sample back to the table, and `weight`, which also balances the classes and
+    adds up to the number of labelled rows. A repeated row can be drawn as often as it occurs.
+    """
+    rows = labelled(df, label).drop("stands_for", "weight")
+    counts = class_counts(rows, label)
+    packed = rows.select(F.struct("*").alias("row"), F.col(label).alias("label"))
+    counted = packed.groupBy("row", "label").agg(F.count("*").alias("copies"))
+    sample = repeat_rows(thin_to_quotas(counted, "label", counts, equal_quotas(counts, size), seed), at_most=size)
+    weight = F.col("stands_for") * balanced_weight("label", counts)
+    return sample.select("row.*", "stands_for", weight.alias("weight"))
+
+
 def held_out_quotas(counts: Mapping[int, int], test_share: float) -> dict[int, int]:
     """Share out `ceil(test_share * n)` places in proportion. Places left over go to the largest remainders."""
     rows = sum(counts.values())

@@ -74,6 +74,12 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(KEY, LABEL, sampling.balanced_weight(LABEL, sampling.class_counts(rows, LABEL)).alias("weight"))
 
 
+def balanced_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the labelled candidates, drawn as for a forest on too many rows: evenly by class, with weights."""
+    rows = _labelled(spark, data_dir).select(KEY, *FEATURES, LABEL)
+    return sampling.balanced_sample(rows, LABEL, max(len(sampling.CLASSES), rows.count() // 10))
+
+
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named coefficients of the class-balanced, L2-penalized logistic model of all labelled candidates."""
     training = candidate_training(spark, data_dir)

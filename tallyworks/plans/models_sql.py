@@ -62,3 +62,17 @@ SELECT candidate_id, made_finals,
        count(*) OVER () / (count(DISTINCT made_finals) OVER () * count(*) OVER (PARTITION BY made_finals)) AS weight
 FROM candidates WHERE made_finals IN (0, 1)
 """
+
+# Which rows a balanced sample of a tenth holds is random, but its totals per class are not.
+BALANCED_SAMPLE_TOTALS = """
+WITH classes AS (
+    SELECT made_finals, count(*) AS size, sum(count(*)) OVER () AS labelled, count(*) OVER () AS n_classes,
+           row_number() OVER (ORDER BY count(*), made_finals) = 1 AS is_rarer
+    FROM candidates WHERE made_finals IN (0, 1) GROUP BY made_finals),
+places AS (
+    SELECT *, greatest(2, labelled // 10) AS wanted, least(min(size) OVER (), wanted // n_classes) AS of_rarer
+    FROM classes)
+SELECT made_finals, if(is_rarer, of_rarer, least(size, wanted - of_rarer))::BIGINT AS sampled,
+       size::DOUBLE AS stands_for, labelled / n_classes AS weight
+FROM places
+"""

@@ -177,7 +177,7 @@ def test_a_bounded_forest_keeps_the_classes_in_balance_and_scores_beside_other_p
     rows = rows.withColumn("constant", F.explode(F.array_repeat(F.lit(1), "size")))
     training = classifiers.training_set(rows, "won", ["constant"], "league")
     forest = classifiers.fit_forest(training, classifiers.ForestSettings(trees=40, max_training_rows=3000))
-    assert forest.stages[-1].summary.predictions.count() == pytest.approx(3000, abs=2)
+    assert forest.stages[-1].summary.predictions.count() == 3000
     wanted = spark.sql("SELECT explode(array('A', 'B')) league, 1 constant, 'mine' prediction, 'mine' features")
     scored = classifiers.score(forest, wanted, "chance", "verdict").select("league", "prediction", "chance")
     assert_same_rows(scored.collect(), [("A", "mine", 0.9), ("B", "mine", 0.1)], tolerance=0.01)
