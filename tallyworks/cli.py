@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.jobs import animals, features, finalists, grades, ingest, lines, rankings, squads
+from tallyworks.jobs import animals, features, finalists, grades, ingest, lines, profiles, rankings, squads
 from tallyworks.jobs.result import log
 from tallyworks.session import build_session
 
@@ -18,6 +18,7 @@ JOBS = (
     ingest.load_squads,
     ingest.describe_csv,
     ingest.load_csv,
+    profiles.profile_table,
     squads.scrape_squads,
     squads.scrape_caps,
     squads.scrape_then_build_features,
@@ -26,6 +27,7 @@ JOBS = (
     features.build_modelling_table,
     features.reconcile_team_names,
     features.merge_matches,
+    finalists.sample_training_rows,
     finalists.train_finalist_models,
     finalists.forecast_champions,
     finalists.score_candidates,

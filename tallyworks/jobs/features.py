@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.hashing import fingerprint
-from tallyworks.jobs.ingest import ALIAS_FILE, MATCH_FILE, TEAM_FILE, read_history, report_years
+from tallyworks.jobs.ingest import ALIAS_FILE, MATCH_FILE, TEAM_FILE, read_history
+from tallyworks.jobs.profiles import report_values
 from tallyworks.jobs.result import JobResult, finished
 from tallyworks.operators import matches, team_features, team_names
 from tallyworks.operators.team_features import MODELLING_COLUMNS, ModellingRules
@@ -62,7 +63,7 @@ def build_modelling_table(
     _, years, sized = run_together(
         spark,
         lambda: write_csv(rows.select(*MODELLING_COLUMNS), output_path),
-        lambda: report_years(history.squads, "squad_years"),
+        lambda: report_values(history.squads, "year", "squad_years"),
         rows.where(F.col("filled_from") == "given").count,
     )
     return finished("build_modelling_table", rows, **years, rows_with_squad_size=sized)

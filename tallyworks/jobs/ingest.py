@@ -1,9 +1,10 @@
 """Load the raw football files: matches, squads and the team register."""
 
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.jobs.profiles import report_values
 from tallyworks.jobs.result import JobResult, finished
 from tallyworks.operators import matches
 from tallyworks.operators.profiling import infer_types
@@ -18,7 +19,7 @@ from tallyworks.sources.csv_files import (
     read_inferred_csv,
     read_optional_csv,
 )
-from tallyworks.workspace import run_folder, run_together
+from tallyworks.workspace import run_together
 
 # The spaced headers of published match files, in lower case.
 SPACED_HEADERS = {
@@ -40,7 +41,8 @@ SQUAD_FILE = CsvLayout(
 TEAM_FILE = CsvLayout("team string, confederation string, appearances int", required=("team",))
 ALIAS_FILE = CsvLayout(tables.SCHEMAS["team_aliases"], required=("name", "team"))
 
-_YEARS_FIT_FOR_A_LOG = 1000
+# What a file from a spreadsheet or a statistics tool may look like.
+EXPORTED = CsvOptions(MISSING_VALUE_MARKERS, short_rows=True)
 
 
 class History(NamedTuple):
@@ -70,16 +72,6 @@ def read_history(
     return History(reports, tidy_squads(squads) if strip_squad_names else squads, teams)
 
 
-def report_years(squads: DataFrame, name: str) -> dict[str, Any]:
-    """All distinct years, for a report. Those of a garbled file, too many to log, are counted and go to a table."""
-    years = squads.select("year").dropna().distinct()
-    first = years.orderBy("year").head(_YEARS_FIT_FOR_A_LOG + 1)
-    if len(first) <= _YEARS_FIT_FOR_A_LOG:
-        return {name: [row.year for row in first]}
-    path = run_folder(squads.sparkSession, name)
-    return {f"{name}_count": tables.write_table(years, path).count(), f"{name}_table": path}
-
-
 def ingest_matches(
     spark: SparkSession, matches_path: str, output_dir: str, csv: CsvOptions = CsvOptions()
 ) -> JobResult:
@@ -97,7 +89,7 @@ def ingest_matches(
 def load_squads(spark: SparkSession, squads_path: str, csv: CsvOptions = CsvOptions()) -> JobResult:
     """Load a hand-edited squad file: normalize its headers, strip its names and check that its years are numbers."""
     squads = tidy_squads(read_csv(spark, squads_path, SQUAD_FILE, csv))
-    rows, years = run_together(spark, squads.count, lambda: report_years(squads, "years"))
+    rows, years = run_together(spark, squads.count, lambda: report_values(squads, "year", "years"))
     return finished("load_squads", squads, rows=rows, columns=len(squads.columns), **years)
 
 
@@ -107,10 +99,12 @@ def describe_csv(spark: SparkSession, path: str, csv: CsvOptions = CsvOptions())
     return finished("describe_csv", infer_types(cells, headers), columns=len(headers))
 
 
-def load_csv(
-    spark: SparkSession, path: str, output_path: str, csv: CsvOptions = CsvOptions(MISSING_VALUE_MARKERS)
-) -> JobResult:
-    """Load CSV files of any columns into a Parquet table, with types that are inferred from all their cells."""
+def load_csv(spark: SparkSession, path: str, output_path: str, csv: CsvOptions = EXPORTED) -> JobResult:
+    """Load CSV files of any columns into a Parquet table, with types that are inferred from all their cells.
+
+    No column or digit is lost: blank and repeated headers get names of their own, missing last fields are null, and
+    whole numbers too long for a bigint stay text. A row with too many fields fails the job before anything is replaced.
+    """
     files.require_apart(spark, output_path, path)
     table = tables.write_table(read_inferred_csv(spark, path, csv), output_path)
     return finished("load_csv", table, types=dict(table.dtypes))

@@ -6,50 +6,74 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
 from tallyworks.functions.numbers import ANY_NUMBER, WHOLE_NUMBER
 from tallyworks.functions.text import quoted
 
 CELL_TYPES = ["empty", "integer", "float", "text"]
 
+_STORAGE_TYPES = {"bigint": LongType(), "double": DoubleType(), None: StringType()}
+_DIGITS_THAT_ALWAYS_FIT = 18
+
 # 2**14 retained hashes count exactly up to 16,384 values, and have a standard error of 0.8% beyond.
 _SKETCH_SIZE_BITS = 14
 _FIRST_STEP_MERGERS = 512
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """Per column, the table's `row_count`, its `non_null` values and its exact number of `distinct_values`.
+def value_counts(df: DataFrame) -> DataFrame:
+    """Every distinct `value` of every column, as text or null, with its `row_count`. Columns count from 1.
 
     One scan and one shuffle, keyed by column and value, serve all columns.
     """
-    names = df.columns
     texts = F.array([cell.cast("string") for cell in _cells(df)])
-    values = df.select(F.posexplode(texts).alias("index", "value")).groupBy("index", "value").count()
-    counts = values.select(
-        "index",
-        F.col("count").alias("row_count"),
-        F.when(F.isnotnull("value"), F.col("count")).otherwise(0).alias("non_null"),
+    counts = df.select(F.posexplode(texts).alias("index", "value")).groupBy("index", "value").count()
+    return counts.select(*_column_at("index", df.columns), "value", F.col("count").alias("row_count"))
+
+
+def column_profile(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per column, the table's `row_count`, its `non_null` values and its exact number of `distinct_values`.
+
+    If the table's `value_counts` are at hand as `counts`, its rows are not read.
+    """
+    tallies = (value_counts(df) if counts is None else counts).select(
+        (F.col("column_no") - 1).alias("index"),
+        "row_count",
+        F.when(F.isnotnull("value"), F.col("row_count")).otherwise(0).alias("non_null"),
         F.isnotnull("value").cast("int").alias("distinct_values"),
     )
-    every_column = df.sparkSession.range(len(names), numPartitions=1).select(F.col("id").cast("int").alias("index"))
-    measures = counts.columns[1:]
+    numbers = df.sparkSession.range(len(df.columns), numPartitions=1)
+    measures = tallies.columns[1:]
     return (
-        counts.unionByName(every_column, allowMissingColumns=True)
+        tallies.unionByName(numbers.select(F.col("id").cast("int").alias("index")), allowMissingColumns=True)
         .groupBy("index")
         .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures])
-        .select(F.lit(names)[F.col("index")].alias("column_name"), (F.col("index") + 1).alias("column_no"), *measures)
+        .select(*_column_at("index", df.columns), *measures)
     )
 
 
+def one_row_per_cell(df: DataFrame, key: Column) -> DataFrame:
+    """A table of any columns in a fixed shape: `key`, `column_no`, `column_name`, `column_type` and `cell` as text."""
+    described = [
+        F.struct(
+            F.lit(position).alias("column_no"),
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("column_type"),
+            cell.cast("string").alias("cell"),
+        )
+        for position, ((name, kind), cell) in enumerate(zip(df.dtypes, _cells(df)), start=1)
+    ]
+    return df.select(key, F.inline(F.array(described)))
+
+
 def infer_types(cells: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column of text, the narrowest of `CELL_TYPES` that fits every cell, with its row and null counts."""
 
     def summary(position: int, name: str, cell: Column) -> Column:
-        width = F.when(cell.isNull(), 0).when(cell.rlike(WHOLE_NUMBER), 1).when(cell.rlike(ANY_NUMBER), 2).otherwise(3)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(position).alias("column_no"),
-            F.lit(CELL_TYPES)[F.coalesce(F.max(width), F.lit(0))].alias("inferred_type"),
+            _narrowest_type(cell).alias("inferred_type"),
             F.count("*").alias("row_count"),
             F.count_if(cell.isNull()).alias("null_cells"),
         )
@@ -58,6 +82,31 @@ def infer_types(cells: DataFrame, names: Sequence[str]) -> DataFrame:
     return cells.agg(F.array(summaries).alias("summaries")).select(F.inline("summaries"))
 
 
+def storage_types(cells: DataFrame) -> list[DataType]:
+    """The type in which to keep each column of text, judged by all its cells in one pass.
+
+    Whole numbers are bigint, unless one is out of its range: a double would lose digits, so they then stay text.
+    Other numbers are double, and so is a column without values. Anything else stays text.
+    """
+
+    def storage_type(cell: Column) -> Column:
+        # A cast that fails is slow, so only the few cells that might overflow are tried.
+        is_long = (F.octet_length(cell) > _DIGITS_THAT_ALWAYS_FIT) & cell.rlike(WHOLE_NUMBER)
+        narrowest, all_fit = _narrowest_type(cell), F.count_if(is_long & cell.try_cast("bigint").isNull()) == 0
+        return F.when(narrowest.isin("empty", "float"), "double").when((narrowest == "integer") & all_fit, "bigint")
+
+    return [_STORAGE_TYPES[name] for name in cells.agg(*map(storage_type, _cells(cells))).first()]
+
+
+def _narrowest_type(cell: Column) -> Column:
+    width = F.when(cell.isNull(), 0).when(cell.rlike(WHOLE_NUMBER), 1).when(cell.rlike(ANY_NUMBER), 2).otherwise(3)
+    return F.lit(CELL_TYPES)[F.coalesce(F.max(width), F.lit(0))]
+
+
+def _column_at(index: str, names: Sequence[str]) -> list[Column]:
+    return [F.lit(names)[F.col(index)].alias("column_name"), (F.col(index) + 1).alias("column_no")]
+
+
 def _cells(df: DataFrame) -> list[Column]:
     return [df[quoted(name)] for name in df.columns]
 

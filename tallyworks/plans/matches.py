@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.jobs import features
+from tallyworks.jobs import features, profiles
 from tallyworks.jobs.ingest import History
 from tallyworks.operators import matches, medians, profiling, team_features, team_names
 from tallyworks.operators.skew import spread
@@ -71,6 +71,11 @@ def match_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(load(spark, data_dir, "match_results"))
 
 
+def squad_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the profile job on the squads: every team, size and year that occurs, with its number of rows."""
+    return profiles.profile_table(spark, table_path(data_dir, "squads"), run_folder(spark, "squad-profile")).table
+
+
 def approx_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched counts of each year's teams, match ids and pairings, without shuffling any report."""
     return matches.approximate_year_profile(load(spark, data_dir, "match_results"))

@@ -123,3 +123,11 @@ STREAM_TEAM_YEAR_TOTALS = f"""
 WITH {SIDES}, totals AS (SELECT year, team, {TOTALS} FROM sides GROUP BY year, team)
 SELECT totals.*, nullif(confederation, '') AS confederation FROM totals LEFT JOIN teams USING (team)
 """
+
+SQUAD_VALUE_COUNTS = """
+SELECT *, count(*) AS row_count
+FROM (SELECT unnest(['team', 'players_listed', 'tournament_year']) AS column_name, unnest([1, 2, 3]) AS column_no,
+             unnest([team, players_listed::VARCHAR, tournament_year::VARCHAR]) AS value
+      FROM squads)
+GROUP BY ALL
+"""

@@ -16,11 +16,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructField, StructType
 
 from tallyworks.functions.numbers import whole_number
 from tallyworks.functions.text import WHITE_SPACE, quoted
-from tallyworks.operators.profiling import infer_types
+from tallyworks.operators.profiling import storage_types
 from tallyworks.operators.skew import spread
 from tallyworks.sources import files, tables
 from tallyworks.sources.generated import empty_table
@@ -37,9 +37,10 @@ MISSING_VALUE_MARKERS = tuple(
 log = logging.getLogger(__name__)
 
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-_INFERRED_TYPES = {"integer": LongType(), "float": DoubleType()}
 _LONGEST_FIRST_RECORD = 2**24
 _LARGE_FILE_BYTES = 2**30
+_SIGNED_NAN = r"(?i)\A[+-]nan\z"
+_QUOTED_CHARACTERS = 200
 _UNQUOTED_EMPTY = "\uffff"
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
@@ -59,7 +60,7 @@ class CsvLayout:
 
     def column_names(self, headers: Sequence[str], path: str) -> list[str]:
         """The column name of each header. Raises if two get the same name, or if a required one is missing."""
-        plain = [header.strip(WHITE_SPACE).lower() for header in headers]
+        plain = [header.strip(WHITE_SPACE).lower() for header in _blanks_named(headers)]
         names = [self.aliases.get(name, name) for name in plain]
         if repeated := [name for name, count in Counter(names).items() if count > 1]:
             raise ValueError(f"{path}: several headers stand for {repeated}; the headers are {list(headers)}")
@@ -70,10 +71,36 @@ class CsvLayout:
 
 @dataclass(frozen=True)
 class CsvOptions:
-    """How files were written: which whole cells stand for null, and whether no cell has a line break."""
+    """How files were written.
+
+    `null_tokens` are whole cells that stand for null. `split_files` promises that no cell has a line break. With
+    `short_rows`, a row may end early, as spreadsheets write it when its last cells are empty.
+    """
 
     null_tokens: tuple[str, ...] = ()
     split_files: bool = False
+    short_rows: bool = False
+
+
+def distinct_names(headers: Sequence[str], case_sensitive: bool = False) -> list[str]:
+    """A column name for each header. An empty one is named by its position, as in "Unnamed: 0".
+
+    A header's repeats gain ".1", ".2" and so on, skipping the names that the header line already has. Unless names are
+    `case_sensitive`, headers that differ only in case are repeats, since no table can hold both.
+    """
+    key = str if case_sensitive else str.lower
+    names = _blanks_named(headers)
+    reserved, given = set(map(key, names)), set()
+    for position in sorted(range(len(names)), key=lambda position: not headers[position]):
+        if key(names[position]) in given:
+            numbered = (f"{names[position]}.{number}" for number in itertools.count(1))
+            names[position] = next(name for name in numbered if key(name) not in reserved and key(name) not in given)
+        given.add(key(names[position]))
+    return names
+
+
+def _blanks_named(headers: Sequence[str]) -> list[str]:
+    return [header or f"Unnamed: {position}" for position, header in enumerate(headers)]
 
 
 def read_csv(spark: SparkSession, path: str, layout: CsvLayout, options: CsvOptions = CsvOptions()) -> DataFrame:
@@ -89,10 +116,10 @@ def read_csv(spark: SparkSession, path: str, layout: CsvLayout, options: CsvOpti
 
 
 def read_inferred_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
-    """Read CSV files without a layout. A first pass over all cells makes each column a bigint, a double or text."""
+    """Read CSV files without a layout, under their `distinct_names` and in the `storage_types` of all their cells."""
     headers, cells = read_cells(spark, path, options)
-    names = CsvLayout("").column_names(headers, path)
-    return _with_inferred_types(cells.toDF(*names), names).toDF(*headers)
+    names = distinct_names(headers, spark.conf.get("spark.sql.caseSensitive").lower() == "true")
+    return _with_inferred_types(cells, cells.columns).toDF(*names)
 
 
 def read_optional_csv(
@@ -115,9 +142,8 @@ def read_optional_csv(
 
 
 def _with_inferred_types(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    found = infer_types(cells.select(*map(quoted, names)), names).collect()
-    types = {row.column_name: _INFERRED_TYPES.get(row.inferred_type, StringType()) for row in found}
-    return cells.withColumns({name: _typed(name, data_type) for name, data_type in types.items()})
+    types = storage_types(cells.select(*map(quoted, names)))
+    return cells.withColumns({name: _typed(name, data_type) for name, data_type in zip(names, types)})
 
 
 def _typed(name: str, data_type: DataType) -> Column:
@@ -125,6 +151,8 @@ def _typed(name: str, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return text
     value = whole_number(text, data_type) if isinstance(data_type, IntegralType) else text.try_cast(data_type)
+    if isinstance(data_type, DoubleType):
+        value = F.coalesce(value, F.when(text.rlike(_SIGNED_NAN), float("nan")))
     problem = F.concat(F.lit(f"Column '{name}' holds a value that is no {data_type.simpleString()}: "), text)
     return F.when(text != "", F.coalesce(value, F.raise_error(problem)))
 
@@ -132,20 +160,48 @@ def _typed(name: str, data_type: DataType) -> Column:
 def read_cells(
     spark: SparkSession, path: str, options: CsvOptions = CsvOptions(), keep_empty_text: bool = False
 ) -> tuple[list[str], DataFrame]:
-    """The headers as written, and the rows below them as text."""
+    """The headers as written, and the rows below them as text, in columns that are named by position.
+
+    A row with more fields than the header fails the job, and so does a shorter one unless the options allow it.
+    """
     headers, line_end = _first_record(spark, path)
-    # Spark checks each file's headers against the schema's names, which it can do only if these are distinct.
-    distinct = len({header.lower() for header in headers}) == len(headers)
     positions = [f"_c{index}" for index in range(len(headers))]
-    cells = _reader(spark, _text_schema(headers if distinct else positions), line_end).csv(
+    # Spark checks each file's headers against the schema's names, which it can do only if they can serve as names.
+    are_names = distinct_names(headers) == headers
+    if not are_names:
+        _require_one_header_line(spark, path)
+    *names, ragged = distinct_names([*(headers if are_names else positions), "_other_width"])
+    cells = _reader(spark, _text_schema([*names, ragged] if options.short_rows else names), line_end).csv(
         path,
         header=True,
-        enforceSchema=not distinct,
-        mode="FAILFAST",
+        enforceSchema=not are_names,
+        mode="PERMISSIVE" if options.short_rows else "FAILFAST",
+        columnNameOfCorruptRecord=ragged,
         multiLine=_reads_whole_files(spark, path, options),
         nullValue=_UNQUOTED_EMPTY if keep_empty_text else "",
     )
-    return headers, cells.toDF(*positions).replace(list(options.null_tokens), None) if options.null_tokens else cells
+    cells = _without_long_rows(cells.toDF(*positions, "ragged"), path) if options.short_rows else cells.toDF(*positions)
+    return headers, cells.replace(list(options.null_tokens), None) if options.null_tokens else cells
+
+
+def _without_long_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Fail on a row with too many fields. The last column has the raw text of each row whose width is another."""
+    *cells, ragged = map(F.col, rows.columns)
+    fields = F.regexp_count(F.concat(F.lit(","), ragged), F.lit(_FIELD_AFTER_COMMA))
+    fits = ragged.isNull() | (cells[-1].isNull() & (fields <= len(cells)))
+    problem = F.lit(f"{path}: a row has more fields than the {len(cells)} of the header: ")
+    checked = F.assert_true(fits, F.concat(problem, F.left(ragged, F.lit(_QUOTED_CHARACTERS))))
+    return rows.where(checked.isNull()).select(cells)
+
+
+def _require_one_header_line(spark: SparkSession, path: str) -> None:
+    """Raise unless all files begin with the same line, quotes aside. Lines are hashed, not parsed."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
+    unquoted = F.xxhash64(F.replace("value", F.lit('"'))).alias("line")
+    numbered = lines.select("_metadata.file_path", unquoted, F.monotonically_increasing_id().alias("line_no"))
+    firsts = numbered.groupBy("file_path").agg(F.min_by("line", "line_no").alias("line"))
+    if len(kinds := firsts.groupBy("line").agg(F.min("file_path")).head(2)) > 1:
+        raise ValueError(f"{path}: {kinds[0][1]} and {kinds[1][1]} have different headers")
 
 
 def _reads_whole_files(spark: SparkSession, path: str, options: CsvOptions) -> bool:

@@ -3,6 +3,7 @@
 import csv
 import itertools
 from datetime import datetime
+from unittest.mock import ANY
 
 import pytest
 
@@ -113,7 +114,7 @@ def test_every_cell_bears_on_the_inferred_type(spark, tmp_path):
 
 def test_a_file_without_a_layout_is_read_in_its_inferred_types(spark, tmp_path):
     rows = read_inferred_csv(spark, csv_file(tmp_path, "Id,Rate,Note,Blank\n9000000001,1,7,\n,-inf,x,\n"))
-    assert rows.dtypes == [("Id", "bigint"), ("Rate", "double"), ("Note", "string"), ("Blank", "string")]
+    assert rows.dtypes == [("Id", "bigint"), ("Rate", "double"), ("Note", "string"), ("Blank", "double")]
     assert rows.collect() == [(9_000_000_001, 1.0, "7", None), (None, float("-inf"), "x", None)]
 
 
@@ -121,7 +122,7 @@ def test_a_hand_edited_squad_file_is_tidied_and_reported(spark, tmp_path):
     text = " Team ,PLAYERS_LISTED,Year \n\xa0A b\t,23,2022.7\n ,-1,1998\n,,\n"
     result = ingest.load_squads(spark, csv_file(tmp_path, text))
     assert result.table.collect() == [("A b", 23, 2022), (None, -1, 1998), (None, None, None)]
-    assert result.report == {"rows": 3, "columns": 3, "years": [1998, 2022]}
+    assert result.report == {"rows": 3, "columns": 3, "years": [1998, 2022], "years_count": 2, "years_table": ANY}
 
 
 @pytest.mark.parametrize(("year", "ansi"), [("soon", True), ("2022d", False), ("NaN", False), ("1e12", False)])

@@ -1,6 +1,7 @@
 """The feature jobs on a season small enough to work out by hand, and the repair of team names."""
 
 from datetime import datetime
+from unittest.mock import ANY
 
 import pytest
 
@@ -78,7 +79,8 @@ def test_the_modelling_table_labels_only_the_final(spark, inputs, tmp_path):
         ("OTHER", 0, 23.0, 0),
         ("OTHER", 0, 23.0, 1),
     ]
-    assert result.report == {"squad_years": [2018], "rows_with_squad_size": 1}
+    years = {"squad_years": [2018], "squad_years_count": 1, "squad_years_table": ANY}
+    assert result.report == {**years, "rows_with_squad_size": 1}
     assert tuple(read_csv_folder(tmp_path / "out")[0]) == team_features.MODELLING_COLUMNS
 
 
