@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from tallyworks.llm.html_hints import NO_HINT, hint, is_advert, is_header, is_hidden
+
 # HTML's element names, by the part that they play here.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LANDMARKS = ("article", "main")
 CONTAINERS = frozenset("article aside body center dialog div footer form header html main menu nav section td".split())
 _BLOCKS = (
     HEADINGS
@@ -19,34 +22,24 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _WITHOUT_PROSE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
-# Words in a class, id or role that mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    """
-    ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
-    """.split()
-)
-# A name like "has-sidebar" describes a layout, so it is not split into words.
-_NAME_PART = re.compile(r"\b(?:has|no|with)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Python refuses to convert thousands of digits, although most of them may be zeros or name no character anyway.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
 class Element:
-    """A block element that holds the lines from `first` up to `end`."""
+    """A block element that holds the lines from `first` up to `end`, with what its markup hints at."""
 
     tag: str
-    classes: str
-    is_furniture: bool
     parent: "Element | None"
     first: int
     end: int = 0
+    classes: str = ""
+    hint: float = NO_HINT
+    is_header: bool = False
 
 
 class Line(NamedTuple):
@@ -54,6 +47,7 @@ class Line(NamedTuple):
 
     text: str
     block: Element
+    container: Element
     tags: int
     links: int
     link_chars: int
@@ -62,7 +56,7 @@ class Line(NamedTuple):
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's non-empty lines and its block elements, both in page order. Broken markup is closed as browsers do."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.lines, reader.elements
 
@@ -70,8 +64,9 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         HTMLParser.__init__(self, convert_charrefs=True)
-        self.block = Element("html", "", False, None, 0)
+        self.block = Element("html", None, 0)
         self.elements = [self.block]
+        self.containers = [self.block]
         self.lines: list[Line] = []
         self.open_tags: list[tuple[str, bool]] = []
         self.open_counts: Counter[str] = Counter()
@@ -85,14 +80,15 @@ class _LineReader(HTMLParser):
             self.tags += 1
             return
         attributes = dict(attrs)
-        is_furniture = tag in _FURNITURE or bool(attrs) and _is_named_furniture(attributes)
-        is_mute = tag in _WITHOUT_PROSE or bool(attrs) and _is_hidden(attributes)
+        is_mute = tag in _WITHOUT_PROSE or bool(attrs) and is_hidden(attributes)
         if tag in _BLOCKS:
             self._end_line()
             while self.block.tag == "p" or tag in _ENDED_BY.get(self.block.tag, ()):
                 self._close(self.block.tag)
-            self.block = Element(tag, attributes.get("class") or "", is_furniture, self.block, len(self.lines))
-            self.elements.append(self.block)
+            self._open_block(tag, attributes)
+        elif attrs and is_advert(attributes):
+            # Within a line there is no ratio to weigh, so an inline advert is left out like a script.
+            is_mute = True
         elif tag == "a":
             self.links += 1
         self.tags += 1
@@ -122,6 +118,14 @@ class _LineReader(HTMLParser):
         self._end_line()
         self.block.end = len(self.lines)
 
+    def _open_block(self, tag: str, attributes: dict[str, str | None]) -> None:
+        is_anchor = (tag == "section" or tag in HEADINGS) and any(self.open_counts[name] for name in LANDMARKS)
+        marks = {"hint": hint(tag, attributes, is_anchor), "is_header": is_header(tag, attributes)}
+        self.block = Element(tag, self.block, len(self.lines), classes=attributes.get("class") or "", **marks)
+        self.elements.append(self.block)
+        if tag in CONTAINERS:
+            self.containers.append(self.block)
+
     def _close(self, tag: str) -> None:
         """Close the innermost open `tag`, and all that was left open in it."""
         closed = None
@@ -133,20 +137,14 @@ class _LineReader(HTMLParser):
                 self._end_line()
                 self.block.end = len(self.lines)
                 self.block = self.block.parent
+                if closed in CONTAINERS:
+                    self.containers.pop()
 
     def _end_line(self) -> None:
         if self.fragments:
             if text := " ".join("".join(self.fragments).split()):
-                self.lines.append(Line(text, self.block, self.tags, self.links, min(self.link_chars, len(text))))
+                link_chars = min(self.link_chars, len(text))
+                self.lines.append(Line(text, self.block, self.containers[-1], self.tags, self.links, link_chars))
                 self.tags = 0
             self.fragments.clear()
             self.links = self.link_chars = 0
-
-
-def _is_named_furniture(attributes: dict[str, str | None]) -> bool:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    return bool(names) and not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(names)))
-
-
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool((style := attributes.get("style")) and _HIDING_STYLE.search(style))

@@ -1,12 +1,17 @@
-"""Extract a page's main text by tag ratios (Weninger et al., 2010).
+"""Extract a page's main text by tag ratios (Weninger et al., 2010). Nothing is shuffled.
 
-Each line gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian and split into two clusters,
-and the element that spans the containers of the dense cluster is the content region. The region is kept whole, short
-lines included, apart from the menus, adverts and the like inside it. Nothing is shuffled.
+Every line of the page gets the ratio of its text to its tags. The ratios are weighted by what the markup hints at (see
+`html_hints`), smoothed with a Gaussian and split into two clusters, and the lines of the upper cluster are content.
+
+That is done twice. The first selection finds the core, the container with the most dense text. Hints against the core's
+own ancestors are thereby refuted, and text outside the story that the core belongs to becomes less likely. The second
+selection, with those weights, is final. Markup then only extends its regions to the short lines in and around them.
 """
 
+import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,14 +19,29 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import per_text
 from tallyworks.llm.expressions import with_fields
-from tallyworks.llm.html_lines import CONTAINERS, Element, Line, read_lines
+from tallyworks.llm.html_hints import DOUBTFUL, FURNITURE, NO_HINT, UNLIKELY
+from tallyworks.llm.html_lines import HEADINGS, LANDMARKS, Element, Line, read_lines
+
+# At this many characters per tag a line is plainly prose. Counting more would let one huge block set the threshold.
+PROSE_RATIO = 100.0
 
 _LINK_LINE_SHARE = 0.7
-_HEADLINE_REACH = 3
+_ROOTS = ("html", "body")
+_WRAPPERS = ("article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr")
+_COPYRIGHT_LINE = re.compile(r"©|(copyright|\(c\)) *(©|\(c\)|\d{4})", re.I)
+_COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)")
+
+
+class _Story(NamedTuple):
+    """The `element` that holds both the `core` and the line of its `headline`, if it has one."""
+
+    element: Element
+    core: Element
+    headline: int | None
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
-    """Add `text`, the `main_text` of each whole `html`.
+    """Add `text`, the `main_text` of each whole `html`, however long or broken.
 
     A null or empty page, or one without content, gives an empty text. Every row is kept, repeated or not, with all its
     columns except an earlier `text`. No rows give no rows.
@@ -32,26 +52,28 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article's blocks in page order, one per line, with references decoded and white space made single spaces.
 
-    `sigma` is the width of the smoothing, in lines. Of two regions with equally much text, the first is taken.
+    `sigma` is the width of the smoothing, in lines. Of two containers with equally dense text, the first is the core.
     """
     lines, elements = read_lines(html)
-    prose = np.array([len(line.text) - line.link_chars for line in lines], float)
-    wanted = ~_covered(_furniture(elements, prose), len(lines)) & ~_link_lists(lines)
-    for landmark in ("main", "article"):
-        inside = wanted & _covered((element for element in elements if element.tag == landmark), len(lines))
-        if inside.any() and (_has_headline(lines, inside) or not _has_headline(lines, wanted)):
-            wanted = inside
-    if not wanted.any():
+    if not lines:
         return ""
-    ratios = wanted * prose / [max(1, line.tags) for line in lines]
-    smoothed = smooth(ratios, sigma)
-    threshold = min(cluster_threshold(smoothed), smoothed[wanted].max())
-    dense = wanted & (smoothed >= threshold)
-    region = _content_region(lines, prose, wanted, dense, solid=dense & (ratios >= threshold))
-    headlines = [i for i in range(max(0, region.first - _HEADLINE_REACH), region.end) if lines[i].block.tag == "h1"]
-    kept = wanted & _covered([region], len(lines))
-    kept[[i for i in headlines if wanted[i] or _heads(lines[i], region)]] = True
-    return "\n".join(lines[i].text for i in np.flatnonzero(kept))
+    ratios = tag_ratios(lines)
+    weights = _weights(lines, elements, _possible_wrappers(lines, elements))
+    dense = dense_lines(ratios * weights, sigma)
+    if not (weights[dense] > FURNITURE).any():
+        return ""
+    story = _story(lines, _core(lines, ratios * weights, dense & (weights > FURNITURE)))
+
+    weights = _weights(lines, elements, dict.fromkeys(_ancestry(story.core), NO_HINT))
+    _weigh_by_story(weights, lines, story, dense)
+    content = dense_lines(ratios * weights, sigma)
+    content |= _surroundings(lines, story, content) & (weights > FURNITURE)
+    return "\n".join(lines[i].text for i in np.flatnonzero(content))
+
+
+def tag_ratios(lines: list[Line]) -> np.ndarray:
+    """For each line, its characters outside links per tag, up to `PROSE_RATIO`."""
+    return np.minimum([(len(line.text) - line.link_chars) / max(1, line.tags) for line in lines], PROSE_RATIO)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -69,73 +91,152 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _covered(elements: Iterable[Element], line_count: int) -> np.ndarray:
-    inside = np.zeros(line_count, bool)
-    for element in elements:
-        inside[element.first : element.end] = True
-    return inside
-
-
-def _furniture(elements: list[Element], prose: np.ndarray) -> Iterator[Element]:
-    """What is marked as furniture, except wrappers of the content, such as a form around the whole page."""
-    wrappers = set()
-    for landmark in ("main", "h1"):
-        for element in _ancestry(next((element for element in reversed(elements) if element.tag == landmark), None)):
-            could_wrap = element.is_furniture and element.tag in ("article", "div", "form", "main", "section")
-            if could_wrap and (landmark == "main" or 2 * prose[element.first : element.end].sum() > prose.sum()):
-                wrappers.add(element)
-    return (one for one in elements if one.is_furniture and one.tag not in ("html", "body") and one not in wrappers)
+def dense_lines(ratios: np.ndarray, sigma: float) -> np.ndarray:
+    """The lines whose smoothed ratio is in the upper cluster, without those that owe this only to their neighbours."""
+    smoothed = smooth(ratios, sigma)
+    return np.minimum(ratios, smoothed) >= cluster_threshold(smoothed)
 
 
-def _link_lists(lines: list[Line]) -> np.ndarray:
-    """Lines that are mostly links, if they hold several or stand next to another such line."""
+def _weights(lines: list[Line], elements: list[Element], at_least: dict[Element, float]) -> np.ndarray:
+    """For each line, the strongest hint against it. Some elements' hints are softened to `at_least` a factor."""
     is_link = np.array([False, *(line.link_chars >= _LINK_LINE_SHARE * len(line.text) for line in lines), False])
-    has_several = np.array([line.links > 1 for line in lines], bool)
-    return is_link[1:-1] & (is_link[:-2] | is_link[2:] | has_several)
-
-
-def _has_headline(lines: list[Line], among: np.ndarray) -> bool:
-    return any(lines[i].block.tag == "h1" for i in np.flatnonzero(among))
-
-
-def _heads(headline: Line, region: Element) -> bool:
-    """Whether a headline is an article's own, although it stands in a header."""
-    return region.tag == "article" and region in _ancestry(headline.block)
-
-
-def _content_region(
-    lines: list[Line], prose: np.ndarray, wanted: np.ndarray, dense: np.ndarray, solid: np.ndarray
-) -> Element:
-    """The container with the most dense text, widened to its headed article, or else over all dense containers.
-
-    `solid` lines are dense even before smoothing. The other dense lines owe that to a neighbour, and may just as well
-    follow the article's end, so they widen only a region that still lacks its headline.
-    """
+    in_link_list = is_link[1:-1] & (is_link[:-2] | is_link[2:] | [line.links > 1 for line in lines])
+    weights = np.where(in_link_list, FURNITURE, NO_HINT)
+    for element in elements:
+        if element.hint < NO_HINT and element.tag not in _ROOTS:
+            covered = weights[element.first : element.end]
+            np.minimum(covered, max(element.hint, at_least.get(element, 0)), out=covered)
+    return weights
+
+
+def _possible_wrappers(lines: list[Line], elements: list[Element]) -> dict[Element, float]:
+    """Elements that may hold the article whatever they are called: forms, and those around its likely beginning."""
+    headings = [line.block for line in lines if line.block.tag in HEADINGS]
+    likely = [element for element in elements if element.tag in ("h1", "main")]
+    softened = {element: UNLIKELY for element in elements if element.tag == "form"}
+    for factor, beginnings in ((UNLIKELY, headings[:1]), (DOUBTFUL, likely)):
+        seen = set()
+        for element in beginnings:
+            while element and element not in seen:
+                seen.add(element)
+                element = element.parent
+        softened |= {element: factor for element in seen if element.tag in _WRAPPERS}
+    return softened
+
+
+def _core(lines: list[Line], ratios: np.ndarray, dense: np.ndarray) -> Element:
     mass: Counter[Element] = Counter()
     for i in np.flatnonzero(dense):
-        mass[next(element for element in _ancestry(lines[i].block) if element.tag in CONTAINERS)] += prose[i]
-    core = _whole_article(max(mass, key=mass.get))
-    if core.tag == "article" and any(line.block.tag == "h1" for line in lines[core.first : core.end]):
-        return core
-    region = _spanning(core, np.flatnonzero(solid))
-    if not _has_headline(lines, wanted & _covered([region], len(lines))):
-        above = range(max(0, region.first - _HEADLINE_REACH), region.first)
-        headed = _spanning(region, [i for i in above if wanted[i] and lines[i].block.tag == "h1"])
-        region = _spanning(region if headed.tag in ("body", "html") else headed, np.flatnonzero(dense))
-    if region.tag == "section" and region.parent.tag not in ("body", "html"):
-        region = region.parent
-    return _whole_article(region)
-
-
-def _spanning(element: Element, line_numbers: Sequence[int]) -> Element:
-    """The innermost element that holds both `element` and the lines."""
-    first, last = min(line_numbers, default=element.first), max(line_numbers, default=element.first)
-    return next(one for one in _ancestry(element) if one.first <= first and last < one.end)
-
-
-def _whole_article(element: Element) -> Element:
-    """The outermost article around an element, or else the element itself."""
-    return [element, *(one for one in _ancestry(element) if one.tag == "article")][-1]
+        mass[lines[i].container] += ratios[i]
+    return max(mass, key=mass.get)
+
+
+def _story(lines: list[Line], core: Element) -> _Story:
+    """Widen the core to its outermost article, and on to its headline. Outside an article, `main` is the story."""
+    region = _outermost(core, "article")
+    headline = _headline(lines, region)
+    if headline is not None:
+        region = _outermost(_spanning(region, headline), "article")
+    return _Story(region if region.tag == "article" else _outermost(region, "main"), core, headline)
+
+
+def _headline(lines: list[Line], region: Element) -> int | None:
+    """A region's first `h1`, or else the last before it, or else a lesser heading that opens it or stands above it."""
+    headings = {i: line.block.tag for i, line in enumerate(lines[: region.end]) if line.block.tag in HEADINGS}
+    opening = [i for i in (region.first, region.first - 1) if i in headings]
+    inside = [i for i, tag in headings.items() if tag == "h1" and i >= region.first]
+    before = [i for i, tag in headings.items() if tag == "h1" and i < region.first]
+    holder = _larger(region)
+    above = sorted((i for i in headings if i < region.first and lines[i].container is holder), key=headings.get)
+    is_titled = region.tag == "article" and region.first in opening
+    choices = inside[:1] + (opening if is_titled else before[-1:] + sorted(above[:1] + opening, key=headings.get))
+    return next((i for i in choices if _can_head(lines, i, _spanning(region, i))), None)
+
+
+def _can_head(lines: list[Line], heading: int, story: Element) -> bool:
+    """Whether a heading is in no furniture but the story's own header. Unlike the site's, that is not full of links."""
+    for element in _ancestry(lines[heading].block):
+        if element is story:
+            return True
+        if element.hint <= FURNITURE:
+            is_own = story.tag not in _ROOTS and sum(line.links for line in lines[element.first : element.end]) < 2
+            if not (element.is_header and (is_own or story.tag in LANDMARKS)):
+                return False
+    return True
+
+
+def _weigh_by_story(weights: np.ndarray, lines: list[Line], story: _Story, dense: np.ndarray) -> None:
+    """Lower the `weights` outside a story: much if it has a headline and more than a lead, else a little."""
+    first, end = story.element.first, story.element.end
+    paragraphs = sum(lines[first + i].block.tag not in HEADINGS for i in np.flatnonzero(dense[first:end]))
+    factors = np.full(len(lines), UNLIKELY if story.headline is not None and paragraphs > 1 else DOUBTFUL)
+    factors[first:end] = NO_HINT
+    for container in {line.container for line in lines[story.core.end :]}:
+        opening = lines[container.first]
+        if _continues(container, story.element):
+            factors[container.first : container.end] = NO_HINT
+        if container.first >= (end if story.element.tag == "article" else story.core.end):
+            if opening.block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(opening.text):
+                weights[container.first : container.end] = FURNITURE
+    weights *= factors
+    if story.headline is not None:
+        weights[story.headline] = NO_HINT
+
+
+def _continues(later: Element, story: Element) -> bool:
+    """Whether an element is a sibling of the story of the same kind, like the next section."""
+    is_alike = (later.parent, later.tag, later.classes) == (story.parent, story.tag, story.classes)
+    return is_alike and story.tag != "article" and bool(story.classes or story.tag == "section")
+
+
+def _surroundings(lines: list[Line], story: _Story, content: np.ndarray) -> np.ndarray:
+    """The lines of the story and of each container with content. Of a whole page, only the stretch with content."""
+    around = np.zeros(len(lines), bool)
+    for element in {story.element, story.core, *(lines[i].container for i in np.flatnonzero(content))}:
+        is_whole_page = element.end - element.first == len(lines) and element.tag not in LANDMARKS
+        if element.tag not in _ROOTS and (element is story.core or not is_whole_page):
+            around[element.first : element.end] = True
+        elif element is story.element:
+            around[_stretch(lines, story, np.flatnonzero(content))] = True
+    return around
+
+
+def _stretch(lines: list[Line], story: _Story, content: np.ndarray) -> slice:
+    """From the headline through the last content line, and on over the lines that are laid out like content."""
+
+    def layout(line: Line) -> object:
+        container = line.container
+        is_wrapper = container.end - container.first == 1
+        return (_larger(container), container.tag, line.block.tag) if is_wrapper else container
+
+    def belongs(i: int) -> bool:
+        if not 0 <= i < len(lines) or _COPYRIGHT_LINE.match(lines[i].text):
+            return False
+        container = lines[i].container
+        return layout(lines[i]) in layouts or container.first > first and lines[container.first].block.tag in HEADINGS
+
+    layouts = {layout(lines[i]) for i in content}
+    first, last = min(content, default=story.core.first), max(content, default=story.core.first)
+    while story.headline is None and belongs(first - 1):
+        first -= 1
+    while belongs(last + 1):
+        last += 1
+    return slice(first if story.headline is None else story.headline, last + 1)
+
+
+def _spanning(element: Element, line: int) -> Element:
+    """The innermost element that holds both `element` and a line."""
+    return next(one for one in _ancestry(element) if one.first <= line < one.end)
+
+
+def _larger(element: Element) -> Element | None:
+    """The innermost element that holds more lines than `element`."""
+    return next((one for one in _ancestry(element) if one.end - one.first > element.end - element.first), None)
+
+
+def _outermost(element: Element, tag: str) -> Element:
+    """The outermost `tag` around an element, or else the element itself."""
+    return [element, *(one for one in _ancestry(element) if one.tag == tag)][-1]
 
 
 def _ancestry(element: Element | None) -> Iterator[Element]:

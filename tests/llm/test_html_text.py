@@ -1,12 +1,18 @@
 """Main text of made-up pages in several layouts."""
 
+import math
+import re
+from html import unescape
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyworks.llm import html_lines, html_text
 from tallyworks.llm.html_text import cluster_threshold, extract_main_text, main_text, smooth
 from tests.llm.support import prose, table
+from tests.support import read_rows
 
 BLOCKS = [prose(1, 60), "Short.", prose(2, 45), prose(3, 80), "End."]
 PARAGRAPHS = [f"<p>{block}</p>" for block in BLOCKS]
@@ -15,6 +21,8 @@ LINKS = "<ul>" + "".join(f"<li><a href='/{i}'>{prose(i, 3)}</a>" for i in range(
 ASIDE = f"<p>{prose(4, 25)}</p>"
 COMMENT = f"<p>{prose(5, 400)}</p>"
 ADVERT = f"<div class='inlineAd'>{prose(6, 70)}</div>"
+WIDGET = "<div class='elementor-element elementor-widget'><div class=elementor-widget-container>{}</div></div>"
+IDS = ["related-work", "binary-search", "cookies", "navigation", "discussion"]
 
 LAYOUTS = {
     "landmarks": f"""<header>{LINKS}</header><main><article><h1>Title</h1>{BODY}</article></main>
@@ -34,6 +42,23 @@ LAYOUTS = {
     "lead and body": f"""<div><h1>Title</h1><div class=lead>{PARAGRAPHS[0]}</div>
         <div class=body>{''.join(PARAGRAPHS[1:])}</div></div><div>{ASIDE}</div>""",
     "entries": f"<div><h1>Title</h1><article>{'</article><article>'.join(PARAGRAPHS)}</article></div>",
+    "category in a class": f"{LINKS}<article class='post category-social-media'><h2>Title</h2>{BODY}</article>",
+    "tag in a class": f"""<article class='post tag-cookies'><h1>Title</h1>{BODY}</article>
+        <div class=comments>{COMMENT * 30}</div>""",
+    "named like furniture": f"<div class=promo><h2>Title</h2>{BODY}</div><footer>{ASIDE}</footer>",
+    "subjects as ids": f"<article><h1>Title</h1>{''.join(map('<section id={}>{}</section>'.format, IDS, PARAGRAPHS))}",
+    "page builder": f"<nav>{LINKS}</nav><h1>Title</h1>{''.join(map(WIDGET.format, PARAGRAPHS))}",
+    "form without h1": f"<form id=page>{LINKS}<div><h2>Title</h2>{BODY}</div><div class=footer>{ASIDE}</div></form>",
+    "body beside the article": f"""<article><h1>Title</h1>{PARAGRAPHS[0]}</article><div>{''.join(PARAGRAPHS[1:])}</div>
+        <footer>{ASIDE}</footer>""",
+    "inline adverts": f"""<article><h1>Title</h1><span class=advert>{prose(7, 30)}</span>
+        {BODY.replace('Short.', 'Short.<ins class=adsbygoogle>Buy now</ins>')}</article>""",
+    "unmarked comments": f"<div><h2>Title</h2>{BODY}</div><div>{f'<div>{COMMENT}</div>' * 9}</div><p>&copy; 2020 Site",
+    "unmarked short comments": f"<h1>Title</h1><div>{BODY}</div>{'<div><p>Well said!</p></div>' * 3}<p>&copy; Site",
+    "headed comments": f"<main><h1>Title</h1><div>{BODY}</div><div><h3>2 Comments</h3>{COMMENT * 2}</div></main>",
+    "copyright line": f"<h1>Title</h1>{BODY}<p>Copyright 2020 Site</p>",
+    "site name as h1": f"<header><h1>Site</h1>{LINKS}</header><div><h2>Title</h2>{BODY}</div>",
+    "own header": f"{LINKS}<div><header class=entry-header><h1>Title</h1></header><div>{BODY}</div></div>",
 }
 
 
@@ -59,6 +84,62 @@ def test_a_layout_that_mentions_furniture_is_none_itself():
     assert main_text(f"<div class='has-sidebar no-ads'>{BODY}{ADVERT}</div>") == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("bylines", [0, 2, 3, 40])
+def test_the_title_survives_any_number_of_lines_below_it(bylines):
+    page = f"{LINKS}<h1>Title</h1>{'<div>By somebody</div>' * bylines}<div>{BODY}</div>"
+    assert main_text(page) == "\n".join(["Title", *["By somebody"] * bylines, *BLOCKS])
+
+
+def test_of_two_equally_dense_articles_the_first_is_taken():
+    pages = [f"<article><h1>{title}</h1>{BODY}</article>" for title in ("One", "Two")]
+    assert main_text(LINKS.join(["", *pages, ""])) == "\n".join(["One", *BLOCKS])
+
+
+def test_highlighted_code_keeps_its_comments():
+    assert main_text("<pre>x = 1 <span class=comment># one</span></pre>") == "x = 1 # one"
+
+
+def test_a_reference_with_thousands_of_digits_is_decoded():
+    page = f"<p title='&#{'9' * 5000};'>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};"
+    assert main_text(page) == "\N{REPLACEMENT CHARACTER} A \N{REPLACEMENT CHARACTER}"
+
+
+@given(st.lists(st.tuples(st.integers(1, 600), st.integers(0, 4), st.integers(0, 30)), min_size=1, max_size=30))
+def test_dense_lines_equal_those_of_a_plain_computation(shapes):
+    page = "".join(f"<p>{'<i></i>' * pairs}{'x' * chars}<a>{'y' * linked}</a></p>" for chars, pairs, linked in shapes)
+    ratios = [min(chars / (4 + 2 * pairs), 100) for chars, pairs, _ in shapes]
+    bell = {offset: math.exp(-(offset**2) / 2) for offset in range(-3, 4)}
+    smoothed = [
+        sum(bell.get(j - i, 0) * ratio for j, ratio in enumerate(ratios)) / sum(bell.values())
+        for i in range(len(ratios))
+    ]
+    upper = smoothed
+    while (nearer := [value for value in upper if abs(value - sum(upper) / len(upper)) <= value]) != upper:
+        upper = nearer
+    boundary = sum(upper) / len(upper) / 2
+
+    found = html_text.dense_lines(html_text.tag_ratios(html_lines.read_lines(page)[0]), sigma=1)
+    for is_dense, value in zip(found, map(min, ratios, smoothed), strict=True):
+        assert is_dense == (value >= boundary) or math.isclose(value, boundary)
+
+
+@pytest.mark.parametrize("step, stand_in", [("smooth", lambda values, _: values), ("cluster_threshold", lambda _: 0)])
+def test_without_smoothing_or_clustering_boilerplate_gets_in(monkeypatch, step, stand_in):
+    labels, blocks = "<div><b>A</b> <i>label</i></div>" * 5, [prose(seed, 25) for seed in range(12)]
+    page = f"{labels}<div>{prose(20, 40)}</div>{labels}<div><p>{'</p><p>'.join(blocks)}</p></div>{labels}"
+    assert main_text(page) == "\n".join(blocks)
+    monkeypatch.setattr(html_text, step, stand_in)
+    assert prose(20, 40) in main_text(page)
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_the_sample_pages_give_their_articles_with_or_without_the_landmark(sample_dir, tag):
+    for row in read_rows(sample_dir, "pages"):
+        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", row["html"], re.S)[1])
+        lines = (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        assert main_text(row["html"].replace("article>", f"{tag}>")) == "\n".join(filter(None, lines))
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> Fish&nbsp;&amp;amp;\n\t<i>ch</i>ips <!-- no --> &#x1F600;<a href=x>&lt;p&gt;</a> </p><li>x"
     assert main_text(page) == "Fish &amp; chips 😀<p>\nx"
