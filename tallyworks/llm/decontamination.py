@@ -1,8 +1,11 @@
 """Find benchmark passages in training documents by winnowing (Schleimer et al., 2003), with built-in functions only.
 
 Of every few consecutive word k-grams, the one with the smallest hash is kept as a fingerprint. Equal passages choose
-the same one, so every shared window gives a shared fingerprint, and each such hit is extended word by word. A bitmap of
-the benchmark's fingerprints, whose size is fixed, removes nearly all others before the join.
+the same one, so every shared window gives a shared fingerprint. A bitmap of the benchmark's fingerprints, whose size is
+fixed, removes nearly all others before the join.
+
+Each hit is then extended to the few whole windows around it, which are looked up among the benchmark's. Both joins
+meet distinct keys, and items are named last, so a phrase that many documents and items share multiplies no rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.expressions import ascii_lower, bind, counting_to, without_rows, words_between
+from tallyworks.llm.expressions import ascii_lower, bind, without_rows, words_between
+from tallyworks.operators.skew import join_lookup
 from tallyworks.workspace import store
 
 _SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -28,33 +32,30 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     Returns per row: `doc_id`, `text_hash`, `n_words`, `spans` (merged ranges of hit words, from 0, end exclusive),
     `n_hit` and `item_ids` (distinct and sorted).
 
-    A null or empty text has no words, on either side. A repeated document row gives a repeated result, and `doc_id`
-    may be null. An item with a null id hits words but is not listed. Other columns are ignored. With no items nothing
-    is hit, and no documents give no rows.
+    A null or empty text has no words, on either side, and a very long one is searched whole. A repeated document row
+    gives a repeated result, and `doc_id` may be null. An item with a null id hits words but is not listed. Other
+    columns are ignored. With no items nothing is hit, and no documents give no rows.
     """
     gram = min(gram, window)
     items = benchmark.select("item_id", _words("text").alias("words")).distinct()
     items = store(items.withColumn("needed", F.least(F.size("words"), F.lit(window))), "items").where("needed > 0")
-    schemes = _schemes([row.needed for row in items.select("needed").distinct().collect()], gram)
-    index = _fingerprints(items, schemes, window).where(F.col("gram") == F.least("needed", F.lit(gram)))
-    index = index.select("fingerprint", "item_id", "needed", F.col("context").alias("item_context"))
-
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words"))
-    suspects = _sieved(_fingerprints(texts, schemes, window), index)
-    start = F.col("position") - _equal_words("context.before", "item_context.before")
-    end = F.col("position") + _equal_words("context.onward", "item_context.onward")
-    extended = suspects.join(index, "fingerprint", "left").withColumn(
-        "span", F.when(F.isnotnull("needed"), F.struct(start.alias("start"), end.alias("end")))
-    )
-    is_hit = F.col("span.end") - F.col("span.start") >= F.col("needed")
-    per_text = extended.groupBy("doc_id", "text_hash", "n_words").agg(
-        _merged(F.sort_array(F.collect_set(F.when(is_hit, F.col("span"))))).alias("spans"),
-        F.sort_array(F.collect_set(F.when(is_hit, F.col("item_id")))).alias("item_ids"),
-        F.count_if(F.isnull("position")).cast("int").alias("copies"),
-    )
+    lengths = [row.needed for row in items.select("needed").distinct().collect()]
+    schemes = _schemes(lengths, gram)
+    index = _fingerprints(items, schemes).where(F.col("gram") == F.least("needed", F.lit(gram)))
+    index = store(index.select("fingerprint").distinct(), "fingerprints")
+
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    suspects = _sieved(_fingerprints(docs.select(key, _words("text").alias("words")), schemes), index, window)
+    suspects = store(suspects, "suspects")
+    passages, holders = _passages(items)
+    hits = join_lookup(suspects.where("position IS NOT NULL"), index, ["fingerprint"], "left_semi")
+    windows = join_lookup(_windows_around(hits, lengths, gram), passages, ["passage"], "inner")
+    found = _per_text(store(windows.drop("passage"), "shared-windows"), holders)
+
+    rows = join_lookup(suspects.where("position IS NULL").select("key", "n_words"), found, ["key"])
+    rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
-    per_row = per_text.withColumn("copy", F.explode_outer(counting_to(F.col("copies"))))
-    return per_row.select("doc_id", "text_hash", "n_words", "spans", n_hit.alias("n_hit"), "item_ids")
+    return rows.select("key.*", "n_words", "spans", n_hit.alias("n_hit"), "item_ids")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -97,8 +98,8 @@ def _schemes(needed: Sequence[int], gram: int) -> list[tuple[int, int]]:
     return [(length, length) for length in sorted(needed) if length < gram] + ([(gram, min(longer))] if longer else [])
 
 
-def _fingerprints(texts: DataFrame, schemes: Sequence[tuple[int, int]], window: int) -> DataFrame:
-    """A row per fingerprint of `words`, with the words around it, and for each text one row without a `position`."""
+def _fingerprints(texts: DataFrame, schemes: Sequence[tuple[int, int]]) -> DataFrame:
+    """A row per `fingerprint` of `words`, with its `position` and `gram`, and for each text one without a position."""
 
     def picks(gram: int, guarantee: int) -> Column:
         positions = winnow(F.col("words"), gram, guarantee)
@@ -106,37 +107,65 @@ def _fingerprints(texts: DataFrame, schemes: Sequence[tuple[int, int]], window:
 
     blank = F.array(F.struct(F.lit(None).cast("int").alias("position"), F.lit(0).alias("gram")))
     picked = texts.withColumn("picks", F.concat(blank, *[picks(*scheme) for scheme in schemes]))
-    first = F.col("position") + 1
-    reach = F.least(F.col("position"), window - F.col("gram"))
-    before, onward = F.reverse(F.slice("words", first - reach, reach)), F.slice("words", first, window)
-    return picked.select(*texts.columns, F.inline_outer("picks")).withColumns(
-        {
-            "fingerprint": F.xxhash64(F.slice("words", first, F.col("gram"))),
-            "context": F.struct(before.alias("before"), onward.alias("onward")),
-        }
-    )
+    fingerprint = F.xxhash64(F.slice("words", F.col("position") + 1, F.col("gram")))
+    return picked.select(*texts.columns, F.inline_outer("picks")).withColumn("fingerprint", fingerprint)
+
 
+def _sieved(fingerprints: DataFrame, index: DataFrame, window: int) -> DataFrame:
+    """Keep the rows without a position, and the fingerprints whose bit the index sets.
 
-def _sieved(fingerprints: DataFrame, index: DataFrame) -> DataFrame:
-    """Keep the fingerprints whose bit the index sets, and the rows without a position under keys that spread them."""
+    Of a text's words, only the `context` that a window with the fingerprint can cover stays. It begins at `first`.
+    """
     cell = F.pmod(F.shiftright("fingerprint", 6), F.lit(_BITMAP_CELLS)).alias("cell")
     bit = F.expr("shiftleft(1L, int(fingerprint & 63))")
     bitmap = index.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
-    is_blank = F.isnull("position")
+    first = F.greatest(F.col("position") + F.col("gram") - window, F.lit(0))
     return (
         fingerprints.select("*", cell)
         .join(F.broadcast(bitmap), "cell", "left")
-        .where(is_blank | (F.col("bits").bitwiseAND(bit) != 0))
-        .withColumn("fingerprint", F.when(is_blank, F.xxhash64("doc_id", "text_hash")).otherwise(F.col("fingerprint")))
+        .where(F.isnull("position") | (F.col("bits").bitwiseAND(bit) != 0))
+        .withColumns({"first": first, "context": F.slice("words", first + 1, F.col("position") + window - first)})
         .withColumn("n_words", F.size("words").cast("bigint"))
-        .select("doc_id", "text_hash", "n_words", "position", "fingerprint", "context")
+        .select("key", "n_words", "position", "gram", "fingerprint", "first", "context")
+    )
+
+
+def _passages(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct window as `passage` with the `holders` of it, and those as rows of `holders` and `item_id`.
+
+    `holders` is a digest of a set of items, so the many windows of a passage that many items share have a single one.
+    """
+    starts = F.explode(F.sequence(F.lit(1), F.size("words") - F.col("needed") + 1)).alias("start")
+    passage = F.array_join(F.slice("words", F.col("start"), F.col("needed")), " ").alias("passage")
+    held = items.select("*", starts).select(passage, "item_id").distinct()
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "item_id")).alias(f"half{seed}") for seed in (1, 2)])
+    passages = store(held.groupBy("passage").agg(digest.alias("holders")), "passages")
+    specimens = passages.groupBy("holders").agg(F.min("passage").alias("passage"))
+    return passages, join_lookup(held, specimens, ["passage"], "inner").drop("passage")
+
+
+def _windows_around(hits: DataFrame, lengths: Sequence[int], gram: int) -> DataFrame:
+    """For each hit, the `span` and `passage` of every window with its fingerprint that has one of the `lengths`."""
+    shapes = [(min(size, gram), size, before) for size in lengths for before in range(size - min(size, gram) + 1)]
+    own_shapes = F.filter(F.lit([*map(list, shapes)]).cast("array<array<int>>"), lambda one: one[0] == F.col("gram"))
+    size, start = F.col("shape")[1], (F.col("position") - F.col("shape")[2]).cast("bigint")
+    return (
+        hits.select("*", F.explode(own_shapes).alias("shape"))
+        .where((start >= 0) & (start + size <= F.col("n_words")))
+        .select(
+            "key",
+            F.struct(start.alias("start"), (start + size).alias("end")).alias("span"),
+            F.concat_ws(" ", F.slice("context", (start - F.col("first") + 1).cast("int"), size)).alias("passage"),
+        )
     )
 
 
-def _equal_words(left: str, right: str) -> Column:
-    """How many first elements two arrays have in common."""
-    same = F.zip_with(left, right, lambda one, other: F.coalesce(one == other, F.lit(False)))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _per_text(windows: DataFrame, holders: DataFrame) -> DataFrame:
+    """For each `key` with true hits, its merged `spans` and its `item_ids`."""
+    spans = _merged(F.sort_array(F.collect_set("span"))).alias("spans")
+    named = join_lookup(windows.select("key", "holders").distinct(), holders, ["holders"], "inner")
+    item_ids = named.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return windows.groupBy("key").agg(spans).join(item_ids, "key")
 
 
 def _merged(spans: Column) -> Column:

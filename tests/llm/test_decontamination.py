@@ -64,3 +64,18 @@ def test_empty_tables(spark):
     assert decontamination.find_overlaps(documents(spark, []), items(spark, [(1, "one")])).collect() == []
     (row,) = decontamination.find_overlaps(documents(spark, [(1, "one two")]), items(spark, [])).collect()
     assert (row.n_words, row.n_hit, row.spans, row.item_ids) == (2, 0, [], [])
+
+
+@pytest.mark.parametrize("size", [200, 800])
+def test_a_phrase_in_all_documents_and_items_multiplies_no_rows(spark, monkeypatch, size):
+    def with_phrase(seed):
+        return f"{prose(seed, 12, 10**9)} which of the following is the best answer {prose(seed + 10**6, 12, 10**9)}"
+
+    item_rows = [(i, with_phrase(i)) for i in range(size)]
+    rows = [(i, with_phrase(size - 3 + i)) for i in range(size)]
+    joined, join = [], decontamination.join_lookup
+    monkeypatch.setattr(decontamination, "join_lookup", lambda *given: joined.append(join(*given)) or joined[-1])
+    found = decontamination.find_overlaps(documents(spark, rows), items(spark, item_rows))
+    expected = [(key, n_hit, list(seen)) for key, _, n_hit, _, seen in brute_force(rows, item_rows)]
+    assert sorted(found.select("doc_id", "n_hit", "item_ids").collect()) == expected
+    assert max(result.count() for result in joined) < 2 * size
