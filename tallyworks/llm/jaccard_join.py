@@ -4,24 +4,23 @@
 2. Each size band is cut into tiles, such that two similar sets always share one (see `shingle_sets.meeting_keys`).
    A tile is named by its `hub`, the smallest document that holds one of its keys. Most documents are in none.
 3. In a tile, bitmap signatures bound the overlaps from above, and sorted arrays are intersected where that is enough.
-4. A large tile is cut into blocks that are solved apart. Only members that are still outside its largest component
-   are then compared across blocks, so the work on a huge group of near copies follows its size, not the square.
+4. A large tile is cut into blocks that are solved apart, and then compared with each other (see `tile_blocks`).
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import lists, sorted_distinct, text_slices
 from tallyworks.llm.components import connected_components, large_star
-from tallyworks.llm.expressions import counting_to, without_rows
-from tallyworks.llm.shingle_sets import joining_links, meeting_keys, shingle_sets
+from tallyworks.llm.expressions import without_rows
+from tallyworks.llm.shingle_sets import meeting_keys, shingle_sets, slack
+from tallyworks.llm.tile_blocks import tile_links
 from tallyworks.operators.skew import broadcast_if_small, join_lookup
 from tallyworks.workspace import scratch_folder, store
 
@@ -40,9 +39,10 @@ def similarity_groups(
     shingle. Two documents link when their intersection is at least `threshold` of their union, ties included; shingles
     are compared by 64-bit hashes. `block_shingles` bounds what a task holds at once and never changes the result.
 
-    A null or wordless text has no shingles and links with nothing. Every row gives a row; rows with the same `doc_id`
-    are one document that has the links of all its texts. A null `doc_id` links with nothing and has a null component.
-    Other columns are ignored, and no rows give no rows. `docs` is read three times and must be deterministic.
+    A null or wordless text has no shingles and links with nothing, and a very long one is compared whole. Every row
+    gives a row; rows with the same `doc_id` are one document that has the links of all its texts. A null `doc_id` links
+    with nothing and has a null component. Other columns are ignored, and no rows give no rows. `docs` is read three
+    times and must be deterministic.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
@@ -56,8 +56,8 @@ def similarity_groups(
         copies = join_lookup(linkable.select("node", "digest"), firsts, ["digest"]).select("node", "root")
 
         members = store(_tile_members(linkable, firsts, folder), "members", folder)
-        sets = store(_member_sets(texts, members, shingle_words, folder), "sets", folder)
-        near = store(_tile_links(members, sets, limit, block_shingles, folder), "near", folder)
+        sets = store(_member_sets(texts, members, shingle_words, limit, folder), "sets", folder)
+        near = store(tile_links(members, sets, limit, block_shingles, folder), "near", folder)
         components = connected_components(copies.unionByName(near), folder)
         groups = keyed.join(components, "node", "left").select(
             F.col("node").alias("doc_id"), "n_shingles", F.coalesce("root", "node").alias("component_id")
@@ -162,8 +162,8 @@ def _tile_members(keyed: DataFrame, firsts: DataFrame, folder: str) -> DataFrame
     return large_star(edges).union(moved_hubs).select(F.col("root").alias("hub"), "node").distinct()
 
 
-def _member_sets(texts: DataFrame, members: DataFrame, width: int, folder: str) -> DataFrame:
-    """The `shingles` of the documents that are in a tile, and the `weight` with which they count in a block."""
+def _member_sets(texts: DataFrame, members: DataFrame, width: int, threshold: Fraction, folder: str) -> DataFrame:
+    """The `shingles` and `slack` of the documents in any tile, and the `weight` with which they count in a block."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,72 +173,11 @@ def _member_sets(texts: DataFrame, members: DataFrame, width: int, folder: str)
                     {
                         "node": batch["node"][rows],
                         "weight": [max(len(one), _LEAST_WEIGHT) for one in sets],
+                        "slack": [slack(len(one), threshold) for one in sets],
                         "shingles": [one.tobytes() for one in sets],
                     }
                 )
 
     wanted = store(members.select(F.explode(F.array("hub", "node")).alias("node")).distinct(), "wanted", folder)
     chosen = texts.join(broadcast_if_small(wanted, wanted.count()), "node", "left_semi").distinct()
-    return chosen.mapInArrow(expand, "node bigint, weight bigint, shingles binary")
-
-
-def _tile_links(members: DataFrame, sets: DataFrame, threshold: Fraction, block_weight: int, folder: str) -> DataFrame:
-    """Links that connect all similar sets that share a tile."""
-    weights = sets.groupBy("node").agg(F.sum("weight").alias("weight"))
-    blocks = F.ceil(F.sum("weight") / block_weight).cast("int").alias("blocks")
-    tiles = store(members.join(weights, "node").groupBy("hub").agg(blocks), "tiles", folder)
-    dealt = members.join(tiles, "hub").select("hub", "node", _block_among("blocks").alias("left"))
-    hubs = tiles.select("hub", F.col("hub").alias("node"), F.explode(counting_to(F.col("blocks"))))
-    seats = dealt.union(hubs).withColumns({"right": F.col("left"), "is_probe": F.lit(True), "group": F.col("node")})
-    links = _compare(seats, sets, threshold)
-
-    large = tiles.where("blocks > 1").select("hub")
-    if large.isEmpty():
-        return links
-    links = connected_components(links, folder)
-    crowd = members.join(large, "hub").unionByName(large.withColumn("node", F.col("hub")))
-    crowd = crowd.join(weights, "node").join(links, "node", "left")
-    crowd = store(crowd.select("hub", "node", "weight", F.coalesce("root", "node").alias("group")), "crowd", folder)
-    return links.unionByName(_compare(_seats_across_blocks(crowd, block_weight), sets, threshold))
-
-
-def _seats_across_blocks(crowd: DataFrame, block_weight: int) -> DataFrame:
-    """Deal large tiles anew: first the blocks of outsiders, then those of the main group, which need not meet."""
-    by_group = crowd.groupBy("hub", "group").agg(F.sum("weight").alias("weight"))
-    tiles = by_group.groupBy("hub").agg(
-        F.max(F.struct("weight", "group"))["group"].alias("main_group"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).cast("int").alias("outer_blocks"),
-        F.ceil(F.max("weight") / block_weight).cast("int").alias("main_blocks"),
-    )
-    is_main, outer = F.col("group") == F.col("main_group"), F.col("outer_blocks")
-    block = F.when(is_main, outer + _block_among("main_blocks")).otherwise(_block_among("outer_blocks"))
-    last_partner = F.when(is_main, outer).otherwise(outer + F.col("main_blocks"))
-    return (
-        join_lookup(crowd, tiles.where(outer > 0), ["hub"], "inner")
-        .select("hub", "node", "group", block.alias("block"), F.explode(counting_to(last_partner)).alias("partner"))
-        .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
-        .withColumn("is_probe", F.col("block") <= F.col("partner"))
-    )
-
-
-def _block_among(blocks: str) -> Column:
-    return (F.pmod(F.xxhash64("node"), F.col(blocks)) + 1).cast("int")
-
-
-def _compare(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Bring the sets to their seats, and compare each meeting of a tile's blocks `left` and `right`."""
-    meeting = ["hub", "left", "right"]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        links = []
-        for _, seated in groupby(rows, lambda row: [row[name] for name in meeting]):
-            seated = sorted(seated, key=lambda row: (not row["is_probe"], row["group"]))
-            shingles = [np.frombuffer(row["shingles"], np.uint64) for row in seated]
-            groups = np.array([row["group"] for row in seated])
-            links.extend(joining_links(shingles, groups, sum(row["is_probe"] for row in seated), threshold))
-        node, root = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"node": node, "root": root})
-
-    seated = sets.join(seats.hint("shuffle_hash"), "node").select(*meeting, "is_probe", "group", "shingles")
-    return seated.repartition(*meeting).sortWithinPartitions(*meeting).mapInArrow(compare, "node bigint, root bigint")
+    return chosen.mapInArrow(expand, "node bigint, weight bigint, slack bigint, shingles binary")

@@ -64,8 +64,26 @@ def overlap_bounds(bitmaps: np.ndarray, sizes: np.ndarray, row: int, others: np.
     return np.minimum((sizes[row] + sizes[others] - differing) // 2, np.minimum(sizes[row], sizes[others]))
 
 
+def slack(size: int, threshold: Fraction, unshared: int = 0) -> int:
+    """Two sets reach `threshold` just if their slacks add up to the `cost` of the shingles in which they differ.
+
+    Shingles that are known to be `unshared` can be paid for in advance, and then be left out of the comparison.
+    """
+    return size * (threshold.denominator - threshold.numerator) - cost(unshared, threshold)
+
+
+def cost(differing: np.ndarray | int, threshold: Fraction) -> np.ndarray | int:
+    """How much slack it takes to differ in so many shingles."""
+    return differing * (threshold.denominator + threshold.numerator)
+
+
+def remainder(shingles: np.ndarray, own: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Where a set, without its `own` shingles, departs from the `usual` ones. Remainders differ as their sets do."""
+    return np.setxor1d(np.setdiff1d(shingles, own, assume_unique=True), usual, assume_unique=True)
+
+
 def joining_links(
-    sets: Sequence[np.ndarray], groups: np.ndarray, probes: int, threshold: Fraction
+    sets: Sequence[np.ndarray], slacks: np.ndarray, groups: np.ndarray, probes: int, threshold: Fraction
 ) -> Iterator[tuple[int, int]]:
     """Merge the `groups` of sets that reach `threshold`. Gives each absorbed group with the smallest that it joined.
 
@@ -75,15 +93,18 @@ def joining_links(
     sizes = np.array([len(one) for one in sets])
     bitmaps = signatures(sets, threshold)
     merged = groups.copy()
+
+    def reach(row: int, others: np.ndarray | int, overlaps: np.ndarray | int) -> np.ndarray | bool:
+        return cost(sizes[row] + sizes[others] - 2 * overlaps, threshold) <= slacks[row] + slacks[others]
+
     for row in range(probes):
         first = probes if probes < len(sets) else row + 1
-        others = first + np.flatnonzero(merged[first:] != merged[row])
+        others = first + np.flatnonzero((merged[first:] != merged[row]) & (slacks[first:] >= -slacks[row]))
         if not len(others):
             continue
-        bounds = overlap_bounds(bitmaps, sizes, row, others)
-        for other in others[_reaches(bounds, sizes[row] + sizes[others], threshold)]:
+        for other in others[reach(row, others, overlap_bounds(bitmaps, sizes, row, others))]:
             low, high = sorted((merged[row], merged[other]))
-            if low != high and _reaches(_overlap(sets[row], sets[other]), sizes[row] + sizes[other], threshold):
+            if low != high and reach(row, other, _overlap(sets[row], sets[other])):
                 merged[merged == high] = low
     return iter(set(zip(groups[groups != merged].tolist(), merged[groups != merged].tolist())))
 
@@ -119,8 +140,4 @@ def _xor_stripes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _overlap(left: np.ndarray, right: np.ndarray) -> int:
-    return np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left)
-
-
-def _reaches(overlap: np.ndarray | int, both_sizes: np.ndarray | int, threshold: Fraction) -> np.ndarray | bool:
-    return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
+    return np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left) if len(right) else 0

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyworks.llm import jaccard_join, shingle_sets
+from tallyworks.llm import jaccard_join, shingle_sets, tile_blocks
 from tallyworks.llm.components import connected_components
 from tests.llm.support import ascii_lower, documents, odd_rows, prose, spaced_words, table
 
@@ -58,6 +58,36 @@ def test_no_link_is_lost_or_invented(spark, width, percent, block_shingles):
     assert Counter(map(tuple, found.collect())) == brute_force(rows, width, percent)
 
 
+def templated(count, changes, fillers):
+    """Copies of one text of 300 words, in each of which some are replaced."""
+    rng, template = random.Random(count), prose(1, 300, 10**9).split()
+    for key in range(count):
+        replaced = {at: f"x{rng.randrange(fillers)}" for at in rng.sample(range(300), rng.choice(changes))}
+        yield key, " ".join(replaced.get(at, word) for at, word in enumerate(template))
+
+
+@pytest.mark.parametrize("width, percent, fillers", [(3, 90, 10**9), (5, 80, 2)])
+def test_templated_texts_around_the_threshold_lose_no_link_across_blocks(spark, width, percent, fillers):
+    rows = [*templated(500, [3, *[4, 5, 6, 7] * 5], fillers)]
+    rows += [(1000 + key, f"{text} more") for key, text in rows[::9]]
+    found = jaccard_join.similarity_groups(documents(spark, rows), width, percent / 100, block_shingles=20_000)
+    expected = brute_force(rows, width, percent)
+    assert Counter(map(tuple, found.collect())) == expected and 50 < len({group for *_, group in expected}) < 500
+
+
+def test_doubling_a_templated_crowd_only_doubles_what_is_shuffled(spark, monkeypatch):
+    compare, shuffled = tile_blocks._compare, Counter()
+
+    def measured(seated, threshold):
+        shuffled[count] += seated.selectExpr("coalesce(sum(length(shingles)), 0)").first()[0]
+        return compare(seated, threshold)
+
+    monkeypatch.setattr(tile_blocks, "_compare", measured)
+    for count in (2000, 4000):
+        jaccard_join.similarity_groups(documents(spark, templated(count, [6], 10**9)), 3, 0.9)
+    assert shuffled[4000] < 2.2 * shuffled[2000] and shuffled[4000] < 1.5 * 4000 * 300 * 8
+
+
 def chain_of_shared_keys():
     """Four texts of which only neighbours share a key, and only the last two are similar."""
     for seed in range(1000):
