@@ -9,7 +9,7 @@ selection, with those weights, is final. Markup then only extends its regions to
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,6 +29,7 @@ _LINK_LINE_SHARE = 0.7
 _ROOTS = ("html", "body")
 _WRAPPERS = ("article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr")
 _COPYRIGHT_LINE = re.compile(r"©|(copyright|\(c\)) *(©|\(c\)|\d{4})", re.I)
+_BYLINE = re.compile(r".{0,47}[^.?!]")
 _COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)")
 
 
@@ -125,9 +126,10 @@ def _possible_wrappers(lines: list[Line], elements: list[Element]) -> dict[Eleme
 
 
 def _core(lines: list[Line], ratios: np.ndarray, dense: np.ndarray) -> Element:
+    """The container with the most dense text. That in an `article` counts double."""
     mass: Counter[Element] = Counter()
     for i in np.flatnonzero(dense):
-        mass[lines[i].container] += ratios[i]
+        mass[lines[i].container] += ratios[i] * (2 if lines[i].container.tag == "article" else 1)
     return max(mass, key=mass.get)
 
 
@@ -171,18 +173,35 @@ def _weigh_by_story(weights: np.ndarray, lines: list[Line], story: _Story, dense
     paragraphs = sum(lines[first + i].block.tag not in HEADINGS for i in np.flatnonzero(dense[first:end]))
     factors = np.full(len(lines), UNLIKELY if story.headline is not None and paragraphs > 1 else DOUBTFUL)
     factors[first:end] = NO_HINT
-    for container in {line.container for line in lines[story.core.end :]}:
-        opening = lines[container.first]
+    body_end = end if story.element.tag == "article" else story.core.end
+    later = {line.container for line in lines[body_end:] if line.container.first >= body_end}
+    for container in later:
         if _continues(container, story.element):
             factors[container.first : container.end] = NO_HINT
-        if container.first >= (end if story.element.tag == "article" else story.core.end):
-            if opening.block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(opening.text):
-                weights[container.first : container.end] = FURNITURE
+    for container in _likely_comments(lines, later, story):
+        factors[container.first : container.end] = FURNITURE
     weights *= factors
+    headings = [i for i in range(story.core.first, body_end) if lines[i].block.tag in HEADINGS and not lines[i].links]
+    weights[[i for i in headings if _can_head(lines, i, story.element)]] = NO_HINT
     if story.headline is not None:
         weights[story.headline] = NO_HINT
 
 
+def _likely_comments(lines: list[Line], later: set[Element], story: _Story) -> Iterator[Element]:
+    """Of the containers after the body, those under a heading like "Comments", and series that open with a name."""
+    series = defaultdict(list)
+    for container in later:
+        opening = lines[container.first]
+        if opening.block.tag in HEADINGS:
+            if _COMMENTS_HEADING.fullmatch(opening.text):
+                yield container
+        elif container.end - container.first > 1 and _BYLINE.fullmatch(opening.text):
+            series[_larger(container), container.tag].append(container)
+    for (holder, _), members in series.items():
+        if len(members) > 1 and (holder.first >= story.core.end or story.element.tag == "article"):
+            yield from members
+
+
 def _continues(later: Element, story: Element) -> bool:
     """Whether an element is a sibling of the story of the same kind, like the next section."""
     is_alike = (later.parent, later.tag, later.classes) == (story.parent, story.tag, story.classes)

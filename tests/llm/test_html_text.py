@@ -56,6 +56,7 @@ LAYOUTS = {
     "unmarked comments": f"<div><h2>Title</h2>{BODY}</div><div>{f'<div>{COMMENT}</div>' * 9}</div><p>&copy; 2020 Site",
     "unmarked short comments": f"<h1>Title</h1><div>{BODY}</div>{'<div><p>Well said!</p></div>' * 3}<p>&copy; Site",
     "headed comments": f"<main><h1>Title</h1><div>{BODY}</div><div><h3>2 Comments</h3>{COMMENT * 2}</div></main>",
+    "signed comments": f"{LINKS}<h1>Title</h1><div>{BODY}</div><div>{f'<div><b>A reader</b>{COMMENT}</div>' * 2}</div>",
     "copyright line": f"<h1>Title</h1>{BODY}<p>Copyright 2020 Site</p>",
     "site name as h1": f"<header><h1>Site</h1>{LINKS}</header><div><h2>Title</h2>{BODY}</div>",
     "own header": f"{LINKS}<div><header class=entry-header><h1>Title</h1></header><div>{BODY}</div></div>",
@@ -95,6 +96,11 @@ def test_of_two_equally_dense_articles_the_first_is_taken():
     assert main_text(LINKS.join(["", *pages, ""])) == "\n".join(["One", *BLOCKS])
 
 
+def test_a_heading_in_a_header_of_the_article_stays():
+    page = f"<article><h1>Title</h1>{BODY}<section><header><h2>More</h2></header>{BODY}</section></article>"
+    assert main_text(page) == "\n".join(["Title", *BLOCKS, "More", *BLOCKS])
+
+
 def test_highlighted_code_keeps_its_comments():
     assert main_text("<pre>x = 1 <span class=comment># one</span></pre>") == "x = 1 # one"
 
