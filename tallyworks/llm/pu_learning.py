@@ -2,13 +2,15 @@
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from itertools import chain
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 
 from tallyworks.llm.batches import owners
 
+_STANDARD_ERRORS = 3
+
 
 class Examples(NamedTuple):
     """Distinct rows of binary features: row `rows[i]` has feature `features[i]`. The rows' `shares` add up to 1."""
@@ -28,9 +30,12 @@ class Examples(NamedTuple):
         return np.append(np.bincount(self.features, slopes[self.rows], len(coefficients) - 1), slopes.sum())
 
 
-def examples(feature_lists: Iterable[Sequence[int]]) -> Examples:
-    """Merge equal rows, each given as the numbers of its features."""
-    counts = dict(sorted(Counter(map(tuple, feature_lists)).items()))
+def examples(feature_lists: Iterable[Sequence[int]], copies: Iterable[int] | None = None) -> Examples:
+    """Merge equal rows, each given as the numbers of its features, and standing for one row or for its `copies`."""
+    merged = Counter()
+    for features, count in zip(feature_lists, repeat(1) if copies is None else copies):
+        merged[tuple(features)] += count
+    counts = dict(sorted(merged.items()))
     repeats = np.array(list(counts.values()))
     rows = owners(np.cumsum([0, *map(len, counts)]))
     return Examples(rows, np.fromiter(chain.from_iterable(counts), np.int64), repeats / repeats.sum())
@@ -47,6 +52,26 @@ def negative_risk(coefficients: np.ndarray, positive: Examples, unlabelled: Exam
     return loss[0] - prior * loss[1]
 
 
+def descent_gradient(coefficients: np.ndarray, positive: Examples, unlabelled: Examples, prior: float) -> np.ndarray:
+    """The gradient of the whole risk or, where `negative_risk` is below zero, of how far it is below."""
+    of_positives = prior * positive.score_gradient(coefficients)
+    of_negative_risk = unlabelled.score_gradient(coefficients) - of_positives
+    is_overfitted = negative_risk(coefficients, positive, unlabelled, prior) < 0
+    return -of_negative_risk if is_overfitted else of_negative_risk - of_positives
+
+
+def label_frequency(labelled: np.ndarray, sizes: np.ndarray) -> float:
+    """The share of the positives that are labelled, judged from some sets of rows (Bekker and Davis, 2018).
+
+    If positives are labelled at random, that is the labelled share of any set of positives alone, and other sets have
+    a lower one. So the share is taken from the set in which it is highest by Wilson's lower confidence bound.
+    """
+    spread = _STANDARD_ERRORS**2
+    margin = np.sqrt(spread * (labelled * (1 - labelled / sizes) + spread / 4))
+    purest = np.argmax((labelled + spread / 2 - margin) / (sizes + spread))
+    return float(labelled[purest] / sizes[purest])
+
+
 def fit(
     positive: Examples, unlabelled: Examples, prior: float, start: np.ndarray, penalty: float, steps: int = 400
 ) -> np.ndarray:
@@ -57,11 +82,7 @@ def fit(
     """
     coefficients, momentum, spread = start.copy(), np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
-        of_positives = prior * positive.score_gradient(coefficients)
-        of_negative_risk = unlabelled.score_gradient(coefficients) - of_positives
-        is_overfitted = negative_risk(coefficients, positive, unlabelled, prior) < 0
-        gradient = -of_negative_risk if is_overfitted else of_negative_risk - of_positives
-        gradient += penalty * (coefficients - start)
+        gradient = descent_gradient(coefficients, positive, unlabelled, prior) + penalty * (coefficients - start)
         momentum += 0.1 * (gradient - momentum)
         spread += 0.001 * (gradient**2 - spread)
         rate = 0.1 * (1 - step / steps)

@@ -1,52 +1,48 @@
-"""The terms of a text, and the search for those that tell a set of examples from their corpus.
+"""The terms of a text.
 
 A text's terms are its lower-cased words (`idiot`) and their stems of 3 to 8 letters (`idi-`). One that recurs, at least
 once in 128 words on average, also gives a dense term (`idi-+`). That tells a tirade from a chance use in a long text.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import NOT_ALPHANUMERIC, lists, owners, per_slice, split_words, text_slices
-from tallyworks.workspace import scratch_folder, store
+from tallyworks.llm.batches import NOT_ALPHANUMERIC, Words, lists, owners, per_slice, split_words
 
 _STEM_LENGTHS = range(3, 9)
 _DENSE_WORDS = 128
-_FEWEST_HOLDERS = 3
-_FALSE_TERMS = 2
-
-
-class Candidates(NamedTuple):
-    """The promising `terms` out of a number that were `tried`, with the `shares` of the corpus that hold them."""
-
-    terms: list[str]
-    shares: np.ndarray
-    tried: int
 
 
 def held_terms(texts: pa.Array, among: Sequence[str] | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The terms, and the distinct (text, term) pairs as two arrays, by text. `among` limits and numbers the terms."""
     words = split_words(texts, NOT_ALPHANUMERIC)
     forms, word, form = _forms(words.vocabulary)
-    plain_and_dense = pa.concat_arrays([forms, pc.binary_join_element_wise(forms, "+", "")])
-    terms = plain_and_dense if among is None else pa.array(among, pa.string())
-    plain, dense = pc.index_in(plain_and_dense, terms).fill_null(-1).to_numpy().reshape(2, len(forms))
+    found = _plain_and_dense(forms)
+    terms = found if among is None else pa.array(among, pa.string())
+    return terms, *_held(words, word, form, pc.index_in(found, terms).fill_null(-1).to_numpy())
 
-    matters = (np.maximum(plain, dense) >= 0)[form]
-    used = lists(form[matters], word[matters], len(words.vocabulary)).take(words.codes)
-    uses = np.repeat(owners(words.bounds) << 32, used.value_lengths()) | used.flatten().to_numpy()
-    pairs, times = np.unique(uses, return_counts=True)
-    text, form = pairs >> 32, pairs & 0xFFFFFFFF
-    is_dense = (times > 1) & (times * _DENSE_WORDS >= np.diff(words.bounds)[text])
-    term = np.column_stack([plain[form], np.where(is_dense, dense[form], -1)]).ravel()
-    return terms, np.repeat(text, 2)[term >= 0], term[term >= 0]
+
+def keyed_terms(
+    texts: pa.Array, sieve: np.ndarray | None = None
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The terms, a 64-bit key for each, and the pairs of `held_terms`.
+
+    With a `sieve`, pairs are limited to the keys whose bit it has set: the low six bits of a key name the bit, and the
+    others the cell.
+    """
+    words = split_words(texts, NOT_ALPHANUMERIC)
+    forms, word, form = _forms(words.vocabulary)
+    spelled = forms.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    plain = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(forms)).view(np.int64)
+    keys = np.concatenate([plain, ~plain])
+    passes = True if sieve is None else sieve[(keys >> 6) % len(sieve)] >> (keys & 63) & 1
+    return _plain_and_dense(forms), keys, *_held(words, word, form, np.where(passes, np.arange(len(keys)), -1))
 
 
 def term_numbers(text: str, terms: Sequence[str]) -> Column:
@@ -59,60 +55,21 @@ def term_numbers(text: str, terms: Sequence[str]) -> Column:
     return F.sort_array(per_slice(text, "array<int>", numbers))
 
 
-def find_candidates(examples: DataFrame, corpus: DataFrame, prior: float, terms_per_scan: int) -> Candidates:
-    """All terms whose holders seem to be mostly of the examples' class, which makes up the share `prior` of the corpus.
+def _held(words: Words, word: np.ndarray, form: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (text, term) pairs. `numbers` has those of the plain terms, then of the dense; -1 leaves one out."""
+    plain, dense = numbers.reshape(2, len(numbers) // 2)
+    matters = (np.maximum(plain, dense) >= 0)[form]
+    used = lists(form[matters], word[matters], len(words.vocabulary)).take(words.codes)
+    uses = np.repeat(owners(words.bounds) << 32, used.value_lengths()) | used.flatten().to_numpy()
+    pairs, times = np.unique(uses, return_counts=True)
+    text, form = pairs >> 32, pairs & 0xFFFFFFFF
+    is_dense = (times > 1) & (times * _DENSE_WORDS >= np.diff(words.bounds)[text])
+    term = np.column_stack([plain[form], np.where(is_dense, dense[form], -1)]).ravel()
+    return np.repeat(text, 2)[term >= 0], term[term >= 0]
 
-    Both tables have a `text`, and the corpus includes the examples. Every term that a few examples hold is tried, about
-    `terms_per_scan` in one scan of the corpus. Those with the most evidence come first. In weighing a term, the copies
-    of an example count once on both sides, so that the harmless words of a much-copied text do not stand out.
-    """
-    with scratch_folder(examples.sparkSession, "terms") as folder:
-        frequent = store(_holder_counts(examples).where(F.col("holders") >= _FEWEST_HOLDERS), "frequent", folder)
-        if not (tried := frequent.count()):
-            return Candidates([], np.zeros(0), 0)
-        originals = store(examples.select("text").distinct(), "originals", folder)
-        digests = F.broadcast(originals.select(F.xxhash64("text").alias("digest")))
-        others = corpus.select("text").join(digests, F.xxhash64("text") == F.col("digest"), "left_anti")
-        example_count, other_count = originals.count(), others.count()
-        scans, found = -(-tried // terms_per_scan), []
-        for scan in range(scans):
-            terms = frequent.where(F.pmod(F.xxhash64("term"), F.lit(scans)) == scan).toArrow()["term"].combine_chunks()
-            seen = _holders_of(terms, originals)
-            shares = (seen + _holders_of(terms, others)) / (example_count + other_count)
-            expected = shares * example_count
-            weighed = pa.table({"term": terms, "share": shares, "seen": seen, "evidence": _evidence(seen, expected)})
-            found.append(weighed.filter(prior * seen / expected >= 0.5))
-    kept = pa.concat_tables(found).sort_by([("evidence", "descending"), ("seen", "descending"), ("term", "ascending")])
-    return Candidates(kept["term"].to_pylist(), kept["share"].to_numpy(), tried)
-
-
-def telling_terms(
-    candidates: Candidates, held: pa.ListArray, copies: np.ndarray | int = 1
-) -> tuple[list[str], pa.ListArray]:
-    """The candidates that the examples hold more often than chance explains, and `held`, numbered by these alone.
-
-    `held` lists each example's candidates. The terms of a small group of examples, such as those in a rare language,
-    cannot stand out among all. So the examples that hold no chosen term are searched again, one best term at a time.
-    Their `copies` count only when nothing else stands out, so a text that is confirmed many times still gets a term.
-    """
-    if not candidates.terms:
-        return [], held
-    example, term = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
-
-    def beyond_chance(times: np.ndarray) -> np.ndarray:
-        seen = np.bincount(term, times[example], len(candidates.terms))
-        chances = max(1, candidates.tried * (times > 0).mean() / _FALSE_TERMS)
-        return _evidence(seen, candidates.shares * times.sum()) - math.log(chances)
-
-    is_chosen = beyond_chance(np.ones(len(held), bool)) > 0
-    while (unexplained := np.bincount(example[is_chosen[term]], minlength=len(held)) == 0).any():
-        if (margins := beyond_chance(unexplained)).max() <= 0:
-            margins = beyond_chance(unexplained * copies)
-        if margins.max() <= 0:
-            break
-        is_chosen[margins.argmax()] = True
-    chosen, stays = np.flatnonzero(is_chosen), is_chosen[term]
-    return [candidates.terms[i] for i in chosen], lists(np.searchsorted(chosen, term[stays]), example[stays], len(held))
+
+def _plain_and_dense(forms: pa.Array) -> pa.Array:
+    return pa.concat_arrays([forms, pc.binary_join_element_wise(forms, "+", "")])
 
 
 def _forms(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -125,30 +82,3 @@ def _forms(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     word = np.concatenate([np.arange(len(whole)), *longer])
     by_word = np.argsort(word, kind="stable")
     return forms.dictionary, word[by_word], forms.indices.to_numpy()[by_word]
-
-
-def _holder_counts(texts: DataFrame, among: pa.Array | None = None) -> DataFrame:
-    """How many texts hold each `term`."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (held_terms(part, among) for batch in batches for _, part in text_slices(batch["text"]))
-        counts = ((terms, np.bincount(held, minlength=len(terms))) for terms, _, held in found)
-        if among is not None:
-            counts = [(among, sum((holders for _, holders in counts), np.zeros(len(among), np.int64)))]
-        for terms, holders in counts:
-            yield pa.record_batch({"term": terms, "holders": holders}).filter(holders > 0)
-
-    partial = texts.mapInArrow(count, "term string, holders bigint")
-    return partial.groupBy("term").agg(F.sum("holders").alias("holders"))
-
-
-def _holders_of(terms: pa.Array, texts: DataFrame) -> np.ndarray:
-    """How many texts hold each of `terms`, in their order."""
-    counts = _holder_counts(texts, terms).toArrow()
-    return counts["holders"].take(pc.index_in(terms, counts["term"])).fill_null(0).to_numpy()
-
-
-def _evidence(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """The Poisson log-likelihood ratio of more holders than expected. Too few holders are no evidence."""
-    ratio = seen * np.log(np.maximum(seen, 1) / expected) - (seen - expected)
-    return ratio * ((seen > expected) & (seen >= _FEWEST_HOLDERS))

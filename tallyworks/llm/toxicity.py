@@ -1,8 +1,10 @@
 """Score toxicity with a model that learns from confirmed toxic documents and unlabelled text.
 
 The words and stems that are clearly more frequent in the confirmed documents than in the whole corpus become features
-(see `terms`). The corpus is then dealt into shards of bounded size, a classifier is trained on each shard against the
-confirmed documents, and the classifiers are averaged.
+(see `term_choice`). Equal feature rows are counted, and the counts give the class prior. The rows are then dealt into
+shards of bounded size, a classifier is trained on each against the confirmed ones, and the classifiers are averaged.
+
+Training reads the corpus three times, whatever it holds, and gathers nothing larger than the model.
 """
 
 import math
@@ -10,26 +12,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm import pu_learning
-from tallyworks.llm.batches import owners, per_slice
+from tallyworks.llm import pu_learning, term_choice
+from tallyworks.llm.batches import per_slice
 from tallyworks.llm.expressions import with_fields
-from tallyworks.llm.terms import find_candidates, held_terms, telling_terms, term_numbers
+from tallyworks.llm.terms import held_terms, term_numbers
 from tallyworks.workspace import scratch_folder, store
 
 THRESHOLD = 0.3
 
 _PENALTY = 0.03
+_LEAST_PRIOR = 1e-6
+_SHARD_COUNTS = [2**power for power in range(25)]
 
 
 class ToxicityModel(NamedTuple):
-    """A text's log-odds are `intercept` plus the `weights` of the `terms` that it holds."""
+    """A text's log-odds are `intercept` plus the `weights` of the `terms` that it holds. `prior` is the toxic share."""
 
     terms: list[str]
     weights: list[float]
     intercept: float
+    prior: float
 
 
 def train_toxicity(
@@ -37,53 +43,42 @@ def train_toxicity(
     labels: DataFrame,
     prior: float | None = None,
     max_positives: int = 50_000,
-    terms_per_scan: int = 524_288,
     shard_rows: int = 100_000,
 ) -> ToxicityModel:
     """Train on (`doc_id`, `text`) rows and (`doc_id`, `toxic`) labels. All documents serve as the unlabelled text.
 
-    The examples are the documents labelled 1, or a hash sample of `max_positives` of them. A label 0 is used for
-    nothing but the class `prior`, which defaults to the share of 1 among the labels. Every telling term is kept;
-    `terms_per_scan` bounds how many a task counts at once and never changes the result. A task trains on about
-    `shard_rows` documents.
+    The examples are the documents labelled 1, or a hash sample of `max_positives` of them. A label 0 is no different
+    from none, so the labels may be balanced or all 1. A task trains on about `shard_rows` distinct feature rows.
+
+    `prior` is the toxic share of the corpus. By default it is estimated from the unlabelled texts, on the assumption
+    that the confirmed documents are typical of the toxic ones; a text without any term then scores at most half of
+    `THRESHOLD`. Give it if some kinds of toxic text are much likelier to be confirmed than others.
 
-    A null text is empty, labels with a null are ignored, and a document is toxic if any of its labels says so. Other
-    columns are never read. Without examples, or without a telling term, every text gets the prior as its score.
+    A null text is empty, a very long one counts whole, and a repeated row is a further unlabelled text. Labels with a
+    null are ignored, and a document is toxic if any of its labels says so. Other columns are never read. Without
+    examples, or without a telling term, all texts score alike; the estimated prior is then the confirmed share.
     """
-    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    if prior is None:
-        prior = verdicts.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
-    prior = min(max(prior, 1e-6), 1 - 1e-6)
-    confirmed = verdicts.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_positives)
-    texts = docs.select("text")
+    if prior is not None and not 0 < prior < 1:
+        raise ValueError(f"The prior lies between 0 and 1, not at {prior}")
     with scratch_folder(docs.sparkSession, "toxicity") as folder:
-        toxic = docs.select("doc_id", "text").join(F.broadcast(confirmed), "doc_id", "left_semi")
-        toxic = store(toxic.distinct().select("text"), "toxic", folder)
-        candidates = find_candidates(toxic, texts, prior, terms_per_scan)
-        held = toxic.groupBy("text").count().select(term_numbers("text", candidates.terms).alias("held"), "count")
-        sample = held.orderBy(F.xxhash64("held"), "count").limit(max_positives).toArrow()
-    copies = sample["count"].to_numpy()
-    terms, positive = telling_terms(candidates, sample["held"].combine_chunks(), copies)
-    start = np.append(np.zeros(len(terms)), math.log(prior / (1 - prior)))
-    if not terms:
-        return ToxicityModel([], [], float(start[-1]))
-    positive = positive.take(np.repeat(np.arange(len(copies)), copies))
-    unlabelled = texts.select(term_numbers("text", terms).alias("features"))
-    *weights, intercept = _averaged_fit(positive.to_pylist(), unlabelled, prior, start, -(-docs.count() // shard_rows))
-    return ToxicityModel(terms, weights, intercept)
+        examples = store(_examples(docs, labels, max_positives, folder), "examples", folder)
+        model = _train(examples, docs.select("text"), prior, shard_rows, folder)
+    return model if prior else model._replace(intercept=min(model.intercept, _log_odds(THRESHOLD / 2)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, from 0 to 1, which depends on the whole `text` and nothing else.
+    """Add `score`, from 0 to 1, which depends on the whole `text`, however long, and on nothing else.
 
-    A null or empty text gets the score of a text without terms. Every row is kept, with all its columns except an
-    earlier `score`.
+    A null or empty text gets the score of a text without terms. Every row is kept, repeated or not, with all its
+    columns except an earlier `score`. No rows give no rows.
     """
     return with_fields(docs, F.struct(_score("text", model).alias("score")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `docs`, unchanged, that score below `threshold`."""
+    """The rows of `docs`, unchanged, that score below `threshold`. Raises if no text at all could stay."""
+    if (lowest := float(pu_learning.sigmoid(model.intercept))) >= threshold:
+        raise ValueError(f"Even a text without any term scores {lowest:.3f}; lower the prior or raise the threshold")
     return docs.where(_score("text", model) < threshold)
 
 
@@ -95,22 +90,80 @@ def _score(text: str, model: ToxicityModel) -> Column:
     return per_slice(text, "double", scores)
 
 
-def _averaged_fit(positive: list, unlabelled: DataFrame, prior: float, start: np.ndarray, shards: int) -> list[float]:
-    """Equal feature rows are counted, and each count is dealt evenly over the shards, beginning at a hashed one."""
-    shared = unlabelled.sparkSession.sparkContext.broadcast(tuple(pu_learning.examples(positive)))
-    penalty = _PENALTY * prior / len(positive)
+def _log_odds(share: float) -> float:
+    return math.log(share / (1 - share))
+
+
+def _examples(docs: DataFrame, labels: DataFrame, most: int, folder: str) -> DataFrame:
+    """At most `most` examples, even if many texts share an id."""
+    confirmed = labels.where("toxic = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    confirmed = confirmed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    toxic = docs.select("doc_id", "text").join(F.broadcast(confirmed), "doc_id", "left_semi")
+    counted = toxic.groupBy("text").agg(F.countDistinct("doc_id").alias("copies"))
+    numbered = store(counted.withColumn("example", F.xxhash64("text")), "toxic", folder)
+    return numbered.join(F.broadcast(numbered.select("example").orderBy("example").limit(most)), "example", "left_semi")
+
+
+def _train(examples: DataFrame, texts: DataFrame, prior: float | None, shard_rows: int, folder: str) -> ToxicityModel:
+    if examples.isEmpty():
+        return _untrained([], prior or 0)
+    counts = term_choice.count_terms(examples, texts, folder)
+    candidates = counts.candidates(prior or counts.rough_prior())
+    held = term_choice.holdings(examples, candidates.select("key", "share", "evidence"), folder)
+    telling = candidates.join(term_choice.telling_keys(examples, held, counts.tried, folder), "key", "left_semi")
+    terms = sorted(telling.select("term").toArrow()["term"].to_pylist())
+    if not terms:
+        return _untrained([], prior or counts.n_examples / counts.n_texts)
+
+    features = term_numbers("text", terms).alias("features")
+    unlabelled = texts.select(features, F.lit(1).alias("unlabelled"), F.lit(0).alias("copies"))
+    rows = unlabelled.unionByName(examples.select(features, F.lit(0).alias("unlabelled"), "copies")).groupBy("features")
+    rows = store(rows.agg(F.sum("unlabelled").alias("unlabelled"), F.sum("copies").alias("confirmed")), "rows", folder)
+    start = _untrained(terms, prior or _estimated_prior(rows))
+    *weights, intercept = _averaged_fit(rows, start.prior, np.array([*start.weights, start.intercept]), shard_rows)
+    return start._replace(weights=weights, intercept=intercept)
+
+
+def _untrained(terms: list[str], prior: float) -> ToxicityModel:
+    prior = min(max(prior, _LEAST_PRIOR), 1 - _LEAST_PRIOR)
+    return ToxicityModel(terms, [0.0] * len(terms), _log_odds(prior), prior)
+
+
+def _estimated_prior(rows: DataFrame) -> float:
+    """Score each text by its number of terms. The confirmed share of those with top scores is that of all toxic texts.
+
+    The terms were chosen for occurring in confirmed texts, which therefore crowd the very top. So a first estimate has
+    to cover half of the confirmed texts with terms, and the final one all scores that the first calls mostly toxic.
+    """
+    by_score = rows.groupBy(F.size("features").alias("score")).sum("confirmed", "unlabelled")
+    scores, confirmed, unlabelled = np.array(sorted(by_score.collect(), reverse=True)).T
+    labelled, sizes = np.cumsum(confirmed[scores > 0]), np.cumsum(unlabelled[scores > 0])
+    is_wide = 2 * labelled >= labelled[-1]
+    lowest = np.argmax(labelled - sizes * pu_learning.label_frequency(labelled[is_wide], sizes[is_wide]) / 2)
+    return float(sizes[lowest] / unlabelled.sum() * confirmed.sum() / labelled[lowest])
+
+
+def _averaged_fit(rows: DataFrame, prior: float, start: np.ndarray, shard_rows: int) -> list[float]:
+    """Each row's unlabelled count is dealt evenly over the shards, from a hashed one on. All get the confirmed rows."""
+    rows_per_shard = [F.sum(F.least("unlabelled", F.lit(shards))) / shards for shards in _SHARD_COUNTS]
+    n_confirmed, *sizes = rows.agg(F.sum("confirmed"), *rows_per_shard).first()
+    shards = next((shards for shards, size in zip(_SHARD_COUNTS, sizes) if size <= shard_rows), _SHARD_COUNTS[-1])
 
     def train(shard: pa.Table) -> pa.Table:
-        rows = shard["features"].take(owners(np.append(0, np.cumsum(shard["copies"])))).to_pylist()
-        fitted = pu_learning.fit(pu_learning.Examples(*shared.value), pu_learning.examples(rows), prior, start, penalty)
+        sides = (shard.filter(pc.field("is_confirmed") == wanted) for wanted in (True, False))
+        sides = (pu_learning.examples(side["features"].to_pylist(), side["copies"].to_pylist()) for side in sides)
+        fitted = pu_learning.fit(*sides, prior, start, _PENALTY * prior / n_confirmed)
         return pa.table({"position": np.arange(len(fitted)), "value": fitted})
 
-    turns = F.explode(F.sequence(F.lit(0), F.least("count", F.lit(shards)) - 1)).alias("turn")
-    dealt = unlabelled.groupBy("features").count().select("*", turns)
-    dealt = dealt.select(
+    turns = F.explode(F.sequence(F.lit(0), F.least("unlabelled", F.lit(shards)) - 1)).alias("turn")
+    dealt = rows.select("*", turns).select(
         F.pmod(F.hash("features") + F.col("turn"), F.lit(shards)).alias("shard"),
-        F.expr(f"(count - turn - 1) div {shards} + 1").alias("copies"),
         "features",
+        F.expr(f"(unlabelled - turn - 1) div {shards} + 1").alias("copies"),
+        F.lit(False).alias("is_confirmed"),
     )
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    confirmed = rows.where("confirmed > 0").repartition(shards, "features")
+    dealt = dealt.union(confirmed.select(every_shard, "features", "confirmed", F.lit(True)))
     fits = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(train, "position bigint, value double")
     return [value for _, value in sorted(fits.groupBy("position").avg("value").collect())]

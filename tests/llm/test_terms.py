@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tallyworks.llm import terms
+from tallyworks.llm import term_choice, terms
 from tests.llm.support import alphanumeric_words
 
 PIECES = ["", "a", "Abcd", "abcde", "ÉCOLE", "école", "abcdefghijk", "猫", "-+", "x " * 126, "y " * 127]
@@ -32,9 +32,24 @@ def test_held_terms_equal_a_plain_count(texts, among):
     )
 
 
-def test_the_term_of_a_small_group_is_chosen_and_an_equally_rare_bystander_is_not():
-    candidates = terms.Candidates(["common", "bystander", "rare"], np.array([0.1, 0.01, 0.01]), tried=5000)
-    held = pa.array([[0]] * 36 + [[0, 1]] * 4 + [[2]] * 4 + [[]])
-    chosen, renumbered = terms.telling_terms(candidates, held)
-    assert chosen == ["common", "rare"]
-    assert renumbered.to_pylist() == [[0]] * 40 + [[1]] * 4 + [[]]
+@settings(deadline=None)
+@given(TEXTS, st.integers(-(2**63), 2**63 - 1))
+def test_a_sieve_lets_exactly_the_keys_of_its_bits_through(texts, bits):
+    names, keys, rows, held = terms.keyed_terms(pa.array(texts), np.array([bits]))
+    key_of = dict(zip(names.to_pylist(), keys.tolist()))
+    expected = [(row, term) for row, text in enumerate(texts) for term in counted_terms(text)]
+    assert len(set(key_of.values())) == len(names)
+    assert sorted(zip(rows.tolist(), names.take(held).to_pylist())) == sorted(
+        pair for pair in expected if bits >> key_of[pair[1]] % 64 & 1
+    )
+
+
+def test_the_terms_of_small_groups_are_chosen_and_an_equally_rare_bystander_is_not(spark, tmp_path):
+    facts = {"common": (0.1, 52.0), "bystander": (0.01, 5.0), "rare": (0.01, 5.0), "rarer": (0.005, 6.0)}
+    facts |= {"weaker twin": (0.02, 3.0)}
+    holds = [["common"]] * 36 + [["common", "bystander"]] * 4 + [["rare", "weaker twin"]] * 4 + [["rarer"]] * 3 + [[]]
+    examples = table(spark, "example bigint, copies bigint", [(number, 1) for number in range(len(holds))])
+    pairs = [(number, key, *facts[key]) for number, keys in enumerate(holds) for key in keys]
+    held = table(spark, "example bigint, key string, share double, evidence double", pairs)
+    chosen = term_choice.telling_keys(examples, held, 5000, str(tmp_path))
+    assert sorted(row.key for row in chosen.collect()) == ["common", "rare", "rarer"]

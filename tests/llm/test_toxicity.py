@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from tallyworks.llm import pu_learning, toxicity
+from tallyworks.llm import pu_learning, term_choice, toxicity
 from tests.llm.support import documents, odd_rows, prose, table
+from tests.test_plan_shapes import counting_reads
 
 INSULTS = ["Zorbag", "ÉSNARK", *[f"grumpox{ending}" for ending in "abcdefghijklmnopqrstuvwxyz"]]
 
@@ -56,11 +57,49 @@ def test_the_words_of_a_long_repeated_text_crowd_out_no_insult(spark, endings):
     assert {row.doc_id for row in toxicity.drop_toxic(docs, model).collect()} == {i for i in range(600) if i % 10}
 
 
-def test_copies_count_once_and_the_number_of_scans_changes_nothing(spark):
+def test_copies_count_once_and_a_crowded_sieve_changes_nothing(spark, monkeypatch):
     docs, confirmed = corpus_with_a_repeated_text(spark, ["zorbag"] * 90)
     model = toxicity.train_toxicity(docs, confirmed, prior=150 / 690)
-    assert sorted(model.terms) == ["zor-", "zorb-", "zorba-", "zorbag"]
-    assert toxicity.train_toxicity(docs, confirmed, prior=150 / 690, terms_per_scan=6000) == model
+    assert model.terms == ["zor-", "zorb-", "zorba-", "zorbag"]
+    monkeypatch.setattr(term_choice, "_MOST_SIEVE_CELLS", 2)
+    monkeypatch.setattr(term_choice, "_COUNTS_HELD_BY_A_TASK", 10)
+    assert toxicity.train_toxicity(docs, confirmed, prior=150 / 690) == model
+
+
+def test_many_terms_need_no_further_scans_and_near_copies_do_not_swell_the_model(spark):
+    docs, confirmed = corpus_with_a_repeated_text(spark, range(90))
+    counted, reads = counting_reads(docs)
+    model = toxicity.train_toxicity(counted, confirmed, prior=150 / 690)
+    assert reads.value == 3 * 690
+    assert len(model.terms) <= term_choice.REDUNDANT_AFTER + 4
+
+
+def test_the_prior_is_estimated_from_confirmed_documents_alone_and_shards_agree(spark):
+    rows = [(i, f"{prose(i, 30, 500)} {INSULTS[i % 3] * (i % 8 == 0)}") for i in range(1600)]
+    docs, confirmed = documents(spark, rows), labels(spark, [(i, 1) for i in range(0, 1600, 32)])
+    model = toxicity.train_toxicity(docs, confirmed, shard_rows=3)
+    assert model.prior == pytest.approx(1 / 8, rel=0.05)
+    assert {row.doc_id for row in toxicity.drop_toxic(docs, model).collect()} == {i for i in range(1600) if i % 8}
+
+
+@pytest.mark.parametrize("prior", [0.1, 0.9])
+def test_the_risk_and_its_gradient_equal_those_of_dense_matrices(prior):
+    rng = np.random.default_rng(2)
+    positive, unlabelled = rng.random((30, 6)) < 0.8, rng.random((200, 6)) < 0.2
+    coefficients = np.append(rng.random(6), -2)
+
+    def losses(at):
+        of_positive, of_unlabelled = (1 / (1 + np.exp(-(x @ at[:-1] + at[-1]))) for x in (positive, unlabelled))
+        return prior * (1 - of_positive.mean()), of_unlabelled.mean() - prior * of_positive.mean()
+
+    def objective(at):
+        return sum(losses(at)) if losses(at)[1] >= 0 else -losses(at)[1]
+
+    sparse = [pu_learning.examples(map(np.flatnonzero, rows)) for rows in (positive, unlabelled)]
+    slopes = [(objective(coefficients + step) - objective(coefficients - step)) / 2e-6 for step in 1e-6 * np.eye(7)]
+    assert (losses(coefficients)[1] < 0) == (prior == 0.9)
+    assert pu_learning.negative_risk(coefficients, *sparse, prior) == pytest.approx(losses(coefficients)[1])
+    assert pu_learning.descent_gradient(coefficients, *sparse, prior) == pytest.approx(slopes, abs=1e-8)
 
 
 def test_a_model_that_could_memorize_keeps_its_negative_risk_from_falling_below_zero():
@@ -74,7 +113,14 @@ def test_a_model_that_could_memorize_keeps_its_negative_risk_from_falling_below_
 
 def test_without_anything_to_learn_every_text_gets_the_prior(spark):
     docs = documents(spark, enumerate(["one", None]))
-    model = toxicity.train_toxicity(documents(spark, []), labels(spark, [(1, 1), (2, 0), (3, 0), (4, 0)]))
+    model = toxicity.train_toxicity(documents(spark, []), labels(spark, [(1, 1), (2, 0)]), prior=0.25)
     assert [row.score for row in toxicity.score_toxicity(docs, model).collect()] == pytest.approx([0.25, 0.25])
     assert toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, labels(spark, []))).count() == 2
     assert toxicity.score_toxicity(documents(spark, []), model).collect() == []
+
+
+def test_no_prior_can_silently_drop_a_whole_corpus(spark):
+    docs, all_toxic = documents(spark, enumerate(["one", None, ""])), labels(spark, [(0, 1), (1, 1), (2, 1)])
+    assert toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, all_toxic)).count() == 3
+    with pytest.raises(ValueError, match="without any term scores 0.500"):
+        toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, labels(spark, []), prior=0.5))
