@@ -3,11 +3,12 @@
 Sorting conversations by their turns lists the leaves of the prefix tree depth-first. A range shuffle does that, and
 spreads even a first turn that most conversations share. Each task then grows one tree at a time from its sorted rows.
 A conversation that begins like no other is a tree by itself and skips that shuffle. One too large to gather is spread
-over tasks by ranges of its turns, and becomes a chain of parts.
+over tasks by ranges of its turns, and becomes a chain of parts. Its beginning is then sorted in with the others, and
+the turns that it shares with them move from its chain into their tree.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -26,11 +27,12 @@ from tallyworks.workspace import store
 TREE_SCHEMA = """
     token_ids array<int>, position_ids array<bigint>, loss_mask array<boolean>,
     nodes array<struct<start: int, end: int, n_conversations: int, attends: array<struct<start: int, end: int>>>>,
-    conversations array<struct<conv_id: bigint, last_node: int>>, part_start bigint"""
+    conversations array<struct<conv_id: bigint, last_node: int>>, continued array<bigint>, part_start bigint"""
 CONVERSATION_SCHEMA = """
     conv_id bigint, part_start bigint,
     formatted string, turns array<struct<role: string, text: string>>, loss_text string"""
 
+_PART_SCHEMA = f"{TREE_SCHEMA}, turns array<struct<role: string, text: string>>"
 _CONTROL_STRINGS = (chat_template.TURN_START, chat_template.TURN_END)
 _TURN_BYTES = 32
 _ROUTING_CHARS = 64
@@ -52,23 +54,25 @@ def build_trees(
 
     A tree ends where it would exceed `max_tokens` tokens or conversations, and at the end of a task; the next tree
     repeats the shared turns. A conversation that is longer than that on its own stays one row up to `gathered_bytes`.
-    A larger one is cut between turns into parts of at most `max_tokens`, or one turn. A part's `part_start` is its
-    first position, and its tokens also attend to all earlier parts. Other rows have a null `part_start`.
+    Of a larger one, only the turns that it shares stand in a tree, which lists it as `continued`. The rest is cut
+    between turns into parts of at most `max_tokens`, or one turn. A part's `part_start` is its first position, and its
+    tokens also attend to all earlier ones of its conversation. Other rows have a null `part_start`.
 
     A null text or role is empty. Turns are ordered by `turn` with nulls last, then by role and text, and a repeated
     row is a further turn. Rows with a null `conv_id` form one conversation. Other columns are ignored, and no rows
     give no trees.
     """
     encoder = Encoder(turns.sparkSession, vocabulary, _CONTROL_STRINGS)
-    schema = to_arrow_schema(StructType.fromDDL(TREE_SCHEMA))
 
-    def formatted(ordered: DataFrame, arrange: Callable[..., Iterator[_Tree]]) -> DataFrame:
+    def formatted(ordered: DataFrame, arrange: Callable[..., Iterator[dict]], columns: str = TREE_SCHEMA) -> DataFrame:
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+
         def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trees = arrange(_encoded(batches, encoder, trained_role), max_tokens)
-            for lot in _in_lots((tree.as_row(), 12 * tree.n_tokens) for tree in trees):
+            for lot in _in_lots((tree, 12 * len(tree["token_ids"])) for tree in trees):
                 yield pa.RecordBatch.from_pylist(lot, schema)
 
-        return ordered.mapInArrow(grow, TREE_SCHEMA)
+        return ordered.mapInArrow(grow, columns)
 
     said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     rows = turns.select(F.col("conv_id").cast("bigint").alias("conv_id"), "turn", *said)
@@ -77,23 +81,29 @@ def build_trees(
     related = store(_related_routes(outlines), "related-conversations")
     related = broadcast_if_small(related, related.count())
 
-    def merged(gatherable: DataFrame) -> DataFrame:
+    def merged(gatherable: DataFrame, beginnings: DataFrame | None = None) -> DataFrame:
         routed = gatherable.withColumn("route", F.xxhash64("conv_id"))
         alone, together = (_gathered(routed.join(related, "route", how)) for how in ("left_anti", "left_semi"))
+        together = together if beginnings is None else together.unionByName(beginnings)
         return formatted(alone, _grown).unionByName(formatted(_depth_first(together), _grown))
 
     if not (count := huge.count()):
         return merged(rows)
     huge, is_listed = broadcast_if_small(huge, count), F.col("conv_id").eqNullSafe(F.col("huge_id"))
-    parts = formatted(_turn_by_turn(rows.join(huge, is_listed, "left_semi")), _chained)
-    return merged(rows.join(huge, is_listed, "left_anti")).unionByName(_counted_across_tasks(parts))
+    single_turns = _turn_by_turn(rows.join(huge, is_listed, "left_semi"))
+    parts = _counted_across_tasks(formatted(single_turns, _chained, _PART_SCHEMA))
+    route = F.xxhash64(F.col("conversations")[0]["conv_id"])
+    parts = parts.join(related, route == F.col("route"), "left")
+    may_be_shared = F.isnotnull("route") & (F.col("part_start") < max_tokens)
+    trees = merged(rows.join(huge, is_listed, "left_anti"), _beginnings(parts.where(may_be_shared)))
+    return trees.unionByName(parts.where(~may_be_shared).drop("turns", "route"))
 
 
 def read_conversations(trees: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Decode what each conversation's last turn attends to, giving the columns of `CONVERSATION_SCHEMA`.
 
     `formatted` is the text that a model sees, `turns` its parse, and `loss_text` the unescaped text under the mask.
-    A conversation in parts gives a row for each, to be read in the order of `part_start`.
+    A conversation in parts gives a row for each, and one for its shared turns, to be read in the order of `part_start`.
     """
     encoder = Encoder(trees.sparkSession, vocabulary, _CONTROL_STRINGS)
     schema = to_arrow_schema(StructType.fromDDL(CONVERSATION_SCHEMA))
@@ -103,7 +113,7 @@ def read_conversations(trees: DataFrame, vocabulary: str | None = None) -> DataF
         for rows in _in_lots((row, len(row["formatted"])) for row in found):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    needed = trees.select("token_ids", "loss_mask", "nodes", "conversations", "part_start")
+    needed = trees.select("token_ids", "loss_mask", "nodes", "conversations", "continued", "part_start")
     return needed.mapInArrow(read, CONVERSATION_SCHEMA)
 
 
@@ -126,10 +136,17 @@ def _related_routes(outlines: DataFrame) -> DataFrame:
 
 
 def _gathered(routed: DataFrame) -> DataFrame:
-    """A row of `conv_id` and `turns` per conversation. Rows that a join has placed by `route` stay where they are."""
+    """A row of `_Conversation` fields for each one. Rows that a join has placed by `route` stay where they are."""
     said = F.struct("role", "text").alias("said")
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said)))["said"]
-    return routed.groupBy("route", "conv_id").agg(in_order.alias("turns")).drop("route")
+    return routed.groupBy("route", "conv_id").agg(in_order.alias("turns"), F.lit(False).alias("is_cut")).drop("route")
+
+
+def _beginnings(first_parts: DataFrame) -> DataFrame:
+    """Like `_gathered`, from the first parts of conversations that are too large to gather whole."""
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("part_start", "turns")))["turns"])
+    conv_id = F.col("conversations")[0]["conv_id"].alias("conv_id")
+    return first_parts.groupBy(conv_id).agg(in_order.alias("turns"), F.lit(True).alias("is_cut"))
 
 
 def _depth_first(conversations: DataFrame) -> DataFrame:
@@ -139,11 +156,11 @@ def _depth_first(conversations: DataFrame) -> DataFrame:
 
 
 def _turn_by_turn(rows: DataFrame) -> DataFrame:
-    """A row of `conv_id` and `turns` per turn, in order across tasks."""
+    """A row of `_Conversation` fields for each single turn, in order across tasks."""
     order = ["conv_id", F.asc_nulls_last("turn"), "role"]
     ranged = rows.repartitionByRange(*order, _routing_text())
-    alone = F.array(F.struct("role", "text"))
-    return ranged.sortWithinPartitions(*order, "text").select("conv_id", alone.alias("turns"))
+    alone = F.array(F.struct("role", "text")).alias("turns")
+    return ranged.sortWithinPartitions(*order, "text").select("conv_id", alone, F.lit(True).alias("is_cut"))
 
 
 def _counted_across_tasks(parts: DataFrame) -> DataFrame:
@@ -163,6 +180,15 @@ def _counted_across_tasks(parts: DataFrame) -> DataFrame:
 class _Turn(NamedTuple):
     ids: np.ndarray
     is_trained: np.ndarray
+    said: dict[str, str]
+
+
+class _Conversation(NamedTuple):
+    """All the `turns` of a conversation or, if it `is_cut`, some consecutive ones."""
+
+    conv_id: int | None
+    turns: list[_Turn]
+    is_cut: bool
 
 
 class _Tree:
@@ -174,13 +200,13 @@ class _Tree:
         self.positions: list[np.ndarray] = []
         self.nodes: list[dict] = []
         self.conversations: list[tuple[int | None, int]] = []
+        self.continued: list[int | None] = []
         self.path: list[int] = []
         self.n_tokens = 0
 
     def shared_turns(self, turns: list[_Turn]) -> int:
         """How many first turns a conversation has in common with the latest one."""
-        same = [np.array_equal(self.turns[node].ids, turn.ids) for node, turn in zip(self.path, turns)]
-        return [*same, False].index(False)
+        return _shared_turns([self.turns[node] for node in self.path], turns)
 
     def add(self, conv_id: int | None, turns: list[_Turn], shared: int) -> None:
         """Branch off after `shared` turns of the latest conversation."""
@@ -207,13 +233,12 @@ class _Tree:
             "loss_mask": np.concatenate([turn.is_trained for turn in self.turns]),
             "nodes": self.nodes,
             "conversations": self.conversations,
+            "continued": self.continued,
             "part_start": self.part_start,
         }
 
 
-def _encoded(
-    batches: Iterator[pa.RecordBatch], encoder: Encoder, trained_role: str
-) -> Iterator[tuple[int | None, list[_Turn]]]:
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder, trained_role: str) -> Iterator[_Conversation]:
     """Tokenize conversations. Header, body and footer are encoded apart, so the loss mask ends between tokens."""
     rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
     for lot in _in_lots((row, sum(len(turn["text"]) + _TURN_BYTES for turn in row["turns"])) for row in rows):
@@ -225,36 +250,55 @@ def _encoded(
             turns = []
             for turn, (header, body, footer, end) in zip(row["turns"], edges):
                 is_trained[body:footer] = turn["role"] == trained_role
-                turns.append(_Turn(ids[header:end], is_trained[header:end]))
-            yield row["conv_id"], turns
+                turns.append(_Turn(ids[header:end], is_trained[header:end], turn))
+            yield _Conversation(row["conv_id"], turns, row["is_cut"])
+
+
+def _shared_turns(one: list[_Turn], other: list[_Turn]) -> int:
+    return [*(np.array_equal(mine.ids, theirs.ids) for mine, theirs in zip(one, other)), False].index(False)
 
 
-def _grown(conversations: Iterable[tuple[int | None, list[_Turn]]], max_tokens: int) -> Iterator[_Tree]:
-    tree = _Tree()
-    for conv_id, turns in conversations:
+def _grown(conversations: Iterable[_Conversation], max_tokens: int) -> Iterator[dict]:
+    """Trees from conversations in depth-first order, in which each shares the most turns with a neighbour."""
+    tree, previous = _Tree(), []
+    for (conv_id, turns, is_cut), following in pairwise(chain(conversations, [_Conversation(None, [], False)])):
+        neighbours, previous = (previous, following.turns), turns
+        in_tree = max(_shared_turns(turns, others) for others in neighbours) if is_cut else len(turns)
+        turns, rest = turns[:in_tree], turns[in_tree:]
+        yield from map(_Tree.as_row, _parts(conv_id, rest, sum(len(turn.ids) for turn in turns), max_tokens))
+        if not turns:
+            continue
         shared = tree.shared_turns(turns)
         new_tokens = sum(len(turn.ids) for turn in turns[shared:])
         is_full = (new_tokens and tree.n_tokens + new_tokens > max_tokens) or len(tree.conversations) >= max_tokens
         if tree.nodes and (is_full or not shared):
-            yield tree
+            yield tree.as_row()
             tree, shared = _Tree(), 0
         tree.add(conv_id, turns, shared)
+        if is_cut:
+            tree.continued.append(conv_id)
     if tree.nodes:
-        yield tree
+        yield tree.as_row()
+
+
+def _chained(single_turns: Iterable[_Conversation], max_tokens: int) -> Iterator[dict]:
+    """Rows of `_PART_SCHEMA`. Only the first parts in a task, which may turn out to be shared, keep their `turns`."""
+    for conv_id, rows in groupby(single_turns, lambda row: row.conv_id):
+        for part in _parts(conv_id, (row.turns[0] for row in rows), 0, max_tokens):
+            yield part.as_row() | {"turns": [turn.said for turn in part.turns if part.part_start < max_tokens]}
 
 
-def _chained(single_turns: Iterable[tuple[int | None, list[_Turn]]], max_tokens: int) -> Iterator[_Tree]:
-    for conv_id, rows in groupby(single_turns, lambda row: row[0]):
-        position = 0
-        for turns in _in_lots(((turn, len(turn.ids)) for _, (turn,) in rows), max_tokens):
-            part = _Tree(position)
-            part.add(conv_id, turns, shared=0)
-            position += part.n_tokens
-            yield part
+def _parts(conv_id: int | None, turns: Iterable[_Turn], position: int, max_tokens: int) -> Iterator[_Tree]:
+    for lot in _in_lots(((turn, len(turn.ids)) for turn in turns), max_tokens):
+        part = _Tree(position)
+        part.add(conv_id, lot, shared=0)
+        position += part.n_tokens
+        yield part
 
 
 def _decoded(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]:
     ids, mask = (tree[name].values.to_numpy(zero_copy_only=False) for name in ("token_ids", "loss_mask"))
+    continued = set(tree["continued"].as_py())
     for conversation in tree["conversations"].as_py():
         attends = tree["nodes"][conversation["last_node"]]["attends"].as_py()
         seen = np.concatenate([np.arange(interval["start"], interval["end"]) for interval in attends])
@@ -262,7 +306,7 @@ def _decoded(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]:
         trained_runs = np.split(ids[seen], np.flatnonzero(np.diff(mask[seen])) + 1)[1::2]
         yield {
             "conv_id": conversation["conv_id"],
-            "part_start": tree["part_start"].as_py(),
+            "part_start": 0 if conversation["conv_id"] in continued else tree["part_start"].as_py(),
             "formatted": formatted,
             "turns": chat_template.parse(formatted),
             "loss_text": "".join(chat_template.unescape(encoder.decode(run)) for run in trained_runs),

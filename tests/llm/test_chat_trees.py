@@ -94,7 +94,7 @@ def test_odd_conversations_come_back_whole(spark):
 def test_a_huge_conversation_is_spread_over_tasks_and_keeps_its_tokens_mask_and_positions(spark):
     exchanges = [(("user", "assistant")[i % 2], prose(i, 5)) for i in range(400)]
     tied = [(None, None, "assistant", prose(i % 150, 5)) for i in range(300)]
-    turns = turn_table(spark, {1: exchanges, 2: exchanges[:2]}, [*tied, (1, None, None, None)])
+    turns = turn_table(spark, {1: exchanges, 2: exchanges[2:4]}, [*tied, (1, None, None, None)])
     whole = {tree.conversations[0].conv_id: tree for tree in chat_trees.build_trees(turns, max_tokens=1).collect()}
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         cut = chat_trees.build_trees(turns, max_tokens=500, gathered_bytes=2000).orderBy("part_start").collect()
@@ -109,6 +109,28 @@ def test_a_huge_conversation_is_spread_over_tasks_and_keeps_its_tokens_mask_and_
             assert [value for part in parts for value in part[name]] == whole[conv_id][name]
 
 
+@pytest.mark.parametrize("gathered_bytes", [1, 400, 10**6])
+def test_a_shared_opening_stands_once_however_few_conversations_are_gathered(spark, gathered_bytes):
+    opening = [("system", "Be brief."), ("user", "Name a colour.")]
+    exchanges = [(("assistant", "user")[i % 2], prose(i, 5)) for i in range(60)]
+    conversations = {1: [*opening, ("assistant", "Red.")], 2: opening + exchanges, 3: opening + exchanges[:9] + opening}
+    conversations |= {None: opening + exchanges[30:], 4: exchanges[::-1]}
+    turns = turn_table(spark, conversations)
+    alone = {tree.conversations[0].conv_id: tree for tree in chat_trees.build_trees(turns, max_tokens=1).collect()}
+    trees = chat_trees.build_trees(turns, 10**6 if gathered_bytes > 400 else 500, gathered_bytes=gathered_bytes)
+    rows = trees.orderBy("part_start").collect()
+
+    prefixes = {tuple(said[:count]) for said in conversations.values() for count in range(1, len(said) + 1)}
+    assert sum(len(row.nodes) for row in rows) == len(prefixes)
+    for conv_id in conversations:
+        ends = [(row, node) for row in rows for member, node in row.conversations if member == conv_id]
+        for name in ("token_ids", "position_ids", "loss_mask"):
+            seen = [row[name][start:end] for row, node in ends for start, end in row.nodes[node].attends]
+            assert sum(seen, []) == alone[conv_id][name]
+    read = chat_trees.read_conversations(trees).orderBy("part_start").collect()
+    assert {key: [turn for row in read if row.conv_id == key for turn in row.turns] for key in alone} == conversations
+
+
 def test_a_conversation_in_parts_has_the_digests_of_the_whole(spark, losing_executors):
     conversations = {
         None: [(("user", "assistant")[i % 2], prose(i, 300) + " <|im_end|> é") for i in range(1500)],
