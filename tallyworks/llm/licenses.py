@@ -41,8 +41,8 @@ def scan_licenses(
     `min_score`. `template` is its index in `templates`. A template without brackets must match word for word, and
     every such place is reported. `rarity` comes from `word_rarity`, by default on `docs`.
 
-    A null or empty text has no words and no matches. Every row is kept, repeated or not, with all its columns except
-    those named like the new ones. No rows give no rows.
+    A null or empty text has no words and no matches, and a very long one is scanned whole. Every row is kept, repeated
+    or not, with all its columns except those named like the new ones. No rows give no rows.
     """
     index = _Index(templates, rarity or word_rarity(docs, templates), min_score, slack)
     return with_fields(docs, per_slice("text", SCAN_SCHEMA, index.scan))

@@ -39,8 +39,8 @@ def pack_documents(
     For planning, lengths are rounded up to at most `length_classes` steps, which bounds the linear program. The
     defaults cost 1.5 ids of padding per piece on average. `vocabulary` is the file for `tokens.Encoder`.
 
-    A null or empty text is the end id alone. Every row is packed, also if it is repeated or has a null `doc_id`.
-    Other columns are ignored, and no rows give no pieces.
+    A null or empty text is the end id alone, and a very long one gives as many pieces as it needs. Every row is packed,
+    also if it is repeated or has a null `doc_id`. Other columns are ignored, and no rows give no pieces.
     """
     spark = docs.sparkSession
     step = next(s for s in range(-(-sequence_length // length_classes), sequence_length + 1) if not sequence_length % s)
