@@ -2,45 +2,70 @@
 
 Run it as `python corpus_pipeline.py DATA_DIR OUTPUT`, or through `spark-submit`. `DATA_DIR` holds the Parquet tables
 `documents`, `labels` and `benchmark`.
+
+Every stage reads texts whole, however long, and turns an empty table into an empty one. The stages need only `doc_id`
+and `text`; all but the last pass any other columns on, whatever their names.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyworks.llm import decontamination, jaccard_join, packing, pii, toxicity
+from tallyworks.llm import decontamination, jaccard_join, packing, redaction, toxicity
 from tallyworks.llm.batches import use_small_batches
 from tallyworks.llm.tables import load, load_texts
 from tallyworks.session import build_session
 from tallyworks.workspace import scratch_folder, store
 
+# The toxic share of the corpus. If the session does not set it, it is estimated from the documents.
+TOXIC_PRIOR_SETTING = "spark.tallyworks.toxicPrior"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents that are labelled toxic, and remove all that the model rejects."""
+    """Learn from the documents that are labelled toxic, and remove all that the model rejects.
+
+    Labels of 0 are not needed. Null and empty texts stay, repeated rows share one verdict, and a score exactly at the
+    threshold is rejected. Without toxic labels nothing goes. A prior so high that every text would go is refused.
+    """
     use_small_batches(spark)
-    return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, load(spark, sf_dir, "labels")))
+    prior = spark.conf.get(TOXIC_PRIOR_SETTING, None)
+    model = toxicity.train_toxicity(docs, load(spark, sf_dir, "labels"), float(prior) if prior else None)
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing four fifths of their five-word shingles."""
+    """Keep one document of each group that is linked by sharing four fifths of their five-word shingles.
+
+    Exactly four fifths is a link. The smallest id stays, once even if its row is repeated. Texts without words and
+    rows without an id all stay.
+    """
     use_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that quote ten consecutive words of a benchmark item, or a whole shorter item."""
+    """Remove the documents that quote ten consecutive words of a benchmark item, or a whole shorter item.
+
+    Each row is judged by its own text, whatever its id, so null and empty texts stay. No items remove nothing.
+    """
     return decontamination.drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring `n_chars` up to date. A null text keeps its `n_chars`."""
+    """Replace personal data and credentials by placeholders, and bring `n_chars` up to date if there is one.
+
+    Every row stays, repeated or not. Overlapping findings become one placeholder, and a null text keeps its `n_chars`.
+    """
     use_small_batches(spark)
-    return pii.mask_personal_data(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    return redaction.redact(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give every piece, with its ids, a place in a sequence of 2,048 tokens."""
+    """Tokenize, and give every piece, with its ids, a place in a sequence of 2,048 tokens.
+
+    A null or empty text is the end id alone, and a repeated row is packed again. Pieces of equal length are placed by
+    a hash of their id and content, so the places are the same on every run.
+    """
     use_small_batches(spark)
     return packing.pack_documents(docs)
 
@@ -68,5 +93,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("data_dir")
     parser.add_argument("output", help="a folder that does not exist yet")
+    parser.add_argument("--toxic-prior", type=float, help="the toxic share of the corpus; default: estimated")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    settings = {} if arguments.toxic_prior is None else {TOXIC_PRIOR_SETTING: str(arguments.toxic_prior)}
+    run(build_session("corpus-pipeline", settings), arguments.data_dir).write.parquet(arguments.output)
