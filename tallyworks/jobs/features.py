@@ -11,7 +11,7 @@ from tallyworks.operators import matches, team_features, team_names
 from tallyworks.operators.team_features import MODELLING_COLUMNS, ModellingRules
 from tallyworks.sources import files
 from tallyworks.sources.csv_files import CsvOptions, read_csv, read_optional_csv, write_csv
-from tallyworks.sources.stored_table import StoredTable
+from tallyworks.sources.stored_table import BUCKETS, StoredTable
 from tallyworks.workspace import materialize, run_together
 
 PREVIEW_ROWS = 10
@@ -85,24 +85,24 @@ def reconcile_team_names(
     return finished("reconcile_team_names", write_csv(reconciled, output_path))
 
 
-def stored_totals(spark: SparkSession, store_dir: str) -> StoredTable:
+def stored_totals(spark: SparkSession, store_dir: str, buckets: int = BUCKETS) -> StoredTable:
     """The totals per year and team that `merge_matches` maintains."""
-    return StoredTable(spark, f"{store_dir}/totals", matches.TOTALS_SCHEMA, ["year", "team"])
+    return StoredTable(spark, f"{store_dir}/totals", matches.TOTALS_SCHEMA, ["year", "team"], buckets)
 
 
-def merge_matches(reports: DataFrame, store_dir: str, load_no: int) -> None:
+def merge_matches(reports: DataFrame, store_dir: str, load_no: int, buckets: int = BUCKETS) -> None:
     """Add a delivery of match reports to the stored totals. A match that any earlier load held is not counted again.
 
     The new matches go into a ledger first, and the totals are updated from that ledger, so a run that stopped
-    between the two steps is completed by the next. Only the ledger's partitions with the delivery's years are
+    between the two steps is completed by the next. Only the ledger's `buckets` with the delivery's years are
     read. Matches are compared in the columns and types of `MATCH_SCHEMA`, whatever else a delivery holds.
     """
-    ledger = StoredTable(reports.sparkSession, f"{store_dir}/ledger", _LEDGER_SCHEMA)
+    ledger = StoredTable(reports.sparkSession, f"{store_dir}/ledger", _LEDGER_SCHEMA, buckets=buckets)
     countable = matches.in_match_schema(matches.countable_reports(reports))
     delivered = countable.withColumn("fingerprint", fingerprint(countable.columns)).select(ledger.columns)
-    ledger.put(load_no, delivered.distinct().join(ledger.versions_beside(countable), "fingerprint", "left_anti"))
+    ledger.put(load_no, delivered.distinct().join(ledger.versions(beside=countable), "fingerprint", "left_anti"))
 
-    totals = stored_totals(reports.sparkSession, store_dir)
+    totals = stored_totals(reports.sparkSession, store_dir, buckets)
     added = matches.team_totals(ledger.rows_after(totals.last_load()))
     if totals.last_load() is not None:
         added = materialize(added)

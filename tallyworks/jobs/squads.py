@@ -7,7 +7,7 @@ from tallyworks.jobs.result import JobResult, finished
 from tallyworks.operators import squad_pages
 from tallyworks.sources import files, tables
 from tallyworks.sources.csv_files import write_csv
-from tallyworks.sources.stored_table import StoredTable
+from tallyworks.sources.stored_table import BUCKETS, StoredTable
 from tallyworks.workspace import materialize, run_together
 
 
@@ -51,14 +51,17 @@ def scrape_then_build_features(
     return build_team_features(spark, matches_path, squads_path, teams_path, f"{output_dir}/features")
 
 
-def _stored_pages(spark: SparkSession, store_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{store_dir}/pages", squad_pages.SUMMARY_SCHEMA, ["url"])
+def _stored_pages(spark: SparkSession, store_dir: str, buckets: int = BUCKETS) -> StoredTable:
+    return StoredTable(spark, f"{store_dir}/pages", squad_pages.SUMMARY_SCHEMA, ["url"], buckets)
 
 
-def merge_fetches(pages: DataFrame, store_dir: str, load_no: int) -> None:
-    """Merge fetched pages into the stored squads. A url's newer usable fetch replaces all of its rows."""
+def merge_fetches(pages: DataFrame, store_dir: str, load_no: int, buckets: int = BUCKETS) -> None:
+    """Merge fetched pages into the stored squads. A url's newer usable fetch replaces all of its rows.
+
+    A new store hashes its urls into `buckets`, and a load reads only those of its own urls.
+    """
     newest = squad_pages.newest_per_url(squad_pages.summarize_pages(pages))
-    _stored_pages(pages.sparkSession, store_dir).merge(load_no, newest, "fetched_at", "page_id")
+    _stored_pages(pages.sparkSession, store_dir, buckets).merge(load_no, newest, "fetched_at", "page_id")
 
 
 def stored_squads(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -1,17 +1,11 @@
-"""A partitioned Parquet table that is updated by numbered loads, each of which counts exactly once.
+"""A Parquet table, partitioned by `load` and `bucket`, that is updated by numbered loads. Each counts exactly once.
 
-A load writes only the rows that it changes, into a folder of its own, and is visible once its marker file exists.
-So a load that was stopped can be run again, and running a finished one again does nothing. Rows are partitioned by a
-hash of one column, and a load reads only the partitions that it touches. A partition that has gathered many folders is
-written in full by the next load; its older folders may then be deleted, but the markers must stay. A table takes one
-writer at a time.
+A load writes only the rows that it changes, and is visible once its marker file exists. So a load that was stopped can
+be run again, and running a finished one again does nothing. A table takes one writer at a time.
 """
 
-import re
-from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,30 +16,22 @@ from tallyworks.sources import files
 from tallyworks.sources.generated import empty_table
 from tallyworks.workspace import materialize
 
-_MARKER = "_LOADED"
-
-
-class _Folder(NamedTuple):
-    load_no: int
-    part: int
-    is_full: bool
-    path: str
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """The table at `path`. A row replaces the stored one with equal, non-null `keys`; without keys, rows pile up.
 
-    The schema's first column, which must be a key if there are any, is hashed into `partitions`. That number is fixed
-    for a table's life.
+    The schema's first column, which must be a key if there are any, is hashed into `buckets`, and a load reads only
+    the buckets that it touches. The first load fixes that number.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
-    loads_between_rewrites: int = 16
-    partitions: int = 16
+    buckets: int = BUCKETS
 
     @property
     def columns(self) -> list[str]:
@@ -54,56 +40,51 @@ class StoredTable:
 
     def last_load(self) -> int | None:
         """The number of the newest finished load."""
-        return max(self._finished_loads(), default=None)
+        return max(self._markers(), default=None)
 
     def rows(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, a table of the first or more key columns, only those that it lists."""
-        return self._current(matching).drop("first_load", "last_load")
-
-    def versions_beside(self, rows: DataFrame) -> DataFrame:
-        """All stored rows, replaced ones too, in the partitions where `rows` belong."""
-        return self._scan(self._live_folders(rows))
+        versions = self.versions(beside=matching)
+        if matching is not None:
+            versions = join_lookup(versions, matching, matching.columns, "left_semi")
+        return self._newest(versions).drop("first_load", "load")
+
+    def versions(self, beside: DataFrame | None = None) -> DataFrame:
+        """All stored rows, replaced ones too, with their `load`; or only those in the buckets of the rows `beside`."""
+        schema, markers = f"{self.schema}, load bigint, bucket int", self._markers()
+        if not markers:
+            return empty_table(self.spark, schema).drop("bucket")
+        table = self.spark.read.schema(schema).parquet(files.literal(self.path)).where(F.col("load").isin(*markers))
+        if beside is not None:
+            table = table.where(F.col("bucket").isin(beside.agg(F.collect_set(self._bucket(markers))).first()[0]))
+        return table.drop("bucket")
 
     def rows_after(self, load_no: int | None) -> DataFrame:
         """What the loads after `load_no` wrote; with `None`, what all did. For keeping a derived table in step."""
-        since = -1 if load_no is None else load_no
-        folders = [folder for folder in self._live_folders() if folder.load_no > since]
-        return self._scan(folders).where(F.col("last_load") > since)
+        return self.versions() if load_no is None else self.versions().where(F.col("load") > load_no)
 
     def rows_with_change(self, changed: str = "updated") -> DataFrame:
         """The current rows, with what the newest load did to each: "inserted", `changed` or "kept"."""
         last = F.lit(self.last_load())
-        change = F.when(F.col("first_load") == last, "inserted").when(F.col("last_load") == last, changed)
-        return self._current().withColumn("change", change.otherwise("kept")).drop("first_load", "last_load")
+        change = F.when(F.col("first_load") == last, "inserted").when(F.col("load") == last, changed)
+        return self._newest(self.versions()).withColumn("change", change.otherwise("kept")).drop("first_load", "load")
 
     def put(self, load_no: int, rows: DataFrame) -> None:
-        """Store `rows`, at most one per key, as load `load_no`, unless that load is already finished.
-
-        Load numbers must rise, from 0 at the least. A lower one that was never applied raises.
-        """
-        finished = self._finished_loads()
-        if load_no in finished:
+        """Store `rows`, at most one per key, unless load `load_no` is finished. Numbers must rise, from 0 or more."""
+        if load_no in (markers := self._markers()):
             return
-        if load_no < max(finished, default=0):
+        if load_no < max(markers, default=0):
             raise ValueError(f"{self.path}: load {load_no} comes out of order")
         rows = rows.select([F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)])
-        rows = rows.withColumns(dict.fromkeys(("first_load", "last_load"), F.lit(load_no).cast("bigint")))
-        folders = self._live_folders()
-        counts = Counter(folder.part for folder in folders)
-        if crowded := [part for part, count in counts.items() if count >= self.loads_between_rewrites]:
-            rows = self._newest(self._scan([folder for folder in folders if folder.part in crowded]).unionByName(rows))
-        rows = rows.withColumn("part", self._part()).withColumn("full", F.col("part").isin(crowded))
-        target = f"{self.path}/load-{load_no:010d}"
-        rows.hint("rebalance", "part").write.partitionBy("full", "part").save(
-            target, "parquet", "overwrite", partitionOverwriteMode="static"
-        )
-        files.touch(self.spark, f"{target}/{_MARKER}")
+        writer = rows.withColumn("bucket", self._bucket(markers)).hint("rebalance", "bucket").write
+        writer.save(f"{self.path}/load={load_no}", "parquet", "overwrite", "bucket", partitionOverwriteMode="static")
+        files.touch(self.spark, f"{self.path}/_loaded/{load_no}-{max(markers.values(), default=self.buckets)}")
 
     def merge(self, load_no: int, rows: DataFrame, *rank: str, lowest_wins: bool = False) -> None:
         """Put those `rows` whose key is new, or whose `rank` columns beat those of the stored row."""
         rows = rows if self.last_load() is None else materialize(rows)
         # A stored row beats all its earlier versions, so these need not be weeded out first.
-        stored = self.versions_beside(rows).alias("stored")
+        stored = self.versions(beside=rows).alias("stored")
         new_rank, stored_rank = (F.struct(*[f"{side}.{name}" for name in rank]) for side in ("new", "stored"))
         holds_its_place = stored_rank <= new_rank if lowest_wins else stored_rank >= new_rank
         same_key = [F.col(f"new.{key}") == F.col(f"stored.{key}") for key in self.keys]
@@ -118,41 +99,25 @@ class StoredTable:
         touched = None if last is None else source.rows_after(last).select(*self.keys).distinct()
         self.put(load_no, summarize(source.rows(matching=touched)))
 
-    def _part(self) -> Column:
-        first = StructType.fromDDL(self.schema)[0]
-        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(self.partitions))
-
-    def _finished_loads(self) -> set[int]:
-        markers = files.glob(self.spark, f"{files.literal(self.path)}/load-*/{_MARKER}")
-        return {int(re.search(rf"(\d+)/{_MARKER}$", marker)[1]) for marker in markers}
-
-    def _live_folders(self, touched_by: DataFrame | None = None) -> list[_Folder]:
-        finished, folders = self._finished_loads(), []
-        for path in files.glob(self.spark, f"{files.literal(self.path)}/load-*/full=*/part=*"):
-            load_no, is_full, part = re.search(r"(\d+)/full=(\w+)/part=(\d+)$", path).groups()
-            if int(load_no) in finished:
-                folders.append(_Folder(int(load_no), int(part), is_full == "true", path))
-        if folders and touched_by is not None:
-            parts = touched_by.agg(F.collect_set(self._part())).first()[0]
-            folders = [folder for folder in folders if folder.part in parts]
-        rewritten_at = {folder.part: folder.load_no for folder in sorted(folders) if folder.is_full}
-        return [folder for folder in folders if folder.load_no >= rewritten_at.get(folder.part, 0)]
-
-    def _current(self, matching: DataFrame | None = None) -> DataFrame:
-        folders = self._live_folders(matching)
-        versions = self._scan(folders)
-        if matching is not None:
-            versions = join_lookup(versions, matching, matching.columns, "left_semi")
-        return self._newest(versions) if len({folder.load_no for folder in folders}) > 1 else versions
+    def copy_to(self, path: str, buckets: int = BUCKETS) -> "StoredTable":
+        """A new table with just the current rows, as one load under the newest number. Later loads can go there."""
+        copy = replace(self, path=path, buckets=buckets)
+        if (last := self.last_load()) is not None:
+            copy.put(last, self.rows())
+        return copy
+
+    def _markers(self) -> dict[int, int]:
+        """Each finished load's number, with the number of buckets that it was written in."""
+        found = files.glob(self.spark, f"{files.literal(self.path)}/_loaded/[0-9]*")
+        return dict(map(int, marker.rpartition("/")[2].split("-")) for marker in found)
 
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
-        schema = f"{self.schema}, first_load bigint, last_load bigint"
-        paths = [files.literal(folder.path) for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+    def _bucket(self, markers: dict[int, int]) -> Column:
+        first, buckets = StructType.fromDDL(self.schema)[0], max(markers.values(), default=self.buckets)
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(buckets))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        if not self.keys:
-            return versions
+        if not self.keys or len(self._markers()) < 2:
+            return versions.withColumn("first_load", F.col("load"))
         same_key = Window.partitionBy(*self.keys)
-        marks = {"first_load": F.min("first_load").over(same_key), "_newest": F.max("last_load").over(same_key)}
-        return versions.withColumns(marks).where("last_load = _newest").drop("_newest")
+        marks = {"first_load": F.min("load").over(same_key), "_newest": F.max("load").over(same_key)}
+        return versions.withColumns(marks).where("load = _newest").drop("_newest")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.operators import proximity
-from tallyworks.sources.stored_table import StoredTable
+from tallyworks.sources.stored_table import BUCKETS, StoredTable
 from tallyworks.streaming.runner import on_each_batch
 from tallyworks.workspace import materialize
 
 
-def _stored_spots(spark: SparkSession, folder: str) -> StoredTable:
+def _stored_spots(spark: SparkSession, folder: str, buckets: int) -> StoredTable:
     schema = "device_id bigint, target_x double, target_y double, targets bigint, first_seq bigint"
-    return StoredTable(spark, f"{folder}/spots", schema, proximity.SPOT)
+    return StoredTable(spark, f"{folder}/spots", schema, proximity.SPOT, buckets)
 
 
 def stored_dust_totals(spark: SparkSession, folder: str) -> StoredTable:
@@ -21,14 +21,14 @@ def stored_dust_totals(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def keep_dust_totals(
-    readings: DataFrame, targets: DataFrame, folder: str, radius: float = proximity.DUST_RADIUS
+    readings: DataFrame, targets: DataFrame, folder: str, radius: float = proximity.DUST_RADIUS, buckets: int = BUCKETS
 ) -> DataStreamWriter:
     """Remember the earliest hit on every dust spot, and total again the devices for which one has changed."""
     dust = proximity.dust_map(targets, radius)
     dust = dust._replace(spots=materialize(dust.spots))
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        spots = _stored_spots(batch.sparkSession, folder)
+        spots = _stored_spots(batch.sparkSession, folder, buckets)
         spots.merge(batch_no, proximity.collected_spots(batch, dust), "first_seq", lowest_wins=True)
         stored_dust_totals(batch.sparkSession, folder).follow(batch_no, spots, proximity.dust_totals)
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.jobs.grades import merge_marks, stored_gradebook
 from tallyworks.operators import grading
-from tallyworks.sources.stored_table import StoredTable
+from tallyworks.sources.stored_table import BUCKETS, StoredTable
 from tallyworks.streaming.runner import on_each_batch
 
 
@@ -15,11 +15,11 @@ def stored_grades(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/grades", schema, ["student_id"])
 
 
-def keep_overall_grades(entries: DataFrame, folder: str) -> DataStreamWriter:
+def keep_overall_grades(entries: DataFrame, folder: str, buckets: int = BUCKETS) -> DataStreamWriter:
     """Merge each batch into a gradebook, then grade again those students whose kept marks it changed."""
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        merge_marks(batch, folder, batch_no)
+        merge_marks(batch, folder, batch_no, buckets)
         gradebook, grades = stored_gradebook(batch.sparkSession, folder), stored_grades(batch.sparkSession, folder)
         grades.follow(batch_no, gradebook, grading.average_grades)
 

@@ -1,5 +1,6 @@
 """Loads of a stored table count exactly once, and the workspace stays in shared storage."""
 
+import re
 from unittest.mock import Mock
 
 import pytest
@@ -7,13 +8,14 @@ import pytest
 from tallyworks import workspace
 from tallyworks.sources import files
 from tallyworks.sources.stored_table import StoredTable
+from tests.support import final_plan
 
 SCHEMA = "key string, value int"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "a [table]"), SCHEMA, ["key"], loads_between_rewrites=2, partitions=1)
+    return StoredTable(spark, str(tmp_path / "a [table]"), SCHEMA, ["key"], buckets=1)
 
 
 def put(table, load_no, **values):
@@ -40,7 +42,7 @@ def test_a_skipped_load_cannot_be_applied_later(table):
         put(table, 1, a=2)
 
 
-def test_rewrites_keep_rows_and_history_but_bound_the_folders_read(table):
+def test_loads_keep_their_history_and_a_copy_has_the_rows_in_one_load(table):
     for load_no, values in enumerate([{"a": 0, "b": 0}, {"a": 1}, {"c": 2}, {"d": 3}, {"c": 4, "e": 4}]):
         put(table, load_no, **values)
     put(table, 1, a=99)
@@ -51,36 +53,52 @@ def test_rewrites_keep_rows_and_history_but_bound_the_folders_read(table):
         ("d", 3, "kept"),
         ("e", 4, "inserted"),
     ]
-    assert {path.split("/")[-4] for path in table.rows().inputFiles()} == {"load-0000000004"}
     assert sorted(row.key for row in table.rows_after(3).collect()) == ["c", "e"]
 
+    copy = table.copy_to(f"{table.path} copied", buckets=3)
+    assert {path.split("/")[-3] for path in copy.rows().inputFiles()} == {"load=4"}
+    put(copy, 5, a=5)
+    assert dict(copy.rows().collect()) == {"a": 5, "b": 0, "c": 4, "d": 3, "e": 4}
 
-def test_a_skipped_load_still_raises_after_a_rewrite(table):
+
+def test_a_stopped_load_stays_invisible_after_a_later_one(table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "touch", Mock(side_effect=OSError))
+        put(table, 1, a=1)
+    put(table, 2)
+    put(table, 3, b=3)
+    assert table.rows().collect() == [("b", 3)]
+
+
+def test_a_skipped_load_still_raises_after_many_others(table):
     for load_no in (0, 2, 3, 4):
         put(table, load_no, a=load_no)
     with pytest.raises(ValueError, match="out of order"):
         put(table, 1, b=1)
 
 
-def test_a_load_reads_and_rewrites_only_its_own_partitions(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], loads_between_rewrites=2, partitions=8)
+def test_a_load_reads_only_its_own_buckets(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=8)
     put(table, 0, **dict.fromkeys("abcdefghijklmnopqrstuvwxyz", 0))
-    (own,) = table.rows(matching=spark.sql("SELECT 'a' AS key")).inputFiles()
-    others = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet") if f"/{file.parent.name}/" not in own}
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=5)
+    plan = final_plan(table.rows(matching=spark.sql("SELECT 'a' AS key")))
+    own = re.search(r"PartitionFilters: \[.*?\(load#\w+ = 0\), \(bucket#\d+ = (\d)\)", plan)[1]
+    others = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet") if file.parent.name != f"bucket={own}"}
     for file in others:
         file.write_text("Corrupted on purpose, so that reading it fails.")
     for load_no in (1, 2, 3):
         table.merge(load_no, spark.sql(f"SELECT 'a' AS key, {load_no} AS value"), "value")
     for file, content in others.items():
         file.write_bytes(content)
-    assert len(others) > 4 and len(table.rows().inputFiles()) == len(others) + 2
+    assert len(others) > 4 and len(table.rows().inputFiles()) == len(others) + 4
     assert dict(table.rows().collect()) == dict.fromkeys("bcdefghijklmnopqrstuvwxyz", 0) | {"a": 3}
 
 
 def test_a_table_without_keys_is_compacted_too(spark, tmp_path):
-    ledger = StoredTable(spark, str(tmp_path), SCHEMA, loads_between_rewrites=2)
+    ledger = StoredTable(spark, str(tmp_path / "old"), SCHEMA)
     for load_no in range(5):
         put(ledger, load_no, a=load_no)
+    ledger = ledger.copy_to(str(tmp_path / "new"))
     assert len(ledger.rows().inputFiles()) == 1 and sorted(row.value for row in ledger.rows().collect()) == [*range(5)]
 
 
