@@ -1,9 +1,9 @@
-"""Headings and row counts of the tables on an HTML page. Broken markup never raises."""
+"""Headings, row counts and cells of the tables on an HTML page. Broken markup never raises."""
 
 import re
 import sys
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
 
 import pandas as pd
@@ -18,10 +18,10 @@ TABLE_CLASS = "wikitable"
 HEADING_TAGS = ("h2", "h3")
 EDIT_LINK = "[edit]"
 
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-MARKUP = re.compile(
+_MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
     rf"|(?P<raw>script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
     rf"|(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>"
@@ -42,15 +42,40 @@ class _Span:
     end: int = sys.maxsize
 
 
-def decoded(text: str) -> str:
-    """Decode entities. One with thousands of digits would make `unescape` raise, and names no character anyway."""
-    return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+@dataclass
+class _Cell:
+    tag: str
+    pieces: list[str] = field(default_factory=list)
 
+    @property
+    def text(self) -> str:
+        return "".join(self.pieces).strip(WHITE_SPACE)
 
-def classes(attributes: str) -> list[str]:
-    """The class names among a tag's attributes."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    return decoded(values.get("class", "")).split()
+
+@dataclass
+class _Table(_Span):
+    """A table with its own `rows`, if cells are read, and the `row` and `cell` that are open."""
+
+    rows: list[list[_Cell]] = field(default_factory=list)
+    row: list[_Cell] | None = None
+    cell: _Cell | None = None
+
+    def open(self, tag: str) -> list[_Cell] | _Cell | None:
+        """Begin a row or a cell, which ends one that was left open."""
+        if tag == "tr":
+            self.row, self.cell = [], None
+            self.rows.append(self.row)
+            return self.row
+        if self.row is not None:
+            self.cell = _Cell(tag)
+            self.row.append(self.cell)
+        return self.cell
+
+    def close(self, part: object) -> None:
+        if part is self.row:
+            self.row = self.cell = None
+        elif part is self.cell:
+            self.cell = None
 
 
 def summarize_tables(html: str, table_class: str = TABLE_CLASS) -> list[tuple[str, int]]:
@@ -59,16 +84,64 @@ def summarize_tables(html: str, table_class: str = TABLE_CLASS) -> list[tuple[st
     Tables before the first heading are skipped, and rows of nested tables count for the outer table too. An element
     that is left open ends with its parent. Comments, scripts and styles hold neither elements nor text.
     """
-    found: list[tuple[_Span, _Span]] = []
+    return [(heading, table.end - table.start) for heading, table in _scan(html, table_class, reads_cells=False)]
+
+
+def read_columns(html: str, header: str, table_class: str = TABLE_CLASS) -> list[tuple[str, list[str | None] | None]]:
+    """The heading of each of those tables, and its column under the first cell `header` of its first row, if any.
+
+    The column has the stripped text, or None if the row is too short, for each later row with a `td`. A table's rows,
+    cells and text exclude those of nested tables. A row or cell that is left open ends at the next one.
+    """
+
+    def column(first: list[_Cell], *rows: list[_Cell]) -> list[str | None] | None:
+        if header not in (headers := [cell.text for cell in first]):
+            return None
+        at = headers.index(header)
+        return [row[at].text if at < len(row) else None for row in rows if any(cell.tag == "td" for cell in row)]
+
+    return [(heading, column(*table.rows or [[]])) for heading, table in _scan(html, table_class, reads_cells=True)]
+
+
+def table_summaries(html: Column | str, table_class: str = TABLE_CLASS) -> Column:
+    """`summarize_tables` over a column of pages, as `array<struct<heading, row_count>>`."""
+
+    @F.pandas_udf("array<struct<heading: string, row_count: int>>")
+    def summarize(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda page: summarize_tables(page or "", table_class))
+
+    return summarize(F.make_valid_utf8(html))
+
+
+def table_columns(html: Column | str, header: str, table_class: str = TABLE_CLASS) -> Column:
+    """`read_columns` over a column of pages, as `array<struct<heading, cells>>`."""
+
+    @F.pandas_udf("array<struct<heading: string, cells: array<string>>>")
+    def read(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda page: read_columns(page or "", header, table_class))
+
+    return read(F.make_valid_utf8(html))
+
+
+def _scan(html: str, table_class: str, reads_cells: bool) -> list[tuple[str, _Table]]:
+    found: list[tuple[_Span, _Table]] = []
     pieces: list[str] = []
     heading: _Span | None = None
-    open_elements: list[tuple[str, _Span | None]] = []
+    open_tables = [_Table(0)]
+    open_elements: list[tuple[str, object]] = []
     open_counts: Counter[str] = Counter()
     rows = open_headings = position = 0
 
-    while markup := MARKUP.search(html, position):
-        if open_headings and (piece := decoded(html[position : markup.start()]).strip(WHITE_SPACE)):
-            pieces.append(piece)
+    while True:
+        markup = _MARKUP.search(html, position)
+        if open_headings or open_tables[-1].cell:
+            text = _decoded(html[position : markup and markup.start()])
+            if open_headings:
+                pieces.append(text.strip(WHITE_SPACE))
+            if open_tables[-1].cell:
+                open_tables[-1].cell.pieces.append(text)
+        if not markup:
+            break
         position = markup.end()
         if not markup["tag"]:
             continue
@@ -76,41 +149,45 @@ def summarize_tables(html: str, table_class: str = TABLE_CLASS) -> list[tuple[st
 
         if not markup["closes"]:
             # Most of a page is well-formed rows, which can be counted in one step.
-            if tag == "tr" and not open_headings and (plain := _PLAIN_ROWS.match(html, markup.start())[0]):
+            is_skimmed = tag == "tr" and not open_headings and not reads_cells
+            if is_skimmed and (plain := _PLAIN_ROWS.match(html, markup.start())[0]):
                 rows, position = rows + plain.count("<tr>"), markup.start() + len(plain)
                 continue
-            span = None
-            if tag == "tr":
-                rows += 1
-            elif tag in HEADING_TAGS:
-                span = heading = _Span(len(pieces))
+            opened, rows = None, rows + (tag == "tr")
+            if tag in HEADING_TAGS:
+                opened = heading = _Span(len(pieces))
                 open_headings += 1
-            elif tag == "table" and heading and table_class in classes(markup["attributes"]):
-                span = _Span(rows)
-                found.append((heading, span))
-            open_elements.append((tag, span))
+            elif tag == "table":
+                open_tables.append(opened := _Table(rows))
+                if heading and table_class in _classes(markup["attributes"]):
+                    found.append((heading, opened))
+            elif reads_cells and tag in ("tr", "td", "th"):
+                opened = open_tables[-1].open(tag)
+            open_elements.append((tag, opened))
             open_counts[tag] += 1
 
-        if markup["closes"] or tag in VOID_TAGS or markup["attributes"].endswith("/"):
+        if markup["closes"] or tag in _VOID_TAGS or markup["attributes"].endswith("/"):
             closed = None
             while open_counts[tag] and closed != tag:
-                closed, span = open_elements.pop()
+                closed, ended = open_elements.pop()
                 open_counts[closed] -= 1
-                open_headings -= closed in HEADING_TAGS
-                if span:
-                    span.end = rows if closed == "table" else len(pieces)
+                if closed in HEADING_TAGS:
+                    ended.end, open_headings = len(pieces), open_headings - 1
+                elif closed == "table":
+                    open_tables.pop().end = rows
+                elif ended is not None:
+                    open_tables[-1].close(ended)
 
-    return [
-        ("".join(pieces[heading.start : heading.end]).replace(EDIT_LINK, ""), min(table.end, rows) - table.start)
-        for heading, table in found
-    ]
+    for table in open_tables:
+        table.end = rows
+    return [("".join(pieces[heading.start : heading.end]).replace(EDIT_LINK, ""), table) for heading, table in found]
 
 
-def table_summaries(html: Column | str, table_class: str = TABLE_CLASS) -> Column:
-    """`summarize_tables` over a column of pages, as `array<struct<heading, row_count>>`."""
+def _decoded(text: str) -> str:
+    """Decode entities. One with thousands of digits would make `unescape` raise, and names no character anyway."""
+    return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
-    @F.pandas_udf("array<struct<heading: string, row_count: int>>")
-    def summarize(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda page: summarize_tables(page or "", table_class))
 
-    return summarize(F.make_valid_utf8(html))
+def _classes(attributes: str) -> list[str]:
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    return _decoded(values.get("class", "")).split()

@@ -6,8 +6,7 @@ Pages are summarized in the task that scans them, so their HTML never has to be
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.html_cells import table_cells
-from tallyworks.functions.html_tables import table_summaries
+from tallyworks.functions.html_tables import table_columns, table_summaries
 from tallyworks.functions.text import strip
 from tallyworks.operators.ordering import explode_numbered, top_k
 from tallyworks.operators.skew import spread
@@ -54,20 +53,15 @@ def squad_caps(pages: DataFrame, header: str = "Caps") -> DataFrame:
 
     Players are the later rows with a data cell. A cell that is not one to nine digits is unknown, and left out.
     """
-    tables = F.arrays_zip(table_summaries("html").alias("summary"), table_cells("html").alias("rows"))
-    parsed = spread(pages.where(is_usable())).select("page_id", "tournament_year", tables.alias("tables"))
-    rows = F.col("table.rows")
-    column = F.array_position(F.transform(F.get(rows, 0)["text"], lambda text: strip(text)), header).cast("int") - 1
-    players = F.filter(rows, lambda row, index: (index > 0) & F.array_contains(row["tag"], "td"))
-    cells = F.transform("players", lambda row: strip(F.get(row["text"], F.col("column"))))
-    known = F.filter(cells, lambda text: text.rlike(r"\A[0-9]{1,9}\z")).cast("array<double>")
+    tables = table_columns("html", header).alias("tables")
+    parsed = spread(pages.where(is_usable())).select("page_id", "tournament_year", tables)
+    known = F.filter("table.cells", lambda text: text.rlike(r"\A[0-9]{1,9}\z")).cast("array<double>")
     mean = F.try_divide(F.aggregate("caps", F.lit(0.0), lambda total, caps: total + caps), F.size("caps"))
     return (
         explode_numbered(parsed, "tables", "table_index", "table")
-        .withColumns({"column": column, "players": players})
-        .where(F.col("column") >= 0)
+        .where(F.isnotnull("table.cells"))
         .withColumn("caps", known)
-        .select("page_id", "table_index", "table.summary.heading", "tournament_year", F.size("players"), mean)
+        .select("page_id", "table_index", "table.heading", "tournament_year", F.size("table.cells"), mean)
         .toDF("page_id", "table_index", "team", "year", "player_count", "avg_caps")
     )
 

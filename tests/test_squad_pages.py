@@ -11,6 +11,7 @@ import pytest
 
 from tallyworks.functions.html_tables import summarize_tables
 from tallyworks.jobs import squads
+from tallyworks.operators.squad_pages import squad_caps
 from tallyworks.plans import squads as queries
 from tallyworks.plans.matches_sql import TEAM_YEAR_FEATURES
 from tallyworks.sources.csv_files import export_tables
@@ -171,3 +172,9 @@ def test_only_a_newer_usable_fetch_changes_the_stored_squads(spark, tmp_path):
     expected = [("fails", 4, "kept"), ("shrinks", 6, "replaced"), ("stale", 5, "kept")]
     assert merge(2, *later) == merge(2, *later) == expected
     assert merge(3, *later) == [(url, page_id, "kept") for url, page_id, _ in expected]
+
+
+def test_caps_come_from_a_single_pass_over_each_page(spark, sample_dir):
+    plan = final_plan(squad_caps(spark.read.parquet(table_path(sample_dir, "squad_pages"))))
+    (python_step,) = [step for step in plan.splitlines() if "EvalPython" in step]
+    assert python_step.count("pythonUDF") == 1
