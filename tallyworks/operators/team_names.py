@@ -5,27 +5,19 @@
 
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import ascii_lower, empty_to_null, keep_alphanumeric, strip
+from tallyworks.functions.text import ascii_lower, empty_to_null, keep_alphanumeric
 from tallyworks.operators.skew import join_lookup
 from tallyworks.operators.team_features import register
 from tallyworks.workspace import materialize, run_together
 
-# Ways to recognize a name, from the most to the least certain: without markup, footnote marks and padding; also
-# without case, accents and punctuation; the same with an undecodable character; and the same without a club affix.
-RULES = ["markup", "spelling", "broken_character", "club_affix"]
-CLUB_AFFIXES = ("fc", "afc", "cf", "sc")
-
 _BROKEN = "\N{REPLACEMENT CHARACTER}"
-_MARKUP = r'<[^<>]*>|\A[^<>]*">|\[[^\[\]]*\]|[*\N{DAGGER}]'
-# Every cased letter of the Latin, Greek and Cyrillic alphabets that differs from its plain lower-case form.
-_FOLDED_LETTERS = {
-    letter: plain
-    for letter in map(chr, [*range(0x41, 0x530), *range(0x1E00, 0x1F00)])
-    if letter.isalpha() and (plain := unicodedata.normalize("NFD", letter)[0].lower()) != letter
-}
+_CLUB_SUFFIX = "fc"
+# The lowest and the highest of some teams are enough to tell one from several.
+_ENDS = ("lowest", "highest")
 
 
 def _usage(played: DataFrame) -> DataFrame:
@@ -50,109 +42,97 @@ def unmatched_names(played: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def name_form(text: Column | str) -> Column:
+    """A name without markup, case, accents, spacing, punctuation or a closing "FC". Null if nothing is left.
+
+    What precedes a stray ">" is taken for the rest of a tag. An undecodable character stays in its place.
+    """
+
+    @F.pandas_udf("string")
+    def decomposed(names: pd.Series) -> pd.Series:
+        return names.map(lambda name: unicodedata.normalize("NFKD", name).lower(), na_action="ignore")
+
+    unmarked = F.substring_index(F.regexp_replace(F.make_valid_utf8(text), "<[^>]*>", ""), ">", -1)
+    words = F.regexp_replace(F.regexp_replace(decomposed(unmarked), r"\pM", ""), rf"[^\pL\pN{_BROKEN}]+", " ")
+    return empty_to_null(F.regexp_replace(words, rf"(?<![^ ]){_CLUB_SUFFIX} ?\z| ", ""))
+
+
 def reconcile_names(played: DataFrame, teams: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """One row per `name` in the matches, with the registered `team` it stands for and that team's confederation.
 
-    `method` is "exact", the most certain of `RULES` that finds a team, "ambiguous" if that rule finds several, or
-    "unmatched". Names that are merely similar are never joined, since many playing teams are not registered at all.
-    Renamings that no rule can guess go into `aliases`, a table of `name` and `team`; their method is "listed".
+    Texts fit if they have the same `name_form`; in a match, an undecodable character stands for any one. The first of
+    these rules that finds registered teams decides, and is the `method`:
+
+    - "exact": the name is registered.
+    - "spelling" or "broken_character": it fits registered teams.
+    - "listed": it fits a `name` in `aliases`, whose `team` fits registered teams, or else a further `name`, and so on.
+
+    If that rule finds several teams the name is "ambiguous", and if none finds any, "unmatched". Names that are merely
+    similar are never joined, since many playing teams are not registered at all.
     """
-    names, renamed = run_together(
-        played.sparkSession,
-        lambda: materialize(_usage(played).select(F.col("team").alias("name"), "side_count")),
-        lambda: None if aliases is None else _followed_to_the_register(aliases, teams),
-    )
-    registered = teams.select(F.col("team").alias("name"), F.lit(True).alias("is_registered"))
-    found = _candidates_by_rule(names.join(registered, "name", "left_anti"), teams)
-    if renamed is not None:
-        found = found.unionByName(renamed.groupBy("name").agg(F.lit(-1).alias("rank"), *_teams_found()))
 
-    best = found.groupBy("name").agg(F.min(F.struct("rank", "teams", "team")).alias("best")).select("name", "best.*")
-    team = F.when(F.col("is_registered"), F.col("name")).when(F.col("teams") == 1, F.col("team"))
+    def known_forms() -> DataFrame:
+        registered = teams.select(name_form("team").alias("form"), *[F.col("team").alias(end) for end in _ENDS])
+        registered = materialize(registered.groupBy("form").agg(*_team_range())).withColumn("is_listed", F.lit(False))
+        return registered if aliases is None else registered.unionByName(_listed_forms(aliases, registered))
+
+    usage = _usage(played).select(F.col("team").alias("name"), "side_count", name_form("team").alias("form"))
+    names, known = run_together(played.sparkSession, lambda: materialize(usage), known_forms)
+    known = known.unionByName(_with_losses(known, names)).groupBy("form", "is_listed").agg(*_team_range())
+    best = known.groupBy("form").agg(F.min(F.struct("is_listed", *_ENDS)).alias("best")).select("form", "best.*")
+
+    exact = teams.select(F.col("team").alias("name"), F.lit(True).alias("is_exact"))
+    team = F.when(F.col("is_exact"), F.col("name")).when(F.col("lowest") == F.col("highest"), F.col("lowest"))
     method = (
-        F.when(F.col("is_registered"), "exact")
-        .when(F.isnull("rank"), "unmatched")
-        .when(F.col("teams") > 1, "ambiguous")
-        .otherwise(F.lit(["listed", *RULES])[F.col("rank") + 1])
+        F.when(F.col("is_exact"), "exact")
+        .when(F.isnull("lowest"), "unmatched")
+        .when(team.isNull(), "ambiguous")
+        .when(F.col("is_listed"), "listed")
+        .otherwise(F.when(F.col("form").contains(_BROKEN), "broken_character").otherwise("spelling"))
     )
-    decided = names.join(registered, "name", "left").join(best, "name", "left")
+    decided = join_lookup(names.join(exact, "name", "left"), best, ["form"])
     return join_lookup(decided.withColumns({"team": team, "method": method}), register(teams), ["team"]).select(
         "name", "team", "method", "confederation", "side_count"
     )
 
 
-def _followed_to_the_register(aliases: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each listed `name` with the registered teams that its chain of renamings reaches first.
-
-    Padding is ignored, and so is a placeholder without a letter or digit. A cycle reaches no team.
-    """
-    listed = aliases.select(strip("name").alias("name"), strip("team").alias("team"))
-    listed = listed.where(F.col("name").rlike(r"[\pL\pN]")).join(teams.select("team").toDF("name"), "name", "left_anti")
-    links = materialize(listed.join(teams.select("team", F.lit(True).alias("arrived")), "team", "left").distinct())
-    while True:
-        # The lowest and the highest of a name's teams are enough to tell one from several.
-        ends = links.where("arrived").groupBy("name").agg(F.array(F.min("team"), F.max("team"))).toDF("team", "ends")
-        moved = materialize(join_lookup(links, ends, ["team"]))
-        if moved.where(F.isnotnull("ends")).isEmpty():
-            return links.where("arrived")
-        links = moved.select(
-            "name",
-            F.explode(F.array_distinct(F.coalesce("ends", F.array("team")))).alias("team"),
-            (F.col("arrived") | F.isnotnull("ends")).alias("arrived"),
-        )
-
-
-def _teams_found() -> list[Column]:
-    """`teams` is 1 if a group holds a single `team`, else 2."""
-    return [F.when(F.min("team") == F.max("team"), 1).otherwise(2).alias("teams"), F.min("team").alias("team")]
-
-
-def _candidates_by_rule(names: DataFrame, teams: DataFrame) -> DataFrame:
-    """For each name and the `rank` of each rule, the registered teams that the rule gives the same key."""
-    garbled = materialize(_with_forms(names.select("name"), "name"))
-    wanted = _keys(garbled, "name", F.array("spelling"))
-
-    # A failed decoding loses either all of a name's non-ASCII characters, or a single one. Of the single ones, only
-    # the positions that some garbled name of that length has lost need to be tried.
-    length = F.length("spelling").alias("length")
-    losses = garbled.select(length, F.instr("spelling", _BROKEN).alias("at")).where(F.col("at") > 0)
-    positions = losses.groupBy("length").agg(F.collect_set("at").alias("positions"))
-    registered = join_lookup(_with_forms(teams.select("team"), "team").select("*", length), positions, ["length"])
-    one_lost = F.transform(F.coalesce("positions", F.array()), lambda at: F.overlay("spelling", F.lit(_BROKEN), at))
-    all_lost = _folded(F.regexp_replace("words", r"\P{ASCII}", _BROKEN))
-    offered = _keys(registered, "team", F.array_append(one_lost, all_lost))
-
-    in_demand = join_lookup(offered, wanted.select("rank", "key").distinct(), ["rank", "key"], "left_semi")
-    by_key = in_demand.groupBy("rank", "key").agg(*_teams_found())
-    return join_lookup(wanted, by_key, ["rank", "key"], "inner").drop("key")
-
-
-def _with_forms(names: DataFrame, column: str) -> DataFrame:
-    """Add the name as each rule sees it."""
-    affixes = "|".join(CLUB_AFFIXES)
-    text = F.col(column)
-    for garbled, meant in {"&amp;": "&", "&nbsp;": " ", _BROKEN.encode().decode("latin-1"): _BROKEN}.items():
-        text = F.replace(text, F.lit(garbled), F.lit(meant))
-    return (
-        names.withColumn("markup", F.trim(F.regexp_replace(F.regexp_replace(text, _MARKUP, ""), r"(?U)\s+", " ")))
-        .withColumn("words", F.trim(F.regexp_replace("markup", rf"[^\pL\pM\pN{_BROKEN}]+", " ")))
-        .withColumn("spelling", _folded(F.regexp_replace("words", r"\p{InCombiningDiacriticalMarks}", "")))
-        .withColumn("club_affix", F.regexp_replace("spelling", rf"\A(?:{affixes}) | (?:{affixes})\z", ""))
-    )
+def _team_range() -> list[Column]:
+    return [F.min("lowest").alias("lowest"), F.max("highest").alias("highest")]
 
 
-def _folded(text: Column) -> Column:
-    return F.translate(text, "".join(_FOLDED_LETTERS), "".join(_FOLDED_LETTERS.values()))
+def _listed_forms(aliases: DataFrame, registered: DataFrame) -> DataFrame:
+    """The `form` of each listed name with the range of the registered teams that its chains reach first.
 
-
-def _keys(forms: DataFrame, column: str, broken_forms: Column) -> DataFrame:
-    """One row per name, `rank` of a rule, and `key` that the rule gives the name."""
-    keys = F.array([broken_forms if rule == "broken_character" else F.array(rule) for rule in RULES])
-    return (
-        forms.select(column, F.posexplode_outer(keys).alias("rank", "keys"))
-        .select(column, "rank", F.explode("keys").alias("key"))
-        .where(F.col("key") != "")
-    )
+    Ranges flow back along the links until none changes. Each form also keeps a `shortcut` that doubles in length with
+    every pass, so a long chain takes few passes. A cycle reaches only what its exits do.
+    """
+    links = materialize(aliases.select(name_form("name").alias("form"), name_form("team").alias("next")))
+    links = join_lookup(links.dropna().distinct(), registered.withColumnRenamed("form", "next"), ["next"])
+    links = materialize(links.select("form", F.when(F.isnull("lowest"), F.col("next")).alias("next"), *_ENDS))
+    onward = links.select("form", "next", F.lit(False).alias("is_shortcut"))
+    reached = links.groupBy("form").agg(*_team_range(), F.min("next").alias("shortcut"))
+    while True:
+        steps = onward.union(reached.select("form", "shortcut", F.lit(True))).dropna()
+        offers = join_lookup(steps, reached.withColumnRenamed("form", "next"), ["next"], "inner")
+        offers = offers.unionByName(reached.withColumn("before", F.struct(*_ENDS)), allowMissingColumns=True)
+        shortcut = F.min(F.when(F.col("is_shortcut"), F.col("shortcut"))).alias("shortcut")
+        updated = materialize(offers.groupBy("form").agg(*_team_range(), shortcut, F.min("before").alias("before")))
+        reached = updated.drop("before")
+        if updated.where(F.struct(*_ENDS) != F.col("before")).isEmpty():
+            return reached.dropna(subset="lowest").select("form", *_ENDS, F.lit(True).alias("is_listed"))
+
+
+def _with_losses(known: DataFrame, names: DataFrame) -> DataFrame:
+    """The `known` forms again, with characters broken just as they are in some name of that length and beginning."""
+    form, length = F.col("form"), F.length("form").alias("length")
+    lost = F.array_compact(F.transform(F.split(form, ""), lambda letter, at: F.when(letter == _BROKEN, at + 1)))
+    intact = F.substring_index(form, _BROKEN, 1).alias("intact")
+    losses = names.where(form.contains(_BROKEN)).select(length, intact, lost.alias("lost")).distinct()
+    widths = losses.select("length", F.length("intact").alias("width")).distinct()
+    begun = join_lookup(known.select("*", length), widths, ["length"], "inner")
+    fitting = join_lookup(begun.withColumn("intact", F.left(form, "width")), losses, ["length", "intact"], "inner")
+    broken = F.aggregate("lost", form, lambda text, at: F.overlay(text, F.lit(_BROKEN), at))
+    return fitting.withColumn("form", broken).select(known.columns)
 
 
 def with_registered_names(played: DataFrame, reconciled: DataFrame) -> DataFrame:

@@ -128,16 +128,19 @@ REGISTERED = ["Alder", "Côte d'Aïr", "Birch & Elm", "Fir", "Far", "FC Oak", "Y
 SPELLINGS = {
     "Alder": ("Alder", "exact"),
     "YEW": ("YEW", "exact"),
-    'td">Alder': ("Alder", "markup"),
-    "<b>Birch &amp; Elm</b>[1]": ("Birch & Elm", "markup"),
-    "\xa0Yew* ": ("Yew", "markup"),
-    "楓*": ("楓", "markup"),
-    "ALDER": ("Alder", "spelling"),
+    'td">Alder': ("Alder", "spelling"),
+    "<b>Birch & Elm</b>": ("Birch & Elm", "spelling"),
+    "\xa0Birch-elm* ": ("Birch & Elm", "spelling"),
+    "楓*": ("楓", "spelling"),
+    "\N{FULLWIDTH LATIN CAPITAL LETTER A}LDER": ("Alder", "spelling"),
     "Co\N{COMBINING CIRCUMFLEX ACCENT}te d\N{RIGHT SINGLE QUOTATION MARK}Air": ("Côte d'Aïr", "spelling"),
     "A\N{REPLACEMENT CHARACTER}der": ("Alder", "broken_character"),
-    "C\N{REPLACEMENT CHARACTER}te d'Aï¿½r": ("Côte d'Aïr", "broken_character"),
-    "Alder FC": ("Alder", "club_affix"),
-    "Oak": ("FC Oak", "club_affix"),
+    "C\N{REPLACEMENT CHARACTER}te d'A\N{REPLACEMENT CHARACTER}r": ("Côte d'Aïr", "broken_character"),
+    "Alder FC": ("Alder", "spelling"),
+    "Alderfc": (None, "unmatched"),
+    "Oak": (None, "unmatched"),
+    "Alder[1]": (None, "unmatched"),
+    "old alderi\N{REPLACEMENT CHARACTER}ns": ("Alder", "listed"),
     "Old Alderians": ("Alder", "listed"),
     "F\N{REPLACEMENT CHARACTER}r": (None, "ambiguous"),
     "yew": (None, "ambiguous"),
