@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.jobs import animals, features, finalists, grades, ingest, lines, profiles, rankings, squads
+from tallyworks.jobs import animals, features, finalists, grades, ingest, lines, profiles, rankings, robots, squads
 from tallyworks.jobs.result import log
 from tallyworks.session import build_session
 
@@ -41,6 +41,7 @@ JOBS = (
     grades.merge_marks,
     lines.recover_line,
     lines.train_lines,
+    robots.report_cleaning_runs,
 )
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.jobs.robots import report_cleaning_runs
 from tallyworks.operators import proximity
-from tallyworks.sources.tables import load
+from tallyworks.sources.tables import load, table_path
 from tallyworks.streaming.dust import keep_dust_totals, stored_dust_totals
 from tallyworks.streaming.runner import catch_up, replay
 from tallyworks.workspace import run_folder
@@ -24,6 +25,12 @@ def dock_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.dock_reach(load(spark, data_dir, "robot_positions"), load(spark, data_dir, "floor_targets"))
 
 
+def cleaning_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cleaning report: every spell of cleaning, docking or stopping, with its dust and the battery left."""
+    inputs = [table_path(data_dir, name) for name in ("robot_positions", "floor_targets")]
+    return report_cleaning_runs(spark, *inputs, run_folder(spark, "cleaning-runs")).table
+
+
 def stream_dust_collected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored count of collected dust per device, after all positions have arrived as a stream."""
     folder = run_folder(spark, "dust-stream")

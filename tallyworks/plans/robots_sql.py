@@ -28,3 +28,31 @@ STREAM_DUST_COLLECTED = f"""
 SELECT device_id, count(*) AS dust_collected, max(first_seq) AS last_collected_seq
 FROM ({FIRST_HITS}) GROUP BY device_id
 """
+
+# The battery is counted in steps of 0.05, and played reading by reading from the start for every spell.
+CLEANING_RUN_REPORT = f"""
+WITH {_NEAR},
+judged AS (
+    SELECT device_id, seq, lag(x) OVER log AS x0, lag(y) OVER log AS y0,
+           coalesce(isfinite(x) AND isfinite(y) AND isfinite(x0) AND isfinite(y0) AND (x != x0 OR y != y0), false)
+               AS moved,
+           CASE WHEN cleaning THEN 'Cleaning' WHEN near_dock AND NOT moved THEN 'Docked' ELSE 'Stopped' END AS status,
+           CASE WHEN status = 'Docked' THEN 2 WHEN cleaning OR moved THEN -1 ELSE 0 END AS change
+    FROM readings LEFT JOIN (
+        SELECT DISTINCT device_id, seq, true AS near_dock FROM pairs WHERE kind = 'dock' AND distance < 60)
+    USING (device_id, seq) WINDOW log AS (PARTITION BY device_id ORDER BY seq)),
+numbered AS (
+    SELECT *, count(*) FILTER (status IS DISTINCT FROM previous) OVER (PARTITION BY device_id ORDER BY seq) AS spell_no
+    FROM (SELECT *, lag(status) OVER (PARTITION BY device_id ORDER BY seq) AS previous FROM judged)),
+dust AS (SELECT device_id, first_seq AS seq, count(*) AS spots FROM ({FIRST_HITS}) GROUP BY ALL),
+logs AS (SELECT device_id, list(change ORDER BY seq) AS changes FROM judged GROUP BY device_id),
+spells AS (
+    SELECT device_id, spell_no, status, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS readings,
+           sum(count(*)) OVER (PARTITION BY device_id ORDER BY spell_no)::BIGINT AS so_far,
+           coalesce(sum(spots), 0)::BIGINT AS dust_collected
+    FROM numbered LEFT JOIN dust USING (device_id, seq) GROUP BY device_id, spell_no, status)
+SELECT device_id, spell_no, status, first_seq, last_seq, readings,
+       list_reduce(changes[:so_far], lambda level, step: least(greatest(level + step, 0), 2000), 2000) / 20 AS battery,
+       dust_collected
+FROM spells JOIN logs USING (device_id)
+"""
