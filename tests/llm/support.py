@@ -60,3 +60,11 @@ def alphanumeric_words(text: str | None) -> list[str]:
 def spaced_words(text: str | None) -> list[str]:
     """The runs between ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def fewest_bins(items: list[int], capacity: int, loads: tuple[int, ...] = ()) -> int:
+    """The optimum of a small bin-packing problem, by trying every bin for every item."""
+    if not items:
+        return len(loads)
+    choices = [(*loads[:i], load + items[0], *loads[i + 1 :]) for i, load in enumerate((*loads, 0))]
+    return min(fewest_bins(items[1:], capacity, choice) for choice in choices if max(choice) <= capacity)

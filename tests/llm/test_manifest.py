@@ -65,7 +65,7 @@ def sized_sources(sizes):
 
 def test_sources_of_every_awkward_size_and_odd_rows(spark, losing_executors):
     rows = sized_sources([1, 2, 15, 16, 17, 255, 256, 257, 272, 273, 513])
-    names = [None, "", "Z", "a", "é", "￿", "😀"]
+    names = [None, "", "Z", "a", "é", "\uffff", "😀"]
     rows += [(key, name, None, None, text) for name in names for key, text in odd_rows()]
     rows += [(905, "a", "de", -1, "the same id"), (1, "a", "1:x", 0, "-"), (1, "a", "1:x", 0, None)]
     assert_proofs(build_manifest(table(spark, SCHEMA, rows, CLASHING).repartition(5)), rows)
