@@ -44,10 +44,16 @@ def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], k:
 
 
 def with_positions(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], position: str, size: str | None = None
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    position: str,
+    size: str | None = None,
+    always_slice: bool = False,
 ) -> DataFrame:
     """Number each group's rows from 1 in an order without ties, and optionally add the group's `size`."""
-    return with_running_sums(df, group, order, {position: F.lit(1)}, {size: F.lit(1)} if size else None)
+    totals = {size: F.lit(1)} if size else None
+    return with_running_sums(df, group, order, {position: F.lit(1)}, totals, always_slice=always_slice)
 
 
 def with_running_sums(
@@ -57,6 +63,7 @@ def with_running_sums(
     running: Mapping[str, Column],
     totals: Mapping[str, Column] | None = None,
     at_most: int | None = None,
+    always_slice: bool = False,
 ) -> DataFrame:
     """Add `running` sums up to each row, rows tied with it included, and `totals` over its whole group.
 
@@ -64,10 +71,10 @@ def with_running_sums(
     slices: each slice is windowed on its own and then offset by the sums of the slices before it. Tied rows share
     a slice, so aggregate first where ties can be many. The summed values must not be null. `df` is read more than
     once, so it must be deterministic, and materialized if it is costly. If it is known to have `at_most` a task's
-    rows, its groups need not be measured.
+    rows, its groups need not be measured. `always_slice` spreads groups evenly even where a task could take them whole.
     """
     totals = totals or {}
-    limit = rows_per_task(df.sparkSession)
+    limit = 0 if always_slice else rows_per_task(df.sparkSession)
     largest = row_count = at_most
     if at_most is None or at_most > limit:
         largest, row_count = df.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
