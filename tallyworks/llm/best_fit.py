@@ -51,20 +51,34 @@ def pack_best_fit(
     pieces = store(pieces.withColumn("serial", F.monotonically_increasing_id()), "best-fit-pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
 
-    # Each slot ends a length, ends a configuration or halves a run's room, so their number is bounded by the settings.
-    plan = np.array(plan_slots(histogram, sequence_length, large_share, groups), np.int64)
-    slots = docs.sparkSession.createDataFrame(pa.table(dict(zip(Slot._fields, plan.reshape(-1, len(Slot._fields)).T))))
+    ranked = with_positions(pieces, ["length"], ["doc_id", "piece", "ids_crc32", "serial"], "position")
+    slots = plan_slots(histogram, sequence_length, large_share, groups)
     return (
-        with_positions(pieces, ["length"], ["doc_id", "piece", "ids_crc32", "serial"], "position")
-        .join(F.broadcast(slots), "length")
-        .where("position > first_rank AND position <= end_rank")
-        .withColumn("rank_in_slot", F.expr("position - 1 - first_rank"))
+        with_nearby_slots(ranked.withColumn("rank", F.col("position") - 1), slots)
+        .where("rank >= first_rank AND rank < end_rank")
+        .withColumn("rank_in_slot", F.expr("rank - first_rank"))
         .withColumn("sequence_id", F.expr("first_bin + rank_in_slot div per_bin"))
         .withColumn("offset", F.expr("offset + rank_in_slot % per_bin * length"))
         .select(*PLACEMENT_COLUMNS, "ids")
     )
 
 
+def with_nearby_slots(ranked: DataFrame, slots: list[Slot]) -> DataFrame:
+    """Join rows of `length` and `rank` with the slot that holds them, and on average with at most one other.
+
+    A common short length fills the gaps of thousands of slots. So the ranks of a length are cut into as many equal
+    stretches as it has slots, and a piece meets only the slots that reach into its stretch.
+    """
+    plan = np.array(slots, np.int64).reshape(-1, len(Slot._fields))
+    plan = ranked.sparkSession.createDataFrame(pa.table(dict(zip(Slot._fields, plan.T))))
+    strides = plan.groupBy("length").agg(F.expr("(max(end_rank) - 1) div count(*) + 1").alias("stride"))
+    stretches = F.expr("explode(sequence(first_rank div stride, (end_rank - 1) div stride))")
+    plan = plan.join(F.broadcast(strides), "length").withColumn("stretch", stretches).drop("stride")
+    ranked = ranked.join(F.broadcast(strides), "length").withColumn("stretch", F.expr("rank div stride"))
+    # Each slot ends a length, ends a configuration or halves a run's room, so their number is bounded by the settings.
+    return ranked.join(F.broadcast(plan), ["length", "stretch"]).drop("stride", "stretch")
+
+
 def _tokenized(docs: DataFrame, end_id: int, vocabulary: str | None) -> DataFrame:
     """Each row's `doc_id` and all its `ids`."""
     encoder = open_encoder(docs.sparkSession, vocabulary)
