@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyworks.llm.manifest import FIELDS, build_manifest, open_manifest
+from tallyworks.llm.manifest import build_manifest, open_manifest
 from tallyworks.llm.merkle_blocks import TreeShape
 from tests.llm.support import odd_rows, table
 from tests.support import final_plan, settings

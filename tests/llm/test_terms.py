@@ -8,7 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallyworks.llm import term_choice, terms
-from tests.llm.support import alphanumeric_words
+from tests.llm.support import alphanumeric_words, table
 
 PIECES = ["", "a", "Abcd", "abcde", "ÉCOLE", "école", "abcdefghijk", "猫", "-+", "x " * 126, "y " * 127]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES)).map(" ".join), min_size=1)
