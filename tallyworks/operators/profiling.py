@@ -15,6 +15,8 @@ CELL_TYPES = ["empty", "integer", "float", "text"]
 
 _STORAGE_TYPES = {"bigint": LongType(), "double": DoubleType(), None: StringType()}
 _DIGITS_THAT_ALWAYS_FIT = 18
+_LOCAL_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_INSTANT = f"{_LOCAL_TIME}XXX"
 
 # 2**14 retained hashes count exactly up to 16,384 values, and have a standard error of 0.8% beyond.
 _SKETCH_SIZE_BITS = 14
@@ -26,11 +28,25 @@ def value_counts(df: DataFrame) -> DataFrame:
 
     One scan and one shuffle, keyed by column and value, serve all columns.
     """
-    texts = F.array([cell.cast("string") for cell in _cells(df)])
+    texts = F.array([_spelled_out(cell, column.dataType) for cell, column in zip(_cells(df), df.schema)])
     counts = df.select(F.posexplode(texts).alias("index", "value")).groupBy("index", "value").count()
     return counts.select(*_column_at("index", df.columns), "value", F.col("count").alias("row_count"))
 
 
+def _spelled_out(cell: Column, data_type: DataType) -> Column:
+    """One text per value. A plain cast has two for zero, and one for both halves of the hour when clocks go back."""
+    match data_type.typeName():
+        case "double" | "float":
+            return (cell + F.lit(0).cast(data_type)).cast("string")
+        case "timestamp":
+            return F.date_format(cell, _INSTANT)
+        case "binary":
+            return F.hex(cell)
+        case "array" | "map" | "struct":
+            return F.to_json(cell, {"timestampFormat": _INSTANT, "timestampNTZFormat": _LOCAL_TIME})
+    return cell.cast("string")
+
+
 def column_profile(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Per column, the table's `row_count`, its `non_null` values and its exact number of `distinct_values`.
 
@@ -87,15 +103,16 @@ def storage_types(cells: DataFrame) -> list[DataType]:
 
     Whole numbers are bigint, unless one is out of its range: a double would lose digits, so they then stay text.
     Other numbers are double, and so is a column without values. Anything else stays text.
-    """
 
-    def storage_type(cell: Column) -> Column:
-        # A cast that fails is slow, so only the few cells that might overflow are tried.
-        is_long = (F.octet_length(cell) > _DIGITS_THAT_ALWAYS_FIT) & cell.rlike(WHOLE_NUMBER)
-        narrowest, all_fit = _narrowest_type(cell), F.count_if(is_long & cell.try_cast("bigint").isNull()) == 0
-        return F.when(narrowest.isin("empty", "float"), "double").when((narrowest == "integer") & all_fit, "bigint")
-
-    return [_STORAGE_TYPES[name] for name in cells.agg(*map(storage_type, _cells(cells))).first()]
+    The columns are stacked, so the same small aggregation serves a table of any width.
+    """
+    stacked, cell = cells.select(F.posexplode(F.array(_cells(cells))).alias("index", "cell")), F.col("cell")
+    # A cast that fails is slow, so only the few cells that might overflow are tried.
+    is_long = (F.octet_length(cell) > _DIGITS_THAT_ALWAYS_FIT) & cell.rlike(WHOLE_NUMBER)
+    narrowest, all_fit = _narrowest_type(cell), F.count_if(is_long & cell.try_cast("bigint").isNull()) == 0
+    name = F.when(narrowest.isin("empty", "float"), "double").when((narrowest == "integer") & all_fit, "bigint")
+    names = dict(stacked.groupBy("index").agg(name).collect())
+    return [_STORAGE_TYPES[names.get(index, "double")] for index in range(len(cells.columns))]
 
 
 def _narrowest_type(cell: Column) -> Column:

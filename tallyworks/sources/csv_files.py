@@ -16,7 +16,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType, StructField, StructType
 
 from tallyworks.functions.numbers import whole_number
 from tallyworks.functions.text import WHITE_SPACE, quoted
@@ -40,6 +40,8 @@ _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "timestampNTZFormat
 _LONGEST_FIRST_RECORD = 2**24
 _LARGE_FILE_BYTES = 2**30
 _SIGNED_NAN = r"(?i)\A[+-]nan\z"
+# Of all the cells that count as numbers, only a NaN with a sign cannot be cast.
+_BARE_CASTS = {LongType(): "bigint({0})", DoubleType(): "nvl(try_cast({0} AS double), nvl2({0}, double('nan'), NULL))"}
 _QUOTED_CHARACTERS = 200
 _UNQUOTED_EMPTY = "\uffff"
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"|[^,]*+)'
@@ -142,8 +144,11 @@ def read_optional_csv(
 
 
 def _with_inferred_types(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    types = storage_types(cells.select(*map(quoted, names)))
-    return cells.withColumns({name: _typed(name, data_type) for name, data_type in zip(names, types)})
+    """Convert the columns `names`. All their cells are known to fit, so a bare cast serves, at any width."""
+    types = dict(zip(names, storage_types(cells.select(*map(quoted, names)))))
+    positions = {f"_c{index}": types.get(name) for index, name in enumerate(cells.columns)}
+    casts = [_BARE_CASTS.get(data_type, "{0}").format(position) for position, data_type in positions.items()]
+    return cells.toDF(*positions).selectExpr(*casts).toDF(*cells.columns)
 
 
 def _typed(name: str, data_type: DataType) -> Column:

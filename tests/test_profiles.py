@@ -4,7 +4,8 @@ import pytest
 
 from tallyworks.jobs import ingest
 from tallyworks.jobs.profiles import VALUES_IN_A_REPORT, profile_table
-from tests.support import assert_same_rows
+from tallyworks.operators.profiling import column_profile, value_counts
+from tests.support import assert_same_rows, settings
 from tests.test_csv_files import csv_file
 
 
@@ -32,3 +33,13 @@ def test_a_profile_lists_every_value_and_reports_a_few(spark, tmp_path, size):
     }
     repeated = [("a.value", 2, long_text, 3 * size // 4), ("a.value", 2, None, size // 4), ("row_count", 3, None, size)]
     assert_same_rows(result.table.collect(), [("id", 1, str(key), 1) for key in range(size)] + repeated[:size])
+
+
+def test_values_are_told_apart_by_what_they_are_and_not_by_how_they_print(spark):
+    table = spark.sql(
+        """VALUES (0.0D, array('a, b'), named_struct('x', 'null'), timestamp '2025-10-26 00:30:00Z', X'FF'),
+                  (-0.0D, array('a', 'b'), named_struct('x', null), timestamp '2025-10-26 01:30:00Z', X'FE')"""
+    )
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        assert [row.distinct_values for row in sorted(column_profile(table).collect())] == [1, 2, 2, 2, 2]
+        assert len({row[:3] for row in value_counts(table).collect()}) == 9
