@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs import animals, features, finalists, grades, ingest, lines, profiles, rankings, robots, squads
 from tallyworks.jobs.result import log
+from tallyworks.jobs.validation import validate_table
 from tallyworks.session import build_session
 
 JOBS = (
@@ -19,6 +20,7 @@ JOBS = (
     ingest.describe_csv,
     ingest.load_csv,
     profiles.profile_table,
+    validate_table,
     squads.scrape_squads,
     squads.scrape_caps,
     squads.scrape_then_build_features,

@@ -1,6 +1,7 @@
 """Arithmetic and parsing that behave the same with Spark's ANSI mode on or off."""
 
 import sys
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,21 @@ def whole_number(text: Column, integer_type: DataType | str) -> Column:
     return F.coalesce(digits.try_cast(integer_type), text.try_cast("decimal(38,18)").try_cast(integer_type))
 
 
+def compare_exactly(text: Column, bound: Decimal) -> Column:
+    """-1, 0 or 1 as a `DECIMAL_NUMBER` of any length lies below, at or above a `bound` within a double's range.
+
+    Rounding to doubles never reverses an order. Where it makes a tie, the two are so close that their significant
+    digits decide, read the other way round if one is just below a power of ten and the other is not.
+    """
+    nearest = text.try_cast("double")
+    digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
+    theirs = "".join(map(str, bound.as_tuple().digits)).strip("0")
+    larger = F.when(digits == theirs, 0).when(digits > theirs, 1).otherwise(-1)
+    straddles = F.concat(F.left(digits, F.lit(1)), F.lit(theirs[:1])).isin("19", "91")
+    tie = F.when(straddles != text.startswith("-"), -larger).otherwise(larger)
+    return F.when(nearest < float(bound), -1).when(nearest > float(bound), 1).otherwise(tie)
+
+
 def fixed_point(number: Column | str, places: int) -> Column:
     """The number as text with `places` decimals, halves rounded to even."""
     return F.format_string(f"%.{places}f", F.bround(number, places).cast("double"))

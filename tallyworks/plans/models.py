@@ -6,17 +6,19 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.jobs.validation import validate_table
 from tallyworks.operators import classifiers, medians, preparation, sampling
 from tallyworks.operators.classifiers import TrainingSet
 from tallyworks.operators.preparation import FEATURES, NUMERIC_FEATURES
 from tallyworks.operators.skew import spread
-from tallyworks.sources.tables import load
+from tallyworks.sources.tables import load, table_path
 from tallyworks.streaming.candidates import append_scores, read_scores
 from tallyworks.streaming.runner import catch_up, replay
 from tallyworks.workspace import run_folder, run_together
 
 LABEL = "made_finals"
 KEY = "candidate_id"
+CANDIDATE_RULES = ("win_rate=0..1", "appearances=0..", "players_listed=0..", "panel_prob!=0..1", "market_prob!=0..1")
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,13 @@ def candidate_training(spark: SparkSession, data_dir: str) -> TrainingSet:
     return classifiers.training_set(_candidates(spark, data_dir), LABEL)
 
 
+def candidate_value_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hand-typed rate, count or forecast of a candidate that cannot be right, and every forecast left out."""
+    checked = validate_table(spark, table_path(data_dir, "candidates"), run_folder(spark, "checked"), CANDIDATE_RULES)
+    problems = checked.table.where("outcome = 'rejected'").select(KEY, F.inline("problems"))
+    return problems.select(KEY, "column_name", "status", F.col("cell").cast("double").alias("value"))
+
+
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features with missing and non-finite values filled by the labelled rows' exact medians."""
     learned = preparation.learn_medians(_labelled(spark, data_dir))

@@ -76,3 +76,14 @@ SELECT made_finals, if(is_rarer, of_rarer, least(size, wanted - of_rarer))::BIGI
        size::DOUBLE AS stands_for, labelled / n_classes AS weight
 FROM places
 """
+
+CANDIDATE_VALUE_PROBLEMS = """
+WITH cells AS (
+    SELECT candidate_id,
+           unnest(['win_rate', 'appearances', 'players_listed', 'panel_prob', 'market_prob']) AS column_name,
+           unnest([win_rate, appearances, players_listed, panel_prob, market_prob]::DOUBLE[]) AS value,
+           unnest([1, NULL, NULL, 1, 1]) AS highest, unnest([false, false, false, true, true]) AS required
+    FROM candidates)
+SELECT candidate_id, column_name, if(value IS NULL, 'missing', 'out_of_range') AS status, value
+FROM cells WHERE if(value IS NULL, required, NOT isfinite(value) OR value < 0 OR value > highest)
+"""
