@@ -51,7 +51,8 @@ def pack_best_fit(
     pieces = store(pieces.withColumn("serial", F.monotonically_increasing_id()), "best-fit-pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
 
-    ranked = with_positions(pieces, ["length"], ["doc_id", "piece", "ids_crc32", "serial"], "position")
+    order = ["doc_id", "piece", "ids_crc32", "serial"]
+    ranked = with_positions(pieces, ["length"], order, "position", always_slice=True)
     slots = plan_slots(histogram, sequence_length, large_share, groups)
     return (
         with_nearby_slots(ranked.withColumn("rank", F.col("position") - 1), slots)
