@@ -103,7 +103,7 @@ def build_manifest(
         leaves = store(docs.select("doc_id", "source", leaf_digest(fields).alias("leaf"), serial), "leaves", scratch)
         sizes = leaves.groupBy("source").count().agg(F.sum("count"), F.count("*"), F.max("count")).first()
         n_rows, n_sources, largest = (size or 0 for size in sizes)
-        entries = _numbered(leaves.select("*", _source_tree()), ["doc_id", "leaf", "serial"])
+        entries = _numbered(leaves.select("*", _source_tree()), ["doc_id", "leaf", "serial"], always_slice=True)
         entries = _write(entries.drop("serial", "tree"), folder, "entries")
 
     nodes = entries.select("*", _source_tree(), F.col("leaf").alias("digest"))
@@ -134,8 +134,9 @@ def _top_tree() -> Column:
     return F.lit(0).alias("tree")
 
 
-def _numbered(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
-    return with_positions(nodes, ["tree"], order, "position", "n_nodes").withColumn("position", F.col("position") - 1)
+def _numbered(nodes: DataFrame, order: Sequence[str], always_slice: bool = False) -> DataFrame:
+    from_one = with_positions(nodes, ["tree"], order, "position", "n_nodes", always_slice)
+    return from_one.withColumn("position", F.col("position") - 1)
 
 
 def _reduce_to_roots(nodes: DataFrame, shape: TreeShape, most_nodes: int, folder: str, name: str) -> DataFrame:
