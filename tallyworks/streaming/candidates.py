@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.operators import brackets, classifiers, evaluation
-from tallyworks.sources.stored_table import BUCKETS, StoredTable
-from tallyworks.streaming.runner import append_files, on_each_batch, store_updates
+from tallyworks.sources.stored_table import StoredTable
+from tallyworks.streaming.runner import append_files, store_updates
+from tallyworks.streaming.seeding import changed_seeds
 
 SCORES_SCHEMA = "candidate_id bigint, bracket_id bigint, probability double, prediction int"
 METRIC_KEYS = ("model", "confederation")
@@ -36,26 +37,17 @@ def keep_metrics(judged: DataFrame, folder: str) -> DataStreamWriter:
     return store_updates(metrics, folder, stored_metrics(judged.sparkSession, folder))
 
 
-def stored_seeds(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> StoredTable:
+def stored_seeds(spark: SparkSession, folder: str) -> StoredTable:
     """The seeds that `keep_seeds` maintains."""
     schema = """
         bracket_id bigint, seed int, candidate_id bigint, team string, score double, match_no int, opponent string"""
-    return StoredTable(spark, f"{folder}/seeds", schema, ["bracket_id", "seed"], buckets)
+    return StoredTable(spark, f"{folder}/seeds", schema, ["bracket_id", "seed"])
 
 
-def keep_seeds(
-    candidates: DataFrame, folder: str, size: int = brackets.FIELD_SIZE, buckets: int = BUCKETS
-) -> DataStreamWriter:
+def keep_seeds(candidates: DataFrame, folder: str, size: int = brackets.FIELD_SIZE) -> DataStreamWriter:
     """Keep each bracket's best `size` scored candidates and their first opponents current.
 
-    A batch competes only with the stored seeds of its own brackets. A bracket never loses a seed number, so storing
-    by number replaces whoever was pushed out.
+    A batch competes with the seeds in the state store, and never reads the stored table. A bracket never loses a seed
+    number, so storing by number replaces whoever was pushed out.
     """
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        seeds = stored_seeds(batch.sparkSession, folder, buckets)
-        holders = seeds.rows(matching=batch.select("bracket_id").distinct()).select(batch.columns)
-        best = brackets.best_seeds(batch.unionByName(holders).distinct(), size)
-        seeds.put(batch_no, brackets.with_first_opponents(best))
-
-    return on_each_batch(candidates, folder, store)
+    return store_updates(changed_seeds(candidates, size), folder, stored_seeds(candidates.sparkSession, folder))

@@ -93,11 +93,12 @@ def test_model_metrics(spark, awkward_dir, deliveries):
     assert_matches_sql(stored.rows(), awkward_dir, evaluation_sql.STREAM_MODEL_METRICS)
 
 
-def test_bracket_seeds(spark, awkward_dir, deliveries):
+@pytest.mark.parametrize("moment", ["before", "after"])
+def test_bracket_seeds(spark, awkward_dir, deliveries, moment):
     def job(stream):
         return candidates.keep_seeds(brackets.scored_by(stream, "panel_prob"), deliveries.folder)
 
-    deliveries.run("candidates", job, ("seeds", "after"))
+    deliveries.run("candidates", job, ("seeds", moment))
     stored = candidates.stored_seeds(spark, deliveries.folder)
     assert_matches_sql(stored.rows(), awkward_dir, brackets_sql.STREAM_BRACKET_SEEDS)
 
