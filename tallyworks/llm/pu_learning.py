@@ -11,6 +11,9 @@ from tallyworks.llm.batches import owners
 
 _STANDARD_ERRORS = 3
 
+# Gradients fade as the sigmoid saturates. With a longer memory of their size, Adam stalls short of the optimum.
+_DECAY = 0.9
+
 
 class Examples(NamedTuple):
     """Distinct rows of binary features: row `rows[i]` has feature `features[i]`. The rows' `shares` add up to 1."""
@@ -83,9 +86,9 @@ def fit(
     coefficients, momentum, spread = start.copy(), np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
         gradient = descent_gradient(coefficients, positive, unlabelled, prior) + penalty * (coefficients - start)
-        momentum += 0.1 * (gradient - momentum)
-        spread += 0.001 * (gradient**2 - spread)
-        rate = 0.1 * (1 - step / steps)
-        coefficients -= rate * momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-12)
+        momentum += (1 - _DECAY) * (gradient - momentum)
+        spread += (1 - _DECAY) * (gradient**2 - spread)
+        rate, warmed_up = 0.1 * (1 - step / steps), 1 - _DECAY**step
+        coefficients -= rate * momentum / warmed_up / (np.sqrt(spread / warmed_up) + 1e-12)
         coefficients[:-1] = np.maximum(coefficients[:-1], 0)
     return coefficients
