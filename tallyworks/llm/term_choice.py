@@ -16,7 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import lists, text_slices
+from tallyworks.llm.batches import lists, per_slice, text_slices
+from tallyworks.llm.families import Families
 from tallyworks.llm.pu_learning import label_frequency
 from tallyworks.llm.terms import keyed_terms
 from tallyworks.operators.ordering import top_k
@@ -38,8 +39,8 @@ class TermCounts(NamedTuple):
 
     table: DataFrame
     tried: int
-    n_examples: int
-    n_texts: int
+    n_examples: float
+    n_texts: float
 
     def rough_prior(self) -> float:
         """The class's share of the corpus, if one of the terms with the most evidence occurs in no other class."""
@@ -53,18 +54,19 @@ class TermCounts(NamedTuple):
         return self.table.where(prior * F.col("seen") / self.n_examples >= F.col("share") / 2)
 
 
-def count_terms(examples: DataFrame, corpus: DataFrame, folder: str) -> TermCounts:
+def count_terms(examples: DataFrame, corpus: DataFrame, families: Families, folder: str) -> TermCounts:
     """Count every term that a few of one or more examples hold, in them and in the `corpus`, which includes them.
 
-    The copies of an example count once on both sides, so that the harmless words of a much-copied text do not stand
-    out. The examples' numbers are broadcast, so the caller has to bound how many there are.
+    On both sides the copies of an example count once, and its near copies by their weight, so that the harmless words
+    of a much-copied text do not stand out. The examples' numbers are broadcast, so the caller has to bound them.
     """
-    frequent = _example_counts(examples).where(F.col("with_copies") >= _FEWEST_HOLDERS)
+    frequent = _example_counts(examples, families).where(F.col("with_copies") >= _FEWEST_HOLDERS)
     frequent = store(frequent.drop("with_copies"), "frequent", folder)
-    tried, n_examples = frequent.count(), examples.count()
+    tried = frequent.count()
+    n_examples = examples.agg(F.sum(per_slice("text", "double", families.text_weights))).first()[0]
     digests = F.broadcast(examples.select(F.xxhash64("text").alias("digest")))
     others = corpus.select("text").join(digests, F.xxhash64("text") == F.col("digest"), "left_anti")
-    elsewhere = store(_corpus_counts(others, _sieve(frequent, tried)), "elsewhere", folder)
+    elsewhere = store(_corpus_counts(others, _sieve(frequent, tried), families), "elsewhere", folder)
     n_texts = n_examples + (elsewhere.where("key IS NULL").agg(F.sum("others")).first()[0] or 0)
     table = (
         frequent.join(elsewhere, "key", "left")
@@ -132,23 +134,23 @@ def _unrivalled(held: DataFrame, weight: Column, total_weight: int, bar: float)
     return join_lookup(held, unanimous.select("key"), ["key"], "left_semi").select("example", "key")
 
 
-def _example_counts(examples: DataFrame) -> DataFrame:
-    """Per `key` and `term`, in how many examples it is `seen`, and in how many `with_copies`."""
+def _example_counts(examples: DataFrame, families: Families) -> DataFrame:
+    """Per `key` and `term`, the weight of the examples in which it is `seen`, and their number `with_copies`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_slices(batch["text"]):
                 terms, keys, rows, held = keyed_terms(texts)
-                seen = np.bincount(held, minlength=len(keys))
+                seen = np.bincount(held, families.text_weights(texts)[rows], len(keys)).astype(float)
                 copies = np.bincount(held, batch["copies"][part].to_numpy()[rows], len(keys)).astype(np.int64)
                 yield pa.record_batch({"key": keys, "term": terms, "seen": seen, "copies": copies}).filter(seen > 0)
 
-    partial = examples.mapInArrow(count, "key bigint, term string, seen bigint, copies bigint")
+    partial = examples.mapInArrow(count, "key bigint, term string, seen double, copies bigint")
     return partial.groupBy("key", "term").agg(F.sum("seen").alias("seen"), F.sum("copies").alias("with_copies"))
 
 
-def _corpus_counts(texts: DataFrame, sieve: Broadcast) -> DataFrame:
-    """How many texts, as `others`, hold each `key` that passes the sieve. The null key counts all texts."""
+def _corpus_counts(texts: DataFrame, sieve: Broadcast, families: Families) -> DataFrame:
+    """The weight of the texts, as `others`, that hold each `key` which passes the sieve. The null key has all."""
 
     def summed(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         totals = pa.Table.from_batches(counts).group_by("key", use_threads=False).aggregate([("others", "sum")])
@@ -157,10 +159,11 @@ def _corpus_counts(texts: DataFrame, sieve: Broadcast) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = []
         for _, part in (one for batch in batches for one in text_slices(batch["text"])):
-            _, keys, _, held = keyed_terms(part, sieve.value)
-            holders = np.bincount(held, minlength=len(keys))
+            _, keys, rows, held = keyed_terms(part, sieve.value)
+            weights = families.text_weights(part)
+            holders = np.bincount(held, weights[rows], len(keys)).astype(float)
             counts.append(pa.record_batch({"key": keys, "others": holders}).filter(holders > 0))
-            counts.append(pa.record_batch({"key": pa.nulls(1, pa.int64()), "others": [len(part)]}))
+            counts.append(pa.record_batch({"key": pa.nulls(1, pa.int64()), "others": [weights.sum()]}))
             if sum(map(len, counts)) > _COUNTS_HELD_BY_A_TASK:
                 counts = summed(counts)
                 if sum(map(len, counts)) > _COUNTS_HELD_BY_A_TASK / 2:
@@ -169,7 +172,7 @@ def _corpus_counts(texts: DataFrame, sieve: Broadcast) -> DataFrame:
         if counts:
             yield from summed(counts)
 
-    return texts.mapInArrow(count, "key bigint, others bigint").groupBy("key").agg(F.sum("others").alias("others"))
+    return texts.mapInArrow(count, "key bigint, others double").groupBy("key").agg(F.sum("others").alias("others"))
 
 
 def _sieve(terms: DataFrame, count: int) -> Broadcast:

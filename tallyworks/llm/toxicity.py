@@ -4,7 +4,7 @@ The words and stems that are clearly more frequent in the confirmed documents th
 (see `term_choice`). Equal feature rows are counted, and the counts give the class prior. The rows are then dealt into
 shards of bounded size, a classifier is trained on each against the confirmed ones, and the classifiers are averaged.
 
-Training reads the corpus three times, whatever it holds, and gathers nothing larger than the model.
+Training reads the corpus three times, whatever it holds, and gathers only the model and the keys of `families`.
 """
 
 import math
@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from tallyworks.llm import pu_learning, term_choice
 from tallyworks.llm.batches import per_slice
 from tallyworks.llm.expressions import with_fields
+from tallyworks.llm.families import WEIGHT_STEP, Families, find_families
 from tallyworks.llm.terms import held_terms, term_numbers
 from tallyworks.workspace import scratch_folder, store
 
 THRESHOLD = 0.3
 
+_COUNTS = ("confirmed", "unlabelled")
 _PENALTY = 0.03
 _LEAST_PRIOR = 1e-6
 _SHARD_COUNTS = [2**power for power in range(25)]
@@ -52,7 +54,8 @@ def train_toxicity(
 
     `prior` is the toxic share of the corpus. By default it is estimated from the unlabelled texts, on the assumption
     that the confirmed documents are typical of the toxic ones; a text without any term then scores at most half of
-    `THRESHOLD`. Give it if some kinds of toxic text are much likelier to be confirmed than others.
+    `THRESHOLD`. The copies and near copies of one text may be confirmed far more thoroughly than the rest. Give the
+    prior if that holds for whole kinds of unrelated texts.
 
     A null text is empty, a very long one counts whole, and a repeated row is a further unlabelled text. Labels with a
     null are ignored, and a document is toxic if any of its labels says so. Other columns are never read. Without
@@ -107,7 +110,8 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int, folder: str) -> Dat
 def _train(examples: DataFrame, texts: DataFrame, prior: float | None, shard_rows: int, folder: str) -> ToxicityModel:
     if examples.isEmpty():
         return _untrained([], prior or 0)
-    counts = term_choice.count_terms(examples, texts, folder)
+    families = find_families(examples)
+    counts = term_choice.count_terms(examples, texts, families, folder)
     candidates = counts.candidates(prior or counts.rough_prior())
     held = term_choice.holdings(examples, candidates.select("key", "share", "evidence"), folder)
     telling = candidates.join(term_choice.telling_keys(examples, held, counts.tried, folder), "key", "left_semi")
@@ -115,11 +119,13 @@ def _train(examples: DataFrame, texts: DataFrame, prior: float | None, shard_row
     if not terms:
         return _untrained([], prior or counts.n_examples / counts.n_texts)
 
-    features = term_numbers("text", terms).alias("features")
-    unlabelled = texts.select(features, F.lit(1).alias("unlabelled"), F.lit(0).alias("copies"))
-    rows = unlabelled.unionByName(examples.select(features, F.lit(0).alias("unlabelled"), "copies")).groupBy("features")
-    rows = store(rows.agg(F.sum("unlabelled").alias("unlabelled"), F.sum("copies").alias("confirmed")), "rows", folder)
-    start = _untrained(terms, prior or _estimated_prior(rows))
+    kind = [term_numbers("text", terms).alias("features"), per_slice("text", "int", families.numbers).alias("family")]
+    unlabelled = texts.select(*kind, F.lit(1).alias("unlabelled"), F.lit(0).alias("confirmed"))
+    rows = unlabelled.union(examples.select(*kind, F.lit(0), "copies")).groupBy("features", "family")
+    rows = store(rows.agg(*[F.sum(name).alias(name) for name in _COUNTS]), "rows", folder)
+    if prior is None:
+        rows, prior = _evenly_confirmed(rows, families)
+    start = _untrained(terms, prior)
     *weights, intercept = _averaged_fit(rows, start.prior, np.array([*start.weights, start.intercept]), shard_rows)
     return start._replace(weights=weights, intercept=intercept)
 
@@ -129,18 +135,33 @@ def _untrained(terms: list[str], prior: float) -> ToxicityModel:
     return ToxicityModel(terms, [0.0] * len(terms), _log_odds(prior), prior)
 
 
-def _estimated_prior(rows: DataFrame) -> float:
+def _evenly_confirmed(rows: DataFrame, families: Families) -> tuple[DataFrame, float]:
+    """The rows as if no family were confirmed more often than other toxic texts, and the prior that follows."""
+    weights = pa.table({"family": [*range(len(families.keys)), -1], "weight": families.row_weights()})
+    shares = rows.groupBy("family").agg(F.try_divide(F.sum("confirmed"), F.sum("unlabelled")).alias("share"))
+    # One row per family, and `max_positives` bounds those.
+    rows = rows.join(F.broadcast(shares.join(rows.sparkSession.createDataFrame(weights), "family")), "family")
+    usual = _label_frequency(rows.withColumns({name: F.col(name) * F.col("weight") for name in _COUNTS}))
+
+    is_favoured = (F.col("family") >= 0) & (F.col("share") > usual)
+    discount = F.when(is_favoured, F.ceil(usual / F.col("share") / WEIGHT_STEP) * WEIGHT_STEP).otherwise(1)
+    rows = rows.withColumn("confirmed", F.col("confirmed") * discount)
+    confirmed, unlabelled = rows.agg(*map(F.sum, _COUNTS)).first()
+    return rows, confirmed / usual / unlabelled
+
+
+def _label_frequency(rows: DataFrame) -> float:
     """Score each text by its number of terms. The confirmed share of those with top scores is that of all toxic texts.
 
     The terms were chosen for occurring in confirmed texts, which therefore crowd the very top. So a first estimate has
     to cover half of the confirmed texts with terms, and the final one all scores that the first calls mostly toxic.
     """
-    by_score = rows.groupBy(F.size("features").alias("score")).sum("confirmed", "unlabelled")
+    by_score = rows.groupBy(F.size("features").alias("score")).sum(*_COUNTS)
     scores, confirmed, unlabelled = np.array(sorted(by_score.collect(), reverse=True)).T
     labelled, sizes = np.cumsum(confirmed[scores > 0]), np.cumsum(unlabelled[scores > 0])
     is_wide = 2 * labelled >= labelled[-1]
     lowest = np.argmax(labelled - sizes * pu_learning.label_frequency(labelled[is_wide], sizes[is_wide]) / 2)
-    return float(sizes[lowest] / unlabelled.sum() * confirmed.sum() / labelled[lowest])
+    return float(labelled[lowest] / sizes[lowest])
 
 
 def _averaged_fit(rows: DataFrame, prior: float, start: np.ndarray, shard_rows: int) -> list[float]:

@@ -32,6 +32,16 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     return " ".join("w" + "".join("bcdfghjklm"[int(digit)] for digit in str(number)) for number in numbers)
 
 
+def near_copies(text: str, count: int, changed_words: int) -> list[str]:
+    """Copies of a text, in each of which some words at random places are replaced by words of its own."""
+    words = text.split()
+    changes = [set(random.Random(copy).sample(range(len(words)), changed_words)) for copy in range(count)]
+    return [
+        " ".join(f"{copy}x{place}" if place in places else word for place, word in enumerate(words))
+        for copy, places in enumerate(changes)
+    ]
+
+
 def odd_rows(long_words: int = 60_000) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank, foreign, very long and repeated texts, and one without an id."""
     repeated = (905, "Said twice, said twice")

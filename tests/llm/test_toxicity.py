@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyworks.llm import pu_learning, term_choice, toxicity
-from tests.llm.support import documents, odd_rows, prose, table
+from tests.llm.support import documents, near_copies, odd_rows, prose, table
 from tests.test_plan_shapes import counting_reads
 
 INSULTS = ["Zorbag", "ÉSNARK", *[f"grumpox{ending}" for ending in "abcdefghijklmnopqrstuvwxyz"]]
@@ -82,6 +82,16 @@ def test_the_prior_is_estimated_from_confirmed_documents_alone_and_shards_agree(
     assert {row.doc_id for row in toxicity.drop_toxic(docs, model).collect()} == {i for i in range(1600) if i % 8}
 
 
+@pytest.mark.parametrize("changed_words", [0, 3], ids=["copies", "near copies"])
+def test_a_wholly_confirmed_family_does_not_hide_sparsely_confirmed_insults(spark, changed_words):
+    rows = [(i, prose(i, 40, 500) + " zorbag" * (i % 10 == 0)) for i in range(1000)]
+    family = list(enumerate(near_copies(prose(1000, 300, 900).replace("w", "q"), 500, changed_words), 1000))
+    docs = documents(spark, rows + family)
+    model = toxicity.train_toxicity(docs, labels(spark, [(i, 1) for i in [*range(0, 200, 10), *dict(family)]]))
+    assert model.prior == pytest.approx(600 / 1500, rel=0.05)
+    assert {row.doc_id for row in toxicity.drop_toxic(docs, model).collect()} == {i for i in range(1000) if i % 10}
+
+
 @pytest.mark.parametrize("prior", [0.1, 0.9])
 def test_the_risk_and_its_gradient_equal_those_of_dense_matrices(prior):
     rng = np.random.default_rng(2)
@@ -111,6 +121,19 @@ def test_a_model_that_could_memorize_keeps_its_negative_risk_from_falling_below_
     assert pu_learning.negative_risk(fitted, positive, unlabelled, 0.4) > -0.01
 
 
+def test_the_fit_reaches_its_optimum_beside_one_dominant_kind_of_positive():
+    positive = pu_learning.examples([[0], [1], [2]], [5000, 60, 6])
+    unlabelled = pu_learning.examples([[0], [1], [2], []], [5000, 60, 6, 9000])
+    prior, penalty = 5066 / 14066, 5e-6
+
+    def objective(**effort):
+        at = pu_learning.fit(positive, unlabelled, prior, np.zeros(4), penalty, **effort)
+        missed = prior * positive.shares @ pu_learning.sigmoid(-positive.margins(at))
+        return missed + max(0, pu_learning.negative_risk(at, positive, unlabelled, prior)) + penalty * at @ at / 2
+
+    assert objective() == pytest.approx(objective(steps=10_000), rel=0.02)
+
+
 def test_without_anything_to_learn_every_text_gets_the_prior(spark):
     docs = documents(spark, enumerate(["one", None]))
     model = toxicity.train_toxicity(documents(spark, []), labels(spark, [(1, 1), (2, 0)]), prior=0.25)
