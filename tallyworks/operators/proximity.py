@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import is_finite
 from tallyworks.operators.ordering import with_running_sums
-from tallyworks.operators.skew import join_lookup
+from tallyworks.operators.skew import join_lookup, never_broadcast
 from tallyworks.workspace import materialize
 
 # A device collects dust, or can dock, when it is strictly closer than this.
@@ -47,7 +47,7 @@ def within_radius(positions: DataFrame, targets: DataFrame, radius: float) -> Da
         targets = targets.where(is_finite(at)).withColumn(f"_square_{axis}", F.explode(touched))
         positions = positions.where(is_finite(axis)).withColumn(f"_square_{axis}", _square(F.col(axis), radius))
     return (
-        positions.join(targets, ["device_id", "_square_x", "_square_y"])
+        positions.join(never_broadcast(targets), ["device_id", "_square_x", "_square_y"])
         .withColumn("distance", _distance())
         .where(F.col("distance") < radius)
         .drop("_square_x", "_square_y")
@@ -102,7 +102,7 @@ def _early_hits(positions: DataFrame, spots: DataFrame, radius: float) -> DataFr
         .where(~F.col("_too_late"))
         .select(*spots.columns, *tile[1:])
     )
-    return tiled.join(promising, tile).where(_distance() < radius)
+    return tiled.join(never_broadcast(promising), tile).where(_distance() < radius)
 
 
 def first_hits(readings: DataFrame, targets: DataFrame, radius: float = DUST_RADIUS) -> DataFrame:
