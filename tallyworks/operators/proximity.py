@@ -109,7 +109,7 @@ def first_hits(readings: DataFrame, targets: DataFrame, radius: float = DUST_RAD
     """Each collected dust target, when it was first hit, and how many its device had `dust_collected` by then."""
     spots = materialize(collected_spots(readings, dust_map(targets, radius)))
     counted = with_running_sums(spots, ["device_id"], ["first_seq"], {"dust_collected": F.col("targets")})
-    collected = join_lookup(targets_of_kind(targets, "dust"), counted, SPOT, "inner")
+    collected = join_lookup(targets_of_kind(targets, "dust"), never_broadcast(counted), SPOT, "inner")
     return collected.select("target_id", "device_id", "first_seq", "dust_collected")
 
 

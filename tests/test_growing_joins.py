@@ -31,3 +31,7 @@ def test_spots_are_collected_in_a_shuffle(floor, is_crowded):
     readings, targets = floor
     dust = proximity.dust_map(targets)._replace(is_crowded=is_crowded)
     assert rows_without_broadcast(proximity.collected_spots(readings, dust)) == [(1, 103, 4, 1, 1)]
+
+
+def test_targets_meet_their_first_hits_in_a_shuffle(floor):
+    assert rows_without_broadcast(proximity.first_hits(*floor)) == [(11, 1, 1, 1)]
