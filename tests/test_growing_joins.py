@@ -35,3 +35,7 @@ def test_spots_are_collected_in_a_shuffle(floor, is_crowded):
 
 def test_targets_meet_their_first_hits_in_a_shuffle(floor):
     assert rows_without_broadcast(proximity.first_hits(*floor)) == [(11, 1, 1, 1)]
+
+
+def test_all_hits_are_found_in_a_shuffle(floor):
+    assert rows_without_broadcast(proximity.dust_hits(*floor)) == [(1, 1, 11, 5.0)]
