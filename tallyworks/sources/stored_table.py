@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.skew import join_lookup
+from tallyworks.operators.skew import join_lookup, never_broadcast
 from tallyworks.sources import files
 from tallyworks.sources.generated import empty_table
 from tallyworks.workspace import materialize
@@ -46,7 +46,7 @@ class StoredTable:
         """The current rows; with `matching`, a table of the first or more key columns, only those that it lists."""
         versions = self.versions(beside=matching)
         if matching is not None:
-            versions = join_lookup(versions, matching, matching.columns, "left_semi")
+            versions = join_lookup(versions, never_broadcast(matching), matching.columns, "left_semi")
         return self._newest(versions).drop("first_load", "load")
 
     def versions(self, beside: DataFrame | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ class StoredTable:
         """Put those `rows` whose key is new, or whose `rank` columns beat those of the stored row."""
         rows = rows if self.last_load() is None else materialize(rows)
         # A stored row beats all its earlier versions, so these need not be weeded out first.
-        stored = self.versions(beside=rows).alias("stored")
+        stored = never_broadcast(self.versions(beside=rows)).alias("stored")
         new_rank, stored_rank = (F.struct(*[f"{side}.{name}" for name in rank]) for side in ("new", "stored"))
         holds_its_place = stored_rank <= new_rank if lowest_wins else stored_rank >= new_rank
         same_key = [F.col(f"new.{key}") == F.col(f"stored.{key}") for key in self.keys]

@@ -3,6 +3,7 @@
 import pytest
 
 from tallyworks.operators import cleaning_runs, proximity
+from tallyworks.sources.stored_table import StoredTable
 from tallyworks.sources.tables import load
 from tests.support import final_plan, write_tables
 
@@ -39,3 +40,15 @@ def test_targets_meet_their_first_hits_in_a_shuffle(floor):
 
 def test_all_hits_are_found_in_a_shuffle(floor):
     assert rows_without_broadcast(proximity.dust_hits(*floor)) == [(1, 1, 11, 5.0)]
+
+
+def test_a_load_meets_the_stored_rows_in_a_shuffle(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path / "spots"), "spot int, first_seq int", ["spot"])
+    table.put(0, spark.createDataFrame([(1, 5), (2, 5), (3, 5)], table.schema))
+    arrived = spark.createDataFrame([(1, 4), (2, 6), (4, 7)], table.schema)
+    assert rows_without_broadcast(table.rows(matching=arrived.select("spot"))) == [(1, 5), (2, 5)]
+
+    changed = []
+    monkeypatch.setattr(StoredTable, "put", lambda _table, _load_no, rows: changed.extend(rows_without_broadcast(rows)))
+    table.merge(1, arrived, "first_seq", lowest_wins=True)
+    assert changed == [(1, 4), (4, 7)]
