@@ -10,6 +10,7 @@ from tallyworks.functions.html_tables import table_columns, table_summaries
 from tallyworks.functions.text import strip
 from tallyworks.operators.ordering import explode_numbered, top_k
 from tallyworks.operators.skew import spread
+from tallyworks.session import limit_python_batches
 
 SUMMARY_SCHEMA = """
     url string, page_id bigint, fetched_at timestamp_ntz, year int,
@@ -29,9 +30,15 @@ def failed_fetches(pages: DataFrame) -> DataFrame:
     return pages.where(~is_usable()).select("page_id", "url", "fetched_at", "http_status", reason.alias("reason"))
 
 
+def _to_parse(pages: DataFrame) -> DataFrame:
+    """The usable fetches, on all cores. Pages are long rows, so the session is told to hand Python a few at a time."""
+    limit_python_batches(pages.sparkSession)
+    return spread(pages.where(is_usable()))
+
+
 def summarize_pages(pages: DataFrame) -> DataFrame:
     """One row of `SUMMARY_SCHEMA` per usable fetch."""
-    return spread(pages.where(is_usable())).select(
+    return _to_parse(pages).select(
         "url", "page_id", "fetched_at", F.col("tournament_year").alias("year"), table_summaries("html").alias("tables")
     )
 
@@ -54,7 +61,7 @@ def squad_caps(pages: DataFrame, header: str = "Caps") -> DataFrame:
     Players are the later rows with a data cell. A cell that is not one to nine digits is unknown, and left out.
     """
     tables = table_columns("html", header).alias("tables")
-    parsed = spread(pages.where(is_usable())).select("page_id", "tournament_year", tables)
+    parsed = _to_parse(pages).select("page_id", "tournament_year", tables)
     known = F.filter("table.cells", lambda text: text.rlike(r"\A[0-9]{1,9}\z")).cast("array<double>")
     mean = F.try_divide(F.aggregate("caps", F.lit(0.0), lambda total, caps: total + caps), F.size("caps"))
     return (
