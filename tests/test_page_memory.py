@@ -71,3 +71,15 @@ def test_a_session_keeps_its_own_batch_size(spark, empty_dir):
     with settings(spark, {PYTHON_BATCH_SETTING: 12345}):
         queries.squad_caps_scrape(spark, empty_dir)
         assert spark.conf.get(PYTHON_BATCH_SETTING) == "12345"
+
+
+@pytest.fixture
+def batch_size_as_players(default_batches, monkeypatch):
+    def summaries(html):
+        return F.array(F.struct(F.lit("A").alias("heading"), (pages_in_batch(html) + 1).alias("row_count")))
+
+    monkeypatch.setattr(squad_pages, "table_summaries", summaries)
+
+
+def test_squads_are_scraped_from_small_batches(spark, batch_size_as_players, megabyte_pages):
+    assert_small_batches(queries.squad_scrape(spark, megabyte_pages), "players_listed")
