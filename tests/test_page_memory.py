@@ -87,3 +87,7 @@ def test_squads_are_scraped_from_small_batches(spark, batch_size_as_players, meg
 
 def test_features_are_scraped_from_small_batches(spark, batch_size_as_players, megabyte_pages):
     assert_small_batches(queries.scraped_squad_features(spark, megabyte_pages).where("team = 'A'"), "players_listed")
+
+
+def test_loads_are_scraped_from_small_batches(spark, batch_size_as_players, megabyte_pages):
+    assert_small_batches(queries.squad_rescrape_upsert(spark, megabyte_pages), "players_listed")
