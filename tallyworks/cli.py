@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        for name, parameter in inspect.signature(job).parameters.items():
+        for name, parameter in _parameters(job).items():
             if parameter.annotation is DataFrame:
                 command.add_argument(name, help="a Parquet path")
             elif dataclasses.is_dataclass(parameter.default):
@@ -68,6 +68,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    """Keyword-only parameters are left out, as they take values that only Python can pass."""
+    parameters = inspect.signature(job).parameters
+    return {name: parameter for name, parameter in parameters.items() if parameter.kind is not parameter.KEYWORD_ONLY}
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:
     special = {bool: {"action": argparse.BooleanOptionalAction}, tuple: {"nargs": "*"}}
     kind = special.get(type(default), {"type": type(default)})
@@ -84,7 +90,7 @@ def _arguments(job: Callable, given: dict[str, Any], spark: SparkSession) -> dic
             return parameter.annotation(**{field: given[field] for field in dataclasses.asdict(parameter.default)})
         return given[parameter.name]
 
-    return {name: value(parameter) for name, parameter in inspect.signature(job).parameters.items()}
+    return {name: value(parameter) for name, parameter in _parameters(job).items()}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

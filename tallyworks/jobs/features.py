@@ -12,7 +12,7 @@ from tallyworks.operators.team_features import MODELLING_COLUMNS, ModellingRules
 from tallyworks.sources import files
 from tallyworks.sources.csv_files import CsvOptions, read_csv, read_optional_csv, write_csv
 from tallyworks.sources.stored_table import BUCKETS, StoredTable
-from tallyworks.workspace import materialize, run_together, scratch_folder
+from tallyworks.workspace import materialize, run_together, scratch_folder, store
 
 PREVIEW_ROWS = 10
 
@@ -29,20 +29,39 @@ def build_team_features(
     strip_squad_names: bool = True,
     all_squad_columns: bool = False,
     csv: CsvOptions = CsvOptions(),
+    *,
+    totals: DataFrame | None = None,
 ) -> JobResult:
     """Turn raw match, squad and team CSV files into a CSV of features per team and year.
 
-    With `all_squad_columns`, every further column of the squad file is carried along in its inferred type.
+    With `all_squad_columns`, every further column of the squad file is carried along in its inferred type. From Python,
+    runs that differ only in their side files can share the `totals` that `store_match_totals` made of their matches.
     """
     files.require_apart(spark, output_path, matches_path, squads_path, teams_path)
     history = read_history(spark, matches_path, squads_path, teams_path, strip_squad_names, all_squad_columns, csv)
     with scratch_folder(spark, "team-features") as scratch:
-        table = write_csv(team_features.team_year_features(*history, wins_from, scratch), output_path)
+        if totals is None:
+            feature_rows = team_features.team_year_features(*history, wins_from, scratch)
+        else:
+            feature_rows = team_features.with_side_data(totals, history.squads, history.teams)
+        table = write_csv(feature_rows, output_path)
     # An Observation would save a scan, but in Spark 4.1 it keeps the session's fitted models from being serialized.
     rows, preview = run_together(spark, table.count, lambda: table.orderBy("year", "team").head(PREVIEW_ROWS))
     return finished("build_team_features", table, rows=rows, columns=len(table.columns), first_rows=preview)
 
 
+def store_match_totals(
+    spark: SparkSession, matches_path: str, folder: str, wins_from: str = "score", csv: CsvOptions = CsvOptions()
+) -> DataFrame:
+    """A match file's totals per year and team, stored under `folder` for several runs of `build_team_features`.
+
+    Give those runs the same match file, `wins_from` and `csv`.
+    """
+    reports = read_csv(spark, matches_path, MATCH_FILE, csv)
+    with scratch_folder(spark, "match-totals") as scratch:
+        return store(matches.team_totals(matches.dated_matches(reports, scratch), wins_from), "totals", folder)
+
+
 def build_modelling_table(
     spark: SparkSession,
     matches_path: str,

@@ -1,6 +1,7 @@
 """The feature jobs on a season small enough to work out by hand, and the repair of team names."""
 
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import ANY
 
 import pytest
@@ -66,6 +67,26 @@ def test_the_match_file_is_not_optional(spark, inputs, tmp_path):
         features.build_team_features(spark, str(tmp_path / "absent"), *inputs[1:], str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize("wins_from", ["score", "text"])
+def test_runs_that_share_totals_give_the_same_rows_without_reading_the_reports(spark, inputs, tmp_path, wins_from):
+    matches_path, squads_path, teams_path = inputs
+    Path(matches_path).write_text(SEASON + "1,2018,Group,A,D,,1,\n,2018,,D,D,1,0,E after a replay\n7,,Final,A,B,1,0,\n")
+    Path(squads_path).write_text("team,players_listed,year\nA,23,2018\nA,23,2018\nA,,2018\n,20,2018\nB,21,\n")
+    absent, output = str(tmp_path / "absent"), str(tmp_path / "out")
+    side_files = [(squads_path, absent), (absent, teams_path)]
+
+    def build(*paths, **shared):
+        return features.build_team_features(spark, *paths, output, wins_from, **shared).table.collect()
+
+    expected = [build(matches_path, *paths) for paths in side_files]
+    totals = features.store_match_totals(spark, matches_path, str(tmp_path / "shared"), wins_from)
+    Path(matches_path).write_text(SEASON + "a row of the wrong width, which fails any job that reads it\n")
+    for paths, rows in zip(side_files, expected):
+        assert_same_rows(build(matches_path, *paths, totals=totals), rows)
+    with pytest.raises(FileNotFoundError):
+        build(absent, squads_path, teams_path, totals=totals)
+
+
 def test_an_output_that_holds_an_input_is_refused(spark, inputs, tmp_path):
     with pytest.raises(ValueError, match="overlaps"):
         features.build_team_features(spark, *inputs, f"file:{tmp_path}/elsewhere/..")
