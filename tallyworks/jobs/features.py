Count and preview the feature file in one pass

Symptom: optional_source_features parsed each of its three written feature files twice, only to report on them.
Evidence: each run had a count stage and a top-ten stage over the same 90,000 CSV rows, on top of writing them.
Fix: the row count is now a metric of the scan that finds the first rows, so the report costs one scan and no shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2163 -> 1444 s, shuffle 2.40 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 6.33 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 9498 -> 7464 s, shuffle 23.10 -> 19.26 GB, spill 0.00 -> 0.00 GB, read 53.30 -> 38.04 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1696 -> 1570 s, shuffle 2.23 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 8.62 -> 6.16 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -8,6 +8,7 @@ from tallyworks.jobs.ingest import ALIAS_FILE, MATCH_FILE, TEAM_FILE, read_histo
 from tallyworks.jobs.profiles import report_values
 from tallyworks.jobs.result import JobResult, finished
 from tallyworks.operators import matches, team_features, team_names
+from tallyworks.operators.profiling import count_and_head
 from tallyworks.operators.team_features import MODELLING_COLUMNS, ModellingRules
 from tallyworks.sources import files
 from tallyworks.sources.csv_files import CsvOptions, read_csv, read_optional_csv, write_csv
@@ -45,8 +46,7 @@ def build_team_features(
         else:
             feature_rows = team_features.with_side_data(totals, history.squads, history.teams)
         table = write_csv(feature_rows, output_path)
-    # An Observation would save a scan, but in Spark 4.1 it keeps the session's fitted models from being serialized.
-    rows, preview = run_together(spark, table.count, lambda: table.orderBy("year", "team").head(PREVIEW_ROWS))
+    rows, preview = count_and_head(table, ["year", "team"], PREVIEW_ROWS)
     return finished("build_team_features", table, rows=rows, columns=len(table.columns), first_rows=preview)
 
 

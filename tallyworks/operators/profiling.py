@@ -4,7 +4,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
@@ -23,6 +23,14 @@ _SKETCH_SIZE_BITS = 14
 _FIRST_STEP_MERGERS = 512
 
 
+def count_and_head(scan: DataFrame, order: Sequence[str], rows: int) -> tuple[int, list[Row]]:
+    """The number of rows in a scan of files, and the first `rows` of them in `order`, both from one pass."""
+    # The count is a named metric: in Spark 4.1 an Observation keeps the session's fitted models from being serialized.
+    first = scan.observe("scanned", F.count("*")).orderBy(*order).limit(rows)
+    head = first.collect()
+    return first._jdf.queryExecution().observedMetrics().apply("scanned").getLong(0), head
+
+
 def value_counts(df: DataFrame) -> DataFrame:
     """Every distinct `value` of every column, as text or null, with its `row_count`. Columns count from 1.
 

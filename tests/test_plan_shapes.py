@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.jobs import grades
-from tallyworks.operators import classifiers, evaluation, medians, ordering, team_features
-from tallyworks.plans.matches import load_history
+from tallyworks.jobs import features, grades
+from tallyworks.operators import classifiers, evaluation, medians, ordering, profiling, team_features
+from tallyworks.plans.matches import HISTORY_TABLES, load_history
 from tallyworks.sources import json_files, tables
+from tallyworks.sources.csv_files import csv_copies
 from tests.support import final_plan
 
 
@@ -53,6 +54,31 @@ def test_feature_rows_are_not_shuffled_to_repeat_a_few(spark, sample_dir):
     assert not any("win_rate" in keys for keys in exchanges(table))
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_the_feature_file_is_read_once_for_its_report(spark, request, folder, tmp_path, monkeypatch):
+    counters, write = [], features.write_csv
+
+    def write_and_count_reads(df, path):
+        counted, reads = counting_reads(write(df, path))
+        counters.append(reads)
+        return counted
+
+    monkeypatch.setattr(features, "write_csv", write_and_count_reads)
+    with csv_copies(spark, request.getfixturevalue(folder), *HISTORY_TABLES) as inputs:
+        result = features.build_team_features(spark, *inputs, str(tmp_path / "out"))
+    rows_read, written = counters[0].value, result.table.collect()
+    assert rows_read == result.report["rows"] == len(written)
+    first_keys = sorted(row[:2] for row in written)[: features.PREVIEW_ROWS]
+    assert [row[:2] for row in result.report["first_rows"]] == first_keys
+
+
+def test_a_model_fitted_after_a_feature_report_can_score(spark, sample_dir):
+    candidates = tables.load(spark, sample_dir, "candidates")
+    assert profiling.count_and_head(candidates, ["candidate_id"], 3)[0] == candidates.count()
+    model = classifiers.fit_logistic(classifiers.training_set(candidates, "made_finals"))
+    assert len(classifiers.score(model, candidates).collect()) == candidates.count()
+
+
 def test_the_preparation_and_a_model_are_learned_from_one_scan(spark, sample_dir):
     candidates = tables.load(spark, sample_dir, "candidates")
     counted, reads = counting_reads(candidates)
