@@ -1,8 +1,10 @@
 """Streams of match reports, in which a report may be sent again at any later time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyworks.functions.numbers import ratio_or_zero
 from tallyworks.operators import matches
 from tallyworks.operators.team_features import register
 from tallyworks.sources.stored_table import StoredTable
@@ -29,5 +31,10 @@ def stored_team_totals(spark: SparkSession, folder: str) -> StoredTable:
 def keep_team_totals(reports: DataFrame, teams: DataFrame, folder: str) -> DataStreamWriter:
     """Keep each team's goals, wins and win rate per year current, next to its confederation."""
     totals = matches.team_totals(first_arrivals(matches.countable_reports(reports)))
-    table = stored_team_totals(reports.sparkSession, folder)
-    return store_updates(totals.join(register(teams), "team", "left"), folder, table)
+    # Every batch shuffles both sides of the join, so what follows from the sums is worked out after it.
+    derived = {
+        "goal_diff": F.col("goals_for") - F.col("goals_against"),
+        "win_rate": ratio_or_zero(F.col("wins"), F.col("matches_played")),
+    }
+    joined = totals.drop(*derived).join(register(teams).select("team", "confederation"), "team", "left")
+    return store_updates(joined.withColumns(derived), folder, stored_team_totals(reports.sparkSession, folder))

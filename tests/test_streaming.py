@@ -13,7 +13,7 @@ from tallyworks.sources import files
 from tallyworks.sources.tables import load
 from tallyworks.streaming import candidates, dust, grades, matches
 from tallyworks.streaming.runner import catch_up, on_each_batch, read_arrivals, replay
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, read_rows, settings, write_rows
 
 
 class Deliveries:
@@ -67,6 +67,25 @@ def test_team_totals(spark, awkward_dir, deliveries, moment):
     assert_matches_sql(stored.rows(), awkward_dir, matches_sql.STREAM_TEAM_YEAR_TOTALS)
 
 
+def test_team_totals_shuffle_only_their_sums_and_the_confederation(spark, awkward_dir, tmp_path):
+    teams = load(spark, awkward_dir, "teams")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with replay(spark, awkward_dir, "match_results") as reports:
+            query = matches.keep_team_totals(reports, teams, str(tmp_path)).trigger(availableNow=True).start()
+            query.awaitTermination()
+    stored = matches.stored_team_totals(spark, str(tmp_path))
+    assert_matches_sql(stored.rows(), awkward_dir, matches_sql.STREAM_TEAM_YEAR_TOTALS)
+
+    plan = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while plan.nodeName() != "SortMergeJoin":
+        plan = plan.children().head()
+    shuffled = [sorted(side.schema().fieldNames()) for side in (plan.left(), plan.right())]
+    assert shuffled == [
+        ["goals_against", "goals_for", "matches_played", "team", "wins", "year"],
+        ["confederation", "team"],
+    ]
+
+
 def test_overall_grades(spark, awkward_dir, deliveries):
     folder = deliveries.folder
     deliveries.run("mark_entries", lambda stream: grades.keep_overall_grades(stream, folder), ("gradebook", "after"))
