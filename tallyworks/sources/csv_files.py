Look missing-value markers up in a set when reading CSV

Symptom: open_schema_features spent almost half of its task CPU in the one stage that parses the match file.
Evidence: that stage took 19.4 of 43.0 CPU seconds. Each cell was compared with 18 markers in turn, and the chain was repeated in every cast and filter that uses the cell.
Fix: test a cell against the markers with one set look-up. The same cells become null.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1560 -> 881 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.38 GB, longest task 68 -> 15 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8433 -> 3735 s, shuffle 9.61 -> 9.61 GB, spill 0.00 -> 0.00 GB, read 35.64 -> 32.39 GB, longest task 82 -> 24 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1566 -> 867 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 5.35 GB, longest task 66 -> 15 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -188,7 +188,13 @@ def read_cells(
         nullValue=_UNQUOTED_EMPTY if keep_empty_text else "",
     )
     cells = _without_long_rows(cells.toDF(*positions, "ragged"), path) if options.short_rows else cells.toDF(*positions)
-    return headers, cells.replace(list(options.null_tokens), None) if options.null_tokens else cells
+    return headers, _with_nulls(cells, options.null_tokens) if options.null_tokens else cells
+
+
+def _with_nulls(cells: DataFrame, tokens: Sequence[str]) -> DataFrame:
+    """Null in place of `tokens`, by a set look-up. `replace` would compare token by token wherever a cell is used."""
+    markers = [F.lit(token) for token in tokens]
+    return cells.select([F.when(~F.col(name).isin(markers), F.col(name)).alias(name) for name in cells.columns])
 
 
 def _without_long_rows(rows: DataFrame, path: str) -> DataFrame:

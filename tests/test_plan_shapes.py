@@ -9,8 +9,8 @@ from tallyworks.jobs import features, grades
 from tallyworks.operators import classifiers, evaluation, medians, ordering, profiling, team_features
 from tallyworks.plans.matches import HISTORY_TABLES, load_history
 from tallyworks.sources import json_files, tables
-from tallyworks.sources.csv_files import csv_copies
-from tests.support import final_plan
+from tallyworks.sources.csv_files import MISSING_VALUE_MARKERS, CsvLayout, CsvOptions, csv_copies, read_csv
+from tests.support import assert_same_rows, final_plan
 
 
 def exchanges(df):
@@ -72,6 +72,17 @@ def test_the_feature_file_is_read_once_for_its_report(spark, request, folder, tm
     assert [row[:2] for row in result.report["first_rows"]] == first_keys
 
 
+def test_missing_value_markers_are_looked_up_in_a_set(spark, tmp_path):
+    marked = [f"{marker},{marker}" for marker in MISSING_VALUE_MARKERS]
+    (tmp_path / "in.csv").write_text("\n".join(["team,size", *marked, ",", "na,1", "na,1", " NA,2.0", '"NA",3', ""]))
+    layout, options = CsvLayout("team string, size int"), CsvOptions(MISSING_VALUE_MARKERS)
+    table = read_csv(spark, str(tmp_path / "in.csv"), layout, options)
+    kept = [("na", 1), ("na", 1), (" NA", 2), (None, 3)]
+    assert_same_rows(table.collect(), [(None, None)] * (len(marked) + 1) + kept)
+    assert "INSET" in final_plan(table)
+    assert "= NA)" not in final_plan(table)
+
+
 def test_a_model_fitted_after_a_feature_report_can_score(spark, sample_dir):
     candidates = tables.load(spark, sample_dir, "candidates")
     assert profiling.count_and_head(candidates, ["candidate_id"], 3)[0] == candidates.count()
